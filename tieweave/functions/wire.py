@@ -26,9 +26,9 @@ def decode_edge(payload: Column) -> Column:
 def _nothing_follows(text: Column) -> Column:
     """Whether the text ends with its first JSON value; ``from_json`` would ignore anything after it.
 
-    Nearly every message ends at its first closing brace. Only the others pay for a second parse, as a member
-    of an outer object whose last member is reached only if the text in front of it is a single value.
+    Nearly every message ends at its first closing brace. Only the others pay for a second parse, as the start
+    of a list whose end marker comes second only if the text in front of it is a single value.
     """
     ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    outer = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"last":true}')), "last boolean", _STRICT_JSON)
-    return ends_at_first_brace | outer["last"]
+    listed = F.concat(F.lit("["), text, F.lit(',{"last":true}]'))
+    return ends_at_first_brace | F.get(F.from_json(listed, "array<struct<last: boolean>>", _STRICT_JSON), 1)["last"]
