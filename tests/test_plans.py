@@ -29,9 +29,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, cluster_plans,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     counts = skewed.groupBy("key").count().where("key % 2 = 1")
+    # The checksum reads both sides; the optimizer would drop an outer join whose columns nobody uses.
+    checksum = F.sum(F.hash("*"))
     with overridden(spark, small_partitions):
-        result = skew_join(skewed, counts, "key", how).groupBy("key").agg(F.max("value"))
-        assert_rows(result, skewed.join(counts, "key", how).groupBy("key").agg(F.max("value")).collect())
+        result = skew_join(skewed, counts, "key", how).groupBy("key").agg(checksum)
+        assert_rows(result, skewed.join(counts, "key", how).groupBy("key").agg(checksum).collect())
     assert "skew=true" in plan_of(result)
 
 
