@@ -11,6 +11,9 @@ from tests.support import write_dataset
 from tieweave.folders import Folder
 from tieweave.session import build_session, overridden
 
+# Tests plan thousands of queries on a few rows each, which never repays the JVM's optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={work}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={work} {_QUICK_START}",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             # Far from UTC and not a whole hour from it, so that any dependence on the zone shows.

@@ -91,7 +91,9 @@ def _edges(chance):
 
 def _messages(chance, edges):
     start = HISTORY_END_MS
-    sent = [(chance.choice(USERS), _user(chance), start + chance.randrange(-24, 200) * 10 * MINUTE_MS) for _ in range(200)]
+    sent = [
+        (chance.choice(USERS), _user(chance), start + chance.randrange(-24, 200) * 10 * MINUTE_MS) for _ in range(200)
+    ]
     sent += [edge[:3] for edge in edges[:150] if None not in edge[:3] and edge[2] >= OVERLAP_START_MS - 1]
     sent += [(1, 2, -1), (1, 2, 1_743_000_000), (70, 71, start), (71, 70, start)]
     # Pauses of exactly and of just over half an hour; replies after 1 ms, ten minutes, and just too late.
@@ -135,7 +137,8 @@ def _features(chance):
     for user in [*USERS[:-6], 800, 801]:
         name = chance.choice(["name", "Name ", "é", "é", "", None])
         bio = chance.choice(["plain", 'say "hi",\n\tthen\r  \\ \U0001f3b2', "", None])
-        created = chance.choice([None, *(instant(HISTORY_END_MS - weeks * 7 * DAY_MS - weeks % 2) for weeks in range(9))])
+        sign_ups = (instant(HISTORY_END_MS - weeks * 7 * DAY_MS - weeks % 2) for weeks in range(9))
+        created = chance.choice([None, *sign_ups])
         updated = chance.choice([None, _change_time(chance), _change_time(chance)])
         rows.append((user, name, *_state(chance), bio, created, updated, chance.choice([True, False, None])))
     return rows

@@ -24,6 +24,13 @@ def test_active_users_of_odd_rows(spark, odd_data):
     assert rows_of(analytics.approx_active_users(spark, odd_data)) == expected
 
 
+def test_stored_sketches_answer_for_another_range_of_days(spark, odd_data, folder):
+    analytics.approx_active_users(spark, odd_data, folder.path)
+    query = f"SELECT user_id_1, user_id_2 FROM initial_edges WHERE event_ms // {DAY_MS} BETWEEN 20130 AND 20140"
+    users = {user for ends in sql_rows(odd_data, query) for user in ends} - {None}
+    assert rows_of(analytics.active_users_between(spark, folder.path, 20130, 20140)) == [(len(users),)]
+
+
 def test_sketches_of_many_users_combine_and_ignore_repeats(spark):
     edges = spark.range(300_000).selectExpr(
         "id % 100000 AS user_id_1", "0L AS user_id_2", f"id div 30000 * {DAY_MS} AS event_ms"

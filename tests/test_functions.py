@@ -14,6 +14,13 @@ NOTHING = (None, None, None)
 
 DECODED = [
     (b'{"user_id_1":1,"user_id_2":-2,"timestamp":3}', 1, -2, 3, "ok"),
+    (b'{"user_id_1":-0,"user_id_2":999999999999999999,"timestamp":0}', 0, 10**18 - 1, 0, "ok"),
+    (b'{"user_id_1":9223372036854775807,"user_id_2":2,"timestamp":3}', MAX_BIGINT, 2, 3, "ok"),
+    (b'{"user_id_1":1,"user_id_2":2,"timestamp":-9223372036854775808}', 1, 2, MIN_BIGINT, "ok"),
+    (b'{"user_id_1":1,"user_id_2":2,"timestamp":-9223372036854775809}', 1, 2, None, "missing_field"),
+    (b'{"user_id_1":1,"user_id_2":2,"timestamp":3}\n', 1, 2, 3, "ok"),
+    (b'{"user_id_1":+1,"user_id_2":2,"timestamp":3}', *NOTHING, "malformed"),
+    (b'{"user_id_1":-,"user_id_2":2,"timestamp":3}', *NOTHING, "malformed"),
     (b' {"timestamp": 3,\n"user_id_2": 2, "user_id_1": 1}\n', 1, 2, 3, "ok"),
     (b'{"via":{"user_id_1":9},"note":"}","user_id_1":1,"user_id_2":2,"timestamp":3}', 1, 2, 3, "ok"),
     (b'{"user_id_1":"1","user_id_2":2.0,"timestamp":3}', None, None, 3, "missing_field"),
@@ -56,7 +63,8 @@ def test_each_payload_gets_its_members_and_status(payloads):
 
 
 def test_lenient_decoding_turns_unreadable_ids_into_zero(payloads):
-    assert_rows(lenient_edges(payloads).select("user_id_1", "user_id_2"), [(row[1] or 0, row[2] or 0) for row in DECODED])
+    expected = [(row[1] or 0, row[2] or 0) for row in DECODED]
+    assert_rows(lenient_edges(payloads).select("user_id_1", "user_id_2"), expected)
 
 
 def test_encoding_and_decoding_give_back_the_edges(spark):

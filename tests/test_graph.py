@@ -21,7 +21,8 @@ HUBS = (0, -7, MAX_BIGINT, 900)
 
 def awkward_arcs():
     chance = random.Random(3)
-    arcs = [(user, hub) for user in range(1, 161) for place, hub in enumerate(HUBS) if chance.random() < 0.7 - place / 8]
+    fans = range(1, 161)
+    arcs = [(user, hub) for user in fans for place, hub in enumerate(HUBS) if chance.random() < 0.7 - place / 8]
     arcs += [(user, user // 10 * 10 + chance.randrange(10)) for user in range(10, 160) for _ in range(2)]
     arcs += [(0, 5), (0, -7), (900, 33), *pairwise([1, *range(300, 309)])]
     arcs += [*combinations(range(400, 406), 2), (405, 400), (MIN_BIGINT, 500), (500, MIN_BIGINT), (600, 601)]
@@ -86,6 +87,31 @@ def test_personalized_rank_is_within_its_tolerance(spark, links):
         assert {u for u in true if true[u] >= 0.0011} <= set(scores) <= {u for u in true if true[u] >= 0.0009}
 
 
+def test_more_centres_than_lanes_walk_in_several_teams(spark, links):
+    centres = sorted(GRAPH)[::9]
+    found = ranking.personalized_rank(links, literal_rows(spark, zip(centres), "centre_id long")).collect()
+    arcs = [(user, other, 1) for user in GRAPH for other in GRAPH[user]]
+    true = {centre: brute_force.walk_shares(arcs, centre) for centre in centres}
+    assert len(centres) > 16 and {row.centre_id for row in found} == set(centres)
+    assert all(score == pytest.approx(true[centre][user], abs=1e-4) for centre, user, score in found)
+
+
+@pytest.mark.parametrize("damping, tolerance", [(1.0, 1e-3), (0.0, 1e-3), (0.85, 0.0)])
+def test_a_walk_that_could_not_end_is_refused(edges, damping, tolerance):
+    with pytest.raises(ValueError, match="damping"):
+        ranking.page_rank(edges, damping, tolerance)
+
+
+def test_a_loop_survives_losing_its_cached_arcs_and_restores_the_session(spark, links):
+    settings = dict(spark.conf.getAll)
+    with Adjacency(from_each_end(links)) as adjacency:
+        hub = literal_rows(spark, [(0,)], "user_id long")
+        assert_rows(adjacency.send(hub).select("user_id"), zip(GRAPH[0]))
+        spark.catalog.clearCache()
+        assert_rows(adjacency.send(hub).select("user_id"), zip(GRAPH[0]))
+    assert dict(spark.conf.getAll) == settings
+
+
 @pytest.mark.parametrize("circle_cost", [1, 8, 1000])
 def test_suggestions_are_exact_whichever_users_count_as_hubs(cluster_plans, links, circle_cost):
     expected = []
@@ -98,7 +124,7 @@ def test_suggestions_are_exact_whichever_users_count_as_hubs(cluster_plans, link
 def test_the_fans_of_shared_hubs_are_not_all_paired(spark):
     fans = 3000
     links = spark.range(3, 3 + fans).selectExpr("explode(array(0L, 1L, 2L)) AS user_a", "id AS user_b")
-    assert suggestions.contenders(links, 10).count() < 50 * fans
+    assert suggestions.contenders(links, 10).count() < 25 * fans
 
 
 @pytest.mark.parametrize("min_jaccard, min_common", [(0.5, 5), (0.3, 3), (1.0, 1)])

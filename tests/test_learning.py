@@ -15,7 +15,7 @@ from tieweave.jobs.common import TRAINING_END_MS
 from tieweave.learning import anomalies
 from tieweave.learning.linear import LinearModel, fit_logistic
 from tieweave.plans.literals import literal_rows
-from tieweave.sources.dataset import Dataset
+from tieweave.sources.dataset import Dataset, MissingTableError
 from tieweave.sources.tables import VersionedTable
 
 
@@ -150,7 +150,20 @@ def assert_same_predictions(first, second):
         assert all(value == pytest.approx(wanted, abs=1e-6) for value, wanted in zip(row, other))
 
 
-@pytest.mark.parametrize("job, prediction", [(models.user_segments, "segment"), (models.anomalous_senders, "anomaly_score")])
+@pytest.mark.parametrize(
+    "job", [models.churn_prediction, models.view_count_regression, models.connection_renewal_prediction]
+)
+def test_a_saved_model_scores_without_training(spark, odd_data, folder, job):
+    with pytest.raises(MissingTableError):
+        job(spark, odd_data, folder.path, train=False)
+    trained = job(spark, odd_data, folder.path)
+    assert_same_predictions(trained, job(spark, odd_data, folder.path, train=False))
+    assert len(VersionedTable(folder).versions()) == 1
+
+
+@pytest.mark.parametrize(
+    "job, prediction", [(models.user_segments, "segment"), (models.anomalous_senders, "anomaly_score")]
+)
 def test_odd_rows_get_one_finite_prediction_per_user(spark, odd_data, job, prediction):
     rows = job(spark, odd_data).collect()
     assert len({row.user_id for row in rows}) == len(rows) > 40

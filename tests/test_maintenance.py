@@ -51,7 +51,8 @@ def test_purging_again_removes_nothing(data, folder, logged):
 def test_a_backfill_replaces_its_batches_and_no_others(spark, tmp_path):
     def backfill(name, *arrivals):
         rows = [row for second, value in arrivals for row in messages([value], second, second * 1000)]
-        return upkeep.batch_partials_backfill(spark, write_dataset(tmp_path / name, edge_messages=rows), tmp_path / "out")
+        data_dir = write_dataset(tmp_path / name, edge_messages=rows)
+        return upkeep.batch_partials_backfill(spark, data_dir, tmp_path / "out")
 
     backfill("first", (0, payload(1, 2, 0)), (10, payload(3, 4, 0)), (20, payload(5, 6, 0)))
     corrected = [(10, payload(7, 8, 0)), (19, payload(7, 8, 0)), (18, b""), (20, b"")]

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
 from tieweave.plans.literals import literal_rows
+from tieweave.plans.loops import ADAPTIVE, SHUFFLE_PARTITIONS, planned_for
 from tieweave.plans.ordering import SLICE, Following, Ordering, Previous, RunningTotal
-from tieweave.plans.scratch import Saved, materialize, scratch_scope, shared_directory
+from tieweave.plans.pruning import covering_ranges, overlaps
+from tieweave.plans.scratch import Saved, materialize, measured, scratch_scope, shared_directory
 from tieweave.plans.skew import skew_join, top_k
 from tieweave.session import overridden
 
@@ -72,6 +74,41 @@ def test_scanning_slices_equals_a_plain_window(spark, cluster_plans, group, by):
     assert_rows(found.select(expected.columns), expected.collect())
 
 
+@pytest.mark.parametrize("merge_small_partitions", ["true", "false"])
+def test_numbering_is_the_same_in_one_slice_and_in_many(spark, merge_small_partitions):
+    rows = spark.range(200).selectExpr("id % 3 AS key", "id")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_small_partitions}):
+        numbered = Ordering(["key"], ["id"]).number(rows, "place")
+        assert_rows(numbered, [(number % 3, number, number // 3 + 1) for number in range(200)])
+    assert numbered.dtypes[-1] == ("place", "bigint")
+
+
+@pytest.mark.parametrize("column, is_broadcast", [("key", True), ("value", False)])
+def test_a_side_is_broadcast_from_the_start_only_if_it_measures_small(spark, skewed, column, is_broadcast):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        joined = skewed.join(measured(skewed.select(column).distinct()), column)
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("rows, partitions, adaptive", [(100, "1", "false"), (10**9, "4000", "true")])
+def test_a_loop_is_planned_for_its_size(spark, rows, partitions, adaptive):
+    with overridden(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        with planned_for(spark, rows):
+            assert (spark.conf.get(SHUFFLE_PARTITIONS), spark.conf.get(ADAPTIVE)) == (partitions, adaptive)
+        assert (spark.conf.get(SHUFFLE_PARTITIONS), spark.conf.get(ADAPTIVE)) == ("5000", "true")
+
+
+def test_ranges_cover_every_value_and_skip_the_way_to_a_stray_one(spark):
+    times = spark.range(500).selectExpr("if(id = 0, -9223372036854775808L, 1000000 + id * id) AS time")
+    ranges = covering_ranges(times, "time")
+    assert len(ranges) == 32 and ranges[0] == (-(2**63), -(2**63))
+    assert times.where(overlaps(ranges, "time", "time")).count() == 500
+
+
+def test_too_many_values_are_not_collected(spark):
+    assert covering_ranges(spark.range(50_000), "id") == [(-(2**63), 2**63 - 1)]
+
+
 def files_of(rows):
     return [Path(urlparse(name).path) for name in rows.inputFiles()]
 

@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, assert_rows, messages, payload, wr
 from tieweave.cli import JOBS
 from tieweave.folders import Folder
 from tieweave.functions.time import MAX_BIGINT, MIN_BIGINT, MINUTE_MS
-from tieweave.jobs import ingestion, sql, streams
+from tieweave.jobs import ingestion, sql, streams, upkeep
 from tieweave.jobs.common import Feed
 from tieweave.sources.tables import SchemaMismatchError
 from tieweave.sources.topics import ArchivedTopic
@@ -105,6 +105,14 @@ def test_ingest_continues_an_existing_table_across_a_crash(spark, tmp_path, topi
         assert_rows(run(), [(1, 2, 12), (2, 1, 1)])
 
 
+def test_batch_jobs_see_what_a_stream_appends_to_a_datasets_table(spark, tmp_path, topic):
+    table = tmp_path / "stored_connections.parquet"
+    write_table(table / "earlier.parquet", "stored_connections", [(1, 2, 5, 7)])
+    topic.add(payload(1, 2, 0))
+    ingestion.ingest(spark, str(topic.path), str(table), live=False)
+    assert_rows(upkeep.connections_compaction(spark, str(tmp_path)), [(1, 2, 6, 2, 7)])
+
+
 def test_batch_numbers_of_a_fresh_start_do_not_collide_with_earlier_ones(folder, topic):
     topic.add(payload(1, 2, 0))
     ConnectionIngest(folder / "table").catch_up(topic.stream())

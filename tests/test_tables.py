@@ -1,11 +1,14 @@
 """Output tables change all at once, count a replay once, and match columns by name."""
 
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from tieweave.plans.literals import literal_rows
+from tieweave.sources import tables
 from tieweave.sources.dataset import MissingTableError
 from tieweave.sources.tables import AppendTable, IntegrityError, KeyedTable, SchemaMismatchError, VersionedTable
 
@@ -89,3 +92,42 @@ def test_a_key_may_stand_for_a_group_of_rows(folder, pairs):
     table.upsert(pairs((1, 10), (1, 11), (2, 20)), "a")
     table.upsert(pairs((1, 12), (1, 13)), "b")
     assert_rows(table.read(), [(1, 12), (1, 13), (2, 20)])
+
+
+def test_an_empty_batch_leaves_no_trace(folder, pairs):
+    table = AppendTable(folder / "table", PAIRS)
+    assert table.append(pairs(), "a") == {"rows": 0}
+    assert not table.exists()
+
+
+def test_compaction_leaves_a_much_larger_commit_alone_and_keeps_removals(spark, folder, pairs):
+    table, chance = KeyedTable(folder, PAIRS, ["key"], compact_every=3), random.Random(5)
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "id AS value"), "start")
+    (start,) = folder.names()
+    expected = {key: key for key in range(12)}
+    for label in "abcdefg":
+        changes = {key: chance.choice([None, chance.randrange(100)]) for key in chance.sample(range(12), 4)}
+        table.upsert(pairs(*changes.items()), label, remove=F.col("value").isNull())
+        expected.update(changes)
+
+    assert_rows(table.read().where("key < 12"), [row for row in expected.items() if row[1] is not None])
+    assert table.superseded() and folder / start not in table.superseded()
+    assert table.upsert(pairs((1, 1)), "a") is None
+
+
+def test_the_keys_of_a_batch_reach_the_scan_of_a_large_table(folder, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "_WORTH_PRUNING_BYTES", 0)
+    table = KeyedTable(folder, PAIRS, ["key"])
+    table.upsert(pairs((-7, 1), (5, 2), (900, 3)), "a")
+    table.upsert(pairs((5, 4), (900, 5)), "b")
+    found = table.read(among=pairs((-7, 0), (900, 0)).select("key"))
+    assert_rows(found, [(-7, 1), (900, 5)])
+    assert "GreaterThanOrEqual(key,-7)" in plan_of(found)
+    assert table.read(among=pairs().select("key")).isEmpty()
+
+
+def test_a_listing_copes_with_commas_and_hides_what_spark_hides(tmp_path, folder):
+    for name in ("b,c", "a", "_hidden", ".hidden"):
+        (tmp_path / "x,y" / name).mkdir(parents=True)
+    assert (folder / "x,y").names() == ["a", "b,c"]
+    assert (folder / "x,y" / "a").names() == (folder / "absent").names() == []

@@ -22,13 +22,28 @@ JOBS: dict[str, Callable] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The options that many jobs share. A job's description explains its others.
+_OPTION_HELP = {
+    "data_dir": "the dataset: a folder that holds each input table as NAME.parquet",
+    "output": "the folder for the job's tables, models and progress; without it they last only for this run",
+    "source": "the messages: kafka://BROKERS/TOPIC, an archive that ends in .parquet, or a folder of text files",
+    "live": "start at the newest messages and run until interrupted, instead of working off the backlog",
+    "batch_limit": "the most files, or Kafka messages, that one micro-batch takes",
+    "train": "train and save a new model, instead of scoring with the last one saved",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tieweave", description="Analytics on a network of users, run on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
         command.add_argument("--result", help="a new folder for the whole result; otherwise its first rows are shown")
         command.add_argument("--result-format", choices=["parquet", "json", "orc"], default="parquet")
@@ -66,10 +81,10 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(command, kind)
         elif parameter.default is parameter.empty:
-            command.add_argument(flag, type=kind, required=True)
+            command.add_argument(flag, type=kind, required=True, help=_OPTION_HELP.get(parameter.name))
         else:
             reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-            hint = None if parameter.default is None else "default: %(default)s"
+            hint = _OPTION_HELP.get(parameter.name, "") + ("" if parameter.default is None else " (%(default)s)")
             command.add_argument(flag, default=parameter.default, help=hint, **reading)
 
 

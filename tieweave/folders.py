@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 Metrics = Mapping[str, Column]
 Readings = dict[str, Any]
 
+_BEFORE_NEXT_URI = r",(?=[\w+.-]+:/)"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -29,9 +32,12 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -48,9 +54,17 @@ class Folder:
         """The sorted names of the entries that Spark does not treat as hidden; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
+        # The listing crosses from the JVM as one text; entry by entry it would take seconds for a day's batches.
+        entries = self._file_system.listStatus(self._location)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = (uri.rpartition("/")[2] for uri in re.split(_BEFORE_NEXT_URI, listing) if uri)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
@@ -59,14 +73,17 @@ class Folder:
         return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
 
     @contextmanager
-    def staged(self, name: str) -> Iterator[Folder]:
+    def staged(self, name: str) -> Iterator[OwnFolder]:
         """Yield a hidden folder to write into, and rename it to ``name`` when the block succeeds.
 
-        Readers thus see all of the new child or none of it. If the block fails, its files are discarded.
+        Readers thus see all of the new child or none of it. If the block fails, its files are discarded; if it
+        removes them itself, no child appears.
         """
         staging, target = (self / "_staging").new_child("write"), self / name
         try:
             yield staging
+            if not staging.exists():
+                return
             if target.exists() or not self._file_system.rename(staging._location, target._location):
                 raise OSError(f"could not commit {target}; is another job writing to this table?")
         finally:

@@ -43,10 +43,15 @@ def language(lang: Column) -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim(lang)), F.lit("")), F.lit(UNKNOWN_LANGUAGE))
 
 
-def distinct_ends(first: Column, second: Column) -> Column:
-    """The array of users that an edge touches: no nulls, and a self-loop's user once."""
-    only = F.coalesce(first, second)
-    return F.when(first != second, F.array(first, second)).when(only.isNotNull(), F.array(only))
+def distinct_ends(first: str, second: str) -> Column:
+    """The array of users in an edge's two named columns: no nulls, and a self-loop's user once."""
+    both = f"`{first}`, `{second}`"
+    return F.expr(
+        f"""CASE
+            WHEN `{first}` <> `{second}` THEN array({both})
+            WHEN coalesce({both}) IS NOT NULL THEN array(coalesce({both}))
+        END"""
+    )
 
 
 def property_text(value: Column, data_type: DataType) -> Column:

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from tieweave.schemas import WIRE_EDGE
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# A message exactly as ``encode_edge`` writes it. Eighteen digits always fit in 64 bits.
+_NUMBER = "-?+(?:0|[1-9][0-9]{0,17}+)"
+_AS_ENCODED = rf'\A\{{"user_id_1":{_NUMBER},"user_id_2":{_NUMBER},"timestamp":{_NUMBER}\}}\z'
 
 
 def encode_edge(sender: Column, receiver: Column, event_ms: Column) -> Column:
@@ -13,22 +17,34 @@ def encode_edge(sender: Column, receiver: Column, event_ms: Column) -> Column:
     return F.to_json(F.struct(sender.alias("user_id_1"), receiver.alias("user_id_2"), event_ms.alias("timestamp")))
 
 
-def decode_edge(payload: Column) -> Column:
-    """The struct of wire members in a payload.
+def decode_edge(payload: str) -> Column:
+    """The struct of wire members in the column named ``payload``.
 
     A member is null unless it is an unquoted 64-bit integer. All are null unless the payload is exactly one
-    JSON object in valid UTF-8.
+    JSON object in valid UTF-8. Nearly every message is laid out as the encoder writes it, and cutting the
+    numbers out of those is much cheaper than starting a JSON parser for each.
     """
-    text = payload.cast("string")
-    return F.when(F.is_valid_utf8(text) & _nothing_follows(text), F.from_json(text, WIRE_EDGE, _STRICT_JSON))
+    text = f"string(`{payload}`)"
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_AS_ENCODED}' THEN {_cut_out(text)}
+            WHEN is_valid_utf8({text}) AND {_is_one_value(text)} THEN from_json({text}, '{WIRE_EDGE}', {_STRICT_JSON})
+        END"""
+    )
+
+
+def _cut_out(text: str) -> str:
+    return f"""struct(
+        bigint(substring_index(substring_index({text}, ',', 1), ':', -1)) AS user_id_1,
+        bigint(substring_index(substring_index({text}, ',', 2), ':', -1)) AS user_id_2,
+        bigint(substring_index(substring_index({text}, ':', -1), '}}', 1)) AS timestamp
+    )"""
 
 
-def _nothing_follows(text: Column) -> Column:
+def _is_one_value(text: str) -> str:
     """Whether the text ends with its first JSON value; ``from_json`` would ignore anything after it.
 
-    Nearly every message ends at its first closing brace. Only the others pay for a second parse, as the start
-    of a list whose end marker comes second only if the text in front of it is a single value.
+    The text is read as the start of a list, whose end marker comes second only if a single value precedes it.
     """
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    listed = F.concat(F.lit("["), text, F.lit(',{"last":true}]'))
-    return ends_at_first_brace | F.get(F.from_json(listed, "array<struct<last: boolean>>", _STRICT_JSON), 1)["last"]
+    listed = f"""concat('[', {text}, ',{{"last":true}}]')"""
+    return f"get(from_json({listed}, 'array<struct<last: boolean>>', {_STRICT_JSON}), 1).last"

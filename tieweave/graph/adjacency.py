@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.operators.edges import each_end
+from tieweave.plans.loops import ADAPTIVE, SHUFFLE_PARTITIONS, planned_for
 from tieweave.plans.scratch import Saved
 
 ARC_ENDS = ("user_id", "neighbour")
 
-# Below this many arcs per partition, starting a task costs more than running it.
-_FEWEST_ARCS_PER_PARTITION = 250_000
-
 # No user may fill more than this share of an average partition.
 _SHARD_SHARE = 0.25
 
@@ -31,34 +30,44 @@ class Adjacency:
     table, so a lost executor costs a re-read. Use as a context manager, and save results before leaving it.
 
     With ``keep_own`` every user also gets an arc to itself. A step can then read a user's own state through
-    ``own`` in the same aggregation, instead of joining with it again.
+    ``own`` in the same aggregation, instead of joining with it again. Arcs that come straight from a written
+    table need not be written again; give their number as ``size``.
     """
 
-    def __init__(self, arcs: DataFrame, keep_own: bool = False) -> None:
-        self._saved = Saved(arcs, count=F.count("*"))
-        self.arcs = self._saved.rows
-        self.size: int = self._saved["count"]
-
-        partitions = _partition_count(arcs.sparkSession, self.size)
-        self._shards = _shard_counts(self.arcs, math.ceil(_SHARD_SHARE * self.size / partitions))
-        self._key = ["user_id"] if self._shards is None else ["user_id", "_shard"]
-
-        laid_out = with_own_arcs(self.arcs) if keep_own else self.arcs
-        if self._shards is not None:
-            laid_out = laid_out.withColumn("_shard", F.pmod(F.hash("neighbour"), self._shards))
-        self._cached = laid_out.repartition(partitions, *self._key).sortWithinPartitions(*self._key).persist()
-        # The optimizer relies on the layout of a cached table only once it is filled.
-        self._cached.count()
+    def __init__(self, arcs: DataFrame, keep_own: bool = False, size: int | None = None) -> None:
+        spark = arcs.sparkSession
+        with ExitStack() as cleanup:
+            if size is None:
+                saved = Saved(arcs, count=F.count("*"))
+                cleanup.callback(saved.discard)
+                arcs, size = saved.rows, saved["count"]
+            self.arcs, self.size, self._keeps_own = arcs, size, keep_own
+
+            cleanup.enter_context(planned_for(spark, self.size, use_all_cores=True))
+            partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+            self._shards = _shard_counts(self.arcs, self.size, partitions)
+            self._key = ["user_id"] if self._shards is None else ["user_id", "_shard"]
+
+            laid_out = with_own_arcs(self.arcs) if keep_own else self.arcs
+            if self._shards is not None:
+                laid_out = laid_out.withColumn("_shard", F.pmod(F.hash("neighbour"), self._shards))
+            self._cached = laid_out.repartition(partitions, *self._key).sortWithinPartitions(*self._key).persist()
+            cleanup.callback(self._cached.unpersist)
+            if spark.conf.get(ADAPTIVE).lower() == "true":
+                # Adaptive execution relies on the layout of a cached table only once it is filled.
+                self._cached.count()
+            self._cleanup = cleanup.pop_all()
 
     def __enter__(self) -> Adjacency:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._cached.unpersist()
-        self._saved.discard()
+        self._cleanup.close()
 
     def users(self) -> DataFrame:
         """Every user at either end of an arc."""
+        if self._keeps_own:
+            return self._cached.where("user_id = neighbour").select("user_id")
         return self.arcs.select(each_end(ARC_ENDS)).distinct()
 
     def send(self, state: DataFrame) -> DataFrame:
@@ -97,18 +106,13 @@ def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFram
     return state.drop("changed")
 
 
-def _partition_count(spark: SparkSession, arcs: int) -> int:
-    """The session's shuffle partitions, which lets an aggregate feed the next join unshuffled; fewer if few arcs."""
-    worthwhile = max(spark.sparkContext.defaultParallelism, arcs // _FEWEST_ARCS_PER_PARTITION)
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
-
-
-def _shard_counts(arcs: DataFrame, shard_size: int) -> Column | None:
+def _shard_counts(arcs: DataFrame, size: int, partitions: int) -> Column | None:
     """The number of shards of ``user_id``, or None if everyone fits one.
 
-    Only a few users per partition can exceed ``shard_size``, which bounds what is collected here.
+    At most four users per partition can exceed a quarter of it, which bounds what is collected here.
     """
-    hubs = arcs.groupBy("user_id").count().where(F.col("count") > shard_size).collect()
+    shard_size = math.ceil(_SHARD_SHARE * size / partitions)
+    hubs = arcs.groupBy("user_id").count().where(F.col("count") > shard_size).collect() if partitions > 1 else []
     if not hubs:
         return None
     users = [user for user, _ in hubs]

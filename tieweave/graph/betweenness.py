@@ -73,25 +73,20 @@ def _origins(users: Saved, pairs: int, seed: int) -> DataFrame:
 
 def _advance(adjacency: Adjacency, search: DataFrame, seed: int) -> DataFrame:
     """Grow the cheaper side of every pair whose sides have neither met nor run out of users."""
-    costs = [F.sum(F.when((F.col("age") == 0) & (F.col("side") == side), F.col("degree"))) for side in (0, 1)]
-    turns = (
-        search.groupBy("pair")
-        .agg(F.when(~F.bool_or("has_met"), (costs[1] < costs[0]).cast("int")).alias("turn"))
-        .where(F.col("turn").isNotNull())
-    )
-    is_growing = F.col("side") == F.col("turn")
-    going_on = skew_join(search, turns, "pair")
+    cost_0, cost_1 = (f"sum(degree) FILTER (WHERE age = 0 AND side = {side})" for side in (0, 1))
+    turns = search.groupBy("pair").agg(F.expr(f"if(bool_or(has_met), null, int({cost_1} < {cost_0})) AS turn"))
+    going_on = skew_join(search, turns.where("turn IS NOT NULL"), "pair")
     arrivals = (
-        adjacency.send(going_on.where(is_growing & (F.col("age") == 0)))
+        adjacency.send(going_on.where("side = turn AND age = 0"))
         .groupBy("pair", "user_id")
         .agg(
-            F.max("side").alias("next_side"),
-            F.max("next_degree").alias("next_degree"),
-            F.sum("paths").alias("next_paths"),
+            F.expr("max(side) AS next_side"),
+            F.expr("max(next_degree) AS next_degree"),
+            F.expr("sum(paths) AS next_paths"),
             _drawn_route(seed, "pair", "user_id", "sender").alias("next_route"),
         )
     )
-    known = going_on.withColumn("age", F.col("age") + is_growing.cast("int"))
+    known = going_on.withColumn("age", F.expr("age + int(side = turn)"))
     # Links run both ways, so a side can only step back into its last two rings; older ones are forgotten.
     return (
         known.join(arrivals, ["pair", "user_id"], "full")
@@ -111,5 +106,5 @@ def _advance(adjacency: Adjacency, search: DataFrame, seed: int) -> DataFrame:
 
 def _drawn_route(seed: int, *identity: str) -> Column:
     """The aggregate that draws one row's ``route`` in proportion to its ``paths``, the same on every retry."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) + 1) / 2**53
-    return F.min_by("route", -F.log(uniform) / F.col("paths"))
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, {', '.join(identity)}), 11) + 1) / {2**53}"
+    return F.expr(f"min_by(route, -ln({uniform}) / paths)")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tieweave.graph.adjacency import Adjacency, is_own, with_own_arcs
 from tieweave.graph.labels import named_groups, relabel, relabel_ends
 from tieweave.operators.edges import LINK_ENDS, between_users, from_each_end, unordered
+from tieweave.plans.loops import planned_for
 from tieweave.plans.ordering import descending
 from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join
@@ -25,7 +26,7 @@ _STEPS_PER_SAVE = 5
 _MOST_SWEEPS = 6
 _RESTLESS_SHARE = 0.05
 
-# A coarser level is kept only if it raises modularity by at least this much.
+# Neither another sweep nor a coarser level is worth a smaller rise in modularity than this.
 _LEAST_GAIN = 1e-3
 
 
@@ -54,15 +55,18 @@ def modularity_communities(weighted_links: DataFrame) -> DataFrame:
     becomes one node of the next level. A community is named by its smallest user and lies wholly within one
     community of every later level. ``modularity`` is that of the level's whole partition.
     """
-    graph = Saved(weighted_links, weight=F.sum("weight"))
+    graph = Saved(weighted_links, count=F.count("*"), weight=F.sum("weight"))
     total_weight = graph["weight"] or 1
+    nodes = _nodes(graph.rows, total_weight)
     levels: list[tuple[DataFrame, float]] = []
     while True:
-        moves = _move_nodes(graph.rows, total_weight)
-        graph = graph.replaced_by(_merge_nodes(graph.rows, moves))
-        quality = _modularity(graph.rows, total_weight)
-        if levels and quality < levels[-1][1] + _LEAST_GAIN:
-            break
+        with planned_for(weighted_links.sparkSession, 2 * graph["count"]):
+            moves = _move_nodes(graph.rows, nodes, total_weight)
+            graph = graph.replaced_by(_merge_nodes(graph.rows, moves), count=F.count("*"))
+            nodes = _nodes(graph.rows, total_weight)
+            quality = nodes["modularity"] or 0.0
+            if levels and quality < levels[-1][1] + _LEAST_GAIN:
+                break
         levels.append((materialize(relabel(levels[-1][0], moves, "label")) if levels else moves, quality))
         log.info("community level %d has modularity %.4f", len(levels), quality)
 
@@ -90,32 +94,31 @@ def _merge_nodes(graph: DataFrame, labels: DataFrame) -> DataFrame:
     return relabel_ends(graph, labels).groupBy(*unordered(LINK_ENDS)).agg(F.sum("weight").alias("weight"))
 
 
-def _volumes(graph: DataFrame) -> DataFrame:
-    """The weight at each node, a self-loop counting twice, and the part of it that stays ``inside``."""
-    inside = F.when(F.col("user_a") == F.col("user_b"), F.col("weight")).otherwise(0)
-    return (
+def _nodes(graph: DataFrame, total_weight: int) -> Saved:
+    """Each node as a community of its own, with the ``modularity`` of that partition.
+
+    A node's ``volume`` is the weight at it, a self-loop counting twice; ``inside`` is the self-loop's part.
+    """
+    ends = 2 * total_weight
+    volumes = (
         graph.withColumn("user_id", F.explode(F.array(*LINK_ENDS)))
         .groupBy("user_id")
-        .agg(F.sum("weight").alias("volume"), F.sum(inside).alias("inside"))
+        .agg(F.expr("sum(weight) AS volume"), F.expr("sum(if(user_a = user_b, weight, 0)) AS inside"))
     )
+    modularity = F.expr(f"sum(inside / {ends} - pow(volume / {ends}, 2))")
+    return Saved(volumes.withColumn("label", F.col("user_id")), modularity=modularity)
 
 
-def _modularity(graph: DataFrame, total_weight: int) -> float:
-    """The modularity of the partition in which each node of ``graph`` is a community."""
-    ends = 2 * total_weight
-    return _volumes(graph).agg(F.sum(F.col("inside") / ends - (F.col("volume") / ends) ** 2)).first()[0] or 0.0
-
-
-def _move_nodes(graph: DataFrame, total_weight: int) -> DataFrame:
-    """A ``label`` per node after sweeps of simultaneous moves, starting from one community each."""
-    state = Saved(_volumes(graph).select("user_id", "volume", F.col("user_id").alias("label")))
+def _move_nodes(graph: DataFrame, nodes: Saved, total_weight: int) -> DataFrame:
+    """A ``label`` per node after sweeps of simultaneous moves. ``nodes`` is the starting state and is used up."""
     arcs = with_own_arcs(from_each_end(between_users(graph, LINK_ENDS)))
-    receivers = state.rows.selectExpr("user_id AS neighbour", "volume")
+    receivers = nodes.rows.selectExpr("user_id AS neighbour", "volume")
+    metrics = {"nodes": F.count("*"), "restless": F.expr("count_if(on_offer > 0)"), "on_offer": F.sum("on_offer")}
+    state = nodes
     with Adjacency(skew_join(arcs, receivers, "neighbour")) as adjacency:
         for sweep in range(_MOST_SWEEPS):
-            moved = _sweep(adjacency, state.rows, total_weight, sweep)
-            state = state.replaced_by(moved, nodes=F.count("*"), restless=F.count_if("is_restless"))
-            if state["restless"] <= _RESTLESS_SHARE * state["nodes"]:
+            state = state.replaced_by(_sweep(adjacency, state.rows, total_weight, sweep), **metrics)
+            if state["restless"] <= _RESTLESS_SHARE * state["nodes"] or state["on_offer"] < _LEAST_GAIN:
                 break
     return state.rows.select("user_id", "label")
 
@@ -124,23 +127,30 @@ def _sweep(adjacency: Adjacency, state: DataFrame, total_weight: int, sweep: int
     """Let every node pick its best community, and move those whose turn it is.
 
     Two nodes that both moved at once would merely swap places. Even sweeps therefore allow only moves to a
-    larger community, and odd sweeps only moves to a smaller one.
+    larger community, and odd sweeps only moves to a smaller one. ``on_offer`` is the rise in modularity that a
+    node's best move would bring on its own.
     """
-    totals = state.groupBy("label").agg(F.sum("volume").alias("total"))
+    totals = state.groupBy("label").agg(F.expr("sum(volume) AS total"))
     options = (
         adjacency.send(skew_join(state.select("user_id", "label"), totals, "label"))
         .groupBy("user_id", "volume", "label", "total")
-        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("ties"), F.bool_or(is_own()).alias("is_home"))
+        .agg(F.expr("coalesce(sum(weight), 0) AS ties"), F.bool_or(is_own()).alias("is_home"))
+        .selectExpr(
+            "user_id",
+            "volume",
+            "is_home",
+            "struct(total, xxhash64(label) AS lot, label) AS community",
+            f"ties - volume * ((total - if(is_home, volume, 0)) / {2 * total_weight}) AS gain",
+        )
     )
-    is_home = F.col("is_home")
-    others = F.col("total") - F.when(is_home, F.col("volume")).otherwise(0)
-    gain = F.col("ties") - F.col("volume") * (others / (2 * total_weight))
-    community = F.struct("total", F.xxhash64(F.lit(sweep), "label").alias("lot"), "label")
     choices = options.groupBy("user_id", "volume").agg(
-        F.max_by(community, F.struct(gain, is_home, "label")).alias("best"),
-        F.max(F.when(is_home, community)).alias("home"),
+        F.expr("max(struct(gain, is_home, community)) AS best"),
+        F.expr("max(if(is_home, struct(gain, community), null)) AS home"),
     )
-    pick = F.least if sweep % 2 else F.greatest
-    return choices.select(
-        "user_id", "volume", pick("best", "home")["label"].alias("label"), F.expr("best <> home").alias("is_restless")
+    pick = "least" if sweep % 2 else "greatest"
+    return choices.selectExpr(
+        "user_id",
+        "volume",
+        f"{pick}(best.community, home.community).label AS label",
+        f"(best.gain - home.gain) / {total_weight} AS on_offer",
     )

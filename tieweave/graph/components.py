@@ -2,34 +2,42 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.functions.time import MIN_BIGINT
 from tieweave.graph.adjacency import Adjacency, is_own, own, settle
 from tieweave.graph.labels import named_groups, relabel, relabel_ends
 from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, each_end, from_each_end, links_of
+from tieweave.plans.loops import planned_for
 from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join
 
-# How many pointers a user follows beyond its own. Random pointers rarely form a longer chain.
-_POINTER_HOPS = 3
+# How far labels spread before the graph is contracted. Most of a social network lies this close to any user.
+_RADIUS = 4
 
 
 def component_labels(links: DataFrame) -> DataFrame:
     """A ``label`` for each linked user, which two of them share exactly if a chain of links joins them.
 
-    Every user points at the member of its neighbourhood with the smallest hash and is merged into the user
-    that those pointers lead to; then the same is done to the merged graph. It shrinks by a constant factor
-    each time, so even a long chain takes a logarithmic number of passes and only the first pass is large
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every user is merged into the one with the smallest hash within a few steps of it, and the same is then done
+    to the merged graph. The first pass leaves little but thin chains, and each further one shortens those by a
+    constant factor, so the passes grow only with the logarithm of the longest (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
-    merges = []
+    merges: list[DataFrame] = []
     remaining = Saved(links, count=F.count("*"))
     while not merges or remaining["count"]:
-        merges.append(_merge_targets(remaining.rows, seed=len(merges)))
-        shrunk = links_of(relabel_ends(remaining.rows, merges[-1]), LINK_ENDS)
-        remaining = remaining.replaced_by(shrunk, count=F.count("*"))
+        first_drawn = F.expr(f"min_by(label, xxhash64({len(merges)}, label)) AS label")
+        arcs = 2 * remaining["count"]
+        with planned_for(links.sparkSession, arcs):
+            with Adjacency(from_each_end(remaining.rows), keep_own=True, size=arcs) as adjacency:
+                labels = adjacency.users().withColumn("label", F.col("user_id"))
+                for _ in range(_RADIUS):
+                    labels = adjacency.send(labels).groupBy("user_id").agg(first_drawn)
+                merges.append(materialize(labels))
+            shrunk = links_of(relabel_ends(remaining.rows, merges[-1]), LINK_ENDS)
+            remaining = remaining.replaced_by(shrunk, count=F.count("*"))
 
     # Composing from the last merge backwards keeps all joins but the final one small.
     return materialize(reduce(lambda later, earlier: relabel(earlier, later, "label"), reversed(merges)))
@@ -49,15 +57,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Where the two are the same, that user's component is found. Members of any other component agree in both,
     so the arcs between users who disagree are dropped, and all remaining parts go through the next pass together.
     """
-    arcs = materialize(edges.select(*EDGE_ENDS).dropna().distinct())
-    labelled = [arcs.select(each_end()).withColumn("label", F.lit(None).cast("long"))]
-    remaining = between_users(arcs)
-    while (relays := _relays(remaining))["count"] > 1:
-        remaining = _arcs_within(remaining, relays.rows.select("user_id"))
-        reach = _first_ranked_reach(remaining, relays["busiest"])
-        is_found = F.col("upstream") == F.col("downstream")
-        labelled.append(reach.where(is_found).select("user_id", F.col("upstream").alias("label")))
-        remaining = materialize(_arcs_within(remaining, reach.where(~is_found)))
+    remaining = Saved(edges.select(*EDGE_ENDS).dropna().distinct(), count=F.count("*"))
+    labelled = [remaining.rows.select(each_end()).withColumn("label", F.lit(None).cast("long"))]
+    while remaining["count"] and (relays := _relays(between_users(remaining.rows)))["count"] > 1:
+        with planned_for(edges.sparkSession, 2 * remaining["count"]):
+            arcs = _arcs_within(between_users(remaining.rows), relays.rows.select("user_id"))
+            reach = _first_ranked_reach(arcs, relays["busiest"])
+            labelled.append(reach.where("upstream = downstream").selectExpr("user_id", "upstream AS label"))
+            remaining = Saved(_arcs_within(arcs, reach.where("upstream <> downstream")), count=F.count("*"))
 
     labels = (
         reduce(DataFrame.unionByName, labelled)
@@ -67,18 +74,6 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return named_groups(materialize(labels), "component_id", "component_size")
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def lot(user: Column | str) -> Column:
-        return F.xxhash64(F.lit(seed), user)
-
-    choice = F.when(lot("neighbour") < lot("user_id"), F.col("neighbour")).otherwise(F.col("user_id"))
-    pointers = Saved(from_each_end(links).groupBy("user_id").agg(F.min_by(choice, lot(choice)).alias("label")))
-    targets = pointers.rows
-    for _ in range(_POINTER_HOPS):
-        targets = relabel(targets, pointers.rows, "label")
-    return pointers.replaced_by(targets).rows
-
-
 def _both_directions(arcs: DataFrame) -> DataFrame:
     """Each arc from either end; ``forward`` marks the copy that runs the way the arc does."""
     doubled = from_each_end(arcs.select(*EDGE_ENDS, F.col("user_id_1").alias("tail")), EDGE_ENDS)

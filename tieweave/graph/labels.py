@@ -9,8 +9,9 @@ from tieweave.plans.skew import skew_join
 
 def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace the ids in ``column`` by their labels. An id without a label stays as it is."""
-    mapping = labels.select(F.col("user_id").alias(column), F.col("label").alias("_new"))
-    return skew_join(rows, mapping, column, "left").withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+    mapping = labels.selectExpr(f"user_id AS {column}", "label AS _new")
+    columns = [f"coalesce(_new, {name}) AS {name}" if name == column else name for name in rows.columns]
+    return skew_join(rows, mapping, column, "left").selectExpr(*columns)
 
 
 def relabel_ends(pairs: DataFrame, labels: DataFrame, ends: Ends = LINK_ENDS) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tieweave.operators.edges import CONNECTION_ENDS, between_users, each_end, from_each_end
 from tieweave.operators.strength import mutual_totals
+from tieweave.plans.scratch import measured
 from tieweave.plans.skew import skew_join
 
 # How many rings around a picked node the graph view lights up.
@@ -20,21 +21,25 @@ def within_hops(connections: DataFrame, centres: DataFrame, degrees: int) -> Dat
     """Per ``centre_id``, the users at most ``degrees`` steps away, each with its smallest ``hop``.
 
     Each ring is made distinct before it is expanded, so the work follows the rings and not the number of routes.
-    For searches without a small limit see ``tieweave.graph.paths.separation``.
+    While the rings are small, the table is only scanned. For searches without a small limit see
+    ``tieweave.graph.paths.separation``.
     """
     arcs = from_each_end(connections.select(*CONNECTION_ENDS), CONNECTION_ENDS)
     ring = centres.select("centre_id", F.col("centre_id").alias("user_id"))
     reached = ring.withColumn("hop", F.lit(0))
     for hop in range(1, degrees + 1):
-        ring = skew_join(arcs, ring.distinct(), "user_id").select("centre_id", F.col("neighbour").alias("user_id"))
+        ring = skew_join(arcs, ring, "user_id").selectExpr("centre_id", "neighbour AS user_id")
+        if hop < degrees:
+            ring = measured(ring.distinct())
         reached = reached.unionByName(ring.withColumn("hop", F.lit(hop)))
     return reached.groupBy("centre_id", "user_id").agg(F.min("hop").alias("hop"))
 
 
 def highlight(selections: DataFrame, connections: DataFrame, degrees: int = HIGHLIGHT_DEGREES) -> DataFrame:
     """The nodes that each selection lights up. A cleared selection shows every node, without a hop."""
-    everyone = connections.select(each_end(CONNECTION_ENDS)).distinct()
-    views = within_hops(connections, centres_of(selections), degrees).unionByName(everyone, allowMissingColumns=True)
+    views = within_hops(connections, centres_of(selections), degrees)
+    if not selections.where("user_id IS NULL").isEmpty():
+        views = views.unionByName(connections.select(each_end(CONNECTION_ENDS)).distinct(), allowMissingColumns=True)
     # Inside a struct a null equals a null, which matches cleared selections with the view that has no centre.
     return skew_join(
         views.withColumn("view", F.struct("centre_id")),
@@ -44,14 +49,13 @@ def highlight(selections: DataFrame, connections: DataFrame, degrees: int = HIGH
 
 
 def ego_links(selections: DataFrame, connections: DataFrame) -> DataFrame:
-    """Per ``centre_id``, all pairs among the centre and its neighbours that are connected, with their strength."""
-    members = within_hops(connections, centres_of(selections), 1).drop("hop")
-    pairs = mutual_totals(between_users(connections, CONNECTION_ENDS))
-    from_member = skew_join(pairs, members.withColumnRenamed("user_id", "user_a"), "user_a")
-    among_members = skew_join(
-        from_member, members.withColumnRenamed("user_id", "user_b"), ["centre_id", "user_b"], "left_semi"
-    )
-    touches_centre = (F.col("user_a") == F.col("centre_id")) | (F.col("user_b") == F.col("centre_id"))
-    return among_members.select(
-        "centre_id", "user_a", "user_b", "connection_strength", touches_centre.alias("touches_centre")
+    """Per ``centre_id``, all pairs among the centre and its neighbours that are connected, with their strength.
+
+    The rows among those members are picked out first, so the rest of the table is never aggregated.
+    """
+    members = measured(within_hops(connections, centres_of(selections), 1).drop("hop"))
+    rows = skew_join(between_users(connections, CONNECTION_ENDS), members.toDF("centre_id", "friend"), "friend")
+    rows = skew_join(rows, members.toDF("centre_id", "source_user"), ["centre_id", "source_user"], "left_semi")
+    return mutual_totals(rows, "centre_id").selectExpr(
+        "centre_id", "user_a", "user_b", "connection_strength", "centre_id IN (user_a, user_b) AS touches_centre"
     )

@@ -1,12 +1,12 @@
 """Random-walk scores: PageRank over the whole network, and as seen from chosen users.
 
-Both solve ``x = restart + damping * (x spread along the arcs)`` and stop on a proven error bound.
+Both solve ``x = restart + damping * (x spread along the arcs)`` and stop on a proven error bound. Closed islands
+make plain iteration converge as slowly as it can, so both speed it up, each in the way that its graph allows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,29 +16,43 @@ from pyspark.sql import functions as F
 from tieweave.graph.adjacency import ARC_ENDS, Adjacency, own
 from tieweave.operators.edges import between_users, from_each_end
 from tieweave.operators.strength import pair_counts
+from tieweave.plans.ordering import Ordering
 from tieweave.plans.scratch import Saved
 from tieweave.plans.skew import skew_join
 
 DAMPING = 0.85
 
-# Steps between two saves. Their results x0, x1, ... stay side by side, to extrapolate from.
+# PageRank's steps between two saves. Their results x0, x1, ... stay side by side, to extrapolate from.
 _BLOCK = 6
 _LAST = f"x{_BLOCK}"
 
+# The most centres whose scores share a row, and their accelerated steps between two saves.
+_MOST_LANES = 16
+_ACCELERATED_STEPS = 10
+
 
 def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
     """PageRank weighted by the number of edges; every ``score`` is within the relative ``tolerance``.
 
     Users who never send would hand their score to everyone equally. That only scales the solution, so it is
     left to the final normalisation, and no step has to wait for a global sum.
+
+    Each block of steps starts from the mix of the last one's results with the smallest residual, which more
+    than halves the steps. Should that ever do worse than plain iteration is sure to, it is given up.
     """
-    arcs = pair_counts(between_users(edges)).toDF(*ARC_ENDS, "weight")
+    _check_walk(damping, tolerance)
     # With a restart of 1, the largest residual bounds every relative error; normalising can double it.
-    residual = tolerance / (2 + tolerance)
-    with Adjacency(_with_shares(arcs), keep_own=True) as adjacency:
-        start = adjacency.users().withColumns({"restart": F.lit(1.0), "x0": F.lit(1.0)})
-        solved = _solve(adjacency, start, damping, lambda block: (block["largest_residual"] or 0) <= residual)
-    return solved.rows.select("user_id", (F.col(_LAST) / F.lit(solved["total"])).alias("score"))
+    allowed = tolerance / (2 + tolerance)
+    metrics = _block_metrics()
+    with Adjacency(_with_shares(pair_counts(between_users(edges)).toDF(*ARC_ENDS, "weight")), keep_own=True) as arcs:
+        block = Saved(_plain_steps(arcs, arcs.users(), F.lit(1.0), damping), **metrics)
+        extrapolate, residual = True, math.inf
+        while (block["largest_residual"] or 0) > allowed:
+            extrapolate = extrapolate and block["total_residual"] <= residual * damping**_BLOCK
+            residual = block["total_residual"]
+            guess = _best_mix(block) if extrapolate else F.col(_LAST)
+            block = block.replaced_by(_plain_steps(arcs, block.rows, guess, damping), **metrics)
+    return block.rows.select("user_id", (F.col(_LAST) / F.lit(block["total"])).alias("score"))
 
 
 def personalized_rank(
@@ -46,67 +60,62 @@ def personalized_rank(
 ) -> DataFrame:
     """Per ``centre_id``, where a walker who keeps returning to it spends at least ``min_score`` of its time.
 
-    Every ``score`` is within the absolute ``tolerance``. All centres walk in the same joins.
+    Every ``score`` is within the absolute ``tolerance``. Centres walk in *teams*, each in a *lane* of columns
+    of its own, so an arc is followed once per team and not once per centre.
     """
+    _check_walk(damping, tolerance)
     # A centre's errors add up to zero, so none exceeds half of their absolute sum, which the residuals bound.
-    residual = 2 * tolerance * (1 - damping) / damping
-    with Adjacency(_with_shares(from_each_end(links).withColumn("weight", F.lit(1))), keep_own=True) as adjacency:
-        start = (
-            centres.withColumn("user_id", F.col("centre_id"))
-            .join(adjacency.users(), "user_id")
-            .withColumns({"restart": F.lit(1 - damping), "x0": F.lit(1.0)})
-        )
-        solved = _solve(adjacency, start, damping, lambda block: (block["total_residual"] or 0) <= residual)
-    return solved.rows.select("centre_id", "user_id", F.col(_LAST).alias("score")).where(F.col("score") >= min_score)
-
+    allowed = 2 * tolerance * (1 - damping) / damping
+    with Adjacency(_with_shares(from_each_end(links).withColumn("weight", F.lit(1))), keep_own=True) as arcs:
+        linked = centres.join(arcs.users().toDF("centre_id"), "centre_id", "left_semi")
+        numbered = Ordering([], ["centre_id"]).number(linked, "seat")
+        lanes = range(min(max(numbered.count(), 1), _MOST_LANES))
+        seats = numbered.selectExpr("*", f"(seat - 1) div {len(lanes)} AS team", f"int(seat % {len(lanes)}) AS lane")
 
-def _with_shares(arcs: DataFrame) -> DataFrame:
-    """Each arc's ``share`` of the weight that leaves its user."""
-    leaving = arcs.groupBy("user_id").agg(F.sum("weight").alias("leaving"))
-    return skew_join(arcs, leaving, "user_id").select(*ARC_ENDS, (F.col("weight") / F.col("leaving")).alias("share"))
+        at_home = (f"double(lane = {lane}) AS {value}_{lane}" for value in ("now", "before") for lane in lanes)
+        start = seats.selectExpr("team", "centre_id AS user_id", "lane AS home_lane", *at_home)
+        residual = F.array_max(F.array(*(F.expr(f"sum(abs(now_{lane} - before_{lane}))") for lane in lanes)))
+        state = Saved(_lane_steps(arcs, start, lanes, damping, accelerated=0), residual=residual)
+        while (state["residual"] or 0) > allowed:
+            advanced = _lane_steps(arcs, state.rows, lanes, damping, _ACCELERATED_STEPS)
+            state = state.replaced_by(advanced, residual=residual)
 
+    each_lane = F.posexplode(F.array(*(f"now_{lane}" for lane in lanes))).alias("lane", "score")
+    scores = state.rows.select("team", "user_id", each_lane).where(F.col("score") >= min_score)
+    return skew_join(scores, seats, ["team", "lane"]).select("centre_id", "user_id", "score")
 
-def _solve(adjacency: Adjacency, start: DataFrame, damping: float, is_close: Callable[[Saved], bool]) -> Saved:
-    """Iterate in blocks from the columns ``restart`` and ``x0`` until a block ``is_close``.
 
-    Closed islands make plain iteration converge as slowly as it can. Each block therefore starts from the mix
-    of the last one's steps with the smallest residual, which more than halves the steps. Should that ever do
-    worse than plain iteration is sure to, it is given up.
-    """
-    key = [name for name in start.columns if name not in ("restart", "x0")]
-    metrics = _block_metrics()
-    steps = [_step_columns(step, damping) for step in range(_BLOCK)]
+def _check_walk(damping: float, tolerance: float) -> None:
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("damping must lie strictly between 0 and 1, and the tolerance must be positive")
 
-    def run_block(state: DataFrame) -> DataFrame:
-        for columns in steps:
-            state = adjacency.send(state).groupBy(*key).agg(*columns)
-        return state
 
-    block = Saved(run_block(start), **metrics)
-    extrapolate, residual = True, math.inf
-    while not is_close(block):
-        extrapolate = extrapolate and block["total_residual"] <= residual * damping**_BLOCK
-        residual = block["total_residual"]
-        guess = _best_mix(block) if extrapolate else F.col(_LAST)
-        block = block.replaced_by(run_block(block.rows.select(*key, "restart", guess.alias("x0"))), **metrics)
-    return block
+def _with_shares(arcs: DataFrame) -> DataFrame:
+    """Each arc's ``share`` of the weight that leaves its user."""
+    leaving = arcs.groupBy("user_id").agg(F.sum("weight").alias("leaving"))
+    return skew_join(arcs, leaving, "user_id").selectExpr(*ARC_ENDS, "weight / leaving AS share")
 
 
-def _step_columns(step: int, damping: float) -> list[Column]:
-    """The aggregates that keep a user's earlier values and add the next."""
-    kept = {name: F.coalesce(own(name), F.lit(0.0)) for name in ("restart", *(f"x{n}" for n in range(step + 1)))}
-    inflow = F.coalesce(F.sum(F.col("share") * F.col(f"x{step}")), F.lit(0.0))
-    kept[f"x{step + 1}"] = kept["restart"] + damping * inflow
-    return [value.alias(name) for name, value in kept.items()]
+def _plain_steps(arcs: Adjacency, users: DataFrame, guess: Column, damping: float) -> DataFrame:
+    """A block of PageRank steps from the ``guess``. Each keeps a user's earlier values and adds the next."""
+    state, kept = users.select("user_id", guess.alias("x0")), []
+    for step in range(_BLOCK):
+        kept.append(own(f"x{step}").alias(f"x{step}"))
+        following = F.expr(f"1 + {damping}D * coalesce(sum(share * x{step}), 0) AS x{step + 1}")
+        state = arcs.send(state).groupBy("user_id").agg(*kept, following)
+    return state
 
 
 def _block_metrics() -> dict[str, Column]:
-    residuals = [F.col(f"x{step + 1}") - F.col(f"x{step}") for step in range(_BLOCK)]
-    products = {
-        f"product_{i}_{j}": F.sum(residuals[i] * residuals[j]) for i, j in combinations_with_replacement(range(_BLOCK), 2)
+    residuals = [f"(x{step + 1} - x{step})" for step in range(_BLOCK)]
+    pairs = combinations_with_replacement(range(_BLOCK), 2)
+    metrics = {
+        "total": f"sum({_LAST})",
+        "total_residual": f"sum(abs({residuals[-1]}))",
+        "largest_residual": f"max(abs({residuals[-1]}))",
+        **{f"product_{i}_{j}": f"sum({residuals[i]} * {residuals[j]})" for i, j in pairs},
     }
-    last = F.abs(residuals[-1])
-    return {"total": F.sum(_LAST), "total_residual": F.sum(last), "largest_residual": F.max(last), **products}
+    return {name: F.expr(metric) for name, metric in metrics.items()}
 
 
 def _best_mix(block: Saved) -> Column:
@@ -115,3 +124,23 @@ def _best_mix(block: Saved) -> Column:
     gram = np.array([[block[f"product_{min(i, j)}_{max(i, j)}"] for j in steps] for i in steps])
     weights = np.linalg.solve(gram / gram.trace() + 1e-13 * np.eye(_BLOCK), np.ones(_BLOCK))
     return sum(float(weight) * F.col(f"x{step + 1}") for step, weight in enumerate(weights / weights.sum()))
+
+
+def _lane_steps(arcs: Adjacency, state: DataFrame, lanes: range, damping: float, accelerated: int) -> DataFrame:
+    """Advance the scores ``now_LANE`` by some steps of Chebyshev iteration and then a plain one.
+
+    Links run both ways, which makes the walk's eigenvalues real. A step may then overshoot, away from the score
+    before last, by a ``pace`` that is known in advance; this takes a third of the steps (Golub and Varga,
+    "Chebyshev semi-iterative methods", 1961). What the plain step changes is the residual.
+    """
+    update = [own("home_lane").alias("home_lane"), F.expr(f"1 / (1 - {damping**2 / 4}D * max(pace)) AS pace")]
+    for lane in lanes:
+        staying = f"pace * if(home_lane = {lane}, {1 - damping}D, 0) + (1 - pace) * before_{lane}"
+        moving = f"pace * {damping}D * share * now_{lane}"
+        update.append(F.expr(f"sum(if(sender = user_id, {staying}, {moving})) AS now_{lane}"))
+        update.append(F.expr(f"sum(if(sender = user_id, now_{lane}, 0)) AS before_{lane}"))
+
+    state = state.withColumn("pace", F.lit(1 / (1 - damping**2 / 2)))
+    for _ in range(accelerated):
+        state = arcs.send(state).groupBy("team", "user_id").agg(*update)
+    return arcs.send(state.withColumn("pace", F.lit(1.0))).groupBy("team", "user_id").agg(*update)

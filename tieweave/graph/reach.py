@@ -13,11 +13,15 @@ from tieweave.operators.edges import from_each_end
 from tieweave.plans.literals import literal_rows
 from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join
+from tieweave.session import overridden
 
 # A sketch of 2**11 registers takes at most 2 KB and errs by about 2.3%. All neighbours of a hub inherit the
 # error of its one sketch, so that error has to be small with near certainty, not just on average.
 _REGISTERS_LOG2 = 11
 
+# By default a task holds 128 sketches and then sorts all further rows, sketches and all. This many take 40 MB.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
+
 
 def two_hop_reach(links: DataFrame) -> DataFrame:
     """Per user, its exact ``degree`` and the estimated number of other users within two links, its ``reach``."""
@@ -33,7 +37,10 @@ def two_hop_reach(links: DataFrame) -> DataFrame:
 def distance_distribution(links: DataFrame, max_hops: int = 8) -> DataFrame:
     """For 1 to ``max_hops`` steps, the estimated number of ordered pairs of users within that distance."""
     metrics = {"users": F.count("*"), "pairs": F.sum("reach"), "changes": F.count_if("changed")}
-    with Adjacency(from_each_end(links), keep_own=True) as adjacency:
+    with (
+        overridden(links.sparkSession, _SKETCHES_IN_MEMORY),
+        Adjacency(from_each_end(links), keep_own=True) as adjacency,
+    ):
         start = _first_step(adjacency.arcs).withColumns({"reach": _others(F.col("sketch")), "changed": F.lit(True)})
         state = Saved(start, **metrics)
         pairs_within = [adjacency.size]

@@ -37,7 +37,7 @@ def similar_users(links: DataFrame, min_jaccard: float = 0.5, min_common: int =
 
 
 def _rarest_first(links: DataFrame, min_degree: int) -> DataFrame:
-    """The arcs of users with enough links, with the user's ``degree`` and how many neighbours are ``left`` after each."""
+    """The arcs of users with enough links, with the user's ``degree`` and the neighbours ``left`` after each."""
     degrees = materialize(degrees_of(links))
     arcs = skew_join(from_each_end(links), degrees.where(F.col("degree") >= min_degree), "user_id")
     arcs = skew_join(arcs, degrees.toDF("neighbour", "popularity"), "neighbour")
@@ -61,9 +61,8 @@ def _candidates(arcs: DataFrame, min_jaccard: float, min_common: int) -> DataFra
     needed = required(share_of_sum * (F.col("smaller_degree") + F.col("larger_degree")))
     still_possible = F.least("smaller_left", "larger_left")
     in_order = F.expr("(smaller_degree, smaller) < (larger_degree, larger)")
-    meetings = skew_join(
-        front("larger", min_jaccard * F.col("degree")), front("smaller", 2 * share_of_sum * F.col("degree")), "neighbour"
-    )
+    of_larger = front("larger", min_jaccard * F.col("degree"))
+    meetings = skew_join(of_larger, front("smaller", 2 * share_of_sum * F.col("degree")), "neighbour")
     return (
         meetings.where(in_order & (F.col("smaller_degree") >= needed))
         .groupBy(*_PAIR, "smaller_degree", "larger_degree")

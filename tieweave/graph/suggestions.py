@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.operators.edges import between_users, degrees_of, from_each_end, unordered
+from tieweave.operators.edges import LINK_ENDS, between_users, degrees_of, from_each_end, unordered
 from tieweave.plans.ordering import Ordering
-from tieweave.plans.scratch import materialize
+from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join, top_k
 
 SUGGESTIONS = 10
@@ -27,50 +27,62 @@ CIRCLE_COST = 64
 # Bounds the circles of one user. Any further neighbours are walked.
 _MOST_HUBS = 16
 
+# Fractions are summed as multiples of 1 over this. A sum of doubles would let the order of rows decide ties.
+_FIXED_POINT = 2**30
+
 _PAIR = ("user_id", "other")
 
 
 def friend_suggestions(links: DataFrame, count: int = SUGGESTIONS, circle_cost: int = CIRCLE_COST) -> DataFrame:
     """Per user, the ``count`` unlinked users with the most common neighbours, the smaller id first on ties."""
-    candidates = (
+    pairs = (
         contenders(links, count, circle_cost=circle_cost)
         .where(~F.col("is_linked"))
-        .selectExpr("user_id", "suggested_user", "walked_routes + shared_hubs AS common_neighbours")
+        .selectExpr(*LINK_ENDS, "walked_routes + shared_hubs AS common_neighbours")
     )
+    candidates = from_each_end(pairs, other="suggested_user")
     return top_k(candidates, ["user_id"], [F.desc("common_neighbours"), "suggested_user"], count, "list_rank")
 
 
 def contenders(
-    links: DataFrame, count: int, preference: DataFrame | None = None, circle_cost: int = CIRCLE_COST
+    links: DataFrame, count: int, traits: DataFrame | None = None, circle_cost: int = CIRCLE_COST
 ) -> DataFrame:
-    """Every ``suggested_user`` who can be among a ``user_id``'s best ``count``, linked users not counted.
+    """Every pair ``user_a < user_b`` of which one can be among the other's best ``count``, linked users not counted.
 
     This holds for any score that never falls with ``walked_routes``, ``closeness`` (those routes, each
     weighing 1 over its middle user's degree) or ``shared_hubs``. Ties go to the smaller id. If the table
-    ``preference`` gives every user a ``preference``, the smaller one goes first instead, and even users who
-    share nobody contend.
+    ``traits`` gives every user a ``preference``, the smaller one goes first instead, and even users who share
+    nobody contend. Its columns travel with the users and come back as ``NAME_a`` and ``NAME_b``, which spares
+    joining them to the far more numerous pairs.
     """
     links = materialize(links)
-    users = materialize(_with_hubs(links, circle_cost))
-    middles = users.selectExpr("user_id AS via", "degree AS via_degree", "hubs AS via_hubs")
+    users, names = _with_hubs(links, circle_cost), []
+    if traits is not None:
+        users, names = users.join(traits, "user_id"), traits.drop("user_id").columns
+    users = materialize(users.select("user_id", "degree", F.struct("hubs", *names).alias("profile")))
     arcs = skew_join(from_each_end(links, other="via"), users.drop("degree"), "user_id")
-    arcs = materialize(skew_join(arcs, middles, "via"))
+    arcs = Saved(skew_join(arcs, users.toDF("via", "via_degree", "via_profile"), "via")).on_all_cores()
 
-    linked = arcs.where(F.col("user_id") < F.col("via")).selectExpr(
-        "user_id", "via AS other", "hubs", "via_hubs AS other_hubs", "true AS is_linked"
+    linked = arcs.where("user_id < via").selectExpr(
+        "user_id", "via AS other", "profile", "via_profile AS other_profile", "true AS is_linked"
     )
     evidence = (
         _walks(arcs)
         .unionByName(linked, allowMissingColumns=True)
-        .unionByName(_circle_leaders(users, count, preference), allowMissingColumns=True)
+        .unionByName(_circle_leaders(users, count, by_preference=traits is not None), allowMissingColumns=True)
     )
-    pairs = evidence.groupBy(*unordered(_PAIR)).agg(
-        F.count("via_degree").alias("walked_routes"),
-        F.coalesce(F.sum(1 / F.col("via_degree")), F.lit(0.0)).alias("closeness"),
-        F.first(F.size(F.array_intersect("hubs", "other_hubs"))).alias("shared_hubs"),
-        (F.count("is_linked") > 0).alias("is_linked"),
+    of_each_end = [
+        F.expr(f"first(if(user_id {order} other, profile.{name}, other_profile.{name})) AS {name}_{end}")
+        for name in names
+        for end, order in (("a", "<"), ("b", ">"))
+    ]
+    return evidence.groupBy(*unordered(_PAIR)).agg(
+        F.expr("count(via_degree) AS walked_routes"),
+        F.expr(f"coalesce(sum({_FIXED_POINT} div via_degree), 0) / {_FIXED_POINT} AS closeness"),
+        F.expr("first(size(array_intersect(profile.hubs, other_profile.hubs))) AS shared_hubs"),
+        F.expr("count(is_linked) > 0 AS is_linked"),
+        *of_each_end,
     )
-    return from_each_end(pairs, other="suggested_user")
 
 
 def _with_hubs(links: DataFrame, circle_cost: int) -> DataFrame:
@@ -92,38 +104,35 @@ def _with_hubs(links: DataFrame, circle_cost: int) -> DataFrame:
 
 def _walks(arcs: DataFrame) -> DataFrame:
     """Once each, the routes of two links whose middle user is not a hub of both ends."""
-    walkers = arcs.where(~F.array_contains("hubs", F.col("via"))).select("user_id", "via", "via_degree", "hubs")
-    others = arcs.selectExpr("via", "user_id AS other", "hubs AS other_hubs", "array_contains(hubs, via) AS stays")
-    return (
-        skew_join(others, walkers, "via")
-        .where(F.col("stays") | (F.col("user_id") < F.col("other")))
-        .select(*_PAIR, "hubs", "other_hubs", "via_degree")
-    )
+    via_own_hub = "array_contains(profile.hubs, via)"
+    walkers = arcs.where(f"NOT {via_own_hub}").select("user_id", "via", "via_degree", "profile")
+    others = arcs.selectExpr("via", "user_id AS other", "profile AS other_profile", f"{via_own_hub} AS stays")
+    routes = skew_join(others, walkers, "via").where("stays OR user_id < other")
+    return routes.select(*_PAIR, "profile", "other_profile", "via_degree")
 
 
-def _circle_leaders(users: DataFrame, count: int, preference: DataFrame | None) -> DataFrame:
-    """Pair each user with enough leading members of each of its circles to leave ``count`` unlinked ones."""
-    order = ["user_id"]
-    subsets = F.explode(F.expr("sequence(0, shiftleft(1, size(hubs)) - 1)"))
-    members = users.withColumn("subset", subsets).withColumn(
-        "circle", F.filter("hubs", lambda _, place: F.getbit("subset", place) == 1)
-    )
-    if preference is None:
-        members = members.where(F.col("subset") > 0)
+def _circle_leaders(users: DataFrame, count: int, by_preference: bool) -> DataFrame:
+    """Pair each user with enough leading members of each of its circles to leave ``count`` unlinked ones.
+
+    The bits of a number pick a subset of the user's hubs. Subset 0 is the circle that everyone belongs to.
+    """
+    members = users.selectExpr("*", "explode(sequence(0, shiftleft(1, size(profile.hubs)) - 1)) AS subset")
+    members = members.selectExpr("*", "filter(profile.hubs, (hub, place) -> getbit(subset, place) = 1) AS circle")
+    if by_preference:
+        members, order = members.selectExpr("*", "profile.preference"), ["preference", "user_id"]
     else:
-        members, order = members.join(preference, "user_id"), ["preference", "user_id"]
+        members, order = members.where("subset > 0"), ["user_id"]
     placed = materialize(Ordering(["circle"], order).number(members, "place"))
 
     # "The first so many" is not an equality. Bands of places that double in length turn it into a few.
-    leaders = placed.select(
-        "circle", "place", _band(F.col("place")).alias("band"), F.expr("user_id AS other"), F.expr("hubs AS other_hubs")
-    )
-    needed = F.col("degree") + count + 1
-    seekers = placed.select("circle", "user_id", "hubs", needed.alias("needed")).withColumn(
-        "band", F.explode(F.sequence(_band(F.lit(1)), _band(F.col("needed"))))
+    leaders = placed.selectExpr("circle", "place", "user_id AS other", "profile AS other_profile")
+    seekers = placed.selectExpr("circle", "user_id", "profile", f"degree + {count + 1} AS needed")
+    found = skew_join(
+        seekers.withColumn("band", F.explode(F.sequence(_band(F.lit(1)), _band(F.col("needed"))))),
+        leaders.withColumn("band", _band(F.col("place"))),
+        ["circle", "band"],
     )
-    found = skew_join(seekers, leaders, ["circle", "band"]).where(F.col("place") <= F.col("needed"))
-    return between_users(found, _PAIR).select(*_PAIR, "hubs", "other_hubs")
+    return between_users(found.where("place <= needed"), _PAIR).select(*_PAIR, "profile", "other_profile")
 
 
 def _band(place: Column) -> Column:

@@ -4,33 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieweave.folders import Folder
 from tieweave.jobs.common import HISTORY_END_MS, published
 from tieweave.operators import activity, features, network, requests, sketches, strength
 from tieweave.operators.edges import links_of
 from tieweave.operators.messages import valid_edges
 from tieweave.sources.dataset import Dataset
+from tieweave.sources.tables import VersionedTable
 
 
 def strongest_pairs(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """The strongest relationships of the network, and how much each side contributes."""
+    """The strongest relationships of the network, and how much each side contributes.
+
+    The first ``count`` pairs of different users by strength over all batches and both directions, replays counted
+    once. ``a_to_b`` and ``b_to_a`` tell a conversation from one-sided attention.
+    """
     return strength.strongest_pairs(Dataset(spark, data_dir).read("stored_connections"), count)
 
 
 def decayed_strength(
     spark: SparkSession, data_dir: str, as_of_ms: int = HISTORY_END_MS, half_life_ms: int = strength.HALF_LIFE_MS
 ) -> DataFrame:
-    """Strength in which old interactions fade, so that current relationships come first."""
+    """Strength in which old interactions fade, so that current relationships come first.
+
+    One row per ordered pair, over its edges up to ``as_of_ms``. An edge weighs 1 when new and half as much after
+    each ``half_life_ms``. The plain count and the last event time stand beside it.
+    """
     return strength.decayed_strength(Dataset(spark, data_dir).read("initial_edges"), as_of_ms, half_life_ms)
 
 
 def strength_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strength flows within and between languages."""
+    """How strength flows within and between languages.
+
+    One row per language of sender and receiver, with its ordered pairs, their strength and its share of all that
+    the sender's language sends. Users without a language count as ``unknown``, so no strength is lost.
+    """
     data = Dataset(spark, data_dir)
     return network.strength_by_language(data.read("stored_connections"), data.read("user_features"))
 
 
 def edges_with_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid message with the features that its receiver had when it was sent."""
+    """Each valid message with the features that its receiver had when it was sent.
+
+    Joining with today's features would leak the future into training data. ``has_features`` is false if the account
+    did not exist at the event time or had been deleted.
+    """
     data, position = Dataset(spark, data_dir), ["msg_partition", "msg_offset"]
     events = valid_edges(data.read("edge_messages")).select(*position, "user_id_2", "event_ms")
     enriched = features.with_features_as_of(
@@ -40,56 +58,100 @@ def edges_with_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's traffic and its outgoing, incoming and mutual connections."""
+    """Each user's traffic and its outgoing, incoming and mutual connections.
+
+    ``sent`` and ``received`` count edges, the four degrees count distinct other users. Self-loops are ignored.
+    """
     return network.user_degrees(Dataset(spark, data_dir).read("initial_edges"))
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How network sizes are spread, and what share of users any drawing limit would cover."""
+    """How network sizes are spread, and what share of users any drawing limit would cover.
+
+    One row per number of neighbours that occurs, 0 included for accounts without links, with the users who have
+    exactly that many and the share of all who have at most that many.
+    """
     data = Dataset(spark, data_dir)
     return network.degree_distribution(links_of(data.read("initial_edges")), data.read("user_features"))
 
 
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network in one row: size, density, reciprocity and assortativity."""
+    """The network in one row: size, density, reciprocity and assortativity.
+
+    Reciprocity is the share of links that were used in both directions. Assortativity correlates the degrees at the
+    two ends of a link, and is negative if small users mostly link to large ones.
+    """
     return network.network_summary(Dataset(spark, data_dir).read("initial_edges"))
 
 
 def audience_overlap(spark: SparkSession, data_dir: str, leaders: int = 100) -> DataFrame:
-    """How much the audiences of the most popular users overlap."""
+    """How much the audiences of the most popular users overlap.
+
+    An audience is a user's distinct senders. One row per two of the ``leaders`` with the largest audiences who
+    share a sender; ``overlap_share`` is measured against the smaller audience.
+    """
     return network.audience_overlap(Dataset(spark, data_dir).read("initial_edges"), leaders)
 
 
 def neighbour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's neighbours by their features: main language, partners and median views."""
+    """Each user's neighbours by their features: main language, partners and median views.
+
+    One row per linked user. ``top_lang`` ignores neighbours of unknown language, and ``median_views`` is exact,
+    also for a hub.
+    """
     data = Dataset(spark, data_dir)
     return network.neighbour_profile(links_of(data.read("initial_edges")), data.read("user_features"))
 
 
 def daily_network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the active users and the new users and links."""
+    """Day by day, the active users and the new users and links.
+
+    One row per UTC day with edges between different users. A user or link is new on the day of its earliest edge;
+    the totals add up the new ones so far.
+    """
     return activity.daily_growth(Dataset(spark, data_dir).read("initial_edges"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sign-up week, the share of users who still send in later weeks."""
+    """For each sign-up week, the share of users who still send in later weeks.
+
+    One row per ``cohort_week``, a Monday in UTC, and ``week_offset`` in which some of its users sent an edge.
+    Offset 0 is the week of the sign-up itself.
+    """
     data = Dataset(spark, data_dir)
     return activity.cohort_retention(data.read("initial_edges"), data.read("user_features"))
 
 
 def explorer_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each visit to the explorer walks along connections."""
+    """How far each visit to the explorer walks along connections.
+
+    One row per session, over its valid requests in time order. A step follows a connection if the two users it
+    leads between are connected; ``longest_trail`` is the longest run of such steps.
+    """
     data = Dataset(spark, data_dir)
     return requests.navigation_by_session(data.read("lookup_requests"), data.read("stored_connections"))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each day's users, and estimate daily and trailing-week users from the sketches."""
+    """Store a sketch of each day's users, and estimate daily and trailing-week users from the sketches.
+
+    One row per UTC day on which somebody sent or received. Estimates err by about one percent. The sketches stay in
+    ``output``, where ``active_users_between`` combines them for any other range of days.
+    """
     daily = sketches.daily_user_sketches(Dataset(spark, data_dir).read("initial_edges"))
     return sketches.active_users(published(daily, output))
 
 
+def active_users_between(spark: SparkSession, table: str, first_day: int, last_day: int) -> DataFrame:
+    """The estimated users of any range of epoch days, from the sketches that ``approx_active_users`` stored."""
+    return sketches.users_between(VersionedTable(Folder(spark, table)).read(), first_day, last_day)
+
+
 def approx_strength_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of strength per language, for choosing what counts as a strong connection."""
+    """Percentiles of strength per language, for choosing what counts as a strong connection.
+
+    One row per language of the sender and percentile (50, 90, 95 and 99), over the ordered pairs of the edge
+    history. The rank of each value is off by at most a ten-thousandth of the ``pairs``.
+    """
     data = Dataset(spark, data_dir)
     return sketches.strength_quantiles(data.read("initial_edges"), data.read("user_features"))

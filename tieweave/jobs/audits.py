@@ -9,7 +9,11 @@ from tieweave.sources.dataset import Dataset
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ten-second batch of the topic: records received, connections produced and idle batches before it."""
+    """Per ten-second batch of the topic: records received, connections produced and idle batches before it.
+
+    These are the figures that the main job logs, worked out afterwards from arrival times. Bad messages count, with
+    user 0 for an unreadable id.
+    """
     return audits.batch_summary(Dataset(spark, data_dir).read("edge_messages"))
 
 
@@ -19,25 +23,40 @@ def edge_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that the archive has lost, as gaps in each partition's offsets."""
+    """Messages that the archive has lost, as gaps in each partition's offsets.
+
+    One row per gap, with its first and last missing offset and the arrival times of the messages on either side.
+    """
     return audits.offset_gaps(Dataset(spark, data_dir).read("edge_messages"))
 
 
 def replayed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which batches the connections table holds more than once, and how much strength that adds."""
+    """Which batches the connections table holds more than once, and how much strength that adds.
+
+    One row per batch. It is ``replayed`` if every one of its rows is stored at least twice; ``surplus_strength`` is
+    what all repeated rows add.
+    """
     return audits.replayed_batches(Dataset(spark, data_dir).read("stored_connections"))
 
 
 def view_reconciliation(
     spark: SparkSession, data_dir: str, start_ms: int = OVERLAP_START_MS, end_ms: int = HISTORY_END_MS
 ) -> DataFrame:
-    """The edges on which history and topic disagree, over the days that both cover."""
+    """The edges on which history and topic disagree, over the days that both cover.
+
+    One row per sender, receiver and event time from ``start_ms`` up to ``end_ms`` that the two sources hold a
+    different number of, with both numbers. An empty result means that either can stand in for the other.
+    """
     data = Dataset(spark, data_dir)
     return audits.disagreements(data.read("initial_edges"), valid_edges(data.read("edge_messages")), start_ms, end_ms)
 
 
 def unknown_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who occur in edges or messages but have no features."""
+    """The users who occur in edges or messages but have no features.
+
+    One row per such user, with the number of stored edges and of valid messages that touch it. These users appear
+    as ``unknown`` in every report by language.
+    """
     data = Dataset(spark, data_dir)
     streamed = valid_edges(data.read("edge_messages"))
     return audits.unknown_users(data.read("initial_edges"), streamed, data.read("user_features"))

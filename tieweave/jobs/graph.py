@@ -1,4 +1,8 @@
-"""Graph algorithms over the whole network."""
+"""Graph algorithms over the whole network.
+
+Unless a job says otherwise it works on the links of the edge history, so the direction and repetition of edges
+do not matter, and self-loops and edges without both ids are ignored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,76 +26,135 @@ from tieweave.sources.dataset import Dataset
 
 
 def mutual_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every linked pair, how many connections the two share."""
+    """For every linked pair, how many connections the two share.
+
+    One row per link, with its ``common_neighbours`` and their share of all users linked to either end, ``jaccard``.
+    A link with none is a bridge between circles.
+    """
     return triangles.mutual_connections(links_of(_edges(spark, data_dir)))
 
 
 def triangle_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tightly knit each user's circle is."""
+    """How tightly knit each user's circle is.
+
+    One row per linked user, with the links among its neighbours (``triangles``) and their share of all that could
+    exist (``clustering``).
+    """
     return triangles.clustering(links_of(_edges(spark, data_dir)))
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str, count: int = suggestions.SUGGESTIONS) -> DataFrame:
-    """For every user, the unlinked users with whom it shares the most connections."""
+    """For every user, the unlinked users with whom it shares the most connections.
+
+    Up to ``count`` rows per user, by ``common_neighbours`` and then by id. The lists are exact and shared hubs
+    count, although the neighbours of a hub are never paired with each other.
+    """
     return suggestions.friend_suggestions(links_of(_edges(spark, data_dir)), count)
 
 
-def approx_similar_users(spark: SparkSession, data_dir: str, min_jaccard: float = 0.5, min_common: int = 5) -> DataFrame:
-    """Pairs of users with nearly the same connections, such as second accounts."""
+def approx_similar_users(
+    spark: SparkSession, data_dir: str, min_jaccard: float = 0.5, min_common: int = 5
+) -> DataFrame:
+    """Pairs of users with nearly the same connections, such as second accounts.
+
+    One row per pair, linked or not, with at least ``min_common`` common neighbours that make up ``min_jaccard`` of
+    their neighbours together. The search skips only pairs that cannot qualify, so none is missed.
+    """
     return similarity.similar_users(links_of(_edges(spark, data_dir)), min_jaccard, min_common)
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate islands of the network."""
+    """The separate islands of the network.
+
+    One row per user in the edge history, with the smallest id on its island and the island's size. A user without
+    links is an island of its own.
+    """
     return components.connected_components(_edges(spark, data_dir))
 
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of users who can all reach each other along the direction of their edges."""
+    """The groups of users who can all reach each other along the direction of their edges.
+
+    One row per user in an edge with both ids, with the smallest id of its group and the group's size. A user who
+    lies on no cycle is a group of its own.
+    """
     return components.strong_components(_edges(spark, data_dir))
 
 
 def influence_rank(spark: SparkSession, data_dir: str, damping: float = ranking.DAMPING) -> DataFrame:
-    """Every user's PageRank, weighted by connection strength."""
+    """Every user's PageRank, weighted by connection strength.
+
+    ``score`` is the share of its time that a walker spends at the user, if it follows a random outgoing edge with
+    the probability ``damping`` and else jumps to anyone. Scores add up to 1 and are right to a thousandth of their
+    value.
+    """
     return ranking.page_rank(_edges(spark, data_dir), damping)
 
 
 def personalized_rank(spark: SparkSession, data_dir: str, damping: float = ranking.DAMPING) -> DataFrame:
-    """The users closest to each picked user, by random walks that keep returning to it."""
+    """The users closest to each picked user, by random walks that keep returning to it.
+
+    One row per picked user with links and user at which its walker spends at least a thousandth of the time. That
+    share is the ``score``, right to within 0.0001.
+    """
     data = Dataset(spark, data_dir)
     centres = centres_of(data.read("node_selections"))
     return ranking.personalized_rank(links_of(data.read("initial_edges")), centres, damping)
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many steps each user is from each picked user, and by which route."""
+    """How many steps each user is from each picked user, and by which route.
+
+    One row per picked user and user that it can reach in the connections table, at any depth. Following
+    ``via_user`` from row to row spells out a shortest route.
+    """
     data = Dataset(spark, data_dir)
     links = links_of(data.read("stored_connections"), CONNECTION_ENDS)
     return paths.separation(links, centres_of(data.read("node_selections")))
 
 
 def strongest_paths(spark: SparkSession, data_dir: str, start_user: int = DEFAULT_USER) -> DataFrame:
-    """The distance from one user to all others, when strong connections count as short."""
+    """The distance from one user to all others, when strong connections count as short.
+
+    A link is as long as 1 divided by its number of edges. One row per user that ``start_user`` can reach, with the
+    length of the shortest route, however many steps it takes.
+    """
     return paths.strongest_paths(weighted_links(_edges(spark, data_dir)), start_user)
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's core number, which tells the dense core of the network from its fringe."""
+    """Each user's core number, which tells the dense core of the network from its fringe.
+
+    One row per linked user. Its core number is the largest k such that it belongs to a group in which everyone has
+    at least k links to the others. Unlike the degree, it cannot be inflated by many loose contacts.
+    """
     return cores.core_numbers(links_of(_edges(spark, data_dir)))
 
 
 def label_communities(spark: SparkSession, data_dir: str, steps: int = communities.PROPAGATION_STEPS) -> DataFrame:
-    """Circles of users, by repeatable label propagation."""
+    """Circles of users, by repeatable label propagation.
+
+    In each of ``steps`` steps everyone takes the commonest label around it, the smallest on ties. One row per
+    linked user, with its last label and the number of users who share it.
+    """
     return communities.label_communities(links_of(_edges(spark, data_dir)), steps)
 
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested communities of high modularity: one row per user and level."""
+    """Nested communities of high modularity: one row per user and level.
+
+    Links weigh as much as their number of edges. Level 1 is the finest, and every later level merges whole
+    communities. Each row also has the community's size and the modularity of its level.
+    """
     return communities.modularity_communities(weighted_links(_edges(spark, data_dir)))
 
 
 def community_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network between the coarsest communities, which is small enough to draw."""
+    """The network between the coarsest communities, which is small enough to draw.
+
+    One row per two communities with links between them, and one for the inside of each, with the number of
+    ``links`` and of edges.
+    """
     links = weighted_links(_edges(spark, data_dir))
     levels = communities.modularity_communities(links)
     coarsest = levels.groupBy("user_id").agg(F.max_by("community_id", "level").alias("community_id"))
@@ -99,17 +162,29 @@ def community_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated size of every user's two-degree neighbourhood."""
+    """The estimated size of every user's two-degree neighbourhood.
+
+    One row per linked user, with its exact ``degree`` and its ``reach``, which errs by a few percent. It tells
+    beforehand how much highlighting the user would light up.
+    """
     return reach.two_hop_reach(links_of(_edges(spark, data_dir)))
 
 
 def approx_distance_distribution(spark: SparkSession, data_dir: str, max_hops: int = 8) -> DataFrame:
-    """The estimated number of pairs of users within each distance."""
+    """The estimated number of pairs of users within each distance.
+
+    One row per number of ``hops`` from 1 to ``max_hops``, counting ordered pairs of different users. Where the
+    count levels off, the network has no longer routes to speak of.
+    """
     return reach.distance_distribution(links_of(_edges(spark, data_dir)), max_hops)
 
 
 def approx_bridge_users(spark: SparkSession, data_dir: str, pairs: int = betweenness.SAMPLED_PAIRS) -> DataFrame:
-    """Every user's estimated betweenness, to find those through whom most shortest routes pass."""
+    """Every user's estimated betweenness, to find those through whom most shortest routes pass.
+
+    One row per linked user, with the share of shortest routes between others that pass through it. It is estimated
+    from ``pairs`` random pairs, each searched in the whole network; four times as many halve the error.
+    """
     return betweenness.betweenness(links_of(_edges(spark, data_dir)), pairs)
 
 

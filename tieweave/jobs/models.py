@@ -1,4 +1,7 @@
-"""Training and scoring. Models are saved below ``output``, and their quality on held-out data is logged."""
+"""Training and scoring. Models are saved below ``output``, and their quality on held-out data is logged.
+
+Scores always come from the saved model. Without ``train`` a job uses the one that an earlier run left there.
+"""
 
 from __future__ import annotations
 
@@ -13,38 +16,58 @@ from tieweave.sources.dataset import Dataset
 
 
 def connection_renewal_prediction(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut_ms: int = TRAINING_END_MS
+    spark: SparkSession, data_dir: str, output: str | None = None, cut_ms: int = TRAINING_END_MS, train: bool = True
 ) -> DataFrame:
-    """The chance that each existing connection is used again in the two weeks from the cut."""
-    return renewal.predict_renewal(Dataset(spark, data_dir).read("initial_edges"), cut_ms, output_folder(spark, output))
+    """The chance that each existing connection is used again in the two weeks from the cut.
+
+    One row per link with an edge before ``cut_ms``. The ``probability`` comes from how often and how lately it was
+    used; ``renewed`` is what then happened and serves only to judge the model.
+    """
+    edges = Dataset(spark, data_dir).read("initial_edges")
+    return renewal.predict_renewal(edges, cut_ms, output_folder(spark, output), train)
 
 
 def learned_recommendations(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut_ms: int = TRAINING_END_MS
+    spark: SparkSession, data_dir: str, output: str | None = None, cut_ms: int = TRAINING_END_MS, train: bool = True
 ) -> DataFrame:
-    """For every sender, the ten users that it is likeliest to contact for the first time."""
+    """For every sender, the ten users that it is likeliest to contact for the first time.
+
+    Only edges before ``cut_ms`` are used. The log compares the hits in the weeks after it with those of simply
+    suggesting the most popular users.
+    """
     edges = Dataset(spark, data_dir).read("initial_edges")
-    return recommendations.recommend(edges, cut_ms, output_folder(spark, output))
+    return recommendations.recommend(edges, cut_ms, output_folder(spark, output), train)
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of_ms: int = HISTORY_END_MS
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of_ms: int = HISTORY_END_MS, train: bool = True
 ) -> DataFrame:
-    """The chance that each account is abandoned."""
+    """The chance that each account is abandoned.
+
+    One row per account. Every fifth id is ``held_out``: its label is never trained on and measures the model
+    instead.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    return accounts.predict_churn(data.read("user_features"), data.read("initial_edges"), as_of_ms, folder)
+    return accounts.predict_churn(data.read("user_features"), data.read("initial_edges"), as_of_ms, folder, train)
 
 
 def view_count_regression(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of_ms: int = HISTORY_END_MS
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of_ms: int = HISTORY_END_MS, train: bool = True
 ) -> DataFrame:
-    """Each user's popularity in views, as its place in the network suggests."""
+    """Each user's popularity in views, as its place in the network suggests.
+
+    One row per account, with the true and the predicted logarithm of its views; a large gap marks an account worth
+    a look. Every fifth id is ``held_out`` from training.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    return accounts.predict_views(data.read("user_features"), data.read("initial_edges"), as_of_ms, folder)
+    return accounts.predict_views(data.read("user_features"), data.read("initial_edges"), as_of_ms, folder, train)
 
 
 def language_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing languages, filled in from whom the users connect with."""
+    """Missing languages, filled in from whom the users connect with.
+
+    One row per account whose language is unknown or, for every fifth id, hidden to measure the accuracy.
+    """
     data = Dataset(spark, data_dir)
     return languages.infer_languages(data.read("user_features"), data.read("initial_edges"))
 
@@ -52,20 +75,32 @@ def language_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_segments(
     spark: SparkSession, data_dir: str, output: str | None = None, count: int = segments.SEGMENTS
 ) -> DataFrame:
-    """Segments of users by how much and how widely they send and receive."""
+    """Segments of users by how much and how widely they send and receive.
+
+    One row per user with its four measures and its ``segment`` out of ``count``, numbered from the quietest. The
+    centres of the segments are saved.
+    """
     return segments.segment_users(Dataset(spark, data_dir).read("initial_edges"), output_folder(spark, output), count)
 
 
 def user_embeddings(
     spark: SparkSession, data_dir: str, output: str | None = None, cut_ms: int = TRAINING_END_MS
 ) -> DataFrame:
-    """A short vector per user from the edges before the cut; users who are close in the network get similar ones."""
+    """A short vector per user from the edges before the cut; users who are close in the network get similar ones.
+
+    Each ``embedding`` has 32 numbers and length 1, so the dot product of two is their similarity. The vectors are
+    stored as a table.
+    """
     edges = Dataset(spark, data_dir).read("initial_edges").where(F.col("event_ms") < cut_ms)
     return published(embeddings.embed_users(weighted_links(edges)), output)
 
 
 def anomalous_senders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every sender's behaviour, how automated or abusive it looks, and the main reason."""
+    """Every sender's behaviour, how automated or abusive it looks, and the main reason.
+
+    One row per sender in the history or the topic. The ``anomaly_score`` measures how far volume, pace and
+    unanswered contacts lie above what is normal, and ``flagged`` marks the senders that a person should look at.
+    """
     data = Dataset(spark, data_dir)
     streamed = valid_edges(data.read("edge_messages"))
     behaviour = anomalies.sender_behaviour(data.read("initial_edges"), streamed, data.read("user_features"))

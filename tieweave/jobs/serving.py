@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieweave.folders import Folder
 from tieweave.graph import neighbourhoods
 from tieweave.jobs.common import output_folder
 from tieweave.maintenance.exports import ResponseExport
@@ -20,7 +21,12 @@ from tieweave.sources.tables import VersionedTable
 
 
 def lookup(spark: SparkSession, table: str, user_id: int) -> DataFrame:
-    """Everyone a user is connected to, strongest first, from a connections table given by path or catalog name."""
+    """Everyone a user is connected to, strongest first, from a connections table given by path or catalog name.
+
+    One row per *record*: a neighbour and a strength that it has in some batch, in either direction. Nothing is
+    summed, so a neighbour can appear more than once; ``lookup_totals`` gives totals. Ties in ``list_rank`` go to
+    the smaller id.
+    """
     return lookups.lookup(open_connections(spark, table), user_id)
 
 
@@ -30,117 +36,202 @@ def connections_lookup(spark: SparkSession, data_dir: str, user_id: int = DEFAUL
 
 
 def lookup_envelope(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
-    """One user's response, with its JSON text as ``body``."""
+    """One user's response, with its JSON text as ``body``.
+
+    The whole answer is one value and has to fit one task. For hubs use ``connections_response_pages``.
+    """
     records = lookups.records_of_user(Dataset(spark, data_dir).read("stored_connections"), user_id)
     response = lookups.responses(records, literal_rows(spark, [(user_id,)], "user_id bigint"))
     return response.withColumn("body", F.to_json(F.struct("*"))).drop("connections")
 
 
 def connections_response_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Answer all logged requests into JSON files, and return the successful responses as written."""
+    """Answer all logged requests into JSON files, and return the successful responses as written.
+
+    ``output/responses`` gets one document per distinct valid id, with all its records, strongest first; a user
+    without any gets an empty list. ``output/errors`` gets one per invalid request, with a message. A rerun replaces
+    both.
+    """
     data, export = Dataset(spark, data_dir), ResponseExport(output_folder(spark, output))
     export.write(data.read("lookup_requests"), data.read("stored_connections"))
     return export.responses.read()
 
 
 def connections_response_pages(spark: SparkSession, data_dir: str, page_size: int = lookups.PAGE_SIZE) -> DataFrame:
-    """All requested users' records as JSON pages of bounded size, which a hub of any size fits into."""
+    """All requested users' records as JSON pages of bounded size, which a hub of any size fits into.
+
+    One row per user and ``page``, numbered from 1, with at most ``page_size`` records in the order of a lookup.
+    """
     pages = lookups.response_pages(_requested_records(Dataset(spark, data_dir)), page_size)
-    return pages.select("user_id", "page", F.size("connections").alias("records"), F.to_json("connections").alias("body"))
+    return pages.selectExpr("user_id", "page", "size(connections) AS records", "to_json(connections) AS body")
 
 
 def lookup_bulk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All requested users' records, placed in the explorer's grid."""
+    """All requested users' records, placed in the explorer's grid.
+
+    One row per record of each distinct valid id, with the ``grid_row`` and ``grid_col`` of its tile. Rows of five
+    are filled strongest first. One join serves all requests, where the explorer would ask for one user at a time.
+    """
     return explorer.grid(_requested_records(Dataset(spark, data_dir)))
 
 
 def messages_to_lookups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """From end to end: build a connections table from the raw messages and answer all requests from it."""
+    """From end to end: build a connections table from the raw messages and answer all requests from it.
+
+    A batch is ten seconds of arrival time, and unreadable ids count as user 0, as in the main job. Returns the
+    records of every distinct valid id.
+    """
     data, table = Dataset(spark, data_dir), VersionedTable(output_folder(spark, output))
     table.publish(batch_pair_counts(lenient_edges(data.read("edge_messages"))))
     return lookups.records_of_users(table.read(), requests.requested_users(data.read("lookup_requests")))
 
 
 def request_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write accepted and rejected requests to folders by status, and return the status of each."""
+    """Write accepted and rejected requests to folders by status, and return the status of each.
+
+    An id consists of ASCII digits and fits in 64 bits; nothing is trimmed. One row per request, however often it
+    was logged, with the status ``ok``, ``missing``, ``not_digits`` or ``too_large``. The files keep the raw text.
+    """
     table = VersionedTable(output_folder(spark, output))
     table.publish(requests.validate_requests(Dataset(spark, data_dir).read("lookup_requests")), partition_by=["status"])
     return table.read().select("request_id", "user_id", "status")
 
 
 def merged_adjacency_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the serving table of total strengths over all batches and both directions."""
-    return _serving_table(spark, data_dir, output).read()
+    """Build the serving table of total strengths over all batches and both directions.
+
+    Replayed rows count once. Each pair is stored under both its users, a self-loop once, and in such a way that
+    ``lookup_totals`` reads only a small part of the table.
+    """
+    table = ServingTable(output_folder(spark, output))
+    table.build(Dataset(spark, data_dir).read("stored_connections"))
+    return table.read()
+
+
+def lookup_totals(spark: SparkSession, table: str, user_id: int) -> DataFrame:
+    """One user's neighbours by total strength, from a serving table that has been built before."""
+    return lookups.ranked(ServingTable(Folder(spark, table)).neighbours_of(user_id)).drop("user_id")
 
 
 def lookup_merged(
     spark: SparkSession, data_dir: str, output: str | None = None, user_id: int = DEFAULT_USER
 ) -> DataFrame:
     """Build the serving table and rank one user's neighbours from it: each once, by total strength."""
-    return lookups.ranked(_serving_table(spark, data_dir, output).neighbours_of(user_id)).drop("user_id")
+    table = output_folder(spark, output).path
+    merged_adjacency_build(spark, data_dir, table)
+    return lookup_totals(spark, table, user_id)
 
 
 def explorer_pages(spark: SparkSession, data_dir: str, limit: int = DRAWING_LIMIT) -> DataFrame:
-    """What the explorer shows for each request."""
+    """What the explorer shows for each request.
+
+    One row per request with its ``outcome``: ``invalid``, ``blank`` for user 0, ``drawn``, or ``too_large`` above
+    ``limit`` records. A request that names nobody shows the default user. The other columns size the grid and the
+    drawing.
+    """
     data = Dataset(spark, data_dir)
     return explorer.pages(data.read("lookup_requests"), data.read("stored_connections"), limit)
 
 
 def network_size_gate(spark: SparkSession, data_dir: str, limit: int = DRAWING_LIMIT) -> DataFrame:
-    """Whether each user's network is small enough to draw."""
+    """Whether each user's network is small enough to draw.
+
+    ``drawable`` applies ``limit`` to a user's records, as the explorer does, and ``drawable_merged`` to its
+    distinct neighbours. Where they differ, merging strengths would make the network drawable.
+    """
     return explorer.size_gate(Dataset(spark, data_dir).read("stored_connections"), limit)
 
 
 def ego_graph(spark: SparkSession, data_dir: str, limit: int = DRAWING_LIMIT) -> DataFrame:
-    """The star that is drawn around each user whose network is small enough."""
+    """The star that is drawn around each user whose network is small enough.
+
+    One row per user with at most ``limit`` records and node of its drawing, with the node's ``role`` and ``label``.
+    ``has_edge`` is false only for a centre without a self-loop.
+    """
     return explorer.ego_graphs(Dataset(spark, data_dir).read("stored_connections"), limit)
 
 
+def ego_graph_layout(spark: SparkSession, data_dir: str, limit: int = DRAWING_LIMIT) -> DataFrame:
+    """The same stars with a position for every node, so that a page only has to draw them."""
+    return explorer.star_layout(ego_graph(spark, data_dir, limit))
+
+
 def top_connections_enriched(spark: SparkSession, data_dir: str, count: int = DRAWING_LIMIT) -> DataFrame:
-    """Each user's strongest neighbours with their features, so that large networks can be shown too."""
+    """Each user's strongest neighbours with their features, so that large networks can be shown too.
+
+    Up to ``count`` rows per user, ranked by strength over all batches and both directions and then by id. Replayed
+    rows count once, self-loops not at all, and a neighbour without features keeps its place.
+    """
     data = Dataset(spark, data_dir)
     return explorer.top_connections(data.read("stored_connections"), data.read("user_features"), count)
 
 
 def drawable_neighbour_sample(spark: SparkSession, data_dir: str, size: int = DRAWING_LIMIT) -> DataFrame:
-    """A fair and repeatable sample of each user's neighbours."""
+    """A fair and repeatable sample of each user's neighbours.
+
+    Up to ``size`` rows per user, each with the user's full number of ``neighbours``. Unlike the strongest
+    connections, the sample shows what a large network typically looks like.
+    """
     return explorer.neighbour_sample(Dataset(spark, data_dir).read("stored_connections"), size)
 
 
 def neighbourhood_highlight(
     spark: SparkSession, data_dir: str, degrees: int = neighbourhoods.HIGHLIGHT_DEGREES
 ) -> DataFrame:
-    """The first- and second-degree neighbourhood of each picked node."""
+    """The first- and second-degree neighbourhood of each picked node.
+
+    One row per selection and user within ``degrees`` steps in the connections table, with the fewest steps as
+    ``hop``. A cleared selection resets the view: it lists every user, without a hop.
+    """
     data = Dataset(spark, data_dir)
     return neighbourhoods.highlight(data.read("node_selections"), data.read("stored_connections"), degrees)
 
 
 def ego_network_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole network around each picked user, with the connections among its neighbours."""
+    """The whole network around each picked user, with the connections among its neighbours.
+
+    One row per picked user and connected pair among it and its neighbours, with the pair's total strength and
+    whether it ``touches_centre``.
+    """
     data = Dataset(spark, data_dir)
     return neighbourhoods.ego_links(data.read("node_selections"), data.read("stored_connections"))
 
 
 def node_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users that each saved node filter selects."""
+    """The users that each saved node filter selects.
+
+    A property matches if its text is exactly one of the filter's values. Null, zero, false and the empty string
+    count as unset and never match. One row per filter and user.
+    """
     data = Dataset(spark, data_dir)
     return filters.selected_nodes(data.read("view_filters"), data.read("user_features"))
 
 
 def edge_select_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users at either end of the edges that each saved edge filter selects."""
+    """The users at either end of the edges that each saved edge filter selects.
+
+    Edges match on ``kind`` or ``coins`` as nodes do in ``node_select``. One row per filter and user, with the
+    number of ``matching_edges`` that touch the user.
+    """
     data = Dataset(spark, data_dir)
     return filters.selected_endpoints(data.read("view_filters"), data.read("initial_edges"))
 
 
 def filter_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each saved filter hides each node."""
+    """Whether each saved filter hides each node.
+
+    One row per filter and user that has features or edges. A filter hides the users that it does not select, unless
+    it selects nobody: that resets the view and hides nothing.
+    """
     data = Dataset(spark, data_dir)
     return filters.visibility(data.read("view_filters"), data.read("user_features"), data.read("initial_edges"))
 
 
 def filtered_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network among the users that each saved node filter selects."""
+    """The network among the users that each saved node filter selects.
+
+    One row per filter and ordered pair of the edge history whose two users both match, with its number of edges.
+    """
     data = Dataset(spark, data_dir)
     return filters.subgraphs(data.read("view_filters"), data.read("user_features"), data.read("initial_edges"))
 
@@ -148,9 +239,3 @@ def filtered_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 def _requested_records(data: Dataset) -> DataFrame:
     users = requests.requested_users(data.read("lookup_requests"))
     return lookups.records_of_users(data.read("stored_connections"), users)
-
-
-def _serving_table(spark: SparkSession, data_dir: str, output: str | None) -> ServingTable:
-    table = ServingTable(output_folder(spark, output))
-    table.build(Dataset(spark, data_dir).read("stored_connections"))
-    return table

@@ -15,6 +15,7 @@ _SHARED = (
     "valid_messages",
     "checked_requests",
     "lookup_records",
+    "ego_nodes",
     "mutual_totals",
     "history_links",
     "history_arcs",

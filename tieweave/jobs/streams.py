@@ -1,4 +1,8 @@
-"""Tables that a stream keeps current. Given the same ``output`` again, a job resumes where it stopped."""
+"""Tables that a stream keeps current. Given the same ``output`` again, a job resumes where it stopped.
+
+Only the health monitor looks at invalid messages. A late message always counts, and neither the order of arrival
+nor the way in which messages fall into batches changes an exact result.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,11 @@ from tieweave.streaming.strength import HourlyStrength, RunningTotals
 def stream_strength_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """One running total per ordered pair, starting from the connections table."""
+    """One running total per ordered pair, starting from the connections table.
+
+    Replayed rows of that table count once. Every batch adds its messages to the pairs that it names, and
+    ``last_event_ms`` stays null for a pair until it has had one.
+    """
     data = Dataset(spark, data_dir)
     return feed.run(RunningTotals(output_folder(spark, output), data.read("stored_connections")), data)
 
@@ -25,21 +33,32 @@ def stream_strength_upsert(
 def stream_hourly_strength(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """Strength per hour of event time, corrected as late messages arrive."""
+    """Strength per hour of event time, corrected as late messages arrive.
+
+    One row per hour and ordered pair. An hour is never closed, so the current one is there too.
+    """
     return feed.run(HourlyStrength(output_folder(spark, output)), Dataset(spark, data_dir))
 
 
 def stream_health_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """Per hour and partition: volume, invalid messages, lateness and wrong clocks."""
+    """Per hour and partition: volume, invalid messages, lateness and wrong clocks.
+
+    Hours are those of arrival. A valid message is ``late`` if it arrived more than ten minutes after its event time
+    and ``ahead`` if before it.
+    """
     return feed.run(HealthMonitor(output_folder(spark, output)), Dataset(spark, data_dir))
 
 
 def stream_enriched_traffic(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """Daily traffic per language, from the stream joined with the feature table."""
+    """Daily traffic per language, from the stream joined with the feature table.
+
+    One row per UTC day of arrival and language of the sender, with all messages, those to partners and those to
+    users of the same known language. Senders without features count as ``unknown``.
+    """
     data = Dataset(spark, data_dir)
     return feed.run(LanguageTraffic(output_folder(spark, output), data.read("user_features")), data)
 
@@ -47,42 +66,66 @@ def stream_enriched_traffic(
 def stream_burst_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """Alerts on senders who contact many users within a minute, which inflates the network."""
+    """Alerts on senders who contact many users within a minute, which inflates the network.
+
+    One row per sender and minute of event time with at least ten different receivers other than itself. The row
+    appears with the batch that reaches the limit, and later messages of that minute update it.
+    """
     return feed.run(BurstAlerts(output_folder(spark, output)), Dataset(spark, data_dir))
 
 
 def stream_trending_users(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """The ten users with the most distinct senders in each sliding 24-hour window."""
+    """The ten users with the most distinct senders in each sliding 24-hour window.
+
+    Windows of event time start every six hours. Counting senders and not messages keeps one eager fan from making a
+    trend. Ties go to the smaller id.
+    """
     return feed.run(TrendingUsers(output_folder(spark, output)), Dataset(spark, data_dir))
 
 
 def approx_heavy_users(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """The most contacted users, tracked without a count for every user."""
+    """The most contacted users, tracked without a count for every user.
+
+    One row per user who receives about one in 250 messages or more, with an estimate of its ``messages`` and the
+    exact total. The state has the same small size for any number of users.
+    """
     return feed.run(HeavyUsers(output_folder(spark, output)), Dataset(spark, data_dir))
 
 
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """Each sender's messages, grouped into sessions of activity."""
+    """Each sender's messages, grouped into sessions of activity.
+
+    A pause of more than 30 minutes ends a session. One row per session, open ones included, with its first and last
+    event time, its messages and its distinct receivers. A late message can join two sessions.
+    """
     return feed.run(UserSessions(output_folder(spark, output)), Dataset(spark, data_dir))
 
 
 def stream_reciprocated_edges(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """The messages that were answered within ten minutes, and how soon."""
+    """The messages that were answered within ten minutes, and how soon.
+
+    An answer is a later message between the same two users in the other direction. It may arrive first, and may
+    answer several messages. One row per answered message, by its position in the topic.
+    """
     return feed.run(Replies(output_folder(spark, output)), Dataset(spark, data_dir))
 
 
 def stream_new_connections(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """The pairs of users who connect for the first time."""
+    """The pairs of users who connect for the first time.
+
+    One row per link in the stream that the edge history lacks, with the time of its earliest message and who sent
+    it.
+    """
     data = Dataset(spark, data_dir)
     return feed.run(NewConnections(output_folder(spark, output), data.read("initial_edges")), data)
 
@@ -90,14 +133,22 @@ def stream_new_connections(
 def stream_live_network_size(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """Every user's number of neighbours, and when it outgrew the drawing limit."""
+    """Every user's number of neighbours, and when it outgrew the drawing limit.
+
+    The network starts empty. ``outgrown_ms`` is the event time at which a user gained its 31st neighbour, and null
+    until then.
+    """
     return feed.run(LiveNetworkSize(output_folder(spark, output)), Dataset(spark, data_dir))
 
 
 def incremental_components(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """Island assignments, updated as streamed edges add users and merge islands."""
+    """Island assignments, updated as streamed edges add users and merge islands.
+
+    One row per linked user, with the smallest id on its island before the stream (null for a newcomer) and now. A
+    batch rewrites only the users whose island it renames.
+    """
     data = Dataset(spark, data_dir)
     return feed.run(IncrementalComponents(output_folder(spark, output), data.read("initial_edges")), data)
 
@@ -105,7 +156,11 @@ def incremental_components(
 def stream_request_serving(
     spark: SparkSession, data_dir: str, output: str | None = None, live: bool = False, batch_limit: int | None = None
 ) -> DataFrame:
-    """Answer the stream of lookup requests, each exactly once."""
+    """Answer the stream of lookup requests, each exactly once.
+
+    One row per request. A valid id gets ``success``, its number of records and its strongest connection; any other
+    gets ``error``.
+    """
     data = Dataset(spark, data_dir)
     job = RequestServing(output_folder(spark, output), data.read("stored_connections"))
     return run_stream(job, data.stream("lookup_requests", batch_limit), live)

@@ -21,7 +21,11 @@ log = logging.getLogger(__name__)
 
 
 def connection_strength(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the batch view: strength per ordered pair over the whole edge history."""
+    """Build the batch view: strength per ordered pair over the whole edge history.
+
+    Strength is the number of edges from ``source_user`` to ``friend``, repeats and self-loops included. Edges that
+    lack an id are left out, and their number is logged. A rerun replaces the view.
+    """
     edges, view = Dataset(spark, data_dir).read("initial_edges"), VersionedTable(output_folder(spark, output))
     counted = view.publish(strength.pair_counts(edges), metrics={"edges": F.sum("connection_strength")})
     log.info("batch view: %d edges left out for lack of an id", edges.count() - (counted["edges"] or 0))
@@ -31,28 +35,44 @@ def connection_strength(spark: SparkSession, data_dir: str, output: str | None =
 def batch_speed_merged_view(
     spark: SparkSession, data_dir: str, output: str | None = None, cut_ms: int = HISTORY_END_MS
 ) -> DataFrame:
-    """Build one view of strength from the history and the topic, counting their overlap once."""
+    """Build one view of strength from the history and the topic, counting their overlap once.
+
+    The history supplies the edges before ``cut_ms`` and those without a time, the topic's valid messages all
+    others. One row per ordered pair with ``batch_strength``, ``speed_strength`` and their sum.
+    """
     data = Dataset(spark, data_dir)
     view = strength.merged_view(data.read("initial_edges"), valid_edges(data.read("edge_messages")), cut_ms)
     return published(view, output)
 
 
 def batch_partials_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the per-batch pair counts from archived messages; safe to repeat."""
+    """Rebuild the per-batch pair counts from archived messages; safe to repeat.
+
+    A batch is ten seconds of arrival time, and only valid messages count. The batches that the archive covers are
+    replaced as a whole; all others in the table stay as they are.
+    """
     table = connections.partials_table(output_folder(spark, output))
     connections.backfill(table, Dataset(spark, data_dir).read("edge_messages"))
     return table.read()
 
 
 def connections_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish a version of the connections table with one row per ordered pair and no replays."""
+    """Publish a version of the connections table with one row per ordered pair and no replays.
+
+    Each row has the pair's total strength, its number of ``batches`` and the last of them. Readers switch to the
+    new version only once its total strength has been checked against the old.
+    """
     table = VersionedTable(output_folder(spark, output))
     connections.compact(Dataset(spark, data_dir).read("stored_connections"), table)
     return table.read()
 
 
 def deleted_user_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish a version of the connections table without the connections of deleted accounts."""
+    """Publish a version of the connections table without the connections of deleted accounts.
+
+    An account is deleted if its last feature change says so. All other rows stay exactly as they are, repeats
+    included.
+    """
     data, table = Dataset(spark, data_dir), VersionedTable(output_folder(spark, output))
     connections.purge(data.read("stored_connections"), data.read("feature_changes"), table)
     return table.read()
@@ -61,14 +81,22 @@ def deleted_user_purge(spark: SparkSession, data_dir: str, output: str | None =
 def edge_retention(
     spark: SparkSession, data_dir: str, output: str | None = None, cut_ms: int = RETENTION_START_MS
 ) -> DataFrame:
-    """Keep recent edges whole and fold older ones into totals. Returns both counts per ordered pair."""
+    """Keep recent edges whole and fold older ones into totals. Returns both counts per ordered pair.
+
+    Edges from ``cut_ms`` on go to ``output/kept`` by UTC day, counts of earlier ones to ``output/archive``, and
+    those without both ids and a time to ``output/quarantine``. A rerun replaces all three.
+    """
     retained = RetainedEdges(output_folder(spark, output))
     retained.expire(Dataset(spark, data_dir).read("initial_edges"), cut_ms)
     return retained.pair_counts()
 
 
 def feature_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the feature changes into a stored copy of the feature table."""
+    """Merge the feature changes into a stored copy of the feature table.
+
+    Each user's newest version wins, so changes may arrive late, out of order or twice. A delete removes the user
+    until a later write. Returns the users that remain, and logs how many were inserted, updated and deleted.
+    """
     data, store = Dataset(spark, data_dir), FeatureStore(output_folder(spark, output))
     store.seed(data.read("user_features"))
     store.merge(data.read("feature_changes"))
@@ -76,13 +104,21 @@ def feature_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def feature_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the history of each user's features, with the period in which each state held."""
+    """Build the history of each user's features, with the period in which each state held.
+
+    One row per user and period from ``valid_from`` to ``valid_to``, which is null for the current one. Changes that
+    change nothing open no period, and the time in which an account was deleted has no row.
+    """
     data = Dataset(spark, data_dir)
     return published(features.history(data.read("user_features"), data.read("feature_changes")), output)
 
 
 def graph_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the whole network as JSON nodes and edges, and return both as written."""
+    """Export the whole network as JSON nodes and edges, and return both as written.
+
+    ``output/nodes`` has every user with features or connections, and ``output/edges`` every connected pair once,
+    with its total strength. The edges are published only if both ends of each are among the nodes.
+    """
     data, export = Dataset(spark, data_dir), GraphExport(output_folder(spark, output))
     export.write(data.read("stored_connections"), data.read("user_features"))
     return export.read()

@@ -14,7 +14,9 @@ from tieweave.plans.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def predict_churn(features: DataFrame, edges: DataFrame, as_of_ms: int, model_folder: Folder) -> DataFrame:
+def predict_churn(
+    features: DataFrame, edges: DataFrame, as_of_ms: int, model_folder: Folder, train: bool = True
+) -> DataFrame:
     """Train on the labelled users who are not held out, and give every user its ``probability`` of ``churned``."""
     inputs = {**account_signals(as_of_ms), "log_views": F.coalesce(log_views(), F.lit(0.0))}
     accounts = materialize(
@@ -22,7 +24,8 @@ def predict_churn(features: DataFrame, edges: DataFrame, as_of_ms: int, model_fo
         .withColumns({**inputs, "held_out": is_held_out()})
         .select("user_id", "held_out", "churned", *inputs)
     )
-    fit_logistic(accounts.where(~F.col("held_out")), list(inputs), "churned").save(model_folder)
+    if train:
+        fit_logistic(accounts.where(~F.col("held_out")), list(inputs), "churned").save(model_folder)
 
     probability = LinearModel.load(model_folder).probability()
     scored = accounts.select("user_id", "held_out", "churned", probability.alias("probability"))
@@ -30,7 +33,9 @@ def predict_churn(features: DataFrame, edges: DataFrame, as_of_ms: int, model_fo
     return scored
 
 
-def predict_views(features: DataFrame, edges: DataFrame, as_of_ms: int, model_folder: Folder) -> DataFrame:
+def predict_views(
+    features: DataFrame, edges: DataFrame, as_of_ms: int, model_folder: Folder, train: bool = True
+) -> DataFrame:
     """Train on the users with views who are not held out, and give every user its ``predicted_log_views``."""
     inputs = account_signals(as_of_ms)
     accounts = materialize(
@@ -38,9 +43,10 @@ def predict_views(features: DataFrame, edges: DataFrame, as_of_ms: int, model_fo
         .withColumns({**inputs, "held_out": is_held_out(), "log_views": log_views()})
         .select("user_id", "held_out", "log_views", *inputs)
     )
-    model = fit_least_squares(accounts.where(~F.col("held_out")), list(inputs), "log_views")
-    model.save(model_folder)
+    if train:
+        fit_least_squares(accounts.where(~F.col("held_out")), list(inputs), "log_views").save(model_folder)
 
+    model = LinearModel.load(model_folder)
     scored = accounts.select("user_id", "held_out", "log_views", model.score().alias("predicted_log_views"))
     squared_error = (F.col("predicted_log_views") - F.col("log_views")) ** 2
     error = scored.where("held_out").agg(F.round(F.sqrt(F.avg(squared_error)), 3)).first()[0]

@@ -69,9 +69,8 @@ def score_senders(behaviour: DataFrame, model_folder: Folder, alert_score: float
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_WIDTH, F.stddev_pop("value"))
     model = VersionedTable(model_folder)
-    model.publish(
-        signs.unpivot([], None, "sign", "value").groupBy("sign").agg(quartiles[1].alias("normal"), spread.alias("spread"))
-    )
+    by_sign = signs.unpivot([], None, "sign", "value").groupBy("sign")
+    model.publish(by_sign.agg(quartiles[1].alias("normal"), spread.alias("spread")))
 
     norms = {row["sign"]: (row["normal"], row["spread"]) for row in model.read().where("spread > 0").collect()}
     excesses = {}

@@ -14,10 +14,10 @@ from tieweave.folders import Folder
 from tieweave.graph.suggestions import SUGGESTIONS, contenders
 from tieweave.learning.linear import LinearModel, fit_logistic
 from tieweave.learning.renewal import HORIZON_MS
-from tieweave.operators.edges import EDGE_ENDS, between_users, links_of
-from tieweave.operators.network import user_degrees
+from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, from_each_end
+from tieweave.operators.network import link_traffic, user_degrees
 from tieweave.plans.scratch import materialize
-from tieweave.plans.skew import skew_join, top_k
+from tieweave.plans.skew import top_k
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,12 @@ _INPUTS = {
 
 
 def recommend(
-    edges: DataFrame, cut_ms: int, model_folder: Folder, count: int = SUGGESTIONS, horizon_ms: int = HORIZON_MS
+    edges: DataFrame,
+    cut_ms: int,
+    model_folder: Folder,
+    train: bool = True,
+    count: int = SUGGESTIONS,
+    horizon_ms: int = HORIZON_MS,
 ) -> DataFrame:
     """For every sender before ``cut_ms``, the ``count`` best users to whom it has not sent, with their ``score``.
 
@@ -41,9 +46,11 @@ def recommend(
     """
     time = F.col("event_ms")
     known = between_users(edges).where(time < cut_ms)
-    model = _train(known.where(time < cut_ms - horizon_ms), known.where(time >= cut_ms - horizon_ms), count)
-    model.save(model_folder)
+    if train:
+        is_early = time < cut_ms - horizon_ms
+        _train(known.where(is_early), known.where(~is_early), count).save(model_folder)
 
+    model = LinearModel.load(model_folder)
     scored = materialize(_candidates(known, count).select(*_PAIR, model.score().alias("score"), "audience"))
     suggestions = materialize(_best(scored, "score", count))
     later = edges.where(time >= cut_ms)
@@ -57,24 +64,37 @@ def recommend(
 
 def _train(before: DataFrame, after: DataFrame, count: int) -> LinearModel:
     """Fit on all candidates. Those whose inputs agree to a decimal place are merged into one weighted example."""
-    outcomes = _candidates(before, count).join(_contacts(after).withColumn("hit", F.lit(True)), _PAIR, "left")
-    coarse = (F.round(name, 1).alias(name) for name in _INPUTS)
-    examples = outcomes.groupBy(*coarse, F.col("hit").isNotNull().alias("contacted")).count()
+    coarse = (F.expr(f"rint({name} * 10) / 10").alias(name) for name in _INPUTS)
+    examples = _candidates(before, count, after).groupBy(*coarse, "contacted").count()
     return fit_logistic(examples, list(_INPUTS), "contacted", weight="count", non_negative=True)
 
 
-def _candidates(edges: DataFrame, count: int) -> DataFrame:
-    """The model's inputs for the contending pairs of a sender and a user to whom it has not sent."""
-    users = materialize(user_degrees(edges).selectExpr("user_id", "sent > 0 AS has_sent", "in_degree AS audience"))
-    pairs = contenders(links_of(edges), count, users.selectExpr("user_id", "-audience AS preference"))
-    pairs = skew_join(pairs, users.where("has_sent").select("user_id"), "user_id", "left_semi")
-    pairs = skew_join(pairs, users.selectExpr("user_id AS suggested_user", "audience"), "suggested_user")
-    inputs = {name: F.expr(value) for name, value in _INPUTS.items()}
-    return pairs.join(_contacts(edges), _PAIR, "left_anti").withColumns(inputs)
+def _candidates(edges: DataFrame, count: int, later_edges: DataFrame | None = None) -> DataFrame:
+    """The model's inputs for the contending pairs of a sender and a user to whom it has not sent.
+
+    Given ``later_edges``, ``contacted`` tells whether the sender then did. Whatever is known per link is joined
+    while the pairs, by far the largest table, are still partitioned by link.
+    """
+    links = materialize(link_traffic(edges))
+    traits = user_degrees(edges).selectExpr("user_id", "sent > 0 AS is_sender", "-in_degree AS preference")
+    pairs = contenders(links.select(*LINK_ENDS), count, traits).join(links, list(LINK_ENDS), "left")
+    columns = dict(_INPUTS)
+    if later_edges is not None:
+        later_links = link_traffic(later_edges).toDF(*LINK_ENDS, "later_a_to_b", "later_b_to_a")
+        pairs = pairs.join(later_links, list(LINK_ENDS), "left")
+        columns["contacted"] = f"coalesce({_by_end('later_a_to_b', 'later_b_to_a')}, 0) > 0"
+    return (
+        from_each_end(pairs, other="suggested_user")
+        .where(_by_end("is_sender_a", "is_sender_b"))
+        .where(f"coalesce({_by_end('a_to_b', 'b_to_a')}, 0) = 0")
+        .withColumn("audience", -F.expr(_by_end("preference_b", "preference_a")))
+        .withColumns({name: F.expr(value) for name, value in columns.items()})
+    )
 
 
-def _contacts(edges: DataFrame) -> DataFrame:
-    return edges.select(*EDGE_ENDS).distinct().toDF(*_PAIR)
+def _by_end(as_user_a: str, as_user_b: str) -> str:
+    """One of two columns of a pair, depending on which of its ends ``user_id`` is."""
+    return f"if(user_id < suggested_user, {as_user_a}, {as_user_b})"
 
 
 def _best(scored: DataFrame, measure: str, count: int) -> DataFrame:
@@ -82,4 +102,4 @@ def _best(scored: DataFrame, measure: str, count: int) -> DataFrame:
 
 
 def _hits(suggestions: DataFrame, later: DataFrame) -> int:
-    return suggestions.join(_contacts(later), _PAIR, "left_semi").count()
+    return suggestions.join(later.select(*EDGE_ENDS).distinct().toDF(*_PAIR), _PAIR, "left_semi").count()

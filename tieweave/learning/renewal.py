@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieweave.folders import Folder
 from tieweave.functions.time import DAY_MS
 from tieweave.learning.evaluation import area_under_curve
-from tieweave.learning.linear import fit_logistic
+from tieweave.learning.linear import LinearModel, fit_logistic
 from tieweave.learning.signals import log_days_since
 from tieweave.operators.edges import LINK_ENDS, between_users, unordered
 from tieweave.operators.strength import decayed_weight
@@ -19,15 +19,18 @@ log = logging.getLogger(__name__)
 HORIZON_MS = 14 * DAY_MS
 
 
-def predict_renewal(edges: DataFrame, cut_ms: int, model_folder: Folder, horizon_ms: int = HORIZON_MS) -> DataFrame:
+def predict_renewal(
+    edges: DataFrame, cut_ms: int, model_folder: Folder, train: bool = True, horizon_ms: int = HORIZON_MS
+) -> DataFrame:
     """Per link known at ``cut_ms``: its ``probability`` of an edge within the horizon, and whether it was ``renewed``.
 
     The model learns the same question one horizon earlier, so it never sees an edge from the cut onwards.
     """
-    earlier_ms = cut_ms - horizon_ms
-    model = fit_logistic(_examples(edges, earlier_ms, horizon_ms), list(_inputs(earlier_ms)), "renewed")
-    model.save(model_folder)
+    if train:
+        earlier_ms = cut_ms - horizon_ms
+        fit_logistic(_examples(edges, earlier_ms, horizon_ms), list(_inputs(earlier_ms)), "renewed").save(model_folder)
 
+    model = LinearModel.load(model_folder)
     links = _examples(edges, cut_ms, horizon_ms)
     scored = materialize(links.select(*LINK_ENDS, "renewed", model.probability().alias("probability")))
     log.info("renewal model: AUC %.3f on the held-out weeks", area_under_curve(scored, "renewed"))

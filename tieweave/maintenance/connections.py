@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tieweave.folders import Folder
 from tieweave.functions.time import arrival_batch
-from tieweave.operators.edges import CONNECTION_ENDS, EDGE_ENDS
+from tieweave.operators.edges import CONNECTION_ENDS
 from tieweave.operators.features import deleted_users
 from tieweave.operators.messages import decode_messages
-from tieweave.operators.strength import compacted, without_replays
+from tieweave.operators.strength import compacted, pair_if_valid, without_replays
 from tieweave.plans.scratch import Saved
 from tieweave.plans.skew import skew_join
 from tieweave.sources.tables import IntegrityError, KeyedTable, VersionedTable
@@ -56,11 +56,9 @@ def partials_table(folder: Folder) -> KeyedTable:
 def backfill(table: KeyedTable, messages: DataFrame) -> None:
     """Rebuild every batch in which one of the messages arrived. Other batches are neither read nor rewritten."""
     # Invalid messages are counted under a null pair, which clears a batch that has no valid message any more.
-    is_valid = F.col("status") == "ok"
-    pair = [F.when(is_valid, F.col(end)).alias(name) for end, name in zip(EDGE_ENDS, CONNECTION_ENDS)]
     counts = (
         decode_messages(messages)
-        .groupBy(arrival_batch(F.col("broker_ts")).alias("batch_id"), *pair)
+        .groupBy(arrival_batch(F.col("broker_ts")).alias("batch_id"), *pair_if_valid())
         .agg(F.count("*").alias("connection_strength"))
     )
     table.upsert(counts, f"backfill-{uuid.uuid4().hex}", remove=F.col("source_user").isNull())

@@ -12,7 +12,7 @@ from tieweave.plans.ordering import Ordering, Previous
 from tieweave.plans.scratch import materialize
 
 # Offsets and batch numbers are unique, so a range of this many holds at most this many rows.
-_SLICE_WIDTH = 2**20
+_SLICE_WIDTH = 2**16
 
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:

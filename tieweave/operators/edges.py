@@ -30,7 +30,7 @@ def unordered(ends: Ends = EDGE_ENDS) -> list[Column]:
 
 def each_end(ends: Ends = EDGE_ENDS) -> Column:
     """A generator of one row per user that a row touches, as ``user_id``."""
-    return F.explode(distinct_ends(F.col(ends[0]), F.col(ends[1]))).alias("user_id")
+    return F.explode(distinct_ends(*ends)).alias("user_id")
 
 
 def links_of(rows: DataFrame, ends: Ends = EDGE_ENDS) -> DataFrame:
@@ -48,10 +48,10 @@ def from_each_end(rows: DataFrame, ends: Ends = LINK_ENDS, other: str = "neighbo
 
     This turns "either end is the user" into an equality, in one pass over the input. A self-loop comes once.
     """
-    first, second = map(F.col, ends)
-    rest = [name for name in rows.columns if name not in ends]
-    opposite = F.when(F.col("user_id") == first, second).otherwise(first)
-    return rows.select("*", each_end(ends)).select("user_id", opposite.alias(other), *rest)
+    first, second = ends
+    rest = [f"`{name}`" for name in rows.columns if name not in ends]
+    opposite = f"if(user_id = `{first}`, `{second}`, `{first}`) AS `{other}`"
+    return rows.select("*", each_end(ends)).selectExpr("user_id", opposite, *rest)
 
 
 def degrees_of(links: DataFrame) -> DataFrame:

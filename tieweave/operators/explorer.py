@@ -1,12 +1,12 @@
 """What the network explorer shows, worked out for all users or requests at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieweave.functions.time import floor_div
 from tieweave.functions.users import node_label, requested_id
 from tieweave.operators.edges import CONNECTION_ENDS, between_users, degrees_of, from_each_end, links_of
-from tieweave.operators.lookups import network_sizes, ranked
+from tieweave.operators.lookups import all_records, network_sizes, ranked
 from tieweave.operators.strength import merged_adjacency
 from tieweave.plans.skew import skew_join, top_k
 
@@ -40,10 +40,8 @@ def pages(requests: DataFrame, connections: DataFrame, limit: int = DRAWING_LIMI
     raw = F.col("raw_user_id")
     user = F.when(raw.isNull(), F.lit(DEFAULT_USER).cast("long")).otherwise(requested_id(raw))
     asked = requests.select("request_id", user.alias("user_id")).distinct()
-
-    looped = connections.where(F.col("source_user") == F.col("friend")).select(F.col("friend").alias("user_id"))
-    sizes = network_sizes(connections).join(looped.distinct().withColumn("own_node", F.lit(1)), "user_id", "left")
-    sized = skew_join(asked, sizes, "user_id", "left").fillna(0, subset=["total_connections", "neighbours", "own_node"])
+    unconnected = {"total_connections": 0, "neighbours": 0, "has_loop": False}
+    sized = skew_join(asked, network_sizes(connections), "user_id", "left").fillna(unconnected)
 
     total = F.when(F.col("user_id") > 0, F.col("total_connections"))
     outcome = (
@@ -58,30 +56,44 @@ def pages(requests: DataFrame, connections: DataFrame, limit: int = DRAWING_LIMI
         outcome.alias("outcome"),
         total.alias("total_connections"),
         floor_div(total + GRID_WIDTH - 1, GRID_WIDTH).alias("grid_rows"),
-        F.when(total <= limit, F.col("neighbours") + 1 - F.col("own_node")).alias("graph_nodes"),
+        F.when(total <= limit, F.expr("neighbours + if(has_loop, 0, 1)")).alias("graph_nodes"),
     )
 
 
 def ego_graphs(connections: DataFrame, limit: int = DRAWING_LIMIT) -> DataFrame:
-    """The nodes of the star that is drawn around each user with at most ``limit`` records."""
-    drawable = size_gate(connections, limit).where("drawable").select("user_id")
-    spokes = from_each_end(connections.select(*CONNECTION_ENDS), CONNECTION_ENDS, "connected_to")
+    """The nodes of the star that is drawn around each user with at most ``limit`` records.
+
+    One record more than the limit settles that a user is not drawn, so no more of a hub's are ever shuffled.
+    """
     is_centre = F.col("node_id") == F.col("user_id")
     return (
-        skew_join(spokes, drawable, "user_id", "left_semi")
-        .withColumn("node_id", F.explode(F.array("user_id", "connected_to")))
-        .groupBy("user_id", "node_id")
-        .agg(F.bool_or(F.col("node_id") == F.col("connected_to")).alias("has_edge"))
+        top_k(all_records(connections), ["user_id"], ["connected_to"], limit + 1, "place")
+        .groupBy("user_id")
+        .agg(F.collect_list("connected_to").alias("spokes"))
+        .where(F.size("spokes") <= limit)
+        .withColumn("node_id", F.explode(F.array_union("spokes", F.array("user_id"))))
         .select(
             "user_id",
             "node_id",
             F.when(is_centre, "center").otherwise("neighbour").alias("role"),
             node_label(F.col("node_id")).alias("label"),
-            "has_edge",
+            F.array_contains("spokes", F.col("node_id")).alias("has_edge"),
         )
     )
 
 
+def star_layout(nodes: DataFrame) -> DataFrame:
+    """Add ``x`` and ``y`` to the nodes of ``ego_graphs``: the centre at the origin, the others evenly around it.
+
+    That is the shape in which a spring layout of a star comes to rest, so none has to be simulated. A window
+    holds one drawing, which the drawing limit keeps small.
+    """
+    ring = Window.partitionBy("user_id", "role")
+    angle = 2 * F.pi() * (F.row_number().over(ring.orderBy("node_id")) - 1) / F.count("*").over(ring)
+    radius = (F.col("node_id") != F.col("user_id")).cast("double")
+    return nodes.withColumns({"x": F.round(radius * F.cos(angle), 6), "y": F.round(radius * F.sin(angle), 6)})
+
+
 def top_connections(connections: DataFrame, features: DataFrame, count: int = DRAWING_LIMIT) -> DataFrame:
     """Each user's ``count`` strongest neighbours by total strength, with their name, language and views."""
     adjacency = merged_adjacency(between_users(connections, CONNECTION_ENDS))

@@ -5,6 +5,7 @@ text. Filters stay data: properties are turned into ``(property_name, matched_va
 them, so the work does not multiply with the number of filters.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from tieweave.functions.users import property_text
 from tieweave.operators.edges import EDGE_ENDS, each_end
 from tieweave.operators.strength import pair_counts
-from tieweave.plans.ordering import Ordering
-from tieweave.plans.scratch import Saved
+from tieweave.plans.scratch import materialize
 from tieweave.plans.skew import skew_join
 
 NODE_PROPERTIES = ("display_name", "lang", "view_count", "is_mature", "is_partner")
 EDGE_PROPERTIES = ("kind", "coins")
 
+# Bounds the lists of filters that a row holds, however many filters are saved.
+_FILTERS_PER_GROUP = 256
+
 
 def selected_nodes(filters: DataFrame, features: DataFrame, properties: Sequence[str] = NODE_PROPERTIES) -> DataFrame:
     """The users that each node filter selects, with the text that matched."""
@@ -37,30 +40,35 @@ def selected_endpoints(filters: DataFrame, edges: DataFrame, properties: Sequenc
 
 
 def visibility(filters: DataFrame, features: DataFrame, edges: DataFrame) -> DataFrame:
-    """For every filter and node, whether the node is ``hidden``. A filter that selects nobody hides nobody."""
-    picked = ["filter_id", "user_id"]
-    selected = Saved(
-        selected_nodes(filters, features).select(*picked).unionByName(selected_endpoints(filters, edges).select(*picked))
-    ).rows
-    in_use = selected.select("filter_id").distinct().withColumn("in_use", F.lit(True))
-    numbered = Ordering([], ["filter_id"]).number(filters.select("filter_id"), "filter_no")
-    views = Saved(numbered.join(in_use, "filter_id", "left"), count=F.count("*"))
-
+    """For every filter and node, whether the node is ``hidden``. A filter that selects nobody hides nobody.
+
+    The result has a row per node and filter by definition. These rows are made last and never shuffled: filters
+    are hashed into small groups, and until then there is one row per node and group.
+    """
+    groups = math.ceil(filters.count() / _FILTERS_PER_GROUP) or 1
+    group = f"pmod(hash(filter_id), {groups}) AS filter_group"
+    by_node, by_edge = selected_nodes(filters, features), selected_endpoints(filters, edges)
+    selected = materialize(by_node.drop("matched_value").unionByName(by_edge.drop("matching_edges")))
+
+    in_use = selected.selectExpr("filter_id", "true AS in_use").distinct()
+    views = (
+        filters.selectExpr("filter_id", group)
+        .join(in_use, "filter_id", "left")
+        .groupBy("filter_group")
+        .agg(F.expr("collect_list(struct(filter_id, in_use)) AS views"))
+    )
     nodes = (
         features.select("user_id")
         .unionByName(edges.select(each_end()))
         .distinct()
-        .unionByName(selected, allowMissingColumns=True)
-        .groupBy(F.col("user_id").alias("node_id"))
+        .selectExpr("user_id", f"explode(sequence(0, {groups - 1})) AS filter_group")
+        .unionByName(selected.selectExpr("*", group), allowMissingColumns=True)
+        .groupBy(F.col("user_id").alias("node_id"), "filter_group")
         .agg(F.collect_list("filter_id").alias("selected_by"))
     )
-    # The result has a row per node and filter. They are made last, from one row per node.
-    view_numbers = F.sequence(F.lit(1), F.lit(views["count"]).cast("long"))
-    hidden = F.col("in_use").isNotNull() & ~F.array_contains("selected_by", F.col("filter_id"))
-    return (
-        skew_join(nodes.withColumn("filter_no", F.explode(view_numbers)), views.rows, "filter_no")
-        .select("filter_id", "node_id", hidden.alias("hidden"))
-    )
+    hidden = "in_use IS NOT NULL AND NOT array_contains(selected_by, filter_id) AS hidden"
+    every_view = skew_join(nodes, views, "filter_group").selectExpr("node_id", "selected_by", "inline(views)")
+    return every_view.selectExpr("filter_id", "node_id", hidden)
 
 
 def subgraphs(filters: DataFrame, features: DataFrame, edges: DataFrame) -> DataFrame:

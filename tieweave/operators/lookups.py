@@ -12,6 +12,7 @@ from tieweave.functions.time import floor_div
 from tieweave.functions.users import check_user_id
 from tieweave.operators.edges import CONNECTION_ENDS, from_each_end, unordered
 from tieweave.plans.ordering import Ordering, descending
+from tieweave.plans.scratch import measured
 from tieweave.plans.skew import skew_join
 
 PAGE_SIZE = 1000
@@ -31,8 +32,16 @@ def records_of_user(connections: DataFrame, user_id: int) -> DataFrame:
 
 
 def records_of_users(connections: DataFrame, users: DataFrame) -> DataFrame:
-    """The records of every ``user_id`` in ``users``, by one equi-join."""
-    return skew_join(_seen_from_each_end(connections), users.select("user_id"), "user_id", "left_semi").distinct()
+    """The records of every ``user_id`` in ``users``, by one equi-join. For few users only their rows are shuffled."""
+    wanted = measured(users.select("user_id"))
+    return skew_join(_seen_from_each_end(connections), wanted, "user_id", "left_semi").distinct()
+
+
+def all_records(connections: DataFrame) -> DataFrame:
+    """Everyone's records. They are made distinct per pair, before each is handed to both its users."""
+    return from_each_end(
+        connections.select(*unordered(CONNECTION_ENDS), "connection_strength").distinct(), other="connected_to"
+    )
 
 
 def ranked(records: DataFrame) -> DataFrame:
@@ -47,7 +56,10 @@ def lookup(connections: DataFrame, user_id: int) -> DataFrame:
 
 
 def network_sizes(connections: DataFrame) -> DataFrame:
-    """Per user: its records (``total_connections``), distinct ``neighbours`` and strongest ``top_connection``."""
+    """Per user: its records (``total_connections``), distinct ``neighbours`` and strongest ``top_connection``.
+
+    A user who ``has_loop`` is among its own neighbours.
+    """
     pairs = connections.groupBy(*unordered(CONNECTION_ENDS)).agg(
         F.count_distinct("connection_strength").alias("records"), F.max("connection_strength").alias("strongest")
     )
@@ -59,6 +71,7 @@ def network_sizes(connections: DataFrame) -> DataFrame:
             F.sum("records").alias("total_connections"),
             F.count("*").alias("neighbours"),
             F.min_by("connected_to", list_order).alias("top_connection"),
+            F.expr("bool_or(connected_to = user_id) AS has_loop"),
         )
     )
 

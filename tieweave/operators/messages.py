@@ -20,23 +20,25 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The status is ``ok`` if all three members are readable and ``missing_field`` if some are. Otherwise it is
     ``null_value`` for a null payload and ``malformed`` for the rest.
     """
-    # Filters cannot pass a generator. Through a plain projection each would take a copy of the parse with it.
-    members = F.inline(F.array(decode_edge(F.col("payload")))).alias(*EDGE_MEMBERS)
-    readable = sum(F.col(name).isNotNull().cast("int") for name in EDGE_MEMBERS)
-    status = (
-        F.when(readable == len(EDGE_MEMBERS), "ok")
-        .when(readable > 0, "missing_field")
-        .when(F.col("payload").isNull(), "null_value")
-        .otherwise("malformed")
-    )
-    return messages.select("*", members).withColumn("status", status)
+    status = """CASE
+        WHEN user_id_1 IS NOT NULL AND user_id_2 IS NOT NULL AND event_ms IS NOT NULL THEN 'ok'
+        WHEN coalesce(user_id_1, user_id_2, event_ms) IS NOT NULL THEN 'missing_field'
+        WHEN payload IS NULL THEN 'null_value'
+        ELSE 'malformed'
+    END"""
+    return _with_members(messages).withColumn("status", F.expr(status))
 
 
 def valid_edges(messages: DataFrame) -> DataFrame:
     """The messages whose three members are all readable, decoded."""
-    return decode_messages(messages).dropna(subset=EDGE_MEMBERS).drop("status")
+    return _with_members(messages).dropna(subset=EDGE_MEMBERS)
 
 
 def lenient_edges(messages: DataFrame) -> DataFrame:
     """Every message as an edge, with 0 for an unreadable id, so that counts add up to the messages received."""
-    return decode_messages(messages).fillna(0, subset=EDGE_ENDS).drop("status")
+    return _with_members(messages).fillna(0, subset=EDGE_ENDS)
+
+
+def _with_members(messages: DataFrame) -> DataFrame:
+    # Filters cannot pass a generator. Through a plain projection each would take a copy of the parse with it.
+    return messages.select("*", F.inline(F.array(decode_edge("payload"))).alias(*EDGE_MEMBERS))

@@ -26,14 +26,19 @@ def pair_counts(edges: DataFrame, *also: Column | str) -> DataFrame:
     return by_pair(edges, *also).agg(F.count("*").alias("connection_strength"))
 
 
+def pair_if_valid() -> list[Column]:
+    """A decoded message's ordered pair, or two nulls if it is not valid: one aggregation then counts both kinds."""
+    return [F.expr(f"if(status = 'ok', {end}, null) AS {name}") for end, name in zip(EDGE_ENDS, CONNECTION_ENDS)]
+
+
 def batch_pair_counts(edges: DataFrame) -> DataFrame:
     """Pair counts per ``batch_id``, the trigger interval in which a message reached the broker."""
     return pair_counts(edges, arrival_batch(F.col("broker_ts")).alias("batch_id"))
 
 
-def without_replays(connections: DataFrame) -> DataFrame:
+def without_replays(connections: DataFrame, *also: str) -> DataFrame:
     """The connections table without the copies that a batch leaves when it is appended twice."""
-    return connections.select(*CONNECTION_ENDS, "connection_strength", "batch_id").distinct()
+    return connections.select(*also, *CONNECTION_ENDS, "connection_strength", "batch_id").distinct()
 
 
 def pair_totals(connections: DataFrame) -> DataFrame:
@@ -58,13 +63,13 @@ def compacted(connections: DataFrame) -> DataFrame:
     )
 
 
-def mutual_totals(connections: DataFrame) -> DataFrame:
-    """Strength per unordered pair over all batches and both directions, and each direction's part of it."""
+def mutual_totals(connections: DataFrame, *also: str) -> DataFrame:
+    """Per ``also`` and unordered pair, the strength over all batches and both directions, and each direction's part."""
     strength = F.col("connection_strength")
     upwards = F.col("source_user") <= F.col("friend")
     return (
-        without_replays(connections)
-        .groupBy(*unordered(CONNECTION_ENDS))
+        without_replays(connections, *also)
+        .groupBy(*also, *unordered(CONNECTION_ENDS))
         .agg(
             F.sum(strength).alias("connection_strength"),
             F.sum(F.when(upwards, strength).otherwise(0)).alias("a_to_b"),

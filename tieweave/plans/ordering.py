@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tieweave.plans.scratch import materialize
+from tieweave.plans.scratch import Saved
 
 SLICE = "_slice"
 
@@ -93,9 +93,7 @@ class Ordering:
         it Spark's range partitioning makes slices of equal size. It samples, so the outcome is saved: both
         passes of ``scan``, and any task that is retried, must see the same slices.
         """
-        if by is not None:
-            return rows.withColumn(SLICE, by)
-        return materialize(rows.repartitionByRange(*self.group, *self.order).withColumn(SLICE, F.spark_partition_id()))
+        return self._by_range(rows).rows if by is None else rows.withColumn(SLICE, by)
 
     def scan(self, sliced: DataFrame, **columns: RunningTotal | Previous | Following) -> DataFrame:
         """Add the named window columns to rows from ``cut``, which may have been filtered or scanned since."""
@@ -103,10 +101,11 @@ class Ordering:
         position = F.struct(*self.order)
         across = Window.partitionBy(*self.group).orderBy(SLICE)
         carried = {name: f"_carried_{name}" for name in columns}
+        from_other_slices = [column.carry(F.col(name), across).alias(carried[name]) for name, column in columns.items()]
         carries = (
             sliced.groupBy(*piece)
             .agg(*(column.summary(position).alias(name) for name, column in columns.items()))
-            .select(*piece, *(column.carry(F.col(name), across).alias(carried[name]) for name, column in columns.items()))
+            .select(*piece, *from_other_slices)
             # Only a group that crosses a slice boundary carries anything, so very few rows remain.
             .dropna(how="all", subset=list(carried.values()))
         )
@@ -120,7 +119,16 @@ class Ordering:
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each group from 1, as a bigint."""
-        return self.scan(self.cut(rows), **{name: RunningTotal(F.lit(1))}).drop(SLICE)
+        sliced = self._by_range(rows)
+        if sliced["last_slice"]:
+            return self.scan(sliced.rows, **{name: RunningTotal(F.lit(1))}).drop(SLICE)
+        # Spark has measured that the rows fill one partition at most, as in most lookups: nothing is carried.
+        place = F.row_number().over(Window.partitionBy(*self.group, SLICE).orderBy(*self.order))
+        return sliced.rows.coalesce(1).withColumn(name, place.cast("long")).drop(SLICE)
+
+    def _by_range(self, rows: DataFrame) -> Saved:
+        ranges = rows.repartitionByRange(*self.group, *self.order)
+        return Saved(ranges.withColumn(SLICE, F.spark_partition_id()), last_slice=F.max(SLICE))
 
 
 def descending(value: Column) -> Column:

@@ -19,6 +19,9 @@ from tieweave.folders import Folder, OwnFolder, Readings, write_rows
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# By default Spark does not divide a file into smaller parts than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 _roots: dict[str, str] = {}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -72,6 +75,11 @@ class Saved:
     def __getitem__(self, metric: str):
         return self._readings[metric]
 
+    def on_all_cores(self) -> DataFrame:
+        """The rows for a step that multiplies them. Spark would give a small table to a few tasks only."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return self.rows.repartition(cores) if self._folder.size() < cores * _SMALLEST_SPLIT_BYTES else self.rows
+
     def discard(self) -> None:
         """Free the space. Frames that were built on these rows can no longer be computed."""
         self._folder.remove()
@@ -88,6 +96,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Saved(rows).rows
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that may be few, prepared for a join with a huge table.
+
+    Spark overestimates the result of a join or an aggregation. It would find out the truth at run time, but by
+    then it has begun to shuffle the huge table. Saved rows have a known size: they are broadcast if that is
+    below the session's limit, and shuffled if not. Rows that Spark knows to be few are left as they are.
+    """
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if estimate <= limit else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during the block. Lineage stays, so lost parts are computed again."""

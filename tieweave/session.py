@@ -11,6 +11,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream runs in a copy of its session, and an isolated copy would compile all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,6 +25,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tieweave").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def bytes_setting(spark: SparkSession, key: str) -> int:
+    """A size setting such as ``256MB`` as a number of bytes."""
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(key))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and restore the session afterwards."""

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieweave.schemas import TABLES
 from tieweave.folders import Folder
+from tieweave.schemas import TABLES
+
+# How the sub-folders begin that a stream adds to a table, one per batch.
+BATCH_PARTITION = "commit="
 
 
 class MissingTableError(LookupError):
@@ -27,8 +30,13 @@ class Dataset:
         return location
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared schema, which spares a pass over file footers."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.locate(name).path)
+        """The table with its declared schema, which spares a pass over file footers.
+
+        Batches that a stream has appended are read together with the files that were there before.
+        """
+        location = self.locate(name)
+        has_batches = any(entry.startswith(BATCH_PARTITION) for entry in location.names())
+        return self.spark.read.schema(TABLES[name]).parquet(location.path, recursiveFileLookup=has_batches)
 
     def read_as_stored(self, name: str) -> DataFrame:
         """The table with whatever schema its files declare."""

@@ -12,12 +12,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tieweave.folders import Folder, Metrics, Readings, write_rows
 from tieweave.plans.literals import literal_rows
+from tieweave.plans.pruning import covering_ranges, overlaps
 from tieweave.plans.skew import skew_join
-from tieweave.sources.dataset import MissingTableError
+from tieweave.sources.dataset import BATCH_PARTITION, MissingTableError
+
+# A smaller keyed table is read faster than the ranges to skip in it are found.
+_WORTH_PRUNING_BYTES = 64 * 2**20
 
 
 class SchemaMismatchError(ValueError):
@@ -101,14 +105,20 @@ class AppendTable:
             check_columns(stored.schema, self.schema, f"the existing table {self.folder}")
 
     def append(self, rows: DataFrame, label: str, metrics: Metrics | None = None) -> Readings | None:
-        """Add a batch, matching its columns by name. Returns None, and adds nothing, for a replay."""
+        """Add a batch, matching its columns by name, and return the ``metrics`` and its number of ``rows``.
+
+        An empty batch leaves no trace. A replay adds nothing either, and returns None.
+        """
         check_columns(rows.schema, self.schema, f"batch {label}")
-        partition, readings = f"commit={label}", None
+        metrics = {"rows": F.count("*"), **(metrics or {})}
+        partition, readings = f"{BATCH_PARTITION}{label}", None
         if not (self.folder / partition).exists():
             with self.folder.staged(partition) as staging:
                 readings = write_rows(rows, staging, metrics=metrics, columns=self.schema.names)
-        if self.catalog_name is not None:
-            self._register(label)
+                if not readings["rows"]:
+                    staging.remove()
+        if self.catalog_name is not None and (self.folder / partition).exists():
+            self._register(label, self.folder / partition)
         return readings
 
     def read(self) -> DataFrame:
@@ -118,7 +128,7 @@ class AppendTable:
             return literal_rows(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def _register(self, label: str) -> None:
+    def _register(self, label: str, partition: Folder) -> None:
         spark, name = self.folder.spark, self.catalog_name
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}, commit string) "
@@ -127,32 +137,33 @@ class AppendTable:
         )
         spark.sql(
             "ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (commit = :label) LOCATION :location",
-            args={"name": name, "label": label, "location": (self.folder / f"commit={label}").uri()},
+            args={"name": name, "label": label, "location": partition.uri()},
         )
 
 
 class _Commit(NamedTuple):
-    """One write to a keyed table, as the name of its folder records it."""
+    """One write to a keyed table, as the name of its folder records it. It replaces the commits from ``since`` on."""
 
     number: int
-    kind: str
+    since: int
     label: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        number, kind, label = name.split("-", 2)
-        return cls(int(number), kind, label)
+        number, since, label = name.split("-", 2)
+        return cls(int(number), int(since), label)
 
     @property
     def name(self) -> str:
-        return f"{self.number:012d}-{self.kind}-{self.label}"
+        return f"{self.number:012d}-{self.since:012d}-{self.label}"
 
 
 class KeyedTable:
     """A table in which an upsert replaces the rows of the keys it names. Keys are never null.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. Reading lays the
-    changes over the last snapshot; after ``compact_every`` upserts they are folded into a new snapshot.
+    Plain Parquet has no ``MERGE``, and rewriting the table for every batch would cost more with each of them.
+    An upsert therefore writes only the changed rows, and reading takes each key's newest. Once there are more
+    than ``compact_every`` commits, the recent ones are folded into one that is sorted by key.
     """
 
     def __init__(self, folder: Folder, schema: str, key: Sequence[str], compact_every: int = 64) -> None:
@@ -160,75 +171,96 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.compact_every = compact_every
+        self._stored_schema = f"{schema}, _commit bigint, _removed boolean"
 
     def exists(self) -> bool:
         return bool(self.folder.names())
 
-    def applied(self, label: str) -> bool:
-        """Whether the upsert with this label has been committed."""
-        return any(commit.label == label for commit in self._commits())
-
     def upsert(
         self, rows: DataFrame, label: str, *, remove: Column | None = None, metrics: Metrics | None = None
     ) -> Readings | None:
-        """Commit the rows; those where ``remove`` is true delete their key. Returns None for a replay."""
+        """Commit the rows; those where ``remove`` is true delete their key. Returns None for a replayed label."""
         check_columns(rows.schema, self.schema, f"upsert {label}")
-        if self.applied(label):
+        commits = self._commits()
+        if any(commit.label == label for commit in commits):
             return None
-        live = self._live_commits()
-        remove = F.lit(False) if remove is None else remove
-        if not live:
-            return self._write(rows.where(~remove), _Commit(1, "snapshot", label), metrics)
-        commit = _Commit(live[-1].number + 1, "change", label)
-        marked = rows.withColumns({"_commit": F.lit(commit.number).cast("long"), "_removed": remove})
-        readings = self._write(marked, commit, metrics, extra=["_commit", "_removed"])
-        if len(live) >= self.compact_every:
+        number = commits[-1].number + 1 if commits else 1
+        marked = rows.withColumn("_removed", F.lit(False) if remove is None else remove)
+        readings = self._write(marked, _Commit(number, number, label), metrics)
+        if len(_live(commits)) >= self.compact_every:
             self.compact()
         return readings
 
     def compact(self) -> None:
-        """Fold the changes into a snapshot that is sorted by key, so that filters on the key skip most files."""
-        live = self._live_commits()
-        if len(live) > 1:
-            self._write(self.read().orderBy(*self.key), _Commit(live[-1].number + 1, "snapshot", live[-1].label))
+        """Fold the newest commits into one, stopping at the first that is much larger than all of them together.
+
+        A row is thus rewritten only as often as the commit around it can double in size.
+        """
+        live = _live(self._commits())
+        if len(live) < 2:
+            return
+        sizes = [(self.folder / commit.name).size() for commit in live]
+        start = len(live) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        folded = _Commit(live[-1].number + 1, live[start].since, live[-1].label)
+        self._write(self._newest_rows(live[start:]).orderBy(*self.key), folded)
 
     def superseded(self) -> list[Folder]:
         """The folders that compaction has replaced. They may be expired once nobody reads them."""
-        live = self._live_commits()
-        return [self.folder / commit.name for commit in self._commits() if commit not in live]
+        commits = self._commits()
+        live = _live(commits)
+        return [self.folder / commit.name for commit in commits if commit not in live]
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; none before the first upsert.
 
         ``among`` holds values of some key columns and restricts the rows to these before anything is merged.
+        If the first key column is one of them, the scan skips the row groups that hold none of its values.
         """
-        spark, live = self.folder.spark, self._live_commits()
+        live = _live(self._commits())
         if not live:
-            return literal_rows(spark, [], self.schema)
-
-        def load(commits: Sequence[_Commit]) -> DataFrame:
-            reader = spark.read.schema(f"{self.schema.toDDL()}, _commit bigint, _removed boolean")
-            rows = reader.parquet(*((self.folder / commit.name).path for commit in commits))
-            return rows if among is None else skew_join(rows, among, among.columns, "left_semi")
-
-        rows = load(live)
-        if len(live) > 1:
-            newest = load(live[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_newest"))
-            is_current = F.col("_newest").isNull() | ((F.col("_commit") == F.col("_newest")) & ~F.col("_removed"))
-            rows = skew_join(rows, newest, self.key, "left").where(is_current)
-        return rows.select(*self.schema.names)
+            return literal_rows(self.folder.spark, [], self.schema)
+        return self._newest_rows(live, among).where("NOT _removed").select(*self.schema.names)
+
+    def _newest_rows(self, commits: Sequence[_Commit], among: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last of the commits that has any, removals included."""
+        nearby = None if among is None else self._near(among, commits[0])
+
+        def load(chosen: Sequence[_Commit]) -> DataFrame:
+            paths = ((self.folder / commit.name).path for commit in chosen)
+            rows = self.folder.spark.read.schema(self._stored_schema).parquet(*paths)
+            return rows if among is None else skew_join(rows.where(nearby), among, among.columns, "left_semi")
+
+        if len(commits) == 1:
+            return load(commits)
+        # The oldest commit holds most rows and overrides none, so it stays out of the aggregation.
+        newest = load(commits[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_newest"))
+        return skew_join(load(commits), newest, self.key, "left").where("_commit = coalesce(_newest, _commit)")
+
+    def _near(self, among: DataFrame, oldest: _Commit) -> Column:
+        """A condition for the scan that all rows with a key from ``among`` meet."""
+        first = self.key[0]
+        can_prune = first in among.columns and self.schema[first].dataType == LongType()
+        if can_prune and (self.folder / oldest.name).size() >= _WORTH_PRUNING_BYTES:
+            return overlaps(covering_ranges(among, first), first, first)
+        return F.lit(True)
 
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(name) for name in self.folder.names()]
 
-    def _live_commits(self) -> list[_Commit]:
-        """The last snapshot and the changes after it."""
-        commits = self._commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[snapshots[-1] :] if snapshots else []
-
-    def _write(
-        self, rows: DataFrame, commit: _Commit, metrics: Metrics | None = None, extra: Sequence[str] = ()
-    ) -> Readings:
+    def _write(self, rows: DataFrame, commit: _Commit, metrics: Metrics | None = None) -> Readings:
+        if commit.since == 1:
+            rows = rows.where("NOT _removed")
+        numbered = rows.withColumn("_commit", F.lit(commit.number).cast("long"))
         with self.folder.staged(commit.name) as staging:
-            return write_rows(rows, staging, metrics=metrics, columns=[*self.schema.names, *extra])
+            return write_rows(numbered, staging, metrics=metrics, columns=[*self.schema.names, "_commit", "_removed"])
+
+
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that no later one replaces, oldest first."""
+    live: list[_Commit] = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[-1].since:
+            live.append(commit)
+    return live[::-1]

@@ -11,6 +11,7 @@ from tieweave.folders import Folder
 from tieweave.functions.time import MINUTE_MS, elapsed, floor_div
 from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, unordered
 from tieweave.operators.messages import EDGE_MEMBERS, valid_edges
+from tieweave.plans.pruning import covering_ranges, overlaps
 from tieweave.plans.scratch import cached
 from tieweave.plans.skew import skew_join
 from tieweave.sources.tables import KeyedTable
@@ -35,7 +36,7 @@ class UserSessions(StreamJob):
         self.sessions = KeyedTable(
             folder / "sessions",
             "user_id bigint, start_ms bigint, end_ms bigint, messages bigint, receivers bigint",
-            ["user_id", "start_ms"],
+            ["start_ms", "user_id"],
         )
         self.contacts = KeyedTable(
             folder / "contacts", "slot bigint, user_id bigint, receiver bigint", ["slot", "user_id", "receiver"]
@@ -64,10 +65,14 @@ class UserSessions(StreamJob):
         return floor_div(F.col(time), self.gap_ms)
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored sessions that lie within the gap of the time that their user's new messages cover."""
+        """The stored sessions that a new message of their user may extend."""
+        if not self.sessions.exists():
+            return self.sessions.read().drop("receivers")
+        times = [((first - 1) * self.gap_ms, (last + 2) * self.gap_ms) for first, last in covering_ranges(rows, "slot")]
         covered = rows.groupBy("user_id").agg(F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms"))
+        of_senders = self.sessions.read(among=covered.select("user_id"))
+        stored = of_senders.where(overlaps(times, "start_ms", "end_ms")).drop("receivers")
         pause = F.greatest(elapsed(F.col("end_ms"), F.col("from_ms")), elapsed(F.col("to_ms"), F.col("start_ms")))
-        stored = self.sessions.read(among=covered.select("user_id")).drop("receivers")
         return skew_join(stored, covered, "user_id").where(pause <= self.gap_ms).select(*stored.columns)
 
     def _stitched(self, spans: DataFrame) -> DataFrame:
@@ -78,7 +83,11 @@ class UserSessions(StreamJob):
             spans.withColumn("after_pause", elapsed(reached, F.col("start_ms")) > self.gap_ms)
             .withColumn("session_no", F.count_if("after_pause").over(in_time))
             .groupBy("user_id", "session_no")
-            .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("messages").alias("messages"))
+            .agg(
+                F.min("start_ms").alias("start_ms"),
+                F.max("end_ms").alias("end_ms"),
+                F.sum("messages").alias("messages"),
+            )
             .drop("session_no")
         )
 
@@ -116,10 +125,12 @@ class Replies(StreamJob):
         return between_users(valid_edges(stream)).select(slot, *unordered(), *_POSITION, *EDGE_MEMBERS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.messages.upsert(rows, batch.label)
-        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-        with cached(self.messages.read(among=rows.select(around, *LINK_ENDS).distinct())) as nearby:
+        around = rows.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot", *LINK_ENDS).distinct()
+        with cached(self.messages.read(among=around)) as stored:
+            nearby = rows.unionByName(stored)
+            # The answers go first: they can be worked out again only while the batch is not among the stored.
             self.answered.upsert(skew_join(nearby, self._delays(nearby), EDGE_MEMBERS), batch.label)
+        self.messages.upsert(rows, batch.label)
 
     def result(self) -> DataFrame:
         return self.answered.read()
@@ -136,7 +147,8 @@ class Replies(StreamJob):
             .withColumn("frame", F.explode(F.array(slot - 1, slot)))
             .withColumn("at", (slot - frame) * self.within_ms + F.pmod("event_ms", F.lit(self.within_ms)))
         )
-        later = Window.partitionBy("frame", *LINK_ENDS).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+        latest_first = Window.partitionBy("frame", *LINK_ENDS).orderBy(F.desc("at"))
+        later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
         from_a = F.col("user_id_1") == F.col("user_a")
         next_from_a, next_from_b = (F.min(F.when(side, F.col("at"))).over(later) for side in (from_a, ~from_a))
         return (

@@ -11,9 +11,10 @@ from tieweave.folders import Folder
 from tieweave.operators.edges import CONNECTION_ENDS, EDGE_ENDS
 from tieweave.operators.messages import EDGE_MEMBERS, decode_messages, lenient_edges, valid_edges
 from tieweave.operators.strength import pair_counts
+from tieweave.plans.scratch import cached
 from tieweave.schemas import CONNECTIONS
 from tieweave.sources.tables import AppendTable
-from tieweave.streaming.job import Batch, StreamJob
+from tieweave.streaming.job import Batch, StreamJob, read_to_end, report_empty
 from tieweave.streaming.state import first_sightings
 
 log = logging.getLogger(__name__)
@@ -25,9 +26,12 @@ class ConnectionIngest(StreamJob):
     """Appends each batch's message count per ordered pair to the connections table in ``folder``.
 
     Every message counts, with 0 for an unreadable id, unless ``skip_invalid`` is set. The table is created by
-    the first batch that is not empty, and may already hold rows of earlier runs.
+    the first batch that is not empty, and may already hold rows of earlier runs. A batch is read once: decoding,
+    counting, writing and the figures for its report are a single query.
     """
 
+    caches_batch = False
+
     def __init__(self, folder: Folder, catalog_name: str | None = None, skip_invalid: bool = False) -> None:
         super().__init__(folder)
         self.connections = AppendTable(folder, CONNECTIONS, catalog_name)
@@ -51,6 +55,8 @@ class ConnectionIngest(StreamJob):
 class ValidatedIngest(StreamJob):
     """Counts valid messages into a connections table, and keeps every other one, unchanged, in a quarantine."""
 
+    caches_batch = False
+
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.connections = AppendTable(folder / "connections", CONNECTIONS)
@@ -65,12 +71,14 @@ class ValidatedIngest(StreamJob):
         return decode_messages(stream).select("msg_partition", "msg_offset", "broker_ts", *EDGE_ENDS, *evidence)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        is_good = F.col("reason").isNull()
-        _append_counts(self.connections, rows.where(is_good), batch)
-        written = self.quarantine.append(rows.where(~is_good), batch.label, {"rows": F.count("*")})
-        if written is not None:
-            counts = batch.size, batch.size - written["rows"], written["rows"]
-            log.info("batch %d: %d received, %d accepted, %d rejected", batch.number, *counts)
+        with cached(rows):
+            accepted, rejected = rows.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
+            if accepted:
+                _append_counts(self.connections, rows.where("reason IS NULL"), batch)
+            if rejected:
+                self.quarantine.append(rows.where("reason IS NOT NULL"), batch.label)
+        received = accepted + rejected
+        log.info("batch %d: %d received, %d accepted, %d rejected", batch.number, received, accepted, rejected)
 
     def result(self) -> DataFrame:
         """The position, reason and size of each quarantined message."""
@@ -82,6 +90,7 @@ class ResendDedup(StreamJob):
     """Appends each edge once, however often and however much later its message is sent again."""
 
     output_mode = "update"
+    caches_batch = False
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
@@ -91,7 +100,8 @@ class ResendDedup(StreamJob):
         return first_sightings(valid_edges(stream), EDGE_MEMBERS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.edges.append(rows, batch.label)
+        if self.edges.append(rows, batch.label) is None:
+            read_to_end(rows)
 
     def result(self) -> DataFrame:
         return self.edges.read()
@@ -99,8 +109,11 @@ class ResendDedup(StreamJob):
 
 def _append_counts(connections: AppendTable, edges: DataFrame, batch: Batch) -> None:
     counts = pair_counts(edges).withColumn("batch_id", F.lit(batch.number).cast("long"))
-    written = connections.append(counts, batch.label, {"rows": F.count("*")})
+    written = connections.append(counts, batch.label, {"records": F.sum("connection_strength")})
     if written is None:
         log.info("batch %d is stored already", batch.number)
+    elif written["rows"]:
+        figures = batch.number, written["records"], written["rows"]
+        log.info("batch %d: %d records received, %d connections written", *figures)
     else:
-        log.info("batch %d: %d records received, %d connections written", batch.number, batch.size, written["rows"])
+        report_empty(batch)

@@ -17,6 +17,7 @@ from tieweave.folders import Folder
 from tieweave.functions.time import BATCH_SECONDS
 from tieweave.plans.scratch import cached
 from tieweave.session import overridden
+from tieweave.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark turns adaptive execution off for stateful streams. A batch's own joins need it to split hot keys.
@@ -37,7 +39,6 @@ class Batch(NamedTuple):
 
     number: int
     label: str
-    size: int
 
 
 class StreamJob(ABC):
@@ -49,6 +50,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Whether a batch is computed into the cache before ``apply``. One that is read only once need not be.
+    caches_batch = True
+
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self.progress = folder / "_progress"
@@ -63,7 +67,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Write a non-empty batch. It may come again after a failure at any point, and must then count once."""
+        """Write a batch. It may come again after a failure at any point, and must then count once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -117,10 +121,45 @@ class StreamJob(ABC):
         return runs.names()[0]
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        # Counting runs the batch to its end exactly once, which Spark's state stores rely on even for a replay.
-        with self._applying, overridden(rows.sparkSession, _BATCH_SETTINGS), cached(rows):
-            batch = Batch(number, f"{self._run}-{number}", rows.count())
-            if batch.size:
+        batch = Batch(number, f"{self._run}-{number}")
+        with self._applying, overridden(rows.sparkSession, _BATCH_SETTINGS):
+            if self.caches_batch:
+                self._apply_cached(rows, batch)
+            else:
+                self.apply(rows, batch)
+
+    def _apply_cached(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            # Counting also runs the batch to its end exactly once; see ``read_to_end``.
+            if rows.count():
                 self.apply(rows, batch)
             else:
-                log.info("batch %d is empty; nothing is written", number)
+                report_empty(batch)
+
+
+class AggregateJob(StreamJob):
+    """A running aggregation in Spark's state store. The rows that a batch changes are upserted into ``table``."""
+
+    output_mode = "update"
+    caches_batch = False
+
+    def __init__(self, folder: Folder, table: KeyedTable) -> None:
+        super().__init__(folder)
+        self.table = table
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        if self.table.upsert(rows, batch.label) is None:
+            read_to_end(rows)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+def read_to_end(rows: DataFrame) -> None:
+    """Compute a batch that is stored already. Spark's state advances only when all its rows have been read."""
+    rows.write.save(format="noop", mode="append")
+
+
+def report_empty(batch: Batch) -> None:
+    """Log that a batch brought nothing."""
+    log.info("batch %d is empty; nothing is written", batch.number)

@@ -12,27 +12,25 @@ from tieweave.operators.messages import decode_messages, valid_edges
 from tieweave.plans.scratch import cached
 from tieweave.plans.skew import skew_join
 from tieweave.sources.tables import KeyedTable
-from tieweave.streaming.job import Batch, StreamJob
+from tieweave.streaming.job import AggregateJob, Batch, StreamJob
 from tieweave.streaming.state import accumulated
 
 LATE_AFTER_MS = 10 * MINUTE_MS
 BURST_RECEIVERS = 10
 
 
-class HealthMonitor(StreamJob):
+class HealthMonitor(AggregateJob):
     """Per hour of arrival and partition: volume, invalid messages, late ones, and ones from a clock that is ahead."""
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder, late_after_ms: int = LATE_AFTER_MS) -> None:
-        super().__init__(folder)
-        self.late_after_ms = late_after_ms
-        self.metrics = KeyedTable(
+        metrics = KeyedTable(
             folder / "metrics",
             "hour_start timestamp, msg_partition bigint, received bigint, invalid bigint, late bigint, "
             "ahead bigint, max_lag_ms bigint",
             ["hour_start", "msg_partition"],
         )
+        super().__init__(folder, metrics)
+        self.late_after_ms = late_after_ms
 
     def transform(self, stream: DataFrame) -> DataFrame:
         arrived_ms = F.unix_millis("broker_ts")
@@ -49,16 +47,12 @@ class HealthMonitor(StreamJob):
             )
         )
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.metrics.upsert(rows, batch.label)
-
-    def result(self) -> DataFrame:
-        return self.metrics.read()
-
 
 class LanguageTraffic(StreamJob):
     """Per day of arrival and sender's language: messages, those to partners, and those within the language."""
 
+    caches_batch = False
+
     def __init__(self, folder: Folder, features: DataFrame) -> None:
         super().__init__(folder)
         self.features = features
@@ -118,14 +112,20 @@ class BurstAlerts(StreamJob):
         return between_users(valid_edges(stream)).select(minute, *EDGE_ENDS).toDF(*self.contacts.key)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        deltas = rows.groupBy(*self.contacts.key).agg(F.count("*").alias("messages"))
-        self.contacts.upsert(accumulated(self.contacts, deltas), batch.label)
-        minutes = (
-            self.contacts.read(among=rows.select(*self.alerts.key).distinct())
-            .groupBy(*self.alerts.key)
-            .agg(F.count("*").alias("receivers"), F.sum("messages").alias("messages"))
+        stored = self.contacts.read(among=rows.select(*self.alerts.key).distinct())
+        contacts = (
+            rows.selectExpr("*", "1L AS messages", "true AS is_changed")
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self.contacts.key)
+            .agg(F.sum("messages").alias("messages"), F.bool_or("is_changed").alias("is_changed"))
+        )
+        minutes = contacts.groupBy(*self.alerts.key).agg(
+            F.count("*").alias("receivers"), F.sum("messages").alias("messages")
         )
-        self.alerts.upsert(minutes.where(F.col("receivers") >= self.min_receivers), batch.label)
+        with cached(contacts):
+            # The alerts go first: they can be worked out again only while the contacts are as before the batch.
+            self.alerts.upsert(minutes.where(F.col("receivers") >= self.min_receivers), batch.label)
+            self.contacts.upsert(contacts.where("is_changed"), batch.label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -66,6 +66,7 @@ class HeavyUsers(StreamJob):
     """The users who receive at least ``min_share`` of all messages. The whole state is one sketch of fixed size."""
 
     output_mode = "complete"
+    caches_batch = False
 
     def __init__(self, folder: Folder, min_share: float = 0.004) -> None:
         super().__init__(folder)

@@ -15,7 +15,8 @@ def sightings(stream: DataFrame, key: Sequence[Column | str], *aggregates: Colum
     each task first. In a stream the current timestamp is that of the batch, and is restored for a replay.
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key).agg(is_new.alias("is_new"), *aggregates)
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*key).agg(is_new.alias("is_new"), *aggregates)
 
 
 def first_sightings(stream: DataFrame, key: Sequence[Column | str]) -> DataFrame:
@@ -24,7 +25,9 @@ def first_sightings(stream: DataFrame, key: Sequence[Column | str]) -> DataFrame
 
 
 def accumulated(table: KeyedTable, deltas: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
-    """The table's new rows for the keys in ``deltas``: stored and new values summed, or as ``combine`` says."""
+    """The table's new rows, given one row of ``deltas`` per key. Values are summed, or merged by ``combine``."""
+    if not table.exists():
+        return deltas
     values = [name for name in table.schema.names if name not in table.key]
     return (
         table.read(among=deltas.select(*table.key))

@@ -9,9 +9,9 @@ from tieweave.folders import Folder
 from tieweave.functions.time import HOUR_MS, floor_to
 from tieweave.operators.edges import CONNECTION_ENDS
 from tieweave.operators.messages import EDGE_MEMBERS, decode_messages, valid_edges
-from tieweave.operators.strength import by_pair, pair_counts, pair_totals
-from tieweave.sources.tables import KeyedTable
-from tieweave.streaming.job import Batch, StreamJob
+from tieweave.operators.strength import by_pair, pair_counts, pair_if_valid, pair_totals
+from tieweave.sources.tables import AppendTable, KeyedTable
+from tieweave.streaming.job import AggregateJob, Batch, StreamJob
 from tieweave.streaming.state import accumulated
 
 log = logging.getLogger(__name__)
@@ -44,45 +44,52 @@ class RunningTotals(StreamJob):
 
 
 class BacklogReplay(StreamJob):
-    """Strength and first and last event time per ordered pair, from archived messages. Reports those it rejects."""
+    """Strength and first and last event time per ordered pair, from archived messages. Reports those it rejects.
+
+    Batches store only their own counts, which are added up at the end, so the last costs no more than the first.
+    """
+
+    caches_batch = False
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        schema = f"{_STRENGTH}, first_event_ms bigint, last_event_ms bigint"
-        self.totals = KeyedTable(folder / "totals", schema, CONNECTION_ENDS)
+        self.counts = AppendTable(folder / "counts", f"{_STRENGTH}, first_event_ms bigint, last_event_ms bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return decode_messages(stream).select(*EDGE_MEMBERS)
+        return decode_messages(stream).select(*pair_if_valid(), "event_ms")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        accepted = rows.dropna()
-        deltas = by_pair(accepted).agg(
+        counts = rows.groupBy(*CONNECTION_ENDS).agg(
             F.count("*").alias("connection_strength"),
             F.min("event_ms").alias("first_event_ms"),
             F.max("event_ms").alias("last_event_ms"),
         )
-        self.totals.upsert(accumulated(self.totals, deltas, first_event_ms=F.min, last_event_ms=F.max), batch.label)
-        log.info("batch %d: %d lines read, %d rejected", batch.number, batch.size, batch.size - accepted.count())
+        lines = {
+            "read": F.sum("connection_strength"),
+            "rejected": F.expr("sum(if(friend IS NULL, connection_strength, 0))"),
+        }
+        if (found := self.counts.append(counts, batch.label, lines)) is not None:
+            log.info("batch %d: %d lines read, %d rejected", batch.number, found["read"] or 0, found["rejected"] or 0)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return (
+            self.counts.read()
+            .where("friend IS NOT NULL")
+            .groupBy(*CONNECTION_ENDS)
+            .agg(
+                F.sum("connection_strength").alias("connection_strength"),
+                F.min("first_event_ms").alias("first_event_ms"),
+                F.max("last_event_ms").alias("last_event_ms"),
+            )
+        )
 
 
-class HourlyStrength(StreamJob):
+class HourlyStrength(AggregateJob):
     """Strength per hour of event time. A late message corrects the row of its hour."""
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
         key = ["window_start_ms", *CONNECTION_ENDS]
-        self.hours = KeyedTable(folder / "hours", f"window_start_ms bigint, {_STRENGTH}", key)
+        super().__init__(folder, KeyedTable(folder / "hours", f"window_start_ms bigint, {_STRENGTH}", key))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return pair_counts(valid_edges(stream), floor_to(F.col("event_ms"), HOUR_MS).alias("window_start_ms"))
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.hours.upsert(rows, batch.label)
-
-    def result(self) -> DataFrame:
-        return self.hours.read()
