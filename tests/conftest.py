@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_rows
-from tests.support import write_dataset
+from tests.support import CLUSTER_PLANS, write_dataset
 from tieweave.folders import Folder
 from tieweave.session import build_session, overridden
 
@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={work} {_QUICK_START}",
             "spark.buffer.pageSize": "1m",
+            "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             # Far from UTC and not a whole hour from it, so that any dependence on the zone shows.
@@ -36,9 +37,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def cluster_plans(spark):
-    """Plan as for large tables: nothing is broadcast unasked, and small partitions are not merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with overridden(spark, settings):
+    with overridden(spark, CLUSTER_PLANS):
         yield
 
 

@@ -10,6 +10,9 @@ import pytest
 
 from tieweave.schemas import TABLES
 
+# Plan as for large tables: nothing is broadcast unasked, and small partitions are not merged.
+CLUSTER_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),

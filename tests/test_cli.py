@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_rows, write_dataset
@@ -28,6 +30,15 @@ def test_wrong_usage_is_refused(run, capsys, words):
     assert stopped.value.code == 2 and "usage:" in capsys.readouterr().err
 
 
+def test_every_job_has_help_and_a_line_in_the_readme(capsys):
+    readme, parser = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8"), cli.build_parser()
+    for name in cli.JOBS:
+        with pytest.raises(SystemExit) as stopped:
+            parser.parse_args([name, "--help"])
+        assert stopped.value.code == 0 and "--result" in capsys.readouterr().out
+        assert f"| `{name}` |" in readme
+
+
 def test_publish_ingest_and_look_up(spark, run, tmp_path):
     data = write_dataset(tmp_path / "data", initial_edges=[(1, 2, 10), (1, 2, 11), (3, 1, 12)])
     topic, table, result = (tmp_path / name for name in ("topic", "table", "result"))

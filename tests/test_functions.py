@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, messages, payload, plan_of, write_dataset
 from tieweave.functions.time import MAX_BIGINT, MIN_BIGINT, elapsed, floor_div, floor_to, monday_of
 from tieweave.functions.users import check_user_id, request_status, requested_id
+from tieweave.jobs.ingestion import message_repair
 from tieweave.operators.messages import EDGE_MEMBERS, decode_messages, encode_messages, lenient_edges, valid_edges
 from tieweave.plans.literals import literal_rows
 from tieweave.sources.dataset import Dataset
@@ -62,6 +63,15 @@ def test_each_payload_gets_its_members_and_status(payloads):
     assert_rows(decode_messages(payloads), DECODED)
 
 
+def test_repair_mends_the_form_and_guesses_nothing(spark, tmp_path):
+    good = payload(1, -2, 3)
+    mendable = [good.upper(), b" [" + good + b"]\n", payload('"1"', ' "-2"', 3), b"[" + payload(1, -2, '"3"') + b"]"]
+    hopeless = [None, b"", b"\x80", good[:-2], b"[" + good + b"," + good + b"]", b'{"USER_ID_1":1,"user_id_2":2}']
+    hopeless += [payload(1, 2, time) for time in ("1.5", '"soon"', "null", f'"{2**63}"')]
+    data_dir = write_dataset(tmp_path, edge_messages=messages([*mendable, good, *hopeless]))
+    assert_rows(message_repair(spark, data_dir), [(0, offset, 1, -2, 3) for offset in range(len(mendable))])
+
+
 def test_lenient_decoding_turns_unreadable_ids_into_zero(payloads):
     expected = [(row[1] or 0, row[2] or 0) for row in DECODED]
     assert_rows(lenient_edges(payloads).select("user_id_1", "user_id_2"), expected)

@@ -1,16 +1,15 @@
-"""Every job against the SQL statement of its result."""
+"""Every job against the SQL statement of its result: on sample data, on odd rows and on empty tables."""
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of
+from tests.support import CLUSTER_PLANS, assert_matches_sql, plan_of
 from tieweave.cli import JOBS
 from tieweave.jobs import sql
-
-# Streaming jobs meet the odd rows in test_streaming.py, in several batches and with failures in between.
-BATCH_JOBS = [name for name in sql.stated_jobs() if "feed" not in inspect.signature(JOBS[name]).parameters]
+from tieweave.session import overridden
 
 
 def runs_on_a_dataset_alone(job):
@@ -18,24 +17,54 @@ def runs_on_a_dataset_alone(job):
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
 
 
-@pytest.mark.parametrize("name", sql.stated_jobs())
-def test_sample_data(spark, small_data, name):
-    assert_matches_sql(JOBS[name](spark, small_data), small_data, sql.statement(name))
+def check_sample_data(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql.statement(name))
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_odd_rows_under_the_plans_of_a_cluster(spark, cluster_plans, odd_data, name):
-    result = JOBS[name](spark, odd_data)
-    assert_matches_sql(result, odd_data, sql.statement(name))
+def check_odd_rows_under_the_plans_of_a_cluster(spark, data_dir, name):
+    with overridden(spark, CLUSTER_PLANS):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, sql.statement(name))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if runs_on_a_dataset_alone(job)])
-def test_empty_tables(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
+def check_empty_tables(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
     if name in sql.stated_jobs():
-        assert_matches_sql(result, empty_data, sql.statement(name))
+        assert_matches_sql(result, data_dir, sql.statement(name))
     elif name == "approx_distance_distribution":
         assert result.collect() == [(hops, 0, 0) for hops in range(1, 9)]
     else:
         assert result.collect() == []
+
+
+CHECKS = {
+    "small_data": check_sample_data,
+    "odd_data": check_odd_rows_under_the_plans_of_a_cluster,
+    "empty_data": check_empty_tables,
+}
+
+CASES = [
+    *(("small_data", name) for name in sql.stated_jobs()),
+    # Streaming jobs meet the odd rows in test_streaming.py, in several batches and with failures in between.
+    *(("odd_data", name) for name in sql.stated_jobs() if "feed" not in inspect.signature(JOBS[name]).parameters),
+    *(("empty_data", name) for name, job in JOBS.items() if runs_on_a_dataset_alone(job)),
+]
+
+
+@pytest.fixture(scope="module")
+def running_checks(request, spark):
+    """The selected cases, run side by side in sessions of their own: a job on a few rows leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_job]
+    pool = ThreadPoolExecutor(4)
+
+    def start(dataset, name):
+        return pool.submit(CHECKS[dataset], spark.newSession(), request.getfixturevalue(dataset), name)
+
+    yield {(case["dataset"], case["name"]): start(**case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset, name", CASES)
+def test_job(running_checks, dataset, name):
+    running_checks[dataset, name].result()

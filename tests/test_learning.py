@@ -151,13 +151,18 @@ def assert_same_predictions(first, second):
 
 
 @pytest.mark.parametrize(
-    "job", [models.churn_prediction, models.view_count_regression, models.connection_renewal_prediction]
+    "job, label",
+    [
+        (models.churn_prediction, "churned"),
+        (models.view_count_regression, "log_views"),
+        (models.connection_renewal_prediction, "renewed"),
+    ],
 )
-def test_a_saved_model_scores_without_training(spark, odd_data, folder, job):
+def test_a_saved_model_scores_without_training(spark, odd_data, folder, job, label):
     with pytest.raises(MissingTableError):
         job(spark, odd_data, folder.path, train=False)
-    trained = job(spark, odd_data, folder.path)
-    assert_same_predictions(trained, job(spark, odd_data, folder.path, train=False))
+    trained = job(spark, odd_data, folder.path).drop(label)
+    assert_same_predictions(trained, job(spark, odd_data, folder.path, train=False).drop(label))
     assert len(VersionedTable(folder).versions()) == 1
 
 

@@ -115,6 +115,20 @@ def test_a_response_export_replaces_the_last_and_keeps_errors_apart(spark, odd_d
     assert "digits" in error["message"]
 
 
+def test_a_list_too_long_for_one_document_is_exported_whole_as_pages(spark, odd_data, folder):
+    found = serving.connections_response_export(spark, odd_data, folder.path, max_records=30).collect()
+    pages = ResponseExport(folder).pages.read().collect()
+    whole = {row.user_id: row for row in serving.connections_response_export(spark, odd_data, folder.path).collect()}
+
+    assert {row.user_id for row in found} == whole.keys()
+    for row in found:
+        total = whole[row.user_id].total_connections
+        assert row == (whole[row.user_id] if total <= 30 else ("paged", row.user_id, None, total))
+    too_long = {user: row.connections for user, row in whole.items() if row.total_connections > 30}
+    assert 501 in too_long and {row.user_id: row.connections for row in pages} == too_long
+    assert ResponseExport(folder).pages.read().isEmpty()
+
+
 def test_rejected_requests_are_written_apart_with_their_text(spark, odd_data, folder):
     serving.request_validation(spark, odd_data, folder.path)
     (version,) = VersionedTable(folder).versions()

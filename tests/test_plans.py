@@ -15,7 +15,7 @@ from tieweave.plans.loops import ADAPTIVE, SHUFFLE_PARTITIONS, planned_for
 from tieweave.plans.ordering import SLICE, Following, Ordering, Previous, RunningTotal
 from tieweave.plans.pruning import covering_ranges, overlaps
 from tieweave.plans.scratch import Saved, materialize, measured, scratch_scope, shared_directory
-from tieweave.plans.skew import skew_join, top_k
+from tieweave.plans.skew import salted_join, skew_join, top_k
 from tieweave.session import overridden
 
 
@@ -39,6 +39,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, cluster_plans,
     assert "skew=true" in plan_of(result)
 
 
+def test_salting_spreads_a_single_key(spark, cluster_plans, skewed):
+    joined = salted_join(skewed, literal_rows(spark, [(7, "hot")], "key long, note string"), "key", spread_by="value")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == skewed.where("key = 7").count() and max(sizes) < 0.6 * sum(sizes)
+
+
 def test_top_k_cuts_groups_before_the_shuffle(skewed):
     before_shuffle = plan_of(top_k(skewed, ["key"], ["value"], 3, "place")).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle

@@ -22,7 +22,7 @@ def decode_edge(payload: str) -> Column:
 
     A member is null unless it is an unquoted 64-bit integer. All are null unless the payload is exactly one
     JSON object in valid UTF-8. Nearly every message is laid out as the encoder writes it, and cutting the
-    numbers out of those is much cheaper than starting a JSON parser for each.
+    numbers out of those is cheaper than starting a JSON parser for each.
     """
     text = f"string(`{payload}`)"
     return F.expr(

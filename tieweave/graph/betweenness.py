@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tieweave.graph.adjacency import Adjacency
 from tieweave.operators.edges import degrees_of, from_each_end
+from tieweave.plans.loops import planned_for
 from tieweave.plans.ordering import Ordering
-from tieweave.plans.scratch import Saved
+from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join
 
 SAMPLED_PAIRS = 2000
@@ -22,15 +23,21 @@ SAMPLED_PAIRS = 2000
 
 def betweenness(links: DataFrame, pairs: int = SAMPLED_PAIRS, seed: int = 0) -> DataFrame:
     """Every linked user's estimated ``betweenness``; unbiased, with a standard error of at most 0.5 / sqrt(pairs)."""
+    links = materialize(links)
     users = Saved(Ordering([], ["user_id"]).number(degrees_of(links), "user_no"), count=F.count("*"))
     degrees = users.rows.select(F.col("user_id").alias("neighbour"), F.col("degree").alias("next_degree"))
 
-    metrics = {"fronts": F.count_if(F.col("age") == 0), "meetings": F.count_if("has_met")}
+    metrics = {
+        "fronts": F.expr("count_if(age = 0)"),
+        "meetings": F.expr("count_if(has_met)"),
+        "next_rows": F.expr("sum(if(age = 0, degree, 1))"),
+    }
     search = Saved(_origins(users, pairs, seed), **metrics)
     met = [search.rows]
     with Adjacency(skew_join(from_each_end(links), degrees, "neighbour")) as adjacency:
         while search["fronts"]:
-            search = Saved(_advance(adjacency, search.rows, seed), **metrics)
+            with planned_for(links.sparkSession, search["next_rows"]):
+                search = Saved(_advance(adjacency, search.rows, seed), **metrics)
             if search["meetings"]:
                 met.append(search.rows)
 

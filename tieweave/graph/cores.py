@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieweave.graph.adjacency import Adjacency, is_own, settle
-from tieweave.operators.edges import degrees_of, from_each_end
+from tieweave.operators.edges import from_each_end
 from tieweave.plans.scratch import materialize
 
 
@@ -15,7 +15,6 @@ def core_numbers(links: DataFrame) -> DataFrame:
     degree and lowers it to the largest k that at least k of its neighbours reach, which ends at the core
     numbers (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013).
     """
-    degrees = materialize(degrees_of(links))
     # The window sees one row per distinct bound, not per neighbour: at most twice the root of the number of links.
     highest_first = Window.partitionBy("user_id").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, 0)
     tally = [F.count_if(~is_own()).alias("holders"), F.bool_or(is_own()).alias("is_current")]
@@ -29,5 +28,6 @@ def core_numbers(links: DataFrame) -> DataFrame:
             histogram = adjacency.send(state).groupBy("user_id", "bound").agg(*tally)
             return histogram.withColumn("supported", supported).groupBy("user_id").agg(*update)
 
+        degrees = materialize(adjacency.arcs.groupBy("user_id").agg(F.count("*").alias("degree")))
         cores = settle(degrees.withColumnRenamed("degree", "bound"), step)
     return degrees.join(cores.withColumnRenamed("bound", "core_number"), "user_id")

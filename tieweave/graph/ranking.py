@@ -26,9 +26,10 @@ DAMPING = 0.85
 _BLOCK = 6
 _LAST = f"x{_BLOCK}"
 
-# The most centres whose scores share a row, and their accelerated steps between two saves.
+# The most centres whose scores share a row, and their steps of either kind between two saves.
 _MOST_LANES = 16
 _ACCELERATED_STEPS = 10
+_CALMING_STEPS = 2
 
 
 def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
@@ -75,9 +76,9 @@ def personalized_rank(
         at_home = (f"double(lane = {lane}) AS {value}_{lane}" for value in ("now", "before") for lane in lanes)
         start = seats.selectExpr("team", "centre_id AS user_id", "lane AS home_lane", *at_home)
         residual = F.array_max(F.array(*(F.expr(f"sum(abs(now_{lane} - before_{lane}))") for lane in lanes)))
-        state = Saved(_lane_steps(arcs, start, lanes, damping, accelerated=0), residual=residual)
+        state = Saved(_lane_steps(arcs, start, lanes, damping, accelerated=0, plain=1), residual=residual)
         while (state["residual"] or 0) > allowed:
-            advanced = _lane_steps(arcs, state.rows, lanes, damping, _ACCELERATED_STEPS)
+            advanced = _lane_steps(arcs, state.rows, lanes, damping, _ACCELERATED_STEPS, _CALMING_STEPS)
             state = state.replaced_by(advanced, residual=residual)
 
     each_lane = F.posexplode(F.array(*(f"now_{lane}" for lane in lanes))).alias("lane", "score")
@@ -126,12 +127,15 @@ def _best_mix(block: Saved) -> Column:
     return sum(float(weight) * F.col(f"x{step + 1}") for step, weight in enumerate(weights / weights.sum()))
 
 
-def _lane_steps(arcs: Adjacency, state: DataFrame, lanes: range, damping: float, accelerated: int) -> DataFrame:
-    """Advance the scores ``now_LANE`` by some steps of Chebyshev iteration and then a plain one.
+def _lane_steps(
+    arcs: Adjacency, state: DataFrame, lanes: range, damping: float, accelerated: int, plain: int
+) -> DataFrame:
+    """Advance the scores ``now_LANE`` by some steps of Chebyshev iteration and then some plain ones.
 
     Links run both ways, which makes the walk's eigenvalues real. A step may then overshoot, away from the score
-    before last, by a ``pace`` that is known in advance; this takes a third of the steps (Golub and Varga,
-    "Chebyshev semi-iterative methods", 1961). What the plain step changes is the residual.
+    before last, by a ``pace`` that is known in advance; this more than halves the steps (Golub and Varga,
+    "Chebyshev semi-iterative methods", 1961). Plain steps calm the ripples that overshooting leaves, and what
+    the last one changes is the residual.
     """
     update = [own("home_lane").alias("home_lane"), F.expr(f"1 / (1 - {damping**2 / 4}D * max(pace)) AS pace")]
     for lane in lanes:
@@ -141,6 +145,8 @@ def _lane_steps(arcs: Adjacency, state: DataFrame, lanes: range, damping: float,
         update.append(F.expr(f"sum(if(sender = user_id, now_{lane}, 0)) AS before_{lane}"))
 
     state = state.withColumn("pace", F.lit(1 / (1 - damping**2 / 2)))
-    for _ in range(accelerated):
+    for step in range(accelerated + plain):
+        if step >= accelerated:
+            state = state.withColumn("pace", F.lit(1.0))
         state = arcs.send(state).groupBy("team", "user_id").agg(*update)
-    return arcs.send(state.withColumn("pace", F.lit(1.0))).groupBy("team", "user_id").agg(*update)
+    return state

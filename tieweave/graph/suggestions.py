@@ -36,7 +36,7 @@ _PAIR = ("user_id", "other")
 def friend_suggestions(links: DataFrame, count: int = SUGGESTIONS, circle_cost: int = CIRCLE_COST) -> DataFrame:
     """Per user, the ``count`` unlinked users with the most common neighbours, the smaller id first on ties."""
     pairs = (
-        contenders(links, count, circle_cost=circle_cost)
+        contenders(materialize(links), count, circle_cost=circle_cost)
         .where(~F.col("is_linked"))
         .selectExpr(*LINK_ENDS, "walked_routes + shared_hubs AS common_neighbours")
     )
@@ -53,9 +53,8 @@ def contenders(
     weighing 1 over its middle user's degree) or ``shared_hubs``. Ties go to the smaller id. If the table
     ``traits`` gives every user a ``preference``, the smaller one goes first instead, and even users who share
     nobody contend. Its columns travel with the users and come back as ``NAME_a`` and ``NAME_b``, which spares
-    joining them to the far more numerous pairs.
+    joining them to the far more numerous pairs. The links are read several times and had best be saved.
     """
-    links = materialize(links)
     users, names = _with_hubs(links, circle_cost), []
     if traits is not None:
         users, names = users.join(traits, "user_id"), traits.drop("user_id").columns

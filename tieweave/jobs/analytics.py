@@ -112,6 +112,15 @@ def daily_network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_growth(Dataset(spark, data_dir).read("initial_edges"))
 
 
+def weekly_link_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how many links begin, last, come back and fall silent.
+
+    The connections table only ever grows, which hides how much of it is still in use. One row per UTC week with
+    edges; a link has lapsed if it was used in the week before and not in this one.
+    """
+    return activity.weekly_turnover(Dataset(spark, data_dir).read("initial_edges"))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sign-up week, the share of users who still send in later weeks.
 

@@ -39,6 +39,15 @@ def replayed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.replayed_batches(Dataset(spark, data_dir).read("stored_connections"))
 
 
+def lookup_shortfall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far plain lookups understate strength, and for whom they put the wrong connection first.
+
+    A lookup lists equal strengths from different batches once. One row per user compares that list with the
+    merged totals, which shows what answering from the serving table would change.
+    """
+    return audits.lookup_shortfall(Dataset(spark, data_dir).read("stored_connections"))
+
+
 def view_reconciliation(
     spark: SparkSession, data_dir: str, start_ms: int = OVERLAP_START_MS, end_ms: int = HISTORY_END_MS
 ) -> DataFrame:

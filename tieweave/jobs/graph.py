@@ -22,6 +22,7 @@ from tieweave.graph import (
 from tieweave.graph.neighbourhoods import centres_of
 from tieweave.operators.edges import CONNECTION_ENDS, links_of, weighted_links
 from tieweave.operators.explorer import DEFAULT_USER
+from tieweave.plans.scratch import materialize
 from tieweave.sources.dataset import Dataset
 
 
@@ -155,7 +156,7 @@ def community_map(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per two communities with links between them, and one for the inside of each, with the number of
     ``links`` and of edges.
     """
-    links = weighted_links(_edges(spark, data_dir))
+    links = materialize(weighted_links(_edges(spark, data_dir)))
     levels = communities.modularity_communities(links)
     coarsest = levels.groupBy("user_id").agg(F.max_by("community_id", "level").alias("community_id"))
     return communities.community_map(links, coarsest)

@@ -38,22 +38,24 @@ def connections_lookup(spark: SparkSession, data_dir: str, user_id: int = DEFAUL
 def lookup_envelope(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
     """One user's response, with its JSON text as ``body``.
 
-    The whole answer is one value and has to fit one task. For hubs use ``connections_response_pages``.
+    A hub whose records cannot fit one document gets the status ``paged``; see ``connections_response_pages``.
     """
     records = lookups.records_of_user(Dataset(spark, data_dir).read("stored_connections"), user_id)
     response = lookups.responses(records, literal_rows(spark, [(user_id,)], "user_id bigint"))
     return response.withColumn("body", F.to_json(F.struct("*"))).drop("connections")
 
 
-def connections_response_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Answer all logged requests into JSON files, and return the successful responses as written.
+def connections_response_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_records: int = lookups.DOCUMENT_RECORDS
+) -> DataFrame:
+    """Answer all logged requests into JSON files, and return the responses to the valid ones as written.
 
     ``output/responses`` gets one document per distinct valid id, with all its records, strongest first; a user
-    without any gets an empty list. ``output/errors`` gets one per invalid request, with a message. A rerun replaces
-    both.
+    without any gets an empty list. A list of more than ``max_records`` goes to ``output/pages`` instead, whole.
+    ``output/errors`` gets one document per invalid request, with a message. A rerun replaces all three.
     """
     data, export = Dataset(spark, data_dir), ResponseExport(output_folder(spark, output))
-    export.write(data.read("lookup_requests"), data.read("stored_connections"))
+    export.write(data.read("lookup_requests"), data.read("stored_connections"), max_records)
     return export.responses.read()
 
 

@@ -9,7 +9,7 @@ from tieweave.folders import Folder
 from tieweave.functions.time import MINUTE_MS, floor_div
 from tieweave.operators.edges import between_users
 from tieweave.operators.messages import EDGE_MEMBERS
-from tieweave.operators.network import traffic_by_neighbour
+from tieweave.operators.network import link_traffic, traffic_by_neighbour
 from tieweave.plans.scratch import materialize
 from tieweave.plans.skew import skew_join
 from tieweave.sources.tables import VersionedTable
@@ -45,7 +45,7 @@ def sender_behaviour(history: DataFrame, streamed: DataFrame, features: DataFram
     )
     accounts = features.selectExpr("user_id AS neighbour", "true AS has_account")
     reach = (
-        skew_join(traffic_by_neighbour(edges).where(F.col("sent") > 0), accounts, "neighbour", "left")
+        skew_join(traffic_by_neighbour(link_traffic(edges)).where(F.col("sent") > 0), accounts, "neighbour", "left")
         .groupBy("user_id")
         .agg(
             F.sum("sent").alias("messages"),

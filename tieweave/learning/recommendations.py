@@ -15,7 +15,7 @@ from tieweave.graph.suggestions import SUGGESTIONS, contenders
 from tieweave.learning.linear import LinearModel, fit_logistic
 from tieweave.learning.renewal import HORIZON_MS
 from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, from_each_end
-from tieweave.operators.network import link_traffic, user_degrees
+from tieweave.operators.network import link_traffic, traffic_by_user
 from tieweave.plans.scratch import materialize
 from tieweave.plans.skew import top_k
 
@@ -76,7 +76,7 @@ def _candidates(edges: DataFrame, count: int, later_edges: DataFrame | None = No
     while the pairs, by far the largest table, are still partitioned by link.
     """
     links = materialize(link_traffic(edges))
-    traits = user_degrees(edges).selectExpr("user_id", "sent > 0 AS is_sender", "-in_degree AS preference")
+    traits = traffic_by_user(links).selectExpr("user_id", "sent > 0 AS is_sender", "-in_degree AS preference")
     pairs = contenders(links.select(*LINK_ENDS), count, traits).join(links, list(LINK_ENDS), "left")
     columns = dict(_INPUTS)
     if later_edges is not None:

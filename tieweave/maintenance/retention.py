@@ -9,6 +9,7 @@ from tieweave.folders import Folder
 from tieweave.operators.activity import with_day
 from tieweave.operators.edges import CONNECTION_ENDS
 from tieweave.operators.strength import pair_counts
+from tieweave.schemas import EDGES
 from tieweave.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,7 @@ class RetainedEdges:
     """The three tables that together account for every row of an edge history."""
 
     def __init__(self, folder: Folder) -> None:
-        self.kept = VersionedTable(folder / "kept")
+        self.kept = VersionedTable(folder / "kept", f"{EDGES}, epoch_day bigint")
         self.archive = VersionedTable(folder / "archive")
         self.quarantine = VersionedTable(folder / "quarantine")
 

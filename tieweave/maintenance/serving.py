@@ -11,6 +11,7 @@ from tieweave.operators.strength import merged_adjacency
 from tieweave.sources.tables import VersionedTable
 
 _COLUMNS = ("user_id", "connected_to", "connection_strength")
+_SCHEMA = "user_id bigint, connected_to bigint, connection_strength bigint, bucket string"
 _FEWEST_BUCKETS = 8
 
 
@@ -23,7 +24,7 @@ class ServingTable:
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.table = VersionedTable(folder)
+        self.table = VersionedTable(folder, _SCHEMA)
 
     def build(self, connections: DataFrame, buckets: int | None = None) -> None:
         """Publish a new version; by default with one bucket for every four cores of the cluster."""

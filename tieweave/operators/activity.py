@@ -1,4 +1,4 @@
-"""The network over time: growth and retention."""
+"""The network over time: growth, turnover and retention."""
 
 from functools import reduce
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieweave.functions.time import as_date, epoch_day, floor_div, monday_of
-from tieweave.operators.edges import between_users, each_end, unordered
+from tieweave.operators.edges import LINK_ENDS, between_users, each_end, unordered
 from tieweave.plans.skew import skew_join
 
+_LINK_STATES = ("new", "kept", "resumed", "lapsed")
+
 
 def with_day(edges: DataFrame) -> DataFrame:
     """The edges that have a time, with its UTC day as ``epoch_day``."""
@@ -39,6 +41,26 @@ def daily_growth(edges: DataFrame) -> DataFrame:
     )
 
 
+def weekly_turnover(edges: DataFrame) -> DataFrame:
+    """Per week with edges: the links that are new, kept from the week before, resumed after a pause, or lapsed."""
+    used = with_day(between_users(edges)).select(*unordered(), monday_of(F.col("epoch_day")).alias("week")).distinct()
+    # A link's window holds one row per week, however many edges the link has.
+    in_time = Window.partitionBy(*LINK_ENDS).orderBy("week")
+    week, before, after = F.col("week"), F.lag("week").over(in_time), F.lead("week").over(in_time)
+    states = {
+        "this_week": F.when(before.isNull(), "new").when(before == week - 7, "kept").otherwise("resumed"),
+        "next_week": F.when(~after.eqNullSafe(week + 7), "lapsed"),
+    }
+    counts = (F.count_if(F.col("state") == state).alias(f"{state}_links") for state in _LINK_STATES)
+    return (
+        used.withColumns(states)
+        .selectExpr("stack(2, week, this_week, week + 7, next_week) AS (monday_epoch_day, state)")
+        .groupBy("monday_epoch_day")
+        .agg(*counts)
+        .where("new_links + kept_links + resumed_links > 0")
+    )
+
+
 def cohort_retention(edges: DataFrame, features: DataFrame) -> DataFrame:
     """For each sign-up week, the share of its users who send an edge in that and each later week."""
     members = features.where(F.col("created_at").isNotNull()).select(

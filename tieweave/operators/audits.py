@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.functions.time import arrival_batch, floor_div
-from tieweave.operators.edges import CONNECTION_ENDS, EDGE_ENDS, each_end
+from tieweave.operators.edges import CONNECTION_ENDS, EDGE_ENDS, LINK_ENDS, each_end, from_each_end, unordered
 from tieweave.operators.messages import EDGE_MEMBERS, decode_messages, lenient_edges
-from tieweave.plans.ordering import Ordering, Previous
+from tieweave.operators.strength import without_replays
+from tieweave.plans.ordering import Ordering, Previous, descending
 from tieweave.plans.scratch import materialize
 
 # Offsets and batch numbers are unique, so a range of this many holds at most this many rows.
@@ -93,6 +94,32 @@ def replayed_batches(connections: DataFrame) -> DataFrame:
     )
 
 
+def lookup_shortfall(connections: DataFrame) -> DataFrame:
+    """Per user: the strength that a lookup lists and its first entry, beside the true total and strongest tie."""
+    strength = F.col("connection_strength")
+    pairs = (
+        without_replays(connections)
+        .groupBy(*unordered(CONNECTION_ENDS), strength)
+        .count()
+        .groupBy(*LINK_ENDS)
+        .agg(
+            F.sum(strength).alias("listed"),
+            F.max(strength).alias("best_record"),
+            F.sum(strength * F.col("count")).alias("total"),
+        )
+    )
+    return (
+        from_each_end(pairs)
+        .groupBy("user_id")
+        .agg(
+            F.sum("listed").alias("listed_strength"),
+            F.sum("total").alias("true_strength"),
+            F.min_by("neighbour", F.struct(descending(F.col("best_record")), "neighbour")).alias("listed_first"),
+            F.min_by("neighbour", F.struct(descending(F.col("total")), "neighbour")).alias("true_first"),
+        )
+    )
+
+
 def disagreements(history: DataFrame, streamed: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """The edges from ``start_ms`` up to ``end_ms`` that the history and the topic hold a different number of."""
     return (

@@ -15,7 +15,7 @@ from tieweave.functions.users import property_text
 from tieweave.operators.edges import EDGE_ENDS, each_end
 from tieweave.operators.strength import pair_counts
 from tieweave.plans.scratch import materialize
-from tieweave.plans.skew import skew_join
+from tieweave.plans.skew import salted_join, skew_join
 
 NODE_PROPERTIES = ("display_name", "lang", "view_count", "is_mature", "is_partner")
 EDGE_PROPERTIES = ("kind", "coins")
@@ -67,8 +67,11 @@ def visibility(filters: DataFrame, features: DataFrame, edges: DataFrame) -> Dat
         .agg(F.collect_list("filter_id").alias("selected_by"))
     )
     hidden = "in_use IS NOT NULL AND NOT array_contains(selected_by, filter_id) AS hidden"
-    every_view = skew_join(nodes, views, "filter_group").selectExpr("node_id", "selected_by", "inline(views)")
-    return every_view.selectExpr("filter_id", "node_id", hidden)
+    return (
+        salted_join(nodes, views, "filter_group", spread_by="node_id")
+        .selectExpr("node_id", "selected_by", "inline(views)")
+        .selectExpr("filter_id", "node_id", hidden)
+    )
 
 
 def subgraphs(filters: DataFrame, features: DataFrame, edges: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from tieweave.plans.skew import skew_join
 
 PAGE_SIZE = 1000
 
+# The JSON text of this many records takes over half a gigabyte, and no value in Spark may exceed two.
+DOCUMENT_RECORDS = 10_000_000
+
 _ERROR_MESSAGES = {
     "missing": "no user id was given",
     "not_digits": "a user id consists of the digits 0 to 9 only",
@@ -76,18 +79,24 @@ def network_sizes(connections: DataFrame) -> DataFrame:
     )
 
 
-def responses(records: DataFrame, users: DataFrame) -> DataFrame:
+def responses(records: DataFrame, users: DataFrame, max_records: int = DOCUMENT_RECORDS) -> DataFrame:
     """One response document per user, with all its records in order; an empty list if it has none.
 
-    A document is one row, so it has to fit one task. ``response_pages`` has no such limit.
+    A document is one row, so records are counted before they are gathered. A user with more than
+    ``max_records`` gets the status ``paged`` and its total, and its list is left to ``response_pages``.
     """
-    lists = records.groupBy("user_id").agg(_record_list().alias("connections"))
-    connections = F.coalesce("connections", F.array())
-    return users.join(lists, "user_id", "left").select(
-        F.lit("success").alias("status"),
-        "user_id",
-        connections.alias("connections"),
-        F.size(connections).cast("long").alias("total_connections"),
+    totals = records.groupBy("user_id").agg(F.count("*").alias("total"))
+    fitting = skew_join(records, totals.where(F.col("total") > max_records), "user_id", "left_anti")
+    lists = fitting.groupBy("user_id").agg(_record_list().alias("connections"))
+    return (
+        users.join(totals, "user_id", "left")
+        .join(lists, "user_id", "left")
+        .selectExpr(
+            f"if(total > {max_records}, 'paged', 'success') AS status",
+            "user_id",
+            "if(total IS NULL, array(), connections) AS connections",
+            "coalesce(total, 0) AS total_connections",
+        )
     )
 
 

@@ -39,6 +39,21 @@ def lenient_edges(messages: DataFrame) -> DataFrame:
     return _with_members(messages).fillna(0, subset=EDGE_ENDS)
 
 
+def repaired_edges(messages: DataFrame) -> DataFrame:
+    """The invalid messages that still state a whole edge, decoded.
+
+    Only slips of form are mended: a list around a single object, member names in another case, and quotes
+    around an integer. Nothing is guessed, so a member that is missing, fractional or cut off stays fatal.
+    """
+    text = F.lower(F.col("payload").cast("string"))
+    unwrapped = F.regexp_replace(text, r"(?s)\A\s*\[(.*)\]\s*\z", "$1")
+    unquoted = F.regexp_replace(unwrapped, r':\s*"(-?[0-9]+)"', ":$1")
+    invalid = decode_messages(messages).where("status <> 'ok'").select(*messages.columns)
+    return valid_edges(invalid.withColumn("payload", unquoted))
+
+
 def _with_members(messages: DataFrame) -> DataFrame:
-    # Filters cannot pass a generator. Through a plain projection each would take a copy of the parse with it.
-    return messages.select("*", F.inline(F.array(decode_edge("payload"))).alias(*EDGE_MEMBERS))
+    # A projection is compiled, but each later filter would be pushed below it with a copy of the parse.
+    # A generator stops the filters, so one that merely unpacks the result follows the projection.
+    decoded = messages.withColumn("_edge", decode_edge("payload"))
+    return decoded.selectExpr("*", f"inline(array(_edge)) AS ({', '.join(EDGE_MEMBERS)})").drop("_edge")

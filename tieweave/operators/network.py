@@ -26,9 +26,9 @@ def link_traffic(edges: DataFrame) -> DataFrame:
     )
 
 
-def traffic_by_neighbour(edges: DataFrame) -> DataFrame:
-    """Per user and ``neighbour``, the edges ``sent`` to it and ``received`` from it."""
-    return from_each_end(link_traffic(edges)).selectExpr(
+def traffic_by_neighbour(traffic: DataFrame) -> DataFrame:
+    """From ``link_traffic``: per user and ``neighbour``, the edges ``sent`` to it and ``received`` from it."""
+    return from_each_end(traffic).selectExpr(
         "user_id",
         "neighbour",
         "if(user_id < neighbour, a_to_b, b_to_a) AS sent",
@@ -38,9 +38,14 @@ def traffic_by_neighbour(edges: DataFrame) -> DataFrame:
 
 def user_degrees(edges: DataFrame) -> DataFrame:
     """Each user's edges sent and received, and its outgoing, incoming, mutual and total connections."""
+    return traffic_by_user(link_traffic(edges))
+
+
+def traffic_by_user(traffic: DataFrame) -> DataFrame:
+    """The same as ``user_degrees``, from ``link_traffic`` that is already at hand."""
     sent, received = F.col("sent"), F.col("received")
     return (
-        traffic_by_neighbour(edges)
+        traffic_by_neighbour(traffic)
         .groupBy("user_id")
         .agg(
             F.sum(sent).alias("sent"),

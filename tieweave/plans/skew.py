@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +26,16 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return joined.drop(_KEY_HASH)
 
 
+def salted_join(rows: DataFrame, few: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """An inner join on a key with so few values that all of them are hot.
+
+    The column ``spread_by`` deals the rows out over all shuffle partitions, and ``few`` is copied to each.
+    """
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = few.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts - 1}))"))
+    return rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(salts))).join(copies, [on, _SALT]).drop(_SALT)
+
+
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
