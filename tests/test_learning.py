@@ -117,6 +117,16 @@ def test_planted_abusers_score_highest(spark, medium_data, folder):
     assert sum(row.flagged for row in ranked) < 0.05 * len(ranked)
 
 
+def test_a_slow_sender_on_a_timer_is_flagged(spark, medium_data, folder):
+    # A script that writes once an hour, made up for the test.
+    ticks = [(-12, 7929, TRAINING_END_MS + 3_600_000 * hour + hour % 7) for hour in range(100)]
+    data = Dataset(spark, medium_data)
+    streamed = literal_rows(spark, ticks, "user_id_1 long, user_id_2 long, event_ms long")
+    behaviour = anomalies.sender_behaviour(data.read("initial_edges"), streamed, data.read("user_features"))
+    found = anomalies.score_senders(behaviour, folder).where("flagged AND main_reason = 'clockwork'").collect()
+    assert -12 in {row.user_id for row in found} and len(found) < 5
+
+
 @pytest.mark.parametrize(
     "job, column, value, shown",
     [

@@ -14,7 +14,8 @@ from tieweave.plans.literals import literal_rows
 from tieweave.plans.loops import ADAPTIVE, SHUFFLE_PARTITIONS, planned_for
 from tieweave.plans.ordering import SLICE, Following, Ordering, Previous, RunningTotal
 from tieweave.plans.pruning import covering_ranges, overlaps
-from tieweave.plans.scratch import Saved, materialize, measured, scratch_scope, shared_directory
+from tieweave.plans.scratch import Saved, materialize, scratch_scope, shared_directory
+from tieweave.plans.sizes import measured, narrowed
 from tieweave.plans.skew import salted_join, skew_join, top_k
 from tieweave.session import overridden
 
@@ -96,6 +97,15 @@ def test_a_side_is_broadcast_from_the_start_only_if_it_measures_small(spark, ske
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_a_large_lookup_table_is_narrowed_without_a_shuffle(spark):
+    table, keys = spark.range(100_000).toDF("key"), literal_rows(spark, [(5,), (5,), (None,), (-1,)], "key long")
+    assert narrowed(table, keys) is table
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        found = narrowed(table, keys)
+        assert_rows(found, [(5,)])
+    assert "Exchange" not in plan_of(found).partition("Range (0, 100000")[0]
+
+
 @pytest.mark.parametrize("rows, partitions, adaptive", [(100, "1", "false"), (10**9, "4000", "true")])
 def test_a_loop_is_planned_for_its_size(spark, rows, partitions, adaptive):
     with overridden(spark, {SHUFFLE_PARTITIONS: "5000"}):

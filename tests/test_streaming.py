@@ -189,6 +189,14 @@ def test_a_late_message_joins_two_sessions(folder, topic):
     assert_rows(job.catch_up(topic.stream()), [(1, 0, 60 * MINUTE_MS, 3, 2)])
 
 
+def test_a_growing_session_counts_each_receiver_once_and_leaves_others_alone(folder, topic):
+    job, hour = UserSessions(folder / "output"), 60 * MINUTE_MS
+    topic.add(payload(1, 2, 0), payload(1, 3, 2 * hour), payload(1, 9, 4 * hour))
+    topic.add(payload(1, 2, 30 * MINUTE_MS), payload(1, 3, 40 * MINUTE_MS), payload(1, 2, 6 * hour))
+    alone = [(1, start, start, 1, 1) for start in (2 * hour, 4 * hour, 6 * hour)]
+    assert_rows(job.catch_up(topic.stream(batch_limit=1)), [(1, 0, 40 * MINUTE_MS, 3, 2), *alone])
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -204,6 +212,12 @@ def test_absurd_event_times_do_not_stop_a_stream(spark, tmp_path, topic, job):
     assert job(spark, str(tmp_path)).collect()
 
 
+def test_replies_refuse_messages_that_cannot_be_told_apart(spark, tmp_path, empty_data):
+    (tmp_path / "lines").write_bytes(payload(1, 2, 0))
+    with pytest.raises(StreamingQueryException, match="a source with offsets"):
+        streams.stream_reciprocated_edges(spark, empty_data, feed=Feed(str(tmp_path)))
+
+
 def test_no_request_is_answered_twice_after_a_restart(spark, tmp_path):
     tables = odd_rows.tables()
     requests = tables["lookup_requests"]

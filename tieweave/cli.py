@@ -22,6 +22,8 @@ JOBS: dict[str, Callable] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_SHOWN_ROWS = 20
+
 # The options that many jobs share. A job's description explains its others.
 _OPTION_HELP = {
     "data_dir": "the dataset: a folder that holds each input table as NAME.parquet",
@@ -47,6 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.add_argument("--result", help="a new folder for the whole result; otherwise its first rows are shown")
         command.add_argument("--result-format", choices=["parquet", "json", "orc"], default="parquet")
+        # Even the first rows of the main job's result would take a pass over the whole connections table.
+        shown = 0 if job is ingestion.ingest else _SHOWN_ROWS
+        command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="rows to show (%(default)s)")
     return parser
 
 
@@ -63,8 +68,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if result is not None and options.result:
         result.write.save(options.result, format=options.result_format)
-    elif result is not None:
-        result.show(truncate=60)
+    elif result is not None and options.show > 0:
+        result.show(options.show, truncate=60)
     return 0
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieweave.operators.edges import CONNECTION_ENDS, between_users, each_end, from_each_end
 from tieweave.operators.strength import mutual_totals
-from tieweave.plans.scratch import measured
+from tieweave.plans.sizes import measured
 from tieweave.plans.skew import skew_join
 
 # How many rings around a picked node the graph view lights up.

@@ -9,6 +9,7 @@ from tieweave.jobs.common import HISTORY_END_MS, published
 from tieweave.operators import activity, features, network, requests, sketches, strength
 from tieweave.operators.edges import links_of
 from tieweave.operators.messages import valid_edges
+from tieweave.plans.scratch import materialize
 from tieweave.sources.dataset import Dataset
 from tieweave.sources.tables import VersionedTable
 
@@ -50,7 +51,8 @@ def edges_with_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     did not exist at the event time or had been deleted.
     """
     data, position = Dataset(spark, data_dir), ["msg_partition", "msg_offset"]
-    events = valid_edges(data.read("edge_messages")).select(*position, "user_id_2", "event_ms")
+    # Slicing reads the events twice, and decoding them costs more than saving them does.
+    events = materialize(valid_edges(data.read("edge_messages")).select(*position, "user_id_2", "event_ms"))
     enriched = features.with_features_as_of(
         events, data.read("user_features"), data.read("feature_changes"), "user_id_2", position
     )

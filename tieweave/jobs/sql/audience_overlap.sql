@@ -1,4 +1,6 @@
-WITH follows AS (SELECT DISTINCT user_id_1 AS member, user_id_2 AS leader FROM initial_edges WHERE user_id_1 <> user_id_2),
+WITH follows AS (
+    SELECT DISTINCT user_id_1 AS member, user_id_2 AS leader FROM initial_edges WHERE user_id_1 <> user_id_2
+),
 largest AS (SELECT leader, count(*) AS audience FROM follows GROUP BY ALL ORDER BY audience DESC, leader LIMIT 100),
 audiences AS (SELECT * FROM follows JOIN largest USING (leader))
 SELECT

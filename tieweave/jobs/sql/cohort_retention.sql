@@ -1,6 +1,9 @@
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
-    FROM (SELECT user_id, date_trunc('week', make_timestamp(epoch_us(created_at)))::DATE AS cohort_week FROM user_features)
+    FROM (
+        SELECT user_id, date_trunc('week', make_timestamp(epoch_us(created_at)))::DATE AS cohort_week
+        FROM user_features
+    )
 )
 SELECT
     cohort_week, (event_ms - epoch_ms(cohort_week)) // 604800000 AS week_offset,

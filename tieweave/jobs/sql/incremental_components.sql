@@ -16,6 +16,8 @@ labels(moment, user_id, label) USING KEY (moment, user_id) AS (
     GROUP BY arcs.moment, neighbour
 )
 SELECT
-    user_id, min(label) FILTER (moment = 'before') AS old_component_id, min(label) FILTER (moment = 'after') AS component_id
+    user_id,
+    min(label) FILTER (moment = 'before') AS old_component_id,
+    min(label) FILTER (moment = 'after') AS component_id
 FROM labels
 GROUP BY ALL

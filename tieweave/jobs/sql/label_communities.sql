@@ -4,7 +4,10 @@ labels(step, user_id, label) AS (
     UNION ALL
     SELECT step + 1, neighbour, first(label ORDER BY votes DESC, label)
     FROM (
-        SELECT step, neighbour, label, count(*) AS votes FROM labels JOIN voters USING (user_id) WHERE step < 10 GROUP BY ALL
+        SELECT step, neighbour, label, count(*) AS votes
+        FROM labels JOIN voters USING (user_id)
+        WHERE step < 10
+        GROUP BY ALL
     )
     GROUP BY step, neighbour
 )

@@ -1,5 +1,7 @@
 WITH connections AS (
-    SELECT arrived_ms // 10000, coalesce(user_id_1, 0) AS source_user, coalesce(user_id_2, 0) AS friend, count(*) AS strength
+    SELECT
+        arrived_ms // 10000, coalesce(user_id_1, 0) AS source_user, coalesce(user_id_2, 0) AS friend,
+        count(*) AS strength
     FROM decoded_messages
     GROUP BY ALL
 )

@@ -3,7 +3,9 @@ WITH texts AS (SELECT *, TRY(decode(payload)) AS text FROM edge_messages),
 documents AS (SELECT *, CASE WHEN json_valid(text) THEN text END AS doc FROM texts),
 members AS (
     SELECT *, [
-        CASE WHEN json_type(doc, path) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, path) AS BIGINT) END
+        CASE
+            WHEN json_type(doc, path) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, path) AS BIGINT)
+        END
         FOR path IN ['$.user_id_1', '$.user_id_2', '$.timestamp']
     ] AS member
     FROM documents

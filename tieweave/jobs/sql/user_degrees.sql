@@ -1,5 +1,8 @@
 WITH roles AS (
-    SELECT unnest([user_id_1, user_id_2]) AS user_id, unnest([user_id_2, user_id_1]) AS other, unnest([true, false]) AS sends
+    SELECT
+        unnest([user_id_1, user_id_2]) AS user_id,
+        unnest([user_id_2, user_id_1]) AS other,
+        unnest([true, false]) AS sends
     FROM initial_edges
     WHERE user_id_1 <> user_id_2
 )

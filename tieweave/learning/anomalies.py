@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.folders import Folder
-from tieweave.functions.time import MINUTE_MS, floor_div
+from tieweave.functions.time import MINUTE_MS, SECOND_MS, floor_div
 from tieweave.operators.edges import between_users
 from tieweave.operators.messages import EDGE_MEMBERS
 from tieweave.operators.network import link_traffic, traffic_by_neighbour
@@ -24,6 +24,7 @@ _SIGNS = {
     "many_receivers": "log(receivers)",
     "bursts": "log(peak_receivers_per_minute)",
     "rapid_fire": "log(messages / active_minutes)",
+    "clockwork": "log1p(rhythm)",
     "unanswered": "unanswered / (receivers + 5)",
     "one_off_contacts": "contacted_once / (receivers + 5)",
     "unknown_receivers": "without_account / (receivers + 25)",
@@ -34,14 +35,29 @@ _QUARTILE_WIDTH = 1.349
 
 
 def sender_behaviour(history: DataFrame, streamed: DataFrame, features: DataFrame) -> DataFrame:
-    """Counts that describe each sender. An edge that both sources hold, or that was resent, counts once."""
+    """Measures that describe each sender. An edge that both sources hold, or that was resent, counts once.
+
+    ``rhythm`` is Rayleigh's statistic of where in the second its messages fall. It is about 1 for a person and
+    as large as the number of messages for a timer, and unlike gaps between messages it needs no sorting.
+    """
     edges = between_users(history.select(*EDGE_MEMBERS).unionByName(streamed.select(*EDGE_MEMBERS)))
     edges = materialize(edges.dropna().distinct())
+    phase = F.pmod("event_ms", F.lit(SECOND_MS)) * (2 * math.pi / SECOND_MS)
+    rhythm = F.round((F.sum("cosines") ** 2 + F.sum("sines") ** 2) / F.sum("messages"), 6)
     pace = (
         edges.groupBy(F.col("user_id_1").alias("user_id"), floor_div(F.col("event_ms"), MINUTE_MS))
-        .agg(F.count_distinct("user_id_2").alias("receivers"))
+        .agg(
+            F.count_distinct("user_id_2").alias("receivers"),
+            F.count("*").alias("messages"),
+            F.sum(F.cos(phase)).alias("cosines"),
+            F.sum(F.sin(phase)).alias("sines"),
+        )
         .groupBy("user_id")
-        .agg(F.count("*").alias("active_minutes"), F.max("receivers").alias("peak_receivers_per_minute"))
+        .agg(
+            F.count("*").alias("active_minutes"),
+            F.max("receivers").alias("peak_receivers_per_minute"),
+            rhythm.alias("rhythm"),
+        )
     )
     accounts = features.selectExpr("user_id AS neighbour", "true AS has_account")
     reach = (

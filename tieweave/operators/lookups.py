@@ -12,7 +12,7 @@ from tieweave.functions.time import floor_div
 from tieweave.functions.users import check_user_id
 from tieweave.operators.edges import CONNECTION_ENDS, from_each_end, unordered
 from tieweave.plans.ordering import Ordering, descending
-from tieweave.plans.scratch import measured
+from tieweave.plans.sizes import measured
 from tieweave.plans.skew import skew_join
 
 PAGE_SIZE = 1000

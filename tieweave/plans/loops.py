@@ -8,7 +8,8 @@ from tieweave.session import bytes_setting, overridden
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
 # The rows that make a task worth starting while cores are idle, and once every core has one.
 _ROWS_FOR_AN_IDLE_CORE = 20_000
@@ -29,12 +30,14 @@ def planned_for(spark: SparkSession, rows: int, use_all_cores: bool = False) ->
     """
     cores = spark.sparkContext.defaultParallelism
     busy_cores = cores if use_all_cores else min(cores, rows // _ROWS_FOR_AN_IDLE_CORE + 1)
-    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max(busy_cores, rows // _ROWS_FOR_ANOTHER_TASK))
+    allowed = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+    partitions = min(allowed, max(busy_cores, rows // _ROWS_FOR_ANOTHER_TASK))
     settings = {
         SHUFFLE_PARTITIONS: str(partitions),
+        _INITIAL_PARTITIONS: str(partitions),
         # Without the stage's number in its name, one compiled class serves all steps.
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    if rows * _BYTES_PER_ROW <= bytes_setting(spark, SKEW_THRESHOLD):
+    if rows * _BYTES_PER_ROW <= bytes_setting(spark, _SKEW_THRESHOLD):
         settings[ADAPTIVE] = "false"
     return overridden(spark, settings)

@@ -96,18 +96,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Saved(rows).rows
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """Rows that may be few, prepared for a join with a huge table.
-
-    Spark overestimates the result of a join or an aggregation. It would find out the truth at run time, but by
-    then it has begun to shuffle the huge table. Saved rows have a known size: they are broadcast if that is
-    below the session's limit, and shuffled if not. Rows that Spark knows to be few are left as they are.
-    """
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows if estimate <= limit else materialize(rows)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during the block. Lineage stays, so lost parts are computed again."""

@@ -47,16 +47,19 @@ class UserSessions(StreamJob):
         return edges.withColumn("slot", self._slot("event_ms"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.contacts.upsert(rows.select(*self.contacts.key).distinct(), batch.label)
+        contacts = rows.select(*self.contacts.key)
         spans = rows.groupBy("user_id", "slot").agg(
             F.min("event_ms").alias("start_ms"), F.max("event_ms").alias("end_ms"), F.count("*").alias("messages")
         )
         with (
             cached(self._stored_near(rows)) as touched,
-            cached(self._stitched(spans.drop("slot").unionByName(touched))) as stitched,
+            cached(self._stitched(spans.unionByName(touched, allowMissingColumns=True))) as stitched,
         ):
-            replaced = touched.unionByName(self._with_receivers(stitched), allowMissingColumns=True)
-            self.sessions.upsert(replaced, batch.label, remove=F.col("receivers").isNull())
+            counted = self._with_receivers(stitched, contacts)
+            changes = touched.drop("receivers").unionByName(counted, allowMissingColumns=True)
+            # The sessions go first: they can be worked out again only while the contacts are as before the batch.
+            self.sessions.upsert(changes, batch.label, remove=F.col("receivers").isNull())
+        self.contacts.upsert(contacts.distinct(), batch.label)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -67,11 +70,11 @@ class UserSessions(StreamJob):
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The stored sessions that a new message of their user may extend."""
         if not self.sessions.exists():
-            return self.sessions.read().drop("receivers")
+            return self.sessions.read()
         times = [((first - 1) * self.gap_ms, (last + 2) * self.gap_ms) for first, last in covering_ranges(rows, "slot")]
         covered = rows.groupBy("user_id").agg(F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms"))
         of_senders = self.sessions.read(among=covered.select("user_id"))
-        stored = of_senders.where(overlaps(times, "start_ms", "end_ms")).drop("receivers")
+        stored = of_senders.where(overlaps(times, "start_ms", "end_ms"))
         pause = F.greatest(elapsed(F.col("end_ms"), F.col("from_ms")), elapsed(F.col("to_ms"), F.col("start_ms")))
         return skew_join(stored, covered, "user_id").where(pause <= self.gap_ms).select(*stored.columns)
 
@@ -87,19 +90,36 @@ class UserSessions(StreamJob):
                 F.min("start_ms").alias("start_ms"),
                 F.max("end_ms").alias("end_ms"),
                 F.sum("messages").alias("messages"),
+                F.count("receivers").alias("stored_parts"),
+                F.sum("receivers").alias("stored_receivers"),
             )
             .drop("session_no")
         )
 
-    def _with_receivers(self, sessions: DataFrame) -> DataFrame:
-        """Count each session's distinct receivers. All of a user's messages in a slot belong to one session."""
-        slots = sessions.withColumn("slot", F.explode(F.sequence(self._slot("start_ms"), self._slot("end_ms"))))
-        contacts = self.contacts.read(among=slots.select("slot", "user_id"))
-        return (
-            skew_join(contacts, slots, ["slot", "user_id"])
-            .groupBy(*sessions.columns)
-            .agg(F.count_distinct("receiver").alias("receivers"))
+    def _with_receivers(self, sessions: DataFrame, contacts: DataFrame) -> DataFrame:
+        """Count each session's distinct receivers. All of a user's messages in a slot belong to one session.
+
+        The session of a user who never pauses holds all that it has ever sent, so a session that merely grows
+        adds the batch's unseen receivers to its count. Only one that joins stored sessions is counted anew.
+        """
+        key = ["user_id", "start_ms"]
+        each_slot = F.explode(F.sequence(self._slot("start_ms"), self._slot("end_ms"))).alias("slot")
+        slots = sessions.select(*key, "stored_parts", each_slot)
+        evidence = contacts.withColumn("is_stored", F.lit(False))
+        if self.contacts.exists():
+            in_sessions = overlaps(covering_ranges(slots, "slot"), "slot", "slot")
+            repeated = self.contacts.read(among=contacts.drop("slot").distinct()).where(in_sessions)
+            joined = self.contacts.read(among=slots.where("stored_parts > 1").select("slot", "user_id"))
+            evidence = evidence.unionByName(repeated.unionByName(joined).withColumn("is_stored", F.lit(True)))
+        counts = (
+            skew_join(evidence, slots, ["slot", "user_id"])
+            .groupBy(*key, "receiver")
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .groupBy(*key)
+            .agg(F.count("*").alias("found"), F.count_if(~F.col("is_stored")).alias("unseen"))
         )
+        receivers = "if(stored_parts > 1, found, coalesce(stored_receivers, 0) + coalesce(unseen, 0)) AS receivers"
+        return sessions.join(counts, key, "left").selectExpr(*key, "end_ms", "messages", receivers)
 
 
 class Replies(StreamJob):
@@ -122,7 +142,8 @@ class Replies(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         slot = floor_div(F.col("event_ms"), self.within_ms).alias("slot")
-        return between_users(valid_edges(stream)).select(slot, *unordered(), *_POSITION, *EDGE_MEMBERS)
+        offset = F.expr("coalesce(msg_offset, raise_error('replies need a source with offsets')) AS msg_offset")
+        return between_users(valid_edges(stream)).select(slot, *unordered(), "msg_partition", offset, *EDGE_MEMBERS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         around = rows.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot", *LINK_ENDS).distinct()

@@ -10,6 +10,7 @@ from tieweave.operators.edges import EDGE_ENDS, between_users
 from tieweave.operators.features import with_language
 from tieweave.operators.messages import decode_messages, valid_edges
 from tieweave.plans.scratch import cached
+from tieweave.plans.sizes import narrowed
 from tieweave.plans.skew import skew_join
 from tieweave.sources.tables import KeyedTable
 from tieweave.streaming.job import AggregateJob, Batch, StreamJob
@@ -51,11 +52,9 @@ class HealthMonitor(AggregateJob):
 class LanguageTraffic(StreamJob):
     """Per day of arrival and sender's language: messages, those to partners, and those within the language."""
 
-    caches_batch = False
-
     def __init__(self, folder: Folder, features: DataFrame) -> None:
         super().__init__(folder)
-        self.features = features
+        self.features = features.select("user_id", "lang", "is_partner")
         self.traffic = KeyedTable(
             folder / "traffic",
             "arrival_day date, sender_lang string, messages bigint, to_partners bigint, same_language bigint",
@@ -67,15 +66,16 @@ class LanguageTraffic(StreamJob):
         return valid_edges(stream).select(day.alias("arrival_day"), *EDGE_ENDS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        senders, receivers = (narrowed(self.features, rows.select(end).toDF("user_id")) for end in EDGE_ENDS)
         # Joining here and not on the stream lets the batch be counted first, which shrinks a hub to a few rows.
         received = (
-            with_language(rows, self.features, "user_id_1", "sender_lang")
+            with_language(rows, senders, "user_id_1", "sender_lang")
             .groupBy("arrival_day", "sender_lang", F.col("user_id_2").alias("user_id"))
             .count()
         )
         is_same = (language(F.col("lang")) == F.col("sender_lang")) & (F.col("sender_lang") != UNKNOWN_LANGUAGE)
         deltas = (
-            skew_join(received, self.features.select("user_id", "lang", "is_partner"), "user_id", "left")
+            skew_join(received, receivers, "user_id", "left")
             .groupBy("arrival_day", "sender_lang")
             .agg(
                 F.sum("count").alias("messages"),

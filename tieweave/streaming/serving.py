@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tieweave.folders import Folder
 from tieweave.functions.users import requested_id
 from tieweave.operators.lookups import network_sizes
+from tieweave.plans.sizes import narrowed
 from tieweave.plans.skew import skew_join
 from tieweave.sources.tables import AppendTable, VersionedTable
-from tieweave.streaming.job import Batch, StreamJob, read_to_end
+from tieweave.streaming.job import Batch, StreamJob
 from tieweave.streaming.state import first_sightings
 
 
@@ -19,7 +20,6 @@ class RequestServing(StreamJob):
     """
 
     output_mode = "update"
-    caches_batch = False
 
     def __init__(self, folder: Folder, connections: DataFrame) -> None:
         super().__init__(folder)
@@ -42,9 +42,8 @@ class RequestServing(StreamJob):
             "status": F.when(is_valid, "success").otherwise("error"),
             "total_connections": F.when(is_valid, F.coalesce("total_connections", F.lit(0))),
         }
-        answers = skew_join(rows, self.sizes.read(), "user_id", "left").withColumns(answer)
-        if self.responses.append(answers, batch.label) is None:
-            read_to_end(rows)
+        sizes = narrowed(self.sizes.read(), rows.select("user_id"))
+        self.responses.append(skew_join(rows, sizes, "user_id", "left").withColumns(answer), batch.label)
 
     def result(self) -> DataFrame:
         return self.responses.read()
