@@ -137,16 +137,20 @@ def _lane_steps(
     "Chebyshev semi-iterative methods", 1961). Plain steps calm the ripples that overshooting leaves, and what
     the last one changes is the residual.
     """
+    factors = [
+        "double(sender = user_id) AS stays",
+        f"if(sender = user_id, 0D, pace * {damping}D * share) AS of_now",
+        "if(sender = user_id, 1D - pace, 0D) AS of_before",
+        f"if(sender = user_id, pace * {1 - damping}D, 0D) AS restart",
+    ]
     update = [own("home_lane").alias("home_lane"), F.expr(f"1 / (1 - {damping**2 / 4}D * max(pace)) AS pace")]
     for lane in lanes:
-        staying = f"pace * if(home_lane = {lane}, {1 - damping}D, 0) + (1 - pace) * before_{lane}"
-        moving = f"pace * {damping}D * share * now_{lane}"
-        update.append(F.expr(f"sum(if(sender = user_id, {staying}, {moving})) AS now_{lane}"))
-        update.append(F.expr(f"sum(if(sender = user_id, now_{lane}, 0)) AS before_{lane}"))
+        inflow = f"of_now * now_{lane} + of_before * before_{lane} + if(home_lane = {lane}, restart, 0D)"
+        update += [F.expr(f"sum({inflow}) AS now_{lane}"), F.expr(f"sum(stays * now_{lane}) AS before_{lane}")]
 
     state = state.withColumn("pace", F.lit(1 / (1 - damping**2 / 2)))
     for step in range(accelerated + plain):
         if step >= accelerated:
             state = state.withColumn("pace", F.lit(1.0))
-        state = arcs.send(state).groupBy("team", "user_id").agg(*update)
+        state = arcs.send(state).selectExpr("*", *factors).groupBy("team", "user_id").agg(*update)
     return state
