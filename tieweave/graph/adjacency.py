@@ -1,4 +1,4 @@
-"""What iterative algorithms share: arcs laid out once, and a loop that runs until nothing changes."""
+"""What iterative algorithms share: arcs laid out once, and loops that save their state as they go."""
 
 from __future__ import annotations
 
@@ -94,6 +94,17 @@ def own(name: str) -> Column:
     return F.expr(f"max(if(sender = user_id, {name}, null))")
 
 
+def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, stride: int = _STRIDE) -> DataFrame:
+    """Apply ``step`` so many ``times``, saving after every ``stride`` of them. The result is saved."""
+    saved = None
+    while saved is None or times > 0:
+        for _ in range(min(stride, times)):
+            state = step(state)
+        saved = Saved(state) if saved is None else saved.replaced_by(state)
+        state, times = saved.rows, times - stride
+    return state
+
+
 def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Repeat ``step`` until it marks no row as ``changed``, however long that takes. The result is saved."""
     saved = None

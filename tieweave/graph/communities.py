@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.graph.adjacency import Adjacency, is_own, with_own_arcs
+from tieweave.graph.adjacency import Adjacency, is_own, repeat, with_own_arcs
 from tieweave.graph.labels import named_groups, relabel, relabel_ends
 from tieweave.operators.edges import LINK_ENDS, between_users, from_each_end, unordered
 from tieweave.plans.loops import planned_for
@@ -20,8 +20,6 @@ log = logging.getLogger(__name__)
 
 PROPAGATION_STEPS = 10
 
-_STEPS_PER_SAVE = 5
-
 # A level ends after this many sweeps, or once no more than this share of its nodes would rather be elsewhere.
 _MOST_SWEEPS = 6
 _RESTLESS_SHARE = 0.05
@@ -38,14 +36,13 @@ def label_communities(links: DataFrame, steps: int = PROPAGATION_STEPS) -> DataF
     """
     winner = F.min_by("label", F.struct(descending(F.col("count")), "label")).alias("label")
     with Adjacency(from_each_end(links), keep_own=True) as adjacency:
-        saved = Saved(adjacency.users().withColumn("label", F.col("user_id")))
-        for done in range(0, steps, _STEPS_PER_SAVE):
-            labels = saved.rows
-            for _ in range(min(_STEPS_PER_SAVE, steps - done)):
-                labels = adjacency.send(labels).groupBy("user_id", "label").count().groupBy("user_id").agg(winner)
-            saved = saved.replaced_by(labels)
-    sizes = saved.rows.groupBy("label").agg(F.count("*").alias("community_size"))
-    return skew_join(saved.rows, sizes, "label").selectExpr("user_id", "label AS community_id", "community_size")
+
+        def step(labels: DataFrame) -> DataFrame:
+            return adjacency.send(labels).groupBy("user_id", "label").count().groupBy("user_id").agg(winner)
+
+        final = repeat(adjacency.users().withColumn("label", F.col("user_id")), step, steps)
+    sizes = final.groupBy("label").agg(F.count("*").alias("community_size"))
+    return skew_join(final, sizes, "label").selectExpr("user_id", "label AS community_id", "community_size")
 
 
 def modularity_communities(weighted_links: DataFrame) -> DataFrame:

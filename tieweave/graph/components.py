@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.functions.time import MIN_BIGINT
-from tieweave.graph.adjacency import Adjacency, is_own, own, settle
+from tieweave.graph.adjacency import Adjacency, is_own, own, repeat, settle
 from tieweave.graph.labels import named_groups, relabel, relabel_ends
 from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, each_end, from_each_end, links_of
 from tieweave.plans.loops import planned_for
@@ -28,14 +28,8 @@ def component_labels(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     remaining = Saved(links, count=F.count("*"))
     while not merges or remaining["count"]:
-        first_drawn = F.expr(f"min_by(label, xxhash64({len(merges)}, label)) AS label")
-        arcs = 2 * remaining["count"]
-        with planned_for(links.sparkSession, arcs):
-            with Adjacency(from_each_end(remaining.rows), keep_own=True, size=arcs) as adjacency:
-                labels = adjacency.users().withColumn("label", F.col("user_id"))
-                for _ in range(_RADIUS):
-                    labels = adjacency.send(labels).groupBy("user_id").agg(first_drawn)
-                merges.append(materialize(labels))
+        with planned_for(links.sparkSession, 2 * remaining["count"]):
+            merges.append(_merge_targets(remaining, seed=len(merges)))
             shrunk = links_of(relabel_ends(remaining.rows, merges[-1]), LINK_ENDS)
             remaining = remaining.replaced_by(shrunk, count=F.count("*"))
 
@@ -74,6 +68,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return named_groups(materialize(labels), "component_id", "component_size")
 
 
+def _merge_targets(links: Saved, seed: int) -> DataFrame:
+    """Per linked user, the user within the radius that has the smallest hash, as ``label``."""
+    first_drawn = F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")
+    with Adjacency(from_each_end(links.rows), keep_own=True, size=2 * links["count"]) as adjacency:
+
+        def step(labels: DataFrame) -> DataFrame:
+            return adjacency.send(labels).groupBy("user_id").agg(first_drawn)
+
+        return repeat(adjacency.users().withColumn("label", F.col("user_id")), step, _RADIUS)
+
+
 def _both_directions(arcs: DataFrame) -> DataFrame:
     """Each arc from either end; ``forward`` marks the copy that runs the way the arc does."""
     doubled = from_each_end(arcs.select(*EDGE_ENDS, F.col("user_id_1").alias("tail")), EDGE_ENDS)

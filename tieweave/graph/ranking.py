@@ -26,11 +26,14 @@ DAMPING = 0.85
 _BLOCK = 6
 _LAST = f"x{_BLOCK}"
 
-# The most centres whose scores share a row, and their steps of either kind between two saves.
+# The most centres whose scores share a row, and their steps of either kind between two checks of the error.
 _MOST_LANES = 16
 _ACCELERATED_STEPS = 10
 _CALMING_STEPS = 2
 
+# Every task carries the plan of all steps since the last save, and these steps have wide plans.
+_LANE_STEPS_PER_SAVE = 3
+
 
 def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
     """PageRank weighted by the number of edges; every ``score`` is within the relative ``tolerance``.
@@ -76,10 +79,10 @@ def personalized_rank(
         at_home = (f"double(lane = {lane}) AS {value}_{lane}" for value in ("now", "before") for lane in lanes)
         start = seats.selectExpr("team", "centre_id AS user_id", "lane AS home_lane", *at_home)
         residual = F.array_max(F.array(*(F.expr(f"sum(abs(now_{lane} - before_{lane}))") for lane in lanes)))
-        state = Saved(_lane_steps(arcs, start, lanes, damping, accelerated=0, plain=1), residual=residual)
+        state = Saved(_lane_steps(arcs, start, lanes, damping, [1.0]), residual=residual)
         while (state["residual"] or 0) > allowed:
-            advanced = _lane_steps(arcs, state.rows, lanes, damping, _ACCELERATED_STEPS, _CALMING_STEPS)
-            state = state.replaced_by(advanced, residual=residual)
+            for paces in _chebyshev_paces(damping):
+                state = state.replaced_by(_lane_steps(arcs, state.rows, lanes, damping, paces), residual=residual)
 
     each_lane = F.posexplode(F.array(*(f"now_{lane}" for lane in lanes))).alias("lane", "score")
     scores = state.rows.select("team", "user_id", each_lane).where(F.col("score") >= min_score)
@@ -127,16 +130,22 @@ def _best_mix(block: Saved) -> Column:
     return sum(float(weight) * F.col(f"x{step + 1}") for step, weight in enumerate(weights / weights.sum()))
 
 
-def _lane_steps(
-    arcs: Adjacency, state: DataFrame, lanes: range, damping: float, accelerated: int, plain: int
-) -> DataFrame:
-    """Advance the scores ``now_LANE`` by some steps of Chebyshev iteration and then some plain ones.
+def _chebyshev_paces(damping: float) -> list[list[float | None]]:
+    """The paces of the steps between two checks, in one list per save. None continues from the step before.
 
     Links run both ways, which makes the walk's eigenvalues real. A step may then overshoot, away from the score
-    before last, by a ``pace`` that is known in advance; this more than halves the steps (Golub and Varga,
-    "Chebyshev semi-iterative methods", 1961). Plain steps calm the ripples that overshooting leaves, and what
-    the last one changes is the residual.
+    before last, by a pace that is known in advance; this more than halves the steps (Golub and Varga,
+    "Chebyshev semi-iterative methods", 1961). Plain steps, of pace 1, calm the ripples that overshooting
+    leaves, and what the last one changes is the residual.
     """
+    paces = [1 / (1 - damping**2 / 2)] + [None] * (_ACCELERATED_STEPS - 1) + [1.0] * _CALMING_STEPS
+    return [paces[start : start + _LANE_STEPS_PER_SAVE] for start in range(0, len(paces), _LANE_STEPS_PER_SAVE)]
+
+
+def _lane_steps(
+    arcs: Adjacency, state: DataFrame, lanes: range, damping: float, paces: list[float | None]
+) -> DataFrame:
+    """Advance the scores ``now_LANE`` by one step per pace. The pace is a column, so all steps compile alike."""
     factors = [
         "double(sender = user_id) AS stays",
         f"if(sender = user_id, 0D, pace * {damping}D * share) AS of_now",
@@ -148,9 +157,8 @@ def _lane_steps(
         inflow = f"of_now * now_{lane} + of_before * before_{lane} + if(home_lane = {lane}, restart, 0D)"
         update += [F.expr(f"sum({inflow}) AS now_{lane}"), F.expr(f"sum(stays * now_{lane}) AS before_{lane}")]
 
-    state = state.withColumn("pace", F.lit(1 / (1 - damping**2 / 2)))
-    for step in range(accelerated + plain):
-        if step >= accelerated:
-            state = state.withColumn("pace", F.lit(1.0))
+    for pace in paces:
+        if pace is not None:
+            state = state.withColumn("pace", F.lit(pace))
         state = arcs.send(state).selectExpr("*", *factors).groupBy("team", "user_id").agg(*update)
     return state

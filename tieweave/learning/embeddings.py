@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.graph.adjacency import ARC_ENDS, Adjacency, with_own_arcs
+from tieweave.graph.adjacency import ARC_ENDS, Adjacency, repeat, with_own_arcs
 from tieweave.operators.edges import from_each_end
 from tieweave.plans.scratch import materialize
 from tieweave.plans.skew import skew_join
@@ -11,6 +11,9 @@ from tieweave.plans.skew import skew_join
 DIMENSIONS = 32
 SMOOTHING_STEPS = 6
 
+# Every task carries the plan of all steps since the last save, and these steps have wide plans.
+_STEPS_PER_SAVE = 2
+
 
 def embed_users(
     weighted_links: DataFrame, dimensions: int = DIMENSIONS, steps: int = SMOOTHING_STEPS, seed: int = 0
@@ -32,10 +35,12 @@ def embed_users(
     sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     normalised = [f"{axis} / length AS {axis}" for axis in axes]
+    noise = [f"xxhash64({seed}, '{axis}', user_id) / {2.0**63}D AS {axis}" for axis in axes]
     with Adjacency(pulls) as adjacency:
-        noise = ((F.xxhash64(F.lit(seed), F.lit(axis), "user_id") / 2.0**63).alias(axis) for axis in axes)
-        vectors = adjacency.users().select("user_id", *noise)
-        for _ in range(steps):
+
+        def step(vectors: DataFrame) -> DataFrame:
             summed = adjacency.send(vectors).groupBy("user_id").agg(*sums)
-            vectors = summed.withColumn("length", length).selectExpr("user_id", *normalised)
-        return materialize(vectors.select("user_id", F.array(*axes).alias("embedding")))
+            return summed.withColumn("length", length).selectExpr("user_id", *normalised)
+
+        smoothed = repeat(adjacency.users().selectExpr("user_id", *noise), step, steps, _STEPS_PER_SAVE)
+    return smoothed.select("user_id", F.array(*axes).alias("embedding"))
