@@ -68,6 +68,14 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a small file. It must not exist yet."""
+        stream = self._file_system.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def new_child(self, label: str) -> OwnFolder:
         """A sub-folder under a name that nobody else can have used."""
         return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
