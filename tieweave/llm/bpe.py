@@ -1,52 +1,32 @@
 """Encoding texts to token ids and back, with the results of the ``tokenizers`` library for the same file.
 
 Byte-level BPE files are supported, with or without a suffix that marks the ends of words. A block of texts is cut
-into fragments between words, each distinct fragment is encoded once by ``PrefixEncoder``, and Arrow gathers the
-ids. The ``tokenizers`` library never merges here; it only normalises and splits text beyond the Latin scripts,
-where the result depends on its version of Unicode.
+into fragments between words, the distinct fragments are encoded by ``PrefixEncoder``, and Arrow gathers their ids.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
-import string
-from array import array
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieweave.llm.arrays import binaries, bytes_of
-from tieweave.llm.merges import PrefixEncoder
+from tieweave.llm.merges import MergeRules, PrefixEncoder
+from tieweave.llm.words import SPELLED_BYTES, WordSplitter, unspell, word_breaks
 from tieweave.llm.workers import map_texts, ship_library, with_fields
 
 # The larger a block, the more of its fragments are repeats.
 BLOCK_BYTES = 8 * 2**20
 
-# The two ways in which public byte-level tokenizers split words: keeping white space, and dropping it.
-_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
-# Vocabularies spell a visible byte as itself, and the others as the characters from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate(sorted({*range(0x100)} - {*_VISIBLE_BYTES}))}
-_UNSPELLING = {character: byte for byte, character in _SPELLING.items()}
-
-# Normalisers that leave the words of Latin text as they are, apart from their case.
-_NFC, _LOWERCASE = {"type": "NFC"}, {"type": "Lowercase"}
-_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-
-_WORD_END = 0x100
-_REMEMBERED_FRAGMENTS, _LONGEST_REMEMBERED = 2**19, 48
+_WORD_LISTS = pa.list_(pa.string())
 
 
 @dataclass(frozen=True)
@@ -70,7 +50,7 @@ class Tokenizer:
         return map_texts(lambda texts: self.codec.encode(texts), text, "array<int>", BLOCK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of a list of ids, special tokens included. Null and unknown ids are skipped; a null list is empty."""
+        """The text of a list of ids, special tokens included. Nulls and unknown ids are skipped."""
         ship_library(SparkSession.active())
 
         @F.arrow_udf("string")
@@ -100,42 +80,29 @@ class Codec:
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
-        model = settings["model"]
-        _check_supported(settings)
-        self._pattern = regex.compile(_word_pattern(settings["pre_tokenizer"]))
-        self._lowercase = _LOWERCASE in _steps(settings["normalizer"], "normalizers")
-        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        any_added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
-        self._at_added = re.compile(f"({any_added})")
-        self._beyond_latin = re.compile(f"[^\\x00-\\u02ff]|{any_added}")
-        rules = tokenizers.Tokenizer.from_str(json.dumps({**settings, "model": {**model, "vocab": {}, "merges": []}}))
-        self._normalizer, self._pre_tokenizer = rules.normalizer, rules.pre_tokenizer
-
-        self._marks_word_ends = bool(model.get("end_of_word_suffix"))
-        self._encoder = _prefix_encoder(model)
-        self._recall_fragment = lru_cache(_REMEMBERED_FRAGMENTS)(self._encode_fragment)
-
-        self._restores_bytes = settings["decoder"] is not None
-        tokens = {token: spelled for spelled, token in model["vocab"].items()}
-        written = {token: _bytes_spelled(s) if self._restores_bytes else s.encode() for token, s in tokens.items()}
-        written.update({token: content.encode() for content, token in self._added.items()})
+        model, decoder = settings["model"], settings["decoder"]
+        if model["type"] != "BPE" or any(map(model.get, ["dropout", "continuing_subword_prefix", "ignore_merges"])):
+            raise ValueError("a model other than plain BPE is not supported")
+        if decoder is not None and decoder["type"] != "ByteLevel":
+            raise ValueError(f"the decoder {decoder['type']} is not supported")
+        self._splitter, self._encoder = WordSplitter(settings), PrefixEncoder(_merge_rules(model))
+        self._marks_word_ends, self._restores_bytes = bool(model.get("end_of_word_suffix")), decoder is not None
+
+        as_bytes = unspell if self._restores_bytes else str.encode
+        written = {token: as_bytes(spelled) for spelled, token in model["vocab"].items()}
+        written.update({token: content.encode() for content, token in self._splitter.added.items()})
         self.size = max(written) + 1
         self._written = pa.array(map(written.get, range(self.size + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _word_breaks(data)
+        is_cut[1:-1] = word_breaks(data.tobytes())
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binaries(data, cuts).dictionary_encode()
-
-        recall, compute = self._recall_fragment, self._encode_fragment
-        distinct = fragments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = [recall(text) if len(text) <= _LONGEST_REMEMBERED else compute(text) for text in distinct]
-        packed, bounds = bytes_of(pa.array(encoded, pa.binary()))
-        ids = pa.ListArray.from_arrays(bounds // 4, packed.view(np.int32)).take(fragments.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        ids = self._encode_fragments(fragments.dictionary.cast(pa.string())).take(fragments.indices)
+        return _joined(ids, np.searchsorted(cuts, offsets))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.values.fill_null(self.size).to_numpy().view(np.uint32)
@@ -144,90 +111,50 @@ class Codec:
             offsets = offsets - np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), offsets)
         lists = pa.ListArray.from_arrays(offsets, tokens.drop_null())
         if self._restores_bytes:
-            return pa.array([text.decode(errors="replace") for text in pc.binary_join(lists, b"").to_pylist()], "string")
+            joined = pc.binary_join(lists, b"").to_pylist()
+            return pa.array([text.decode(errors="replace") for text in joined], pa.string())
         return pc.binary_join(lists, b" ").cast(pa.string())
 
-    def _encode_fragment(self, fragment: str) -> bytes:
-        if self._beyond_latin.search(fragment):
-            return b"".join(map(self._encode_any_script, self._at_added.split(fragment)))
-        words = self._pattern.findall(fragment.lower() if self._lowercase else fragment)
-        return b"".join(map(self._encode_word, words))
-
-    def _encode_any_script(self, part: str) -> bytes:
-        if part in self._added:
-            return array("i", [self._added[part]]).tobytes()
-        words = self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(part) if self._normalizer else part)
-        return b"".join(self._encode_word(_bytes_spelled(word).decode()) for word, _ in words)
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = word.encode().decode("latin-1")
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        single = self._splitter.single_words(fragments)
+        others = pa.array(map(self._splitter.split, fragments.filter(single.is_null()).to_pylist()), _WORD_LISTS)
+        count = len(single) - len(others)
+        ids = self._encode_words(pa.concat_arrays([single.drop_null(), others.values]))
+        regrouped = _joined(ids, np.concatenate([np.arange(count), count + others.offsets.to_numpy()]))
+        return _interleaved(regrouped, single.is_null())
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        added = self._splitter.added
+        which_added = pc.index_in(words, pa.array(added, pa.string()))
+        data, offsets = bytes_of(words.filter(which_added.is_null()))
+        symbols = data.astype(np.uint16)
         if self._marks_word_ends:
-            symbols = symbols[:-1] + chr(_WORD_END + ord(symbols[-1]))
-        return self._encoder.encode(symbols).tobytes()
+            symbols[offsets[1:] - 1] += len(SPELLED_BYTES)
+        ids, bounds = self._encoder.encode(symbols, offsets)
+        added_ids = pa.array(zip(added.values()), pa.list_(pa.int32())).take(which_added.drop_null())
+        return _interleaved(pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), added_ids]), which_added.is_valid())
 
 
 _codec = lru_cache(maxsize=1)(Codec)
 
 
-def _word_breaks(data: np.ndarray) -> np.ndarray:
-    """For every two neighbouring bytes, whether a word ends between them whatever stands around them."""
-    return _breaking_pairs()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-
-
-@cache
-def _breaking_pairs() -> np.ndarray:
-    """White space after anything that cannot end white space, and a punctuation mark after a letter."""
-    ends_of_spaces = {character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()}
-    breaks = np.zeros((0x100, 0x100), bool)
-    breaks[np.ix_(sorted({*range(0x100)} - ends_of_spaces), list(b" \t\n\r"))] = True
-    breaks[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
-    return breaks.ravel()
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Make one list of the lists between each two consecutive bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
-def _bytes_spelled(token: str) -> bytes:
-    return token.translate(_UNSPELLING).encode("latin-1")
+def _interleaved(values: pa.Array, went_last: pa.BooleanArray) -> pa.Array:
+    """Restore the order of values, of which the marked ones have been moved behind the others."""
+    places = np.empty(len(values), np.int64)
+    places[pc.sort_indices(went_last)] = np.arange(len(values))
+    return values.take(places)
 
 
-def _prefix_encoder(model: dict) -> PrefixEncoder:
-    """The symbols are the bytes and, where the ends of words are marked, the bytes once more as the last of a word."""
-    vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-    spelled = [chr(byte).translate(_SPELLING) for byte in range(0x100)]
-    alphabet = [*spelled, *(character + suffix for character in spelled if suffix)]
+def _merge_rules(model: dict) -> MergeRules:
+    vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
+    alphabet = [*SPELLED_BYTES, *(byte + suffix for byte in SPELLED_BYTES if suffix)]
     if not vocabulary.keys() >= set(alphabet):
-        raise ValueError("the vocabulary must have a token for every byte")
+        raise ValueError("a vocabulary without a token for every byte is not supported")
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-    return PrefixEncoder({chr(symbol): vocabulary[token] for symbol, token in enumerate(alphabet)}, merges)
-
-
-def _steps(component: dict | None, members: str) -> list[dict]:
-    return [] if component is None else component.get(members, [component])
-
-
-def _word_pattern(pre_tokenizer: dict | None) -> str:
-    match _steps(pre_tokenizer, "pretokenizers"):
-        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return _SPACED_WORDS
-        case [
-            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
-            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ] if pattern == _BARE_WORDS:
-            return pattern
-    raise ValueError("the tokenizer file splits words in a way that is not supported")
-
-
-def _check_supported(settings: dict) -> None:
-    model, decoder, added = settings["model"], settings["decoder"], settings["added_tokens"]
-    keeps_spaces = _word_pattern(settings["pre_tokenizer"]) == _SPACED_WORDS
-    harmless = [_NFC, _LOWERCASE] if keeps_spaces else [_NFC, _LOWERCASE, _SQUEEZE_SPACES]
-    token_options = ["single_word", "lstrip", "rstrip", *(["normalized"] if settings["normalizer"] else [])]
-    unsupported = [
-        *([model["type"]] if model["type"] != "BPE" else []),
-        *([decoder["type"]] if decoder and decoder["type"] != "ByteLevel" else []),
-        *(option for option in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(option)),
-        *(step["type"] for step in _steps(settings["normalizer"], "normalizers") if step not in harmless),
-        *(option for option in token_options if any(token[option] for token in added)),
-        *(token["content"] for token in added if _word_breaks(np.frombuffer(token["content"].encode(), "u1")).any()),
-    ]
-    if unsupported:
-        raise ValueError(f"the tokenizer file uses what is not supported: {', '.join(unsupported)}")
+    return MergeRules([vocabulary[token] for token in alphabet], merges)

@@ -1,68 +1,54 @@
-"""Byte-pair encoding of one word in linear time, without ever applying a merge.
+"""Byte-pair encoding of words in linear time, without ever applying a merge.
 
 A sequence of tokens is the encoding of its text exactly if every two neighbours are the encoding of theirs
 (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So each prefix of a word has one possible last
-token: of the tokens that end there, the one that is compatible with the last token of what precedes it.
+token: of the tokens that an Aho-Corasick automaton finds to end there, the one that is compatible with the last
+token of what precedes it. Going back from the word's end by the lengths of those tokens gives its ids.
+
+Words advance in lockstep, one symbol per NumPy step, and a prefix that they share is solved once. The rare word
+that is too long for that is walked alone.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
+import numpy as np
+import pandas as pd
 
-_WORD_START = -1
-_NEVER = float("inf")
-_REMEMBERED_PAIRS = 2**17
+# Symbols are the bytes, and the bytes once more as the last of a word.
+SYMBOL_BITS = 9
 
+_LONGEST_IN_LOCKSTEP = 96
+_NEVER = 2**32
+_REMEMBERED_PAIRS = 2**16
 
-class PrefixEncoder:
-    """Encodes strings of symbols, given each symbol's token and the merges ``(left, right, merged)`` by rank."""
 
-    def __init__(self, symbols: Mapping[str, int], merges: Sequence[tuple[int, int, int]]) -> None:
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._origins = {token: (-1, token, token) for token in symbols.values()}
-        spellings = {token: symbol for symbol, token in symbols.items()}
+class MergeRules:
+    """How each token comes about, given every symbol's token and the merges ``(left, right, merged)`` by rank."""
+
+    def __init__(self, symbols: Sequence[int], merges: Sequence[tuple[int, int, int]]) -> None:
+        self.spellings = {token: chr(symbol) for symbol, token in enumerate(symbols)}
+        self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
+        self._origins = [(-1, 0, 0)] * (max(*symbols, *(merged for _, _, merged in merges)) + 1)
         for rank, (left, right, merged) in enumerate(merges):
             # A merge whose halves never stand side by side cannot happen, and its token must not be offered.
-            if left in spellings and right in spellings and self._stay_apart(left, right, until=rank):
+            if left in self.spellings and right in self.spellings and self.compatible(left, right, until=rank):
                 self._origins[merged] = (rank, left, right)
-                spellings[merged] = spellings[left] + spellings[right]
-
-        self._suffixes = ahocorasick.Automaton()
-        for token, spelling in spellings.items():
-            self._suffixes.add_word(spelling, (token, len(spelling)))
-        self._suffixes.make_automaton()
-        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-
-    def encode(self, word: str) -> array:
-        """The tokens of a word, every symbol of which must have a token."""
-        compatible = self._compatible
-        # One entry per prefix, by the index of its last symbol; index -1 stands for the empty prefix.
-        last_tokens = [_WORD_START] * (len(word) + 1)
-        solved = -1
-        for end, (token, length) in self._suffixes.iter(word):
-            if end != solved and (length > end or compatible(last_tokens[end - length], token)):
-                last_tokens[end] = token
-                solved = end
-
-        tokens = array("i")
-        while solved >= 0:
-            tokens.append(token := last_tokens[solved])
-            solved -= self._lengths[token]
-        tokens.reverse()
-        return tokens
+                self.spellings[merged] = self.spellings[left] + self.spellings[right]
+        self.lengths = np.array([len(self.spellings.get(token, "")) for token in range(len(self._origins))])
+        self._pairs, self._pair_ranks = pd.Index(self._ranks, np.int64), np.array([*self._ranks.values(), _NEVER])
+        self._made_at, self._heads, self._tails = np.array(self._origins).T.copy()
 
-    def _stay_apart(self, left: int, right: int, until: float = _NEVER) -> bool:
+    def compatible(self, left: int, right: int, until: int = _NEVER) -> bool:
         """Whether no merge of a rank below ``until`` reaches across the seam between two tokens.
 
         The merges that built them are undone, latest first. At each moment, the parts that touch at the seam
         must not merge before one of them is used up on its own side. Of equal merges, the leftmost comes first.
         """
-        while self._ranks.get((left, right), _NEVER) >= until:
+        while self._ranks.get(left << 32 | right, _NEVER) >= until:
             left_rank, _, left_tail = self._origins[left]
             right_rank, right_head, _ = self._origins[right]
             if left_rank > right_rank:
@@ -72,3 +58,111 @@ class PrefixEncoder:
             else:
                 return True
         return False
+
+    def compatible_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``compatible`` for many pairs, of which each distinct one is tested once."""
+        which, pairs = pd.factorize(left.astype(np.int64) << 32 | right)
+        left, right, until = pairs >> 32, pairs & 0xFFFFFFFF, _NEVER
+        verdicts, undecided = np.empty(len(pairs), bool), np.arange(len(pairs))
+        while len(undecided):
+            verdicts[undecided] = apart = self._pair_ranks[self._pairs.get_indexer(left << 32 | right)] >= until
+            left_rank, right_rank = self._made_at[left], self._made_at[right]
+            undo_left, goes_on = left_rank > right_rank, apart & (np.maximum(left_rank, right_rank) >= 0)
+            left = np.where(undo_left, self._tails[left], left)[goes_on]
+            right = np.where(undo_left, right, self._heads[right])[goes_on]
+            until, undecided = np.where(undo_left, left_rank, right_rank + 1)[goes_on], undecided[goes_on]
+        return verdicts[which]
+
+
+class SuffixAutomaton:
+    """Finds the tokens that end at each symbol: the ``longest`` of a state, and after each the next ``shorter``."""
+
+    def __init__(self, spellings: Mapping[int, str]) -> None:
+        tokens = {spelling: token for token, spelling in spellings.items()}
+        prefixes = sorted({spelling[:end] for spelling in tokens for end in range(len(spelling) + 1)}, key=len)
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        edges, fallbacks, longest = [-1], [0], [-1]
+        for prefix in prefixes[1:]:
+            suffix = prefix[1:]
+            while suffix not in states:
+                suffix = suffix[1:]
+            edges.append(states[prefix[:-1]] << SYMBOL_BITS | ord(prefix[-1]))
+            fallbacks.append(states[suffix])
+            longest.append(tokens.get(prefix, longest[states[suffix]]))
+        self._edges, self._fallbacks, self.longest = pd.Index(edges), np.array(fallbacks), np.array(longest)
+        self.shorter = np.full(max(spellings) + 1, -1)
+        self.shorter[list(spellings)] = self.longest[self._fallbacks[[states[text] for text in spellings.values()]]]
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        following, stuck = np.empty_like(states), np.arange(len(states))
+        while len(stuck):
+            following[stuck] = found = self._edges.get_indexer(states << SYMBOL_BITS | symbols[stuck])
+            stuck, states = stuck[found < 0], self._fallbacks[states[found < 0]]
+        return following
+
+
+class PrefixEncoder:
+    """Encodes words by the rules of one vocabulary."""
+
+    def __init__(self, rules: MergeRules) -> None:
+        self._rules, self._automaton = rules, SuffixAutomaton(rules.spellings)
+
+    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words that lie between consecutive offsets, and the offsets that part those ids."""
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        last_tokens, is_long = np.empty(len(symbols), np.int32), lengths > _LONGEST_IN_LOCKSTEP
+        self._solve_in_lockstep(symbols, starts[~is_long], lengths[~is_long], last_tokens)
+        for start, end in zip(starts[is_long], offsets[1:][is_long]):
+            last_tokens[start:end] = self._solve_alone(symbols[start:end])
+        ends = np.flatnonzero(self._trace_back(last_tokens, offsets))
+        return last_tokens[ends], np.searchsorted(ends, offsets)
+
+    def _solve_in_lockstep(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, last: np.ndarray) -> None:
+        places, stops = starts, starts + lengths
+        prefixes, states = np.zeros(len(places), np.int64), np.zeros(1, np.int64)
+        for size in range(1, lengths.max(initial=0) + 1):
+            going = np.flatnonzero(places < stops)
+            places, stops = places[going], stops[going]
+            prefixes, steps = pd.factorize(prefixes[going] << SYMBOL_BITS | symbols[places])
+            states = self._automaton.step(states[steps >> SYMBOL_BITS], steps & (2**SYMBOL_BITS - 1))
+            examples = np.empty(len(steps), np.int64)
+            examples[prefixes] = places
+            last[places] = self._choose(self._automaton.longest[states], examples, size, last)[prefixes]
+            places = places + 1
+
+    def _choose(self, tokens: np.ndarray, ends: np.ndarray, size: int, last: np.ndarray) -> np.ndarray:
+        """Go from each prefix's longest match to ever shorter ones, until one fits the token before it."""
+        unsure = np.flatnonzero(self._rules.lengths[tokens] < size)
+        while len(unsure):
+            offered = tokens[unsure]
+            unsure = unsure[~self._rules.compatible_pairs(last[ends[unsure] - self._rules.lengths[offered]], offered)]
+            tokens[unsure] = self._automaton.shorter[tokens[unsure]]
+        return tokens
+
+    def _solve_alone(self, symbols: np.ndarray) -> list[int]:
+        compatible, last = lru_cache(_REMEMBERED_PAIRS)(self._rules.compatible), []
+        for end, (token, length) in self._matcher.iter(symbols.astype("<u2").tobytes().decode("utf-16-le")):
+            if end == len(last) and (length > end or compatible(last[end - length], token)):
+                last.append(token)
+        return last
+
+    def _trace_back(self, last: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Mark where tokens end, by following the back-pointers from the end of every word."""
+        is_end, starts, places = np.zeros(len(last), bool), offsets[:-1], offsets[1:] - 1
+        for _ in range(_LONGEST_IN_LOCKSTEP):
+            starts, places = starts[places >= starts], places[places >= starts]
+            is_end[places] = True
+            places -= self._rules.lengths[last[places]]
+        for start, place in zip(starts, places):
+            while place >= start:
+                is_end[place] = True
+                place -= self._rules.lengths[last[place]]
+        return is_end
+
+    @cached_property
+    def _matcher(self) -> ahocorasick.Automaton:
+        matcher = ahocorasick.Automaton()
+        for token, spelling in self._rules.spellings.items():
+            matcher.add_word(spelling, (token, len(spelling)))
+        matcher.make_automaton()
+        return matcher
