@@ -37,6 +37,9 @@ DECODED = [
     (b"{'user_id_1':1,'user_id_2':2,'timestamp':3}", *NOTHING, "malformed"),
     (b'{"user_id_1":01,"user_id_2":2,"timestamp":3}', *NOTHING, "malformed"),
     (b'[{"user_id_1":1,"user_id_2":2,"timestamp":3}]', *NOTHING, "malformed"),
+    (b'{"user_id_1":1,"user_id_2":2,"timestamp":3},{"last":true}] junk', *NOTHING, "malformed"),
+    (payload("9" * 1500, 2, 3), None, 2, 3, "missing_field"),
+    (payload(1, 2, f'3,"more":-{"9" * 1500}.{"0" * 1500}'), 1, 2, 3, "ok"),
     (b"{}", *NOTHING, "malformed"),
     (b"", *NOTHING, "malformed"),
     (None, *NOTHING, "null_value"),
@@ -68,6 +71,7 @@ def test_repair_mends_the_form_and_guesses_nothing(spark, tmp_path):
     mendable = [good.upper(), b" [" + good + b"]\n", payload('"1"', ' "-2"', 3), b"[" + payload(1, -2, '"3"') + b"]"]
     hopeless = [None, b"", b"\x80", good[:-2], b"[" + good + b"," + good + b"]", b'{"USER_ID_1":1,"user_id_2":2}']
     hopeless += [payload(1, 2, time) for time in ("1.5", '"soon"', "null", f'"{2**63}"')]
+    hopeless += [payload('1,"USER_ID_1":9', 2, '"3"'), good[:-1] + b',"note":"\xff"}']
     data_dir = write_dataset(tmp_path, edge_messages=messages([*mendable, good, *hopeless]))
     assert_rows(message_repair(spark, data_dir), [(0, offset, 1, -2, 3) for offset in range(len(mendable))])
 

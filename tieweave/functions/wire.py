@@ -25,10 +25,12 @@ def decode_edge(payload: str) -> Column:
     numbers out of those is cheaper than starting a JSON parser for each.
     """
     text = f"string(`{payload}`)"
+    # The parser gives up on a number of a thousand digits. Twenty are just as unfit for a member.
+    json = f"regexp_replace({text}, '([0-9]{{20}})[0-9]++', '$1')"
     return F.expr(
         f"""CASE
             WHEN {text} RLIKE r'{_AS_ENCODED}' THEN {_cut_out(text)}
-            WHEN is_valid_utf8({text}) AND {_is_one_value(text)} THEN from_json({text}, '{WIRE_EDGE}', {_STRICT_JSON})
+            WHEN is_valid_utf8({text}) AND {_is_one_value(json)} THEN from_json({json}, '{WIRE_EDGE}', {_STRICT_JSON})
         END"""
     )
 
@@ -45,6 +47,7 @@ def _is_one_value(text: str) -> str:
     """Whether the text ends with its first JSON value; ``from_json`` would ignore anything after it.
 
     The text is read as the start of a list, whose end marker comes second only if a single value precedes it.
+    The marker is the text's own digest, which the text cannot contain.
     """
-    listed = f"""concat('[', {text}, ',{{"last":true}}]')"""
-    return f"get(from_json({listed}, 'array<struct<last: boolean>>', {_STRICT_JSON}), 1).last"
+    listed = f"""concat('[', {text}, ',{{"last":"', md5({text}), '"}}]')"""
+    return f"get(from_json({listed}, 'array<struct<last: string>>', {_STRICT_JSON}), 1).last = md5({text})"

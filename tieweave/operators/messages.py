@@ -8,6 +8,8 @@ from tieweave.operators.edges import EDGE_ENDS
 
 EDGE_MEMBERS = (*EDGE_ENDS, "event_ms")
 
+_WIRE_MEMBERS = (*EDGE_ENDS, "timestamp")
+
 
 def encode_messages(edges: DataFrame) -> DataFrame:
     """One ``payload`` per edge that has both ids and a time."""
@@ -43,13 +45,16 @@ def repaired_edges(messages: DataFrame) -> DataFrame:
     """The invalid messages that still state a whole edge, decoded.
 
     Only slips of form are mended: a list around a single object, member names in another case, and quotes
-    around an integer. Nothing is guessed, so a member that is missing, fractional or cut off stays fatal.
+    around an integer. Nothing is guessed, so a member that is missing, fractional, cut off or given under two
+    spellings stays fatal, and so do bytes that are not UTF-8.
     """
-    text = F.lower(F.col("payload").cast("string"))
-    unwrapped = F.regexp_replace(text, r"(?s)\A\s*\[(.*)\]\s*\z", "$1")
-    unquoted = F.regexp_replace(unwrapped, r':\s*"(-?[0-9]+)"', ":$1")
-    invalid = decode_messages(messages).where("status <> 'ok'").select(*messages.columns)
-    return valid_edges(invalid.withColumn("payload", unquoted))
+    text = F.regexp_replace(F.col("payload").cast("string"), r"(?s)\A\s*\[(.*)\]\s*\z", "$1")
+    for member in _WIRE_MEMBERS:
+        text = F.regexp_replace(text, rf'(?i)"{member}"\s*:\s*(?:"(-?[0-9]+)")?', f'"{member}":$1')
+    invalid = decode_messages(messages).where("status <> 'ok' AND is_valid_utf8(string(payload))")
+    mended = invalid.select(*messages.columns).withColumn("payload", text)
+    members = F.filter(F.json_object_keys("payload"), lambda name: name.isin(*_WIRE_MEMBERS))
+    return valid_edges(mended.where(F.size(members) == len(_WIRE_MEMBERS)))
 
 
 def _with_members(messages: DataFrame) -> DataFrame:
