@@ -1,8 +1,9 @@
 """Graph algorithms against brute force, on graphs with hubs, chains, cliques and islands."""
 
 import random
+import re
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,4 +182,20 @@ def test_cliques_in_a_ring_become_the_nodes_of_the_map(spark):
     rows = communities.modularity_communities(links)
     coarsest = rows.where(F.col("level") == rows.agg(F.max("level")).first()[0])
     bridges = [(0, 10, 1, 1), (10, 20, 1, 1), (20, 30, 1, 1), (0, 30, 1, 1)]
-    assert_rows(communities.community_map(links, coarsest), [*((start, start, 15, 30) for start in starts), *bridges])
+    expected = [(*row, 6, 6, None, None) for row in (*((start, start, 15, 30) for start in starts), *bridges)]
+    assert_rows(communities.community_map(links, coarsest).drop("level"), expected)
+
+
+def test_sweeps_go_on_for_as_long_as_they_gain(spark, logged):
+    dice = random.Random(0)
+    pairs = [(user, user // 50 * 50 + dice.randrange(50)) for user in range(150) for _ in range(4)]
+    pairs += [(user, dice.randrange(150)) for user in range(150)]
+    communities.modularity_communities(weighted_links(literal_rows(spark, pairs, EDGES)))
+    assert int(re.search(r"(\d+) sweeps", logged.text)[1]) > 6
+
+
+def test_sweeps_end_with_their_best_state_where_moves_never_settle(spark):
+    # In a complete bipartite graph each side keeps chasing the other.
+    links = weighted_links(literal_rows(spark, list(product(range(6), range(6, 12))), EDGES))
+    apart = brute_force.modularity(links.collect(), {user: user for user in range(12)})
+    assert all(row.modularity >= apart for row in communities.modularity_communities(links).collect())

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.operators.edges import each_end
-from tieweave.plans.loops import ADAPTIVE, SHUFFLE_PARTITIONS, planned_for
+from tieweave.plans.loops import ADAPTIVE, NARROW_ROW_BYTES, SHUFFLE_PARTITIONS, planned_for
+from tieweave.plans.pruning import FEW_VALUES, among
 from tieweave.plans.scratch import Saved
 
 ARC_ENDS = ("user_id", "neighbour")
@@ -31,10 +32,12 @@ class Adjacency:
 
     With ``keep_own`` every user also gets an arc to itself. A step can then read a user's own state through
     ``own`` in the same aggregation, instead of joining with it again. Arcs that come straight from a written
-    table need not be written again; give their number as ``size``.
+    table need not be written again; give their number as ``size``. ``arc_bytes`` is what a step sends along one.
     """
 
-    def __init__(self, arcs: DataFrame, keep_own: bool = False, size: int | None = None) -> None:
+    def __init__(
+        self, arcs: DataFrame, keep_own: bool = False, size: int | None = None, arc_bytes: int = NARROW_ROW_BYTES
+    ) -> None:
         spark = arcs.sparkSession
         with ExitStack() as cleanup:
             if size is None:
@@ -43,14 +46,14 @@ class Adjacency:
                 arcs, size = saved.rows, saved["count"]
             self.arcs, self.size, self._keeps_own = arcs, size, keep_own
 
-            cleanup.enter_context(planned_for(spark, self.size, use_all_cores=True))
+            cleanup.enter_context(planned_for(spark, self.size, use_all_cores=True, row_bytes=arc_bytes))
             partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
             self._shards = _shard_counts(self.arcs, self.size, partitions)
             self._key = ["user_id"] if self._shards is None else ["user_id", "_shard"]
 
             laid_out = with_own_arcs(self.arcs) if keep_own else self.arcs
             if self._shards is not None:
-                laid_out = laid_out.withColumn("_shard", F.pmod(F.hash("neighbour"), self._shards))
+                laid_out = laid_out.withColumn("_shard", F.pmod(F.hash(*arcs.columns), self._shards))
             self._cached = laid_out.repartition(partitions, *self._key).sortWithinPartitions(*self._key).persist()
             cleanup.callback(self._cached.unpersist)
             if spark.conf.get(ADAPTIVE).lower() == "true":
@@ -70,12 +73,18 @@ class Adjacency:
             return self._cached.where("user_id = neighbour").select("user_id")
         return self.arcs.select(each_end(ARC_ENDS)).distinct()
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """Deliver each row along the arcs of its user, who becomes the ``sender``; ``user_id`` is the receiver."""
-        if self._shards is not None:
-            state = state.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-        delivered = self._cached.join(state.hint("merge"), self._key).drop("_shard")
-        return delivered.withColumnsRenamed({"user_id": "sender", "neighbour": "user_id"})
+    def send(self, state: DataFrame, count: int | None = None) -> DataFrame:
+        """Deliver each row along the arcs of its user, who becomes the ``sender``; ``user_id`` is the receiver.
+
+        Rows whose ``count`` is known to be small are broadcast, and only their users' arcs are read.
+        """
+        if count is not None and count <= FEW_VALUES:
+            delivered = self._cached.where(among(state, "user_id")).join(F.broadcast(state), "user_id")
+        else:
+            if self._shards is not None:
+                state = state.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+            delivered = self._cached.join(state.hint("merge"), self._key)
+        return delivered.drop("_shard").withColumnsRenamed({"user_id": "sender", "neighbour": "user_id"})
 
 
 def with_own_arcs(arcs: DataFrame) -> DataFrame:
@@ -105,16 +114,16 @@ def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int,
     return state
 
 
-def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Repeat ``step`` until it marks no row as ``changed``, however long that takes. The result is saved."""
+def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], leaving: int) -> DataFrame:
+    """Repeat ``step`` until it marks no more rows as ``changed`` than ``leaving``. The result is saved."""
     saved = None
-    while saved is None or saved["changes"]:
+    while saved is None or saved["changes"] > leaving:
         for _ in range(_STRIDE):
             state = step(state)
         save = Saved if saved is None else saved.replaced_by
         saved = save(state, changes=F.count_if("changed"))
         state = saved.rows
-    return state.drop("changed")
+    return state
 
 
 def _shard_counts(arcs: DataFrame, size: int, partitions: int) -> Column | None:

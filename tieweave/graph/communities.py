@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from functools import reduce
 
@@ -20,11 +21,7 @@ log = logging.getLogger(__name__)
 
 PROPAGATION_STEPS = 10
 
-# A level ends after this many sweeps, or once no more than this share of its nodes would rather be elsewhere.
-_MOST_SWEEPS = 6
-_RESTLESS_SHARE = 0.05
-
-# Neither another sweep nor a coarser level is worth a smaller rise in modularity than this.
+# Neither another pair of sweeps nor a coarser level is worth a smaller rise in modularity than this.
 _LEAST_GAIN = 1e-3
 
 
@@ -76,14 +73,28 @@ def modularity_communities(weighted_links: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, described)
 
 
-def community_map(weighted_links: DataFrame, membership: DataFrame) -> DataFrame:
-    """The links between and inside communities, given one ``community_id`` per user."""
-    labels = membership.select("user_id", F.col("community_id").alias("label"))
-    return (
-        relabel_ends(weighted_links, labels)
-        .groupBy(F.least(*LINK_ENDS).alias("community_a"), F.greatest(*LINK_ENDS).alias("community_b"))
+def community_map(weighted_links: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per level of ``modularity_communities``, the links between and inside its communities.
+
+    Either end has its number of users and its parent, the community of the next level that holds it.
+    """
+    # A community is named by one of its users, whose community on the next level is therefore the parent.
+    parents = levels.selectExpr("level - 1 AS level", "user_id", "community_id AS parent")
+    communities = levels.where("user_id = community_id").join(parents, ["level", "user_id"], "left")
+
+    def members(side: str) -> DataFrame:
+        return levels.selectExpr("level", f"user_id AS user_{side}", f"community_id AS {side}")
+
+    drawn = (
+        skew_join(skew_join(weighted_links, members("a"), "user_a"), members("b"), ["level", "user_b"])
+        .groupBy("level", F.least("a", "b").alias("community_a"), F.greatest("a", "b").alias("community_b"))
         .agg(F.count("*").alias("links"), F.sum("weight").alias("connection_strength"))
     )
+    columns = [*drawn.columns, "size_a", "size_b", "parent_a", "parent_b"]
+    for side in "ab":
+        facts = f"user_id AS community_{side}", f"community_size AS size_{side}", f"parent AS parent_{side}"
+        drawn = skew_join(drawn, communities.selectExpr("level", *facts), ["level", f"community_{side}"])
+    return drawn.select(*columns)
 
 
 def _merge_nodes(graph: DataFrame, labels: DataFrame) -> DataFrame:
@@ -107,17 +118,26 @@ def _nodes(graph: DataFrame, total_weight: int) -> Saved:
 
 
 def _move_nodes(graph: DataFrame, nodes: Saved, total_weight: int) -> DataFrame:
-    """A ``label`` per node after sweeps of simultaneous moves. ``nodes`` is the starting state and is used up."""
+    """A ``label`` per node after sweeps of simultaneous moves, starting from ``nodes``.
+
+    Simultaneous moves can undo each other for ever. Sweeps therefore go on only while two in a row, one of each
+    kind, raise the best modularity measured so far, and the best state is the one returned.
+    """
     arcs = with_own_arcs(from_each_end(between_users(graph, LINK_ENDS)))
     receivers = nodes.rows.selectExpr("user_id AS neighbour", "volume")
-    metrics = {"nodes": F.count("*"), "restless": F.expr("count_if(on_offer > 0)"), "on_offer": F.sum("on_offer")}
-    state = nodes
+    state, best, records = nodes, None, []
     with Adjacency(skew_join(arcs, receivers, "neighbour")) as adjacency:
-        for sweep in range(_MOST_SWEEPS):
-            state = state.replaced_by(_sweep(adjacency, state.rows, total_weight, sweep), **metrics)
-            if state["restless"] <= _RESTLESS_SHARE * state["nodes"] or state["on_offer"] < _LEAST_GAIN:
-                break
-    return state.rows.select("user_id", "label")
+        for sweep in itertools.count():
+            spent = {state, best} - {None}
+            moved = _sweep(adjacency, state.rows, total_weight, sweep)
+            state = Saved(moved, held=F.expr("coalesce(sum(held), 0)"), on_offer=F.sum("on_offer"))
+            best = state if best is None or state["held"] > best["held"] else best
+            for saved in spent - {best}:
+                saved.discard()
+            records.append(best["held"])
+            if not state["on_offer"] or (sweep >= 2 and records[-1] < records[-3] + _LEAST_GAIN):
+                log.info("%d sweeps raised modularity by %.4f", sweep, records[-1])
+                return best.rows.selectExpr("user_id", "earlier_label AS label")
 
 
 def _sweep(adjacency: Adjacency, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:
@@ -125,7 +145,7 @@ def _sweep(adjacency: Adjacency, state: DataFrame, total_weight: int, sweep: int
 
     Two nodes that both moved at once would merely swap places. Even sweeps therefore allow only moves to a
     larger community, and odd sweeps only moves to a smaller one. ``on_offer`` is the rise in modularity that a
-    node's best move would bring on its own.
+    node's best move would bring on its own, and ``held`` its part in what the ``earlier_label``s had gained.
     """
     totals = state.groupBy("label").agg(F.expr("sum(volume) AS total"))
     options = (
@@ -149,5 +169,7 @@ def _sweep(adjacency: Adjacency, state: DataFrame, total_weight: int, sweep: int
         "user_id",
         "volume",
         f"{pick}(best.community, home.community).label AS label",
+        "home.community.label AS earlier_label",
+        f"home.gain / {2 * total_weight} AS held",
         f"(best.gain - home.gain) / {total_weight} AS on_offer",
     )

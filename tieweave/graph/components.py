@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.functions.time import MIN_BIGINT
-from tieweave.graph.adjacency import Adjacency, is_own, own, repeat, settle
+from tieweave.graph.adjacency import Adjacency, repeat
+from tieweave.graph.frontier import relax
 from tieweave.graph.labels import named_groups, relabel, relabel_ends
 from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, each_end, from_each_end, links_of
 from tieweave.plans.loops import planned_for
@@ -108,16 +109,13 @@ def _first_ranked_reach(arcs: DataFrame, first_user: int) -> DataFrame:
     """
     flip = F.xxhash64(F.lit(first_user).cast("long")).bitwiseXOR(F.lit(MIN_BIGINT))
     rank = F.xxhash64("user_id").bitwiseXOR(flip)
-    upstream = F.min(F.when(is_own() | F.col("forward"), F.col("upstream")))
-    downstream = F.min(F.when(is_own() | ~F.col("forward"), F.col("downstream")))
-    changed = (upstream < own("upstream")) | (downstream < own("downstream"))
-    update = [upstream.alias("upstream"), downstream.alias("downstream"), changed.alias("changed")]
 
-    with Adjacency(_both_directions(arcs), keep_own=True) as adjacency:
+    def passed_on(delivered: DataFrame) -> DataFrame:
+        return delivered.selectExpr(
+            "user_id", "if(forward, upstream, null) AS upstream", "if(forward, null, downstream) AS downstream"
+        )
 
-        def step(state: DataFrame) -> DataFrame:
-            return adjacency.send(state).where(F.col("changed") | is_own()).groupBy("user_id").agg(*update)
-
-        start = adjacency.users().withColumns({"upstream": rank, "downstream": rank, "changed": F.lit(True)})
-        ranks = settle(start, step)
+    with Adjacency(_both_directions(arcs)) as adjacency:
+        start = adjacency.users().withColumns({"upstream": rank, "downstream": rank})
+        ranks = materialize(relax(adjacency, start, ["upstream", "downstream"], passed_on))
     return ranks.withColumns({name: F.col(name).bitwiseXOR(flip) for name in ("upstream", "downstream")})

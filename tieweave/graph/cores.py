@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieweave.graph.adjacency import Adjacency, is_own, settle
+from tieweave.graph.frontier import Frontier
 from tieweave.operators.edges import from_each_end
-from tieweave.plans.scratch import materialize
+from tieweave.plans.scratch import Saved, materialize
+from tieweave.plans.skew import skew_join
+
+# Looking around one changed user costs about as much as passing over this many arcs.
+_ARCS_PER_CHANGE = 10_000
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
@@ -13,21 +18,42 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
     Peeling the network shell by shell takes a pass per shell and layer. Instead every user starts from its
     degree and lowers it to the largest k that at least k of its neighbours reach, which ends at the core
-    numbers (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013).
+    numbers (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013). Once few bounds
+    still fall, only the users next to those are looked at again.
     """
-    # The window sees one row per distinct bound, not per neighbour: at most twice the root of the number of links.
-    highest_first = Window.partitionBy("user_id").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, 0)
-    tally = [F.count_if(~is_own()).alias("holders"), F.bool_or(is_own()).alias("is_current")]
-    supported = F.least("bound", F.sum("holders").over(highest_first))
-    lowered = F.max("supported")
-    update = [lowered.alias("bound"), (lowered < F.max(F.when(F.col("is_current"), F.col("bound")))).alias("changed")]
-
     with Adjacency(from_each_end(links), keep_own=True) as adjacency:
-
-        def step(state: DataFrame) -> DataFrame:
-            histogram = adjacency.send(state).groupBy("user_id", "bound").agg(*tally)
-            return histogram.withColumn("supported", supported).groupBy("user_id").agg(*update)
-
         degrees = materialize(adjacency.arcs.groupBy("user_id").agg(F.count("*").alias("degree")))
-        cores = settle(degrees.withColumnRenamed("degree", "bound"), step)
-    return degrees.join(cores.withColumnRenamed("bound", "core_number"), "user_id")
+        start = degrees.withColumnRenamed("degree", "bound")
+        bounds = settle(start, lambda state: _lowered(adjacency.send(state)), adjacency.size // _ARCS_PER_CHANGE)
+
+        # Starting the log one higher for the users who have just changed makes them the frontier.
+        frontier = Frontier(bounds.selectExpr("user_id", "bound + int(changed) AS bound"), ["bound"])
+        frontier.lower_to(bounds.where("changed").drop("changed"))
+        while frontier.count:
+            _revisit(adjacency, frontier)
+    return degrees.join(frontier.state().withColumnRenamed("bound", "core_number"), "user_id")
+
+
+def _revisit(adjacency: Adjacency, frontier: Frontier) -> None:
+    """Let the users who have seen a neighbour fall below their own bound ask all their neighbours again."""
+    fallen = adjacency.send(frontier.rows, frontier.count).selectExpr("user_id", "bound AS fallen_to")
+    doubtful = skew_join(fallen, frontier.state(of=fallen), "user_id").where("fallen_to < bound")
+    askers = Saved(doubtful.select("user_id").distinct(), count=F.count("*"))
+    asked = adjacency.send(askers.rows, askers["count"])
+    answers = skew_join(asked, frontier.state(of=asked), "user_id")
+    frontier.lower_to(_lowered(answers.selectExpr("sender AS user_id", "user_id AS sender", "bound")).drop("changed"))
+    askers.discard()
+
+
+def _lowered(delivered: DataFrame) -> DataFrame:
+    """Each user's next ``bound``, and whether it has ``changed``, given its own and those of all its neighbours."""
+    # The window sees one row per distinct bound, not per neighbour: at most twice the root of the number of links.
+    highest_first = Window.partitionBy("user_id").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, 0)
+    lowered, current = F.max("supported"), F.max(F.when(F.col("is_current"), F.col("bound")))
+    return (
+        delivered.groupBy("user_id", "bound")
+        .agg(F.count_if(~is_own()).alias("holders"), F.bool_or(is_own()).alias("is_current"))
+        .withColumn("supported", F.least("bound", F.sum("holders").over(highest_first)))
+        .groupBy("user_id")
+        .agg(lowered.alias("bound"), (lowered < current).alias("changed"))
+    )

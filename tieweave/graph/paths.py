@@ -1,60 +1,50 @@
-"""Distances from chosen users, to any depth."""
-
-from functools import reduce
+"""Distances from chosen users, to any depth. Each step follows only the arcs of the users whom the last one reached."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.graph.adjacency import Adjacency, is_own, own, settle
-from tieweave.operators.edges import LINK_ENDS, from_each_end
-from tieweave.plans.scratch import Saved
+from tieweave.graph.adjacency import Adjacency
+from tieweave.graph.frontier import relax
+from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, from_each_end
+from tieweave.plans.literals import literal_rows
+from tieweave.plans.loops import NARROW_ROW_BYTES
 
 
 def separation(links: DataFrame, centres: DataFrame) -> DataFrame:
-    """Per ``centre_id`` and reachable user: the fewest ``hops``, and the smallest ``via_user`` one step closer.
+    """Per ``centre_id`` and reachable user: the fewest ``hops``, and the smallest ``via_user`` one step closer."""
 
-    A breadth-first search from all centres at once. Links run both ways, so a step can only lead back into
-    the last two rings; earlier rings are written once and not read again.
-    """
-    start = centres.select(
-        "centre_id",
-        F.col("centre_id").alias("user_id"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("long").alias("via_user"),
-    )
-    rings = [Saved(start, count=F.count("*"))]
-    with Adjacency(from_each_end(links)) as adjacency:
-        while rings[-1]["count"]:
-            reached = adjacency.send(rings[-1].rows).selectExpr(
-                "centre_id", "user_id", "hops + 1 AS hops", "sender AS via_user"
-            )
-            ring = (
-                reduce(DataFrame.unionByName, (known.rows for known in rings[-2:]), reached)
-                .groupBy("centre_id", "user_id")
-                .agg(F.min("hops").alias("hops"), F.min("via_user").alias("via_user"))
-                .where(F.col("hops") == len(rings))
-            )
-            rings.append(Saved(ring, count=F.count("*")))
-    return reduce(DataFrame.unionByName, (ring.rows for ring in rings))
+    def one_hop_on(delivered: DataFrame) -> DataFrame:
+        return delivered.withColumn("route", F.expr("struct(route.hops + 1 AS hops, sender AS via_user)"))
+
+    start = centres.selectExpr("centre_id", "centre_id AS user_id", "struct(0 AS hops, bigint(null) AS via_user) AS route")
+    with Adjacency(from_each_end(links), arc_bytes=centres.count() * NARROW_ROW_BYTES) as adjacency:
+        return relax(adjacency, start, ["route"], one_hop_on).select("centre_id", "user_id", "route.*")
 
 
 def strongest_paths(weighted_links: DataFrame, start_user: int) -> DataFrame:
-    """Each reachable user's ``distance`` from ``start_user``, where a link is as long as 1 over its weight.
+    """Each reachable user's ``distance`` from ``start_user``, where a link is as long as 1 over its weight."""
+
+    def one_link_on(delivered: DataFrame) -> DataFrame:
+        return delivered.withColumn("distance", F.col("distance") + F.col("length"))
 
-    Bellman-Ford in which only the users whose distance has just fallen offer it to their neighbours.
-    """
     lengths = weighted_links.select(*LINK_ENDS, (1 / F.col("weight")).alias("length"))
-    start = weighted_links.sparkSession.range(1).select(
-        F.lit(start_user).cast("long").alias("user_id"), F.lit(0.0).alias("distance"), F.lit(True).alias("changed")
-    )
-    shortest = F.min(F.col("distance") + F.coalesce("length", F.lit(0.0)))
-    update = [shortest.alias("distance"), (~shortest.eqNullSafe(own("distance"))).alias("changed")]
+    start = literal_rows(weighted_links.sparkSession, [(start_user, 0.0)], "user_id bigint, distance double")
+    with Adjacency(from_each_end(lengths)) as adjacency:
+        return relax(adjacency, start, ["distance"], one_link_on)
+
 
-    with Adjacency(from_each_end(lengths), keep_own=True) as adjacency:
+def earliest_arrivals(edges: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per ``centre_id`` and user whom a chain of ever later edges reaches: the first ``reached_ms`` and ``via_user``.
+
+    A centre's own arrival is null, which sorts before every time, so no chain leads back to it.
+    """
 
-        def step(state: DataFrame) -> DataFrame:
-            return adjacency.send(state).where(F.col("changed") | is_own()).groupBy("user_id").agg(*update)
+    def passed_on(delivered: DataFrame) -> DataFrame:
+        in_time = delivered.where("arrival.reached_ms IS NULL OR event_ms > arrival.reached_ms")
+        return in_time.withColumn("arrival", F.expr("struct(event_ms AS reached_ms, sender AS via_user)"))
 
-        distances = settle(start, step)
-    # A start without links has no arc to itself, and so drops out of the loop.
-    return distances.where(F.col("user_id") != start_user).unionByName(start.drop("changed"))
+    arcs = between_users(edges).select(*EDGE_ENDS, "event_ms").dropna().toDF("user_id", "neighbour", "event_ms")
+    from_the_start = "struct(bigint(null) AS reached_ms, bigint(null) AS via_user) AS arrival"
+    start = centres.selectExpr("centre_id", "centre_id AS user_id", from_the_start)
+    with Adjacency(arcs, arc_bytes=centres.count() * NARROW_ROW_BYTES) as adjacency:
+        return relax(adjacency, start, ["arrival"], passed_on).select("centre_id", "user_id", "arrival.*")

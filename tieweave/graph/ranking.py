@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tieweave.graph.adjacency import ARC_ENDS, Adjacency, own
 from tieweave.operators.edges import between_users, from_each_end
 from tieweave.operators.strength import pair_counts
+from tieweave.plans.loops import NARROW_ROW_BYTES
 from tieweave.plans.ordering import Ordering
 from tieweave.plans.scratch import Saved
 from tieweave.plans.skew import skew_join
@@ -28,6 +29,7 @@ _LAST = f"x{_BLOCK}"
 
 # The most centres whose scores share a row, and their steps of either kind between two checks of the error.
 _MOST_LANES = 16
+_LANE_BYTES = 16
 _ACCELERATED_STEPS = 10
 _CALMING_STEPS = 2
 
@@ -70,7 +72,8 @@ def personalized_rank(
     _check_walk(damping, tolerance)
     # A centre's errors add up to zero, so none exceeds half of their absolute sum, which the residuals bound.
     allowed = 2 * tolerance * (1 - damping) / damping
-    with Adjacency(_with_shares(from_each_end(links).withColumn("weight", F.lit(1))), keep_own=True) as arcs:
+    shares = _with_shares(from_each_end(links).withColumn("weight", F.lit(1)))
+    with Adjacency(shares, keep_own=True, arc_bytes=NARROW_ROW_BYTES + _LANE_BYTES * centres.count()) as arcs:
         linked = centres.join(arcs.users().toDF("centre_id"), "centre_id", "left_semi")
         numbered = Ordering([], ["centre_id"]).number(linked, "seat")
         lanes = range(min(max(numbered.count(), 1), _MOST_LANES))

@@ -39,7 +39,7 @@ def distance_distribution(links: DataFrame, max_hops: int = 8) -> DataFrame:
     metrics = {"users": F.count("*"), "pairs": F.sum("reach"), "changes": F.count_if("changed")}
     with (
         overridden(links.sparkSession, _SKETCHES_IN_MEMORY),
-        Adjacency(from_each_end(links), keep_own=True) as adjacency,
+        Adjacency(from_each_end(links), keep_own=True, arc_bytes=2**_REGISTERS_LOG2) as adjacency,
     ):
         start = _first_step(adjacency.arcs).withColumns({"reach": _others(F.col("sketch")), "changed": F.lit(True)})
         state = Saved(start, **metrics)

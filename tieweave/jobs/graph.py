@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieweave.graph import (
+    backbone,
     betweenness,
     communities,
     components,
@@ -151,15 +152,33 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def community_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network between the coarsest communities, which is small enough to draw.
+    """The network between communities on every level, for a viewer that zooms.
 
-    One row per two communities with links between them, and one for the inside of each, with the number of
-    ``links`` and of edges.
+    One row per level and two communities with links between them, and one for the inside of each, with the number
+    of ``links`` and of edges. Sizes let a viewer hide small islands, and parents tell what a community opens into.
     """
     links = materialize(weighted_links(_edges(spark, data_dir)))
-    levels = communities.modularity_communities(links)
-    coarsest = levels.groupBy("user_id").agg(F.max_by("community_id", "level").alias("community_id"))
-    return communities.community_map(links, coarsest)
+    return communities.community_map(links, materialize(communities.modularity_communities(links)))
+
+
+def network_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest links that still hold every island together, for a network too dense to draw.
+
+    A link is as strong as its number of edges. It is left out if stronger links already join its users; of equal
+    ones, those with smaller ids count as stronger. An island of n users keeps n - 1 links.
+    """
+    forest = backbone.spanning_forest(weighted_links(_edges(spark, data_dir)))
+    return forest.withColumnRenamed("weight", "connection_strength")
+
+
+def information_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom news from each picked user could have reached, and how soon.
+
+    News travels from sender to receiver, and only along an edge that is later than the one which brought it. One
+    row per picked user and user reached, with the earliest time and the smallest ``via_user`` who sent then.
+    """
+    data = Dataset(spark, data_dir)
+    return paths.earliest_arrivals(data.read("initial_edges"), centres_of(data.read("node_selections")))
 
 
 def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:

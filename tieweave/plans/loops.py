@@ -15,12 +15,14 @@ _SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 _ROWS_FOR_AN_IDLE_CORE = 20_000
 _ROWS_FOR_ANOTHER_TASK = 250_000
 
-# What a step shuffles for each row of its input, with room to spare.
-_BYTES_PER_ROW = 128
+# What a row of a few numbers takes in a shuffle, with room to spare.
+NARROW_ROW_BYTES = 128
 
 
-def planned_for(spark: SparkSession, rows: int, use_all_cores: bool = False) -> AbstractContextManager[None]:
-    """Plan the queries of a loop for an input whose number of ``rows`` has been counted.
+def planned_for(
+    spark: SparkSession, rows: int, use_all_cores: bool = False, row_bytes: int = NARROW_ROW_BYTES
+) -> AbstractContextManager[None]:
+    """Plan the queries of a loop for a counted number of ``rows``, for each of which a step shuffles ``row_bytes``.
 
     Shuffles get no more partitions than the rows need, and never more than the session allows. All of them
     get equally many, so an aggregate can feed the next step's join without another shuffle.
@@ -38,6 +40,6 @@ def planned_for(spark: SparkSession, rows: int, use_all_cores: bool = False) ->
         # Without the stage's number in its name, one compiled class serves all steps.
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    if rows * _BYTES_PER_ROW <= bytes_setting(spark, _SKEW_THRESHOLD):
+    if rows * row_bytes <= bytes_setting(spark, _SKEW_THRESHOLD):
         settings[ADAPTIVE] = "false"
     return overridden(spark, settings)

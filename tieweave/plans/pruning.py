@@ -11,25 +11,51 @@ from tieweave.functions.time import MAX_BIGINT, MIN_BIGINT
 
 Range = tuple[int, int]
 
-# A batch with more distinct values than this reads the whole table; it could hardly skip any of it.
-_MOST_VALUES = 10_000
+# More distinct values than this are not collected. A batch that has them reads the whole table.
+FEW_VALUES = 10_000
+
 _MOST_RANGES = 32
 
 
-def covering_ranges(rows: DataFrame, column: str) -> list[Range]:
-    """A few closed ranges that hold every value of an integer column and leave out the widest gaps.
+def covering_ranges(rows: DataFrame, column: str, most: int = _MOST_RANGES) -> list[Range]:
+    """At ``most`` so many closed ranges that hold every value of an integer column and leave out the widest gaps.
 
     The smallest and largest value would not do: one message with a wrong clock stretches them over decades.
     """
-    values = sorted(row[0] for row in rows.select(column).dropna().distinct().take(_MOST_VALUES + 1))
-    if len(values) > _MOST_VALUES:
-        return [(MIN_BIGINT, MAX_BIGINT)]
-    widest_first = sorted(range(1, len(values)), key=lambda place: values[place - 1] - values[place])
-    cuts = sorted(widest_first[: _MOST_RANGES - 1])
-    return [(values[start], values[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(values)]) if start < end]
+    values = _few_values(rows, column)
+    return [(MIN_BIGINT, MAX_BIGINT)] if values is None else _ranges(values, most)
 
 
 def overlaps(ranges: Sequence[Range], first: str, last: str) -> Column:
     """Whether the span between two columns meets one of the ranges, in a form that Parquet's statistics can decide."""
-    meets = (f"({last} >= {max(low, MIN_BIGINT)}L AND {first} <= {min(high, MAX_BIGINT)}L)" for low, high in ranges)
-    return F.expr(" OR ".join(meets) or "false")
+    return F.expr(_search(ranges, first, last) if ranges else "false")
+
+
+def among(rows: DataFrame, column: str) -> Column:
+    """Whether an integer column has a value that it has in these rows. Always true if those are not few."""
+    values = _few_values(rows, column)
+    if not values:
+        return F.lit(values is None)
+    listed = F.expr(f"{column} IN ({', '.join(f'{value}L' for value in values)})")
+    return overlaps(_ranges(values, _MOST_RANGES), column, column) & listed
+
+
+def _few_values(rows: DataFrame, column: str) -> list[int] | None:
+    values = sorted(row[0] for row in rows.select(column).dropna().distinct().take(FEW_VALUES + 1))
+    return values if len(values) <= FEW_VALUES else None
+
+
+def _ranges(values: Sequence[int], most: int) -> list[Range]:
+    widest_first = sorted(range(1, len(values)), key=lambda place: values[place - 1] - values[place])
+    cuts = sorted(widest_first[: most - 1])
+    return [(values[start], values[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(values)]) if start < end]
+
+
+def _search(ranges: Sequence[Range], first: str, last: str) -> str:
+    """The condition is nested like a binary search of the ascending ranges, so a row meets only a few of them."""
+    half = len(ranges) // 2
+    in_span = f"{last} >= {max(ranges[0][0], MIN_BIGINT)}L AND {first} <= {min(ranges[-1][1], MAX_BIGINT)}L"
+    if not half:
+        return in_span
+    in_either = " OR ".join(f"({_search(part, first, last)})" for part in (ranges[:half], ranges[half:]))
+    return in_either if len(ranges) <= _MOST_RANGES else f"{in_span} AND ({in_either})"

@@ -70,7 +70,8 @@ class Saved:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "rows")
         self._readings: Readings = write_rows(rows, self._folder, metrics=metrics)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self.path = self._folder.path
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def __getitem__(self, metric: str):
         return self._readings[metric]
