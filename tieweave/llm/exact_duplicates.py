@@ -18,7 +18,7 @@ from tieweave.llm.joins import join_keys
 from tieweave.llm.workers import map_texts
 from tieweave.plans.scratch import materialize, scratch_folder, scratch_scope
 from tieweave.plans.skew import skew_join
-from tieweave.sources.dataset import stream_files
+from tieweave.sources.dataset import ALL_FILES, stream_files
 from tieweave.sources.tables import AppendTable
 from tieweave.streaming.job import Batch, StreamJob
 
@@ -28,7 +28,6 @@ LOCATOR = ["file", "row"]
 _LEDGER = "doc_id bigint, file bigint, row bigint, digest binary, first_id bigint, collides boolean, own_text string"
 _EQUAL_TEXTS = ["digest", "collides", "own_text"]
 
-_ALL_FILES = 2**31 - 1
 _BLOCK_BYTES = 2**22
 
 
@@ -66,7 +65,7 @@ class ExactDedup(StreamJob):
         self.normalise, self.digest = normalise, digest
         self.ledger = AppendTable(folder / "ledger", _LEDGER)
 
-    def new_files(self, files_per_batch: int = _ALL_FILES) -> DataFrame:
+    def new_files(self, files_per_batch: int = ALL_FILES) -> DataFrame:
         """The corpus as a stream. Large batches are the cheapest, since each fetches from earlier files anew."""
         return stream_files(self.corpus, "parquet", self._stored().schema, files_per_batch)
 

@@ -86,7 +86,7 @@ class _PageReader:
         nodes.append((len(nodes), 0, markup.ROOT, 0, 0, 0, 0, 0, 0))
 
     def read(self, page: str) -> None:
-        first, *tokens = _TOKEN.split(page.removeprefix("﻿"))
+        first, *tokens = _TOKEN.split(page.removeprefix("\N{BYTE ORDER MARK}"))
         self._pending.append(first)
         for tag, attributes, text in zip(tokens[1::4], tokens[2::4], tokens[3::4]):
             if tag and tag[0] == "/":
@@ -160,4 +160,4 @@ class _PageReader:
 
 
 def _decoded(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

@@ -15,6 +15,7 @@ from tieweave.llm.html.extraction import extract_text
 from tieweave.llm.joins import join_keys
 from tieweave.llm.near_duplicates import NearDuplicates
 from tieweave.llm.packing import Packer
+from tieweave.plans.scratch import materialize
 from tieweave.sources.dataset import Dataset
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -96,10 +97,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read_as_stored("documents")
 
 
-def training_examples(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """The ``text`` and ``label`` of the labelled documents that are not held out."""
-    labels = Dataset(spark, data_dir).read_as_stored("labels").select("doc_id", label).where(~_in_fold(0, of=5))
-    return join_keys(documents(spark, data_dir).select("doc_id", "text"), labels.dropna().distinct(), "doc_id")
+def training_examples(spark: SparkSession, data_dir: str, label: str, max_labels: int = 400_000) -> DataFrame:
+    """The ``text`` and ``label`` of the labelled documents that are not held out, saved after one scan of the corpus.
+
+    Of more than ``max_labels`` labels about that many are drawn, so that the corpus is never shuffled to meet them.
+    """
+    stored = Dataset(spark, data_dir).read_as_stored("labels")
+    labels = stored.select("doc_id", label).where(~_in_fold(0, of=5)).dropna()
+    drawn = labels.sample(max_labels / max(labels.count(), max_labels), seed=0).distinct()
+    return materialize(join_keys(documents(spark, data_dir).select("doc_id", "text"), drawn, "doc_id"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.llm.arrays import ranges, tally
-from tieweave.llm.ngrams import grams_of, ngram_keys, split_keys
+from tieweave.llm.ngrams import ONE_WINDOW_BYTES, grams_of, ngram_keys, split_keys
 from tieweave.llm.workers import blocks, map_batches, map_texts, whole_text, with_fields
 from tieweave.plans.skew import top_k
 
@@ -24,9 +24,6 @@ UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
 MAX_LANGUAGES = 1000
 
-# Small enough for the n-grams of a block to be sorted in one go, inside the processor's cache.
-_BLOCK_BYTES = 60_000
-
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -91,7 +88,7 @@ def identify_language(
         lambda texts: profiles.closest(texts, text_profile_size),
         text,
         "struct<lang_pred: string, lang_score: double>",
-        _BLOCK_BYTES,
+        ONE_WINDOW_BYTES,
     )
     return with_fields(docs, verdict, "lang_pred", "lang_score")
 

@@ -16,6 +16,9 @@ _SPACE = ord(" ")
 _CODE_POINTS = 0x110000
 _WINDOW = 2**16
 
+# The n-grams of a block of this size come as one portion, which is sorted inside the processor's cache.
+ONE_WINDOW_BYTES = 60_000
+
 
 @cache
 def _folding(letters_only: bool) -> np.ndarray:
@@ -40,20 +43,26 @@ def _characters(texts: pa.Array, letters_only: bool) -> tuple[np.ndarray, np.nda
 def ngram_keys(
     texts: pa.Array, orders: Sequence[int], letters_only: bool = False, bits: int = GRAM_BITS
 ) -> Iterator[np.ndarray]:
-    """Every n-gram of a block of texts, in portions of bounded size. ``split_keys`` takes the keys apart."""
+    """The n-grams of every word of a block of texts, with the spaces around it, in portions of bounded size.
+
+    ``split_keys`` takes the keys apart.
+    """
     points, rows = _characters(texts, letters_only)
     for start in range(0, len(points), _WINDOW):
         window = slice(start, start + _WINDOW + max(orders) - 1)
         characters, owners = points[window].astype(np.uint64), rows[window]
-        prefixes = owners.astype(np.uint64) << GRAM_BITS
-        hashes = np.full(len(characters), GOLDEN_GAMMA)
+        prefixes, in_word = owners.astype(np.uint64) << GRAM_BITS, points[window] != _SPACE
+        hashes, is_whole = np.full(len(characters), GOLDEN_GAMMA), np.ones(len(characters), bool)
         portions = []
         for order in range(1, max(orders) + 1):
             count = min(_WINDOW, max(len(characters) - order + 1, 0))
-            last = slice(order - 1, order - 1 + count)
-            hashes = (hashes[:count] + characters[last]) * GOLDEN_GAMMA
+            hashes = (hashes[:count] + characters[order - 1 :][:count]) * GOLDEN_GAMMA
+            if order == 2:
+                is_whole = in_word[:count] | in_word[1:][:count]
+            elif order > 2:
+                is_whole = is_whole[:count] & in_word[order - 2 :][:count]
             if order in orders:
-                portions.append((prefixes[:count] | (hashes >> (64 - bits)))[owners[:count] == owners[last]])
+                portions.append((prefixes[:count] | (hashes >> (64 - bits))).take(np.flatnonzero(is_whole[:count])))
         yield np.concatenate(portions)
 
 

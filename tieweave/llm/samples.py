@@ -19,13 +19,13 @@ def labelled_texts(examples: DataFrame, text: str, label: str) -> DataFrame:
 def draw_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
     """Whole texts and their labels, within both bounds, in an order that does not depend on partitioning.
 
-    Rows are drawn by a hash of their content. The first pass ranks only hashes and lengths to find where the
-    sample ends, so that no task has to send its own ``max_rows`` texts to be ranked.
+    Rows are drawn by a hash of their content, and copies count once. The first pass ranks only hashes and lengths
+    to find where the sample ends, so that no task has to send its own ``max_rows`` texts to be ranked.
     """
     rows = labelled.where(F.octet_length("text") <= max_bytes).withColumn("draw", F.xxhash64("text", "label"))
-    first = rows.select("draw", F.octet_length("text").alias("bytes")).orderBy("draw").limit(max_rows)
+    first = rows.select("draw", F.octet_length("text").alias("bytes")).distinct().orderBy("draw").limit(max_rows)
     so_far = F.sum("bytes").over(Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0))
     fitting = first.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    last_draw, count = fitting.agg(F.max("draw"), F.count("*")).first()
-    sample = rows.where(F.col("draw") <= last_draw).orderBy("draw").limit(count).toArrow()
+    (last_draw,) = fitting.agg(F.max("draw")).first()
+    sample = rows.where(F.col("draw") <= last_draw).dropDuplicates(["draw"]).toArrow().sort_by("draw")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()

@@ -7,70 +7,87 @@ occurs, so a few abusive words weigh as much in a long text as in a short one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.llm.arrays import sigmoid, tally
 from tieweave.llm.descent import descend, noisy_loss_slope, prior_logit
-from tieweave.llm.ngrams import grams_of, ngram_keys, split_keys
+from tieweave.llm.ngrams import ONE_WINDOW_BYTES, grams_of, ngram_keys, split_keys
 from tieweave.llm.samples import draw_sample, labelled_texts
 from tieweave.llm.workers import block_slices, blocks, map_batches, map_texts
+from tieweave.plans.scratch import materialize
 
 MAX_TOXICITY = 0.5
 
-ORDERS = (3, 4, 5)
+ORDERS = (4, 5, 6, 7, 8)
 HASH_BITS = 24
 
-# The G statistic below which an n-gram's leaning is put down to chance: one in ten thousand reaches it by luck.
-MIN_EVIDENCE = 15.0
+# An n-gram is a feature if it leans this far to one side, and its G statistic makes chance unlikely (1 in 600).
+MIN_RATIO, MIN_EVIDENCE = 1.0, 10.0
 
-_PENALTY = 10.0
-_BLOCK_BYTES = 60_000
+_PENALTY = 1.0
+
+
+class GramSet:
+    """Hashed n-grams, which travel as a bitmap of 2 MB however many they are."""
+
+    def __init__(self, grams: np.ndarray | slice) -> None:
+        members = np.zeros(2**HASH_BITS, bool)
+        members[grams] = True
+        self._bitmap = np.packbits(members, bitorder="little")
+
+    def found_in(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's row and a member that occurs in it."""
+        return split_keys(tally(map(self._members, ngram_keys(block, ORDERS, bits=HASH_BITS)))[0])
+
+    def _members(self, keys: np.ndarray) -> np.ndarray:
+        grams = grams_of(keys)
+        return keys[(self._bitmap.take(grams >> 3) >> (grams.astype(np.uint8) & 7) & 1).view(bool)]
 
 
-@dataclass(frozen=True)
 class NgramClassifier:
     """The hashed n-grams in ascending order, with the log-count ratio and the learned weight of each."""
 
-    grams: np.ndarray
-    ratios: np.ndarray
-    weights: np.ndarray
-    bias: np.ndarray
+    def __init__(self, grams: np.ndarray, ratios: np.ndarray) -> None:
+        self.grams, self.ratios, self._known = grams, ratios, GramSet(grams)
+        self.weights, self.bias = np.zeros(len(grams)), np.zeros(())
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        return sigmoid(self._logits(*self._occurrences(texts), len(texts)))
+
+    def fit(self, texts: pa.Array, labels: np.ndarray) -> None:
+        """Logistic regression on the scaled features, with a quadratic penalty."""
+        self.bias[...] = prior_logit(labels)
+        rows, features = self._occurrences(texts)
 
-    @cached_property
-    def _is_known(self) -> np.ndarray:
-        known = np.zeros(2**HASH_BITS, bool)
-        known[self.grams] = True
-        return known
+        def gradients() -> tuple[np.ndarray, np.ndarray]:
+            slopes = noisy_loss_slope(self._logits(rows, features, len(labels)), labels)
+            by_weight = self.ratios * np.bincount(features, slopes.take(rows), len(self.grams))
+            return by_weight + _PENALTY * self.weights, slopes.sum()
 
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's row and a feature that occurs in it."""
+        if len(np.unique(labels)) > 1:
+            descend([self.weights, self.bias], gradients, steps=200, rate=0.05)
+
+    def _occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows, features = [np.empty(0, int)], [np.empty(0, int)]
         for block in block_slices(texts):
-            portions = ngram_keys(texts[block], ORDERS, bits=HASH_BITS)
-            found, grams = split_keys(tally(keys[self._is_known.take(grams_of(keys))] for keys in portions)[0])
+            found, grams = self._known.found_in(texts[block])
             rows.append(found + block.start)
             features.append(np.searchsorted(self.grams, grams))
         return np.concatenate(rows), np.concatenate(features)
 
-    def logits(self, rows: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
-        return np.bincount(rows, (self.ratios * self.weights)[features], count) + self.bias
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.logits(*self.occurrences(texts), len(texts)))
+    def _logits(self, rows: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
+        return np.bincount(rows, (self.ratios * self.weights).take(features), count) + self.bias
 
 
 def train_toxicity(
     examples: DataFrame,
     text: str = "text",
     label: str = "toxic",
-    max_features: int = 100_000,
+    max_features: int = 20_000,
     max_examples: int = 10_000,
     max_bytes: int = 32 * 2**20,
 ) -> NgramClassifier:
@@ -78,13 +95,14 @@ def train_toxicity(
 
     The weights are fitted on a sample of at most ``max_examples`` rows and ``max_bytes`` of text. Rows without
     a label of 0 or 1 are ignored. If no n-gram tells the labels apart, every text gets about the share of
-    label 1, which is 0.5 without any examples.
+    label 1, which is 0.5 without any examples. The examples are read several times and had best be saved.
     """
     labelled = labelled_texts(examples, text, label)
-    telling = log_count_ratios(labelled).where(F.col("evidence") >= MIN_EVIDENCE)
+    telling = log_count_ratios(labelled).where((F.abs("ratio") >= MIN_RATIO) & (F.col("evidence") >= MIN_EVIDENCE))
     features = telling.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow().sort_by("gram")
-    texts, labels = draw_sample(labelled, max_examples, max_bytes)
-    return fit_weights(features["gram"].to_numpy(), features["ratio"].to_numpy(), texts, labels)
+    classifier = NgramClassifier(features["gram"].to_numpy().astype(np.uint32), features["ratio"].to_numpy())
+    classifier.fit(*draw_sample(labelled, max_examples, max_bytes))
+    return classifier
 
 
 def toxicity_score(classifier: NgramClassifier, text: Column | str = "text") -> Column:
@@ -104,11 +122,15 @@ def drop_toxic(
 
 
 def log_count_ratios(labelled: DataFrame) -> DataFrame:
-    """Per n-gram, the log ``ratio`` of its smoothed shares of toxic and of clean texts, and the ``evidence`` for it."""
+    """The log ``ratio`` of an n-gram's smoothed shares of toxic and of clean texts, and the ``evidence`` for it.
+
+    Clean texts are the great majority, so they are searched only for the n-grams that two toxic texts have.
+    """
     toxic_texts, clean_texts = labelled.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
     texts = toxic_texts + clean_texts
-    partial_counts = map_batches(labelled, _count_texts_by_gram, "gram long, toxic long, clean long")
-    counts = partial_counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    in_toxic = materialize(_count_texts(labelled.where("label = 1"), GramSet(np.s_[:]), "toxic").where("toxic > 1"))
+    recurring = GramSet(in_toxic.select("gram").toArrow()["gram"].to_numpy())
+    counts = in_toxic.join(_count_texts(labelled.where("label = 0"), recurring, "clean"), "gram", "left").fillna(0)
 
     toxic, clean = F.col("toxic").cast("double"), F.col("clean").cast("double")
     having, lacking = toxic + clean, texts - toxic - clean
@@ -123,26 +145,13 @@ def log_count_ratios(labelled: DataFrame) -> DataFrame:
     return counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
 
 
-def fit_weights(grams: np.ndarray, ratios: np.ndarray, texts: pa.Array, labels: np.ndarray) -> NgramClassifier:
-    """Logistic regression on the scaled features, with a quadratic penalty."""
-    model = NgramClassifier(grams, ratios, np.zeros(len(grams)), np.array(prior_logit(labels)))
-    if len(np.unique(labels)) < 2:
-        return model
-    # A copy builds the lookup table, which would otherwise travel to the executors with the model.
-    rows, features = replace(model).occurrences(texts)
-
-    def gradients() -> tuple[np.ndarray, np.ndarray]:
-        slopes = noisy_loss_slope(model.logits(rows, features, len(labels)), labels)
-        return ratios * np.bincount(features, slopes[rows], len(grams)) + _PENALTY * model.weights, slopes.sum()
-
-    descend([model.weights, model.bias], gradients, steps=200, rate=0.05)
-    return model
+def _count_texts(labelled: DataFrame, wanted: GramSet, name: str) -> DataFrame:
+    """Per wanted ``gram``, the number of texts that have it. Tasks add up their own texts before the shuffle."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, counts = tally(wanted.found_in(block)[1] for block in blocks(batch["text"], ONE_WINDOW_BYTES))
+            yield pa.record_batch({"gram": grams.astype(np.int32), "texts": counts})
 
-def _count_texts_by_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for label in (0, 1):
-            texts = batch["text"].filter(pc.equal(batch["label"], label))
-            once_per_text = (tally(ngram_keys(block, ORDERS, bits=HASH_BITS))[0] for block in blocks(texts, _BLOCK_BYTES))
-            grams, counts = tally(map(grams_of, once_per_text))
-            yield pa.record_batch({"gram": grams.astype(int), "toxic": counts * label, "clean": counts * (1 - label)})
+    partial_counts = map_batches(labelled.select("text"), count, "gram int, texts long")
+    return partial_counts.groupBy("gram").agg(F.sum("texts").alias(name))
