@@ -8,6 +8,7 @@ import pytest
 
 from tests import odd_rows
 from tests.support import CLUSTER_PLANS, write_dataset
+from tests.topics import Topic
 from tieweave.folders import Folder
 from tieweave.session import build_session, overridden
 
@@ -46,20 +47,31 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def topic(spark, tmp_path):
+    return Topic(spark, tmp_path)
+
+
 @pytest.fixture
 def logged(caplog):
     caplog.set_level(logging.INFO, logger="tieweave")
     return caplog
 
 
+def sample_dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample dataset {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 from datetime import datetime, timedelta, timezone
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -98,6 +99,22 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def records_read(spark, action, metric="inputRecords"):
+    """The rows that all stages of an action read from files or, by another ``metric``, from shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before = next((stage.stageId() for stage in stages()), -1)
+    action()
+    return sum(getattr(stage, metric)() for stage in takewhile(lambda stage: stage.stageId() > last_before, stages()))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return _plain(list(value.values()))

@@ -13,10 +13,15 @@ from tieweave.jobs import serving, sql, upkeep
 from tieweave.maintenance import connections
 from tieweave.maintenance.exports import GraphExport, ResponseExport
 from tieweave.maintenance.feature_store import FeatureStore
+from tieweave.maintenance.history import EdgeHistory
+from tieweave.maintenance.property_index import PropertyIndex
 from tieweave.maintenance.retention import RetainedEdges
 from tieweave.maintenance.serving import ServingTable
+from tieweave.operators.filters import visibility
+from tieweave.operators.lookups import records_of_users, responses
 from tieweave.operators.strength import compacted
 from tieweave.plans.literals import literal_rows
+from tieweave.schemas import VIEW_FILTERS
 from tieweave.sources.dataset import Dataset
 from tieweave.sources.tables import IntegrityError, VersionedTable
 
@@ -115,18 +120,39 @@ def test_a_response_export_replaces_the_last_and_keeps_errors_apart(spark, odd_d
     assert "digits" in error["message"]
 
 
-def test_a_list_too_long_for_one_document_is_exported_whole_as_pages(spark, odd_data, folder):
-    found = serving.connections_response_export(spark, odd_data, folder.path, max_records=30).collect()
-    pages = ResponseExport(folder).pages.read().collect()
-    whole = {row.user_id: row for row in serving.connections_response_export(spark, odd_data, folder.path).collect()}
+def test_responses_take_one_pass_over_the_connections(data):
+    users = literal_rows(data.spark, [(501,), (123_456,)], "user_id long")
+    found = responses(records_of_users(data.read("stored_connections"), users), users)
+    assert plan_of(found).count("FileScan") == 1
+    assert {(row.status, len(row.connections) == row.total_connections) for row in found.collect()} == {("success", True)}
 
-    assert {row.user_id for row in found} == whole.keys()
-    for row in found:
-        total = whole[row.user_id].total_connections
-        assert row == (whole[row.user_id] if total <= 30 else ("paged", row.user_id, None, total))
-    too_long = {user: row.connections for user, row in whole.items() if row.total_connections > 30}
-    assert 501 in too_long and {row.user_id: row.connections for row in pages} == too_long
-    assert ResponseExport(folder).pages.read().isEmpty()
+
+@pytest.mark.parametrize("table, user_id, reason", [("absent", 1, "does not exist"), ("stored_connections", -1, "-1")])
+def test_a_failed_lookup_gives_an_error_document(spark, odd_data, table, user_id, reason):
+    (response,) = serving.lookup_response(spark, f"{odd_data}/{table}.parquet", user_id).collect()
+    body = json.loads(response.body)
+    assert response.status == body["status"] == "error" and reason in body["message"]
+
+
+def test_messages_may_be_folded_into_the_history_in_overlapping_parts(data, odd_data, folder):
+    for part in ("msg_offset % 3 > 0", "msg_offset % 3 < 2", "true"):
+        history = EdgeHistory(folder)
+        history.seed(data.read("initial_edges"))
+        history.absorb(data.read("edge_messages").where(part))
+    assert_matches_sql(history.table.read(), odd_data, sql.statement("edge_history_consolidation"))
+
+
+def test_any_column_can_be_indexed_and_filtered_on(spark, folder):
+    nodes = [(1, "1969-12-31 23:59:59.9985"), (2, None)]
+    features = literal_rows(spark, nodes, "user_id long, seen string").withColumn("seen", F.to_timestamp_ntz("seen"))
+    edges = literal_rows(spark, [(2, 3, 7), (None, None, 7), (4, 4, 0)], "user_id_1 long, user_id_2 long, `a.b` int")
+    PropertyIndex(folder).build(features, edges)
+    assert_rows(PropertyIndex(folder).values().where("property_name = 'a.b'"), [("edge", "a.b", "7", 2, 2)])
+    assert_rows(serving.select_nodes(spark, folder.path, "edge", "a.b", ["7", "0"]), [(2,), (3,)])
+    assert_rows(serving.select_nodes(spark, folder.path, "node", "seen", ["-2"]), [(1,)])
+
+    saved = literal_rows(spark, [(1, "edge", "a.b", ["7"])], VIEW_FILTERS)
+    assert_rows(visibility(saved, features, edges, ["seen"], ["a.b"]).where("hidden").select("node_id"), [(1,), (4,)])
 
 
 def test_rejected_requests_are_written_apart_with_their_text(spark, odd_data, folder):

@@ -4,74 +4,26 @@ import inspect
 import os
 import threading
 import time
-from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_rows
-from tests.support import assert_matches_sql, assert_rows, messages, payload, write_dataset, write_table
+from tests.support import assert_matches_sql, assert_rows, instant, messages, payload, write_dataset, write_table
+from tests.topics import CRASH, crash_once_after_each_table_is_written, restart_until_done
 from tieweave.cli import JOBS
-from tieweave.folders import Folder
 from tieweave.functions.time import MAX_BIGINT, MIN_BIGINT, MINUTE_MS
-from tieweave.jobs import ingestion, sql, streams, upkeep
+from tieweave.jobs import common, ingestion, sql, streams, upkeep
 from tieweave.jobs.common import Feed
+from tieweave.sources.dataset import Dataset
 from tieweave.sources.tables import SchemaMismatchError
-from tieweave.sources.topics import ArchivedTopic
 from tieweave.streaming.conversations import UserSessions
 from tieweave.streaming.ingest import ConnectionIngest, ValidatedIngest
 from tieweave.streaming.popularity import HeavyUsers
+from tieweave.streaming.serving import RequestServing
 
 FED_JOBS = [name for name in sql.stated_jobs() if "feed" in inspect.signature(JOBS[name]).parameters]
 
-CRASH = "crash staged by the test"
-
-
-class Topic:
-    """A message archive that a test adds files to."""
-
-    def __init__(self, spark, path):
-        self.path, self.sent = path / "edge_messages.parquet", 0
-        self.path.mkdir()
-        self.stream = ArchivedTopic(Folder(spark, str(self.path))).stream
-
-    def add_rows(self, rows):
-        file = self.path / f"{len(os.listdir(self.path))}.parquet"
-        write_table(self.path / "_arriving", "edge_messages", rows)
-        self.sent += len(rows)
-        return (self.path / "_arriving").rename(file)
-
-    def add(self, *payloads):
-        return self.add_rows(messages(payloads, self.sent))
-
-
-@pytest.fixture
-def topic(spark, tmp_path):
-    return Topic(spark, tmp_path)
-
-
-def crash_once_after_each_table_is_written(monkeypatch):
-    staged, crashed = Folder.staged, set()
-
-    @contextmanager
-    def staged_then_crash(table, name):
-        with staged(table, name) as staging:
-            yield staging
-        if table.path not in crashed:
-            crashed.add(table.path)
-            raise RuntimeError(CRASH)
-
-    monkeypatch.setattr(Folder, "staged", staged_then_crash)
-    return crashed
-
-
-def restart_until_done(run):
-    while True:
-        try:
-            return run()
-        except StreamingQueryException as error:
-            assert CRASH in str(error)
-
 
 @pytest.mark.parametrize("name", FED_JOBS)
 def test_batches_stops_and_crashes_do_not_matter(spark, tmp_path, topic, monkeypatch, name):
@@ -110,7 +62,7 @@ def test_batch_jobs_see_what_a_stream_appends_to_a_datasets_table(spark, tmp_pat
     write_table(table / "earlier.parquet", "stored_connections", [(1, 2, 5, 7)])
     topic.add(payload(1, 2, 0))
     ingestion.ingest(spark, str(topic.path), str(table), live=False)
-    assert_rows(upkeep.connections_compaction(spark, str(tmp_path)), [(1, 2, 6, 2, 7)])
+    assert_rows(upkeep.connections_compaction(spark, str(tmp_path)), [(1, 2, 6, 2, 8)])
 
 
 def test_batch_numbers_of_a_fresh_start_do_not_collide_with_earlier_ones(folder, topic):
@@ -119,7 +71,7 @@ def test_batch_numbers_of_a_fresh_start_do_not_collide_with_earlier_ones(folder,
     fresh = ConnectionIngest(folder / "table")
     fresh.progress = folder / "other-progress"
     fresh.catch_up(topic.stream())
-    assert_rows(fresh.connections.read(), [(1, 2, 1, 0), (1, 2, 1, 0)])
+    assert_rows(fresh.connections.read(), [(1, 2, 1, 0), (1, 2, 1, 1)])
 
 
 def test_ingest_refuses_a_table_with_other_columns(tmp_path, folder, topic):
@@ -138,7 +90,7 @@ def test_the_first_batch_that_is_not_empty_creates_the_table(spark, folder, topi
     topic.add(payload(1, 2, 0), payload(1, 2, 9), None)
     job.catch_up(topic.stream())
     assert "batch 1: 3 records received, 2 connections written" in logged.text
-    assert_rows(spark.table("ingested").drop("commit"), [(0, 0, 1, 1), (1, 2, 2, 1)])
+    assert_rows(spark.table("ingested"), [(0, 0, 1, 1), (1, 2, 2, 1)])
 
 
 def test_a_live_job_skips_the_backlog_and_stops_when_asked(spark, folder, topic):
@@ -181,6 +133,21 @@ def test_a_replay_takes_few_files_at_a_time_and_each_once(spark, tmp_path, logge
     assert logged.text.count("2 lines read, 1 rejected") == 3
 
 
+def test_a_restored_file_counts_however_old_it_is(spark, tmp_path, topic):
+    for age_in_days in (0, 30, 3000):
+        os.utime(topic.add(payload(1, 2, 0)), (time.time() - age_in_days * 86_400,) * 2)
+        strengths = ingestion.replay(spark, str(topic.path), tmp_path / "output")
+    assert_rows(strengths, [(1, 2, 3, 0, 0)])
+
+
+def test_a_backlog_that_is_resumed_as_live_loses_nothing(spark, tmp_path, topic, monkeypatch):
+    monkeypatch.setattr(common, "run_stream", lambda job, stream, live: job.catch_up(stream))
+    for live in (False, True):
+        os.utime(topic.add(payload(1, 2, 0)), (time.time() - 3600,) * 2)
+        strengths = ingestion.ingest(spark, str(topic.path), str(tmp_path / "table"), live=live)
+    assert_rows(strengths, [(1, 2, 2)])
+
+
 def test_a_late_message_joins_two_sessions(folder, topic):
     job = UserSessions(folder / "output")
     topic.add(payload(1, 2, 0), payload(1, 3, 60 * MINUTE_MS))
@@ -228,6 +195,38 @@ def test_no_request_is_answered_twice_after_a_restart(spark, tmp_path):
     assert_matches_sql(answers, data_dir, sql.statement("stream_request_serving"))
 
 
+def test_a_connection_that_is_added_during_a_run_shows_in_the_next_answer(spark, tmp_path, folder):
+    def connect_and_ask(number):
+        for table, row in (("stored_connections", (1, number, number, 0)), ("lookup_requests", (number, 0, None, "1"))):
+            write_table(tmp_path / f"{table}.parquet" / "_arriving", table, [row])
+            (tmp_path / f"{table}.parquet" / "_arriving").rename(tmp_path / f"{table}.parquet" / f"{number}.parquet")
+
+    connect_and_ask(2)
+    data = Dataset(spark, str(tmp_path))
+    job = RequestServing(folder / "output", lambda: data.read("stored_connections"))
+    query = job.start(data.stream("lookup_requests"), every_seconds=0.1)
+    try:
+        query.processAllAvailable()
+        connect_and_ask(3)
+        while job.result().count() < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), [(2, "success", 1, 1, 2), (3, "success", 1, 2, 3)])
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_a_request_sees_the_intervals_that_had_ended_in_any_order_of_delivery(spark, tmp_path, topic, order):
+    requests = [(at, None, instant(at), "1") for at in (9_999, 10_000, 19_999, 20_000, 20_000)]
+    data_dir = write_dataset(tmp_path, edge_messages=None, lookup_requests=requests, stored_connections=[(9, 1, 1, 0)])
+    arrivals = [(payload(1, 5, 0), 0), (payload(1, 5, 0), 9_999), (payload(3, 1, 0), 10_000)]
+    for offset in order:
+        topic.add_rows(messages([arrivals[offset][0]], offset, arrivals[offset][1]))
+        answers = streams.stream_live_lookups(spark, data_dir, tmp_path / "output")
+    expected = [(9_999, 1, 9), (10_000, 2, 5), (19_999, 2, 5), (20_000, 3, 5)]
+    assert_rows(answers.select("request_id", "total_connections", "top_connection"), expected)
+
+
 def test_heavy_users_are_found_among_more_users_than_the_sketch_holds(folder, topic):
     heavy = {1: 30_000, 2: 460, 3: 260}
     receivers = [*range(100, 30_100), *(user for user, count in heavy.items() for _ in range(count))]

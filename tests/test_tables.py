@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, plan_of
 from tieweave.plans.literals import literal_rows
 from tieweave.sources import tables
+from tieweave.sources.connections import ConnectionsTable
 from tieweave.sources.dataset import MissingTableError
 from tieweave.sources.tables import AppendTable, IntegrityError, KeyedTable, SchemaMismatchError, VersionedTable
 
@@ -64,12 +65,12 @@ def test_other_columns_are_refused(folder, pairs):
         table.append(as_text, "a")
 
 
-def test_the_first_batch_creates_the_catalog_table(spark, folder, pairs):
-    table = AppendTable(folder / "table", PAIRS, catalog_name="appended_pairs")
+def test_the_first_batch_creates_the_catalog_table(spark, folder):
+    table = ConnectionsTable(folder / "table", catalog_name="appended_pairs")
     assert not spark.catalog.tableExists("appended_pairs")
-    for label, row in (("a", (1, 2)), ("b", (3, 4)), ("b", (3, 4))):
-        table.append(pairs(row), label)
-    assert_rows(spark.table("appended_pairs"), [(1, 2, "a"), (3, 4, "b")])
+    for label, row in (("a", (1, 2, 5)), ("b", (3, 4, 6)), ("b", (3, 4, 6))):
+        table.append(literal_rows(spark, [row], "source_user long, friend long, connection_strength long"), label)
+    assert_rows(spark.table("appended_pairs"), [(1, 2, 5, 0), (3, 4, 6, 1)])
 
 
 @pytest.mark.parametrize("compact_every", [2, 64])

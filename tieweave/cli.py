@@ -7,10 +7,10 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tieweave.jobs import analytics, audits, graph, ingestion, models, serving, streams, upkeep
-from tieweave.session import build_session
+from tieweave.session import build_session, lasting_catalog
 from tieweave.sources.dataset import MissingTableError
 
 log = logging.getLogger(__name__)
@@ -35,10 +35,10 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tieweave", description="Analytics on a network of users, run on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -49,20 +49,22 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.add_argument("--result", help="a new folder for the whole result; otherwise its first rows are shown")
         command.add_argument("--result-format", choices=["parquet", "json", "orc"], default="parquet")
+        command.add_argument("--catalog-dir", help="a local folder in which table names last from run to run")
         # Even the first rows of the main job's result would take a pass over the whole connections table.
         shown = 0 if job is ingestion.ingest else _SHOWN_ROWS
         command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="rows to show (%(default)s)")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. The exit status is 2 for wrong usage and 1 for a missing table or a refused value."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tieweave").setLevel(logging.INFO)
-    job = JOBS[options.job]
+    job = jobs[options.job]
+    spark = build_session(lasting_catalog(options.catalog_dir)) if options.catalog_dir else build_session()
     try:
-        result = job(build_session(), **_arguments(job, options))
+        result = job(spark, **_arguments(job, options))
     except (MissingTableError, ValueError) as error:
         log.error("%s", error)
         return 1
@@ -86,7 +88,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(command, kind)
         elif parameter.default is parameter.empty:
-            command.add_argument(flag, type=kind, required=True, help=_OPTION_HELP.get(parameter.name))
+            several = "+" if typing.get_origin(parameter.annotation) is list else None
+            command.add_argument(flag, type=kind, nargs=several, required=True, help=_OPTION_HELP.get(parameter.name))
         else:
             reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
             hint = _OPTION_HELP.get(parameter.name, "") + ("" if parameter.default is None else " (%(default)s)")

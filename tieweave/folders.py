@@ -76,6 +76,11 @@ class Folder:
         finally:
             stream.close()
 
+    def move_to(self, target: Folder) -> None:
+        """Rename in one step, to a path that must be free."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not commit {target}; is another job writing to this table?")
+
     def new_child(self, label: str) -> OwnFolder:
         """A sub-folder under a name that nobody else can have used."""
         return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
@@ -90,16 +95,14 @@ class Folder:
         staging, target = (self / "_staging").new_child("write"), self / name
         try:
             yield staging
-            if not staging.exists():
-                return
-            if target.exists() or not self._file_system.rename(staging._location, target._location):
-                raise OSError(f"could not commit {target}; is another job writing to this table?")
+            if staging.exists():
+                staging.move_to(target)
         finally:
             staging.remove()
 
 
 class OwnFolder(Folder):
-    """A folder that this run has named itself through ``new_child``. No other kind can be removed."""
+    """A folder that this run has made itself, through ``new_child`` or ``staged``. No other kind can be removed."""
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
@@ -116,6 +119,7 @@ def write_rows(
     columns: Sequence[str] | None = None,
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> Readings:
     """Write ``columns`` of the rows to a folder that must not exist yet, computing ``metrics`` in the same pass."""
     observation = Observation()
@@ -123,5 +127,5 @@ def write_rows(
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     if columns is not None:
         rows = rows.select(*columns)
-    rows.write.save(folder.path, format=file_format, partitionBy=list(partition_by) or None)
+    rows.write.save(folder.path, format=file_format, partitionBy=list(partition_by) or None, **(options or {}))
     return observation.get if metrics else {}

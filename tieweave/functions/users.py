@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType
+from pyspark.sql.types import BooleanType, DataType, LongType, NumericType, TimestampNTZType, TimestampType
 
-from tieweave.functions.time import MAX_BIGINT
+from tieweave.functions.time import MAX_BIGINT, floor_div
 
 UNKNOWN_LANGUAGE = "unknown"
 
@@ -56,6 +56,11 @@ def distinct_ends(first: str, second: str) -> Column:
 
 def property_text(value: Column, data_type: DataType) -> Column:
     """The text by which filters match a property; null if it is unset, which zero, false and '' also mean."""
+    if isinstance(data_type, TimestampType):
+        return property_text(F.unix_millis(value), LongType())
+    if isinstance(data_type, TimestampNTZType):
+        micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), value)
+        return property_text(floor_div(micros, 1000), LongType())
     if isinstance(data_type, BooleanType):
         is_set = value
     elif isinstance(data_type, NumericType):

@@ -44,6 +44,7 @@ class Feed:
     ``source`` is an address that ``open_topic`` understands; the default is the dataset's own message archive.
     A ``live`` job starts at the newest messages and runs every ten seconds until it is interrupted; otherwise
     it works off all that has arrived and ends. ``batch_limit`` is the most files or Kafka messages per batch.
+    A job that began on the backlog finishes it, even if it is resumed as a live one.
     """
 
     source: str | None = None
@@ -52,7 +53,7 @@ class Feed:
 
     def run(self, job: StreamJob, data: Dataset | None = None) -> DataFrame:
         """Run the job on the messages, resuming from its saved progress, and return its result."""
-        since_ms = job.first_started_ms if self.live else None
+        since_ms = job.reads_since_ms(skip_backlog=self.live)
         return run_stream(job, self._topic(job.folder.spark, data).stream(since_ms, self.batch_limit), self.live)
 
     def _topic(self, spark: SparkSession, data: Dataset | None) -> Topic:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,19 @@ from tieweave.folders import Folder
 from tieweave.graph import neighbourhoods
 from tieweave.jobs.common import output_folder
 from tieweave.maintenance.exports import ResponseExport
+from tieweave.maintenance.property_index import PropertyIndex
 from tieweave.maintenance.serving import ServingTable
 from tieweave.operators import explorer, filters, lookups, requests
 from tieweave.operators.explorer import DEFAULT_USER, DRAWING_LIMIT
 from tieweave.operators.messages import lenient_edges
-from tieweave.operators.strength import batch_pair_counts
+from tieweave.operators.strength import batch_pair_counts, merged_adjacency
 from tieweave.plans.literals import literal_rows
-from tieweave.sources.catalog import open_connections
-from tieweave.sources.dataset import Dataset
+from tieweave.sources.connections import open_connections
+from tieweave.sources.dataset import Dataset, MissingTableError
 from tieweave.sources.tables import VersionedTable
 
+_ENVELOPE = "status string, user_id bigint, total_connections bigint, body string"
+
 
 def lookup(spark: SparkSession, table: str, user_id: int) -> DataFrame:
     """Everyone a user is connected to, strongest first, from a connections table given by path or catalog name.
@@ -35,27 +40,40 @@ def connections_lookup(spark: SparkSession, data_dir: str, user_id: int = DEFAUL
     return lookup(spark, Dataset(spark, data_dir).locate("stored_connections").path, user_id)
 
 
-def lookup_envelope(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
-    """One user's response, with its JSON text as ``body``.
+def lookup_response(spark: SparkSession, table: str, user_id: int) -> DataFrame:
+    """One user's response from a connections table, as a lookup service returns it, with its JSON text as ``body``.
 
-    A hub whose records cannot fit one document gets the status ``paged``; see ``connections_response_pages``.
+    A lookup that cannot be made, as on a missing table or for a negative id, gives the status ``error`` and a body
+    with a message.
     """
-    records = lookups.records_of_user(Dataset(spark, data_dir).read("stored_connections"), user_id)
+    try:
+        records = lookups.records_of_user(open_connections(spark, table), user_id)
+    except (MissingTableError, ValueError) as error:
+        body = json.dumps({"status": "error", "message": str(error)})
+        return literal_rows(spark, [("error", None, None, body)], _ENVELOPE)
     response = lookups.responses(records, literal_rows(spark, [(user_id,)], "user_id bigint"))
     return response.withColumn("body", F.to_json(F.struct("*"))).drop("connections")
 
 
-def connections_response_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_records: int = lookups.DOCUMENT_RECORDS
-) -> DataFrame:
+def lookup_envelope(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
+    """The same response from the dataset's connections table."""
+    return lookup_response(spark, (Dataset(spark, data_dir).folder / "stored_connections.parquet").path, user_id)
+
+
+def lookup_everyone(spark: SparkSession, table: str) -> DataFrame:
+    """The records of every user in a connections table given by path or catalog name."""
+    return lookups.all_records(open_connections(spark, table))
+
+
+def connections_response_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer all logged requests into JSON files, and return the responses to the valid ones as written.
 
     ``output/responses`` gets one document per distinct valid id, with all its records, strongest first; a user
-    without any gets an empty list. A list of more than ``max_records`` goes to ``output/pages`` instead, whole.
-    ``output/errors`` gets one document per invalid request, with a message. A rerun replaces all three.
+    without any gets an empty list. ``output/errors`` gets one document per invalid request, with a message. A rerun
+    replaces both.
     """
     data, export = Dataset(spark, data_dir), ResponseExport(output_folder(spark, output))
-    export.write(data.read("lookup_requests"), data.read("stored_connections"), max_records)
+    export.write(data.read("lookup_requests"), data.read("stored_connections"))
     return export.responses.read()
 
 
@@ -115,13 +133,10 @@ def lookup_totals(spark: SparkSession, table: str, user_id: int) -> DataFrame:
     return lookups.ranked(ServingTable(Folder(spark, table)).neighbours_of(user_id)).drop("user_id")
 
 
-def lookup_merged(
-    spark: SparkSession, data_dir: str, output: str | None = None, user_id: int = DEFAULT_USER
-) -> DataFrame:
-    """Build the serving table and rank one user's neighbours from it: each once, by total strength."""
-    table = output_folder(spark, output).path
-    merged_adjacency_build(spark, data_dir, table)
-    return lookup_totals(spark, table, user_id)
+def lookup_merged(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
+    """One user's neighbours by total strength, without a serving table: only the user's own rows are merged."""
+    own_rows = lookups.rows_touching(Dataset(spark, data_dir).read("stored_connections"), user_id)
+    return lookups.ranked(merged_adjacency(own_rows).where(F.col("user_id") == user_id)).drop("user_id")
 
 
 def explorer_pages(spark: SparkSession, data_dir: str, limit: int = DRAWING_LIMIT) -> DataFrame:
@@ -238,6 +253,22 @@ def filtered_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.subgraphs(data.read("view_filters"), data.read("user_features"), data.read("initial_edges"))
 
 
+def property_filter_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index every column of the feature and edge tables, and show what a filter on each value would select.
+
+    One row per ``item_type``, property and value that a filter can match, with its number of ``matching_rows`` and
+    of ``selected_nodes``. A timestamp is matched as its epoch milliseconds. ``select_nodes`` reads the index.
+    """
+    data, index = Dataset(spark, data_dir), PropertyIndex(output_folder(spark, output))
+    index.build(data.read_as_stored("user_features"), data.read_as_stored("initial_edges"))
+    return index.values()
+
+
+def select_nodes(spark: SparkSession, index: str, item_type: str, property_name: str, values: list[str]) -> DataFrame:
+    """The users that a filter on any node or edge property selects, from an index that has been built before."""
+    return PropertyIndex(Folder(spark, index)).select(item_type, property_name, values)
+
+
 def _requested_records(data: Dataset) -> DataFrame:
     users = requests.requested_users(data.read("lookup_requests"))
     return lookups.records_of_users(data.read("stored_connections"), users)

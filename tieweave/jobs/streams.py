@@ -14,7 +14,7 @@ from tieweave.streaming.conversations import Replies, UserSessions
 from tieweave.streaming.monitoring import BurstAlerts, HealthMonitor, LanguageTraffic
 from tieweave.streaming.network import IncrementalComponents, LiveNetworkSize, NewConnections
 from tieweave.streaming.popularity import HeavyUsers, TrendingUsers
-from tieweave.streaming.serving import RequestServing
+from tieweave.streaming.serving import LiveLookups, RequestServing
 from tieweave.streaming.strength import HourlyStrength, RunningTotals
 
 
@@ -60,7 +60,7 @@ def stream_enriched_traffic(
     users of the same known language. Senders without features count as ``unknown``.
     """
     data = Dataset(spark, data_dir)
-    return feed.run(LanguageTraffic(output_folder(spark, output), data.read("user_features")), data)
+    return feed.run(LanguageTraffic(output_folder(spark, output), lambda: data.read("user_features")), data)
 
 
 def stream_burst_alerts(
@@ -159,8 +159,22 @@ def stream_request_serving(
     """Answer the stream of lookup requests, each exactly once.
 
     One row per request. A valid id gets ``success``, its number of records and its strongest connection; any other
-    gets ``error``.
+    gets ``error``. Each batch is answered from the connections table as it is then.
     """
     data = Dataset(spark, data_dir)
-    job = RequestServing(output_folder(spark, output), data.read("stored_connections"))
+    job = RequestServing(output_folder(spark, output), lambda: data.read("stored_connections"))
     return run_stream(job, data.stream("lookup_requests", batch_limit), live)
+
+
+def stream_live_lookups(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = BACKLOG
+) -> DataFrame:
+    """Ingest messages while serving requests, each from the connections as they stood when it was made.
+
+    The stored connections gain a row per ordered pair whenever ten seconds of arrival time end. One row per request:
+    ``success`` with its user's number of records and strongest connection, or ``error`` with a message. A message
+    that is delivered late corrects the answers which should have counted it.
+    """
+    data = Dataset(spark, data_dir)
+    requests = data.stream("lookup_requests", feed.batch_limit)
+    return feed.run(LiveLookups(output_folder(spark, output), data.read("stored_connections"), requests), data)

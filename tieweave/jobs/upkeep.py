@@ -11,14 +11,19 @@ from tieweave.jobs.common import HISTORY_END_MS, RETENTION_START_MS, output_fold
 from tieweave.maintenance import connections
 from tieweave.maintenance.exports import GraphExport
 from tieweave.maintenance.feature_store import FeatureStore
+from tieweave.maintenance.history import EdgeHistory
 from tieweave.maintenance.retention import RetainedEdges
 from tieweave.operators import features, strength
 from tieweave.operators.messages import valid_edges
-from tieweave.sources.dataset import Dataset
+from tieweave.sources.connections import ConnectionsTable
+from tieweave.sources.dataset import Dataset, MissingTableError
 from tieweave.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# The column in which a compacted row says how many batches it stands for.
+_BATCHES = "batches bigint"
+
 
 def connection_strength(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the batch view: strength per ordered pair over the whole edge history.
@@ -62,9 +67,10 @@ def connections_compaction(spark: SparkSession, data_dir: str, output: str | Non
     Each row has the pair's total strength, its number of ``batches`` and the last of them. Readers switch to the
     new version only once its total strength has been checked against the old.
     """
-    table = VersionedTable(output_folder(spark, output))
-    connections.compact(Dataset(spark, data_dir).read("stored_connections"), table)
-    return table.read()
+    table = ConnectionsTable(output_folder(spark, output))
+    connections.compact(ConnectionsTable(Dataset(spark, data_dir).locate("stored_connections")).read(_BATCHES), table)
+    pairs = table.read(_BATCHES).withColumnRenamed("batch_id", "last_batch_id")
+    return pairs.select("source_user", "friend", "connection_strength", "batches", "last_batch_id")
 
 
 def deleted_user_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,11 +79,35 @@ def deleted_user_purge(spark: SparkSession, data_dir: str, output: str | None =
     An account is deleted if its last feature change says so. All other rows stay exactly as they are, repeats
     included.
     """
-    data, table = Dataset(spark, data_dir), VersionedTable(output_folder(spark, output))
+    data, table = Dataset(spark, data_dir), ConnectionsTable(output_folder(spark, output))
     connections.purge(data.read("stored_connections"), data.read("feature_changes"), table)
     return table.read()
 
 
+def compact(spark: SparkSession, table: str) -> None:
+    """Compact the connections table at a path or under a catalog name, in place. Ingest can go on afterwards."""
+    target = _existing_table(spark, table)
+    connections.compact(target.read(_BATCHES), target)
+
+
+def purge(spark: SparkSession, table: str, data_dir: str) -> None:
+    """Remove the connections of a dataset's deleted accounts from the table at a path or under a name, in place."""
+    target = _existing_table(spark, table)
+    connections.purge(target.read(_BATCHES), Dataset(spark, data_dir).read("feature_changes"), target)
+
+
+def edge_history_consolidation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fold the topic into a copy of the edge history, so that batch views can be rebuilt from one table.
+
+    The stored rows stay as they are, with the ``origin`` ``history``. Each sender, receiver and time of a valid
+    message that no row has is added once, with the origin ``topic``. A rerun adds only what has arrived since.
+    """
+    data, history = Dataset(spark, data_dir), EdgeHistory(output_folder(spark, output))
+    history.seed(data.read("initial_edges"))
+    history.absorb(data.read("edge_messages"))
+    return history.table.read()
+
+
 def edge_retention(
     spark: SparkSession, data_dir: str, output: str | None = None, cut_ms: int = RETENTION_START_MS
 ) -> DataFrame:
@@ -122,3 +152,11 @@ def graph_export(spark: SparkSession, data_dir: str, output: str | None = None)
     data, export = Dataset(spark, data_dir), GraphExport(output_folder(spark, output))
     export.write(data.read("stored_connections"), data.read("user_features"))
     return export.read()
+
+
+def _existing_table(spark: SparkSession, address: str) -> ConnectionsTable:
+    table = ConnectionsTable.at(spark, str(address))
+    if not table.folder.exists():
+        raise MissingTableError(f"the connections table {address} does not exist")
+    table.check()
+    return table

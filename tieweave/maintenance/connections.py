@@ -14,12 +14,13 @@ from tieweave.operators.messages import decode_messages
 from tieweave.operators.strength import compacted, pair_if_valid, without_replays
 from tieweave.plans.scratch import Saved
 from tieweave.plans.skew import skew_join
-from tieweave.sources.tables import IntegrityError, KeyedTable, VersionedTable
+from tieweave.sources.connections import ConnectionsTable
+from tieweave.sources.tables import IntegrityError, KeyedTable
 
 log = logging.getLogger(__name__)
 
 
-def compact(stored: DataFrame, table: VersionedTable) -> None:
+def compact(stored: DataFrame, table: ConnectionsTable) -> None:
     """Publish the per-batch rows as one row per ordered pair. Readers switch only if no strength was lost."""
     expected = _total_strength(without_replays(stored))
 
@@ -28,15 +29,16 @@ def compact(stored: DataFrame, table: VersionedTable) -> None:
         if found != expected:
             raise IntegrityError(f"compaction would change the total strength from {expected} to {found}")
 
-    readings = table.publish(compacted(stored), metrics={"pairs": F.count("*")}, check=keeps_strength)
+    pairs = compacted(stored).withColumnRenamed("last_batch_id", "batch_id")
+    readings = table.publish(pairs, metrics={"pairs": F.count("*")}, check=keeps_strength)
     log.info("compacted the connections into %d pairs of total strength %d", readings["pairs"], expected)
 
 
-def purge(stored: DataFrame, changes: DataFrame, table: VersionedTable) -> None:
+def purge(stored: DataFrame, changes: DataFrame, table: ConnectionsTable) -> None:
     """Publish the stored rows without those that touch a deleted account.
 
     ``stored`` may be the table's own current version. Earlier versions still hold the removed rows until they
-    are expired; see ``VersionedTable.versions``.
+    are expired.
     """
     deleted = Saved(deleted_users(changes), users=F.count("*"))
     kept = stored

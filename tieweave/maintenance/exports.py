@@ -6,39 +6,29 @@ from pyspark.sql import functions as F
 from tieweave.folders import Folder
 from tieweave.functions.users import node_label
 from tieweave.operators.edges import CONNECTION_ENDS, each_end
-from tieweave.operators.lookups import DOCUMENT_RECORDS, error_responses, records_of_users, response_pages, responses
+from tieweave.operators.lookups import error_responses, records_of_users, responses
 from tieweave.operators.requests import requested_users, validate_requests
 from tieweave.operators.strength import mutual_totals
-from tieweave.plans.literals import literal_rows
+from tieweave.plans.sizes import measured
 from tieweave.sources.tables import IntegrityError, VersionedTable
 
 _RECORDS = "connections array<struct<connected_to: bigint, connection_strength: bigint>>"
 _RESPONSE = f"status string, user_id bigint, {_RECORDS}, total_connections bigint"
-_PAGE = f"user_id bigint, page bigint, {_RECORDS}"
 _ERROR = "request_id bigint, status string, message string, raw_user_id string"
 _NODE = "id bigint, label string, lang string, bio string"
 _EDGE = "`from` bigint, `to` bigint, connection_strength bigint"
 
 
 class ResponseExport:
-    """One response document per requested user and, apart from them, one error per invalid request.
-
-    The records of a user who has too many for one document are all in ``pages`` instead.
-    """
+    """One response document per requested user and, apart from them, one error per invalid request."""
 
     def __init__(self, folder: Folder) -> None:
         self.responses = VersionedTable(folder / "responses", _RESPONSE, "json")
-        self.pages = VersionedTable(folder / "pages", _PAGE, "json")
         self.errors = VersionedTable(folder / "errors", _ERROR, "json")
 
-    def write(self, requests: DataFrame, connections: DataFrame, max_records: int = DOCUMENT_RECORDS) -> None:
-        users = requested_users(requests)
-        documents = responses(records_of_users(connections, users), users, max_records)
-        is_paged = F.col("status") == "paged"
-        if self.responses.publish(documents, metrics={"paged": F.count_if(is_paged)})["paged"]:
-            self.pages.publish(response_pages(records_of_users(connections, self.responses.read().where(is_paged))))
-        elif self.pages.versions():
-            self.pages.publish(literal_rows(requests.sparkSession, [], _PAGE))
+    def write(self, requests: DataFrame, connections: DataFrame) -> None:
+        users = measured(requested_users(requests))
+        self.responses.publish(responses(records_of_users(connections, users), users))
         self.errors.publish(error_responses(validate_requests(requests)))
 
 

@@ -8,7 +8,7 @@ them, so the work does not multiply with the number of filters.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.functions.users import property_text
@@ -39,7 +39,13 @@ def selected_endpoints(filters: DataFrame, edges: DataFrame, properties: Sequenc
     )
 
 
-def visibility(filters: DataFrame, features: DataFrame, edges: DataFrame) -> DataFrame:
+def visibility(
+    filters: DataFrame,
+    features: DataFrame,
+    edges: DataFrame,
+    node_properties: Sequence[str] = NODE_PROPERTIES,
+    edge_properties: Sequence[str] = EDGE_PROPERTIES,
+) -> DataFrame:
     """For every filter and node, whether the node is ``hidden``. A filter that selects nobody hides nobody.
 
     The result has a row per node and filter by definition. These rows are made last and never shuffled: filters
@@ -47,7 +53,8 @@ def visibility(filters: DataFrame, features: DataFrame, edges: DataFrame) -> Dat
     """
     groups = math.ceil(filters.count() / _FILTERS_PER_GROUP) or 1
     group = f"pmod(hash(filter_id), {groups}) AS filter_group"
-    by_node, by_edge = selected_nodes(filters, features), selected_endpoints(filters, edges)
+    by_node = selected_nodes(filters, features, node_properties)
+    by_edge = selected_endpoints(filters, edges, edge_properties)
     selected = materialize(by_node.drop("matched_value").unionByName(by_edge.drop("matching_edges")))
 
     in_use = selected.selectExpr("filter_id", "true AS in_use").distinct()
@@ -74,14 +81,24 @@ def visibility(filters: DataFrame, features: DataFrame, edges: DataFrame) -> Dat
     )
 
 
-def subgraphs(filters: DataFrame, features: DataFrame, edges: DataFrame) -> DataFrame:
+def subgraphs(
+    filters: DataFrame, features: DataFrame, edges: DataFrame, properties: Sequence[str] = NODE_PROPERTIES
+) -> DataFrame:
     """For each node filter, the strength of the ordered pairs whose two users it both selects."""
-    members = selected_nodes(filters, features).select("filter_id", "user_id")
+    members = selected_nodes(filters, features, properties).select("filter_id", "user_id")
     leaving = skew_join(pair_counts(edges), members.withColumnRenamed("user_id", "source_user"), "source_user")
     inside = skew_join(leaving, members.withColumnRenamed("user_id", "friend"), ["filter_id", "friend"], "left_semi")
     return inside.select("filter_id", "source_user", "friend", "connection_strength")
 
 
+def property_values(items: DataFrame, properties: Sequence[str], *kept: Column | str) -> DataFrame:
+    """One row per item and property that is set: the ``kept`` columns, ``property_name`` and ``matched_value``."""
+    texts = (property_text(F.col(f"`{name}`"), items.schema[name].dataType) for name in properties)
+    by_name = F.map_from_arrays(F.lit(list(properties)).cast("array<string>"), F.array(*texts))
+    values = items.select(*kept, F.explode(by_name).alias("property_name", "matched_value"))
+    return values.where("matched_value IS NOT NULL")
+
+
 def _matches(
     filters: DataFrame, item_type: str, items: DataFrame, ids: Sequence[str], properties: Sequence[str]
 ) -> DataFrame:
@@ -90,6 +107,5 @@ def _matches(
         filters.where((F.col("item_type") == item_type) & F.col("property_name").isin(*properties))
         .select("filter_id", "property_name", F.explode(F.array_distinct("match_values")).alias("matched_value"))
     )
-    texts = [property_text(F.col(name), items.schema[name].dataType).alias(name) for name in properties]
-    values = items.select(*ids, *texts).unpivot(list(ids), list(properties), "property_name", "matched_value")
+    values = property_values(items, properties, *ids)
     return skew_join(values, wanted, ["property_name", "matched_value"]).select("filter_id", *ids, "matched_value")

@@ -17,9 +17,6 @@ from tieweave.plans.skew import skew_join
 
 PAGE_SIZE = 1000
 
-# The JSON text of this many records takes over half a gigabyte, and no value in Spark may exceed two.
-DOCUMENT_RECORDS = 10_000_000
-
 _ERROR_MESSAGES = {
     "missing": "no user id was given",
     "not_digits": "a user id consists of the digits 0 to 9 only",
@@ -27,11 +24,15 @@ _ERROR_MESSAGES = {
 }
 
 
-def records_of_user(connections: DataFrame, user_id: int) -> DataFrame:
-    """One user's records. The condition on the two ends reaches the table scan."""
+def rows_touching(connections: DataFrame, user_id: int) -> DataFrame:
+    """The stored rows with the user at either end. The condition reaches the table scan."""
     user = F.lit(check_user_id(user_id)).cast("long")
-    touching = connections.where((F.col("source_user") == user) | (F.col("friend") == user))
-    return _seen_from_each_end(touching).where(F.col("user_id") == user).distinct()
+    return connections.where((F.col("source_user") == user) | (F.col("friend") == user))
+
+
+def records_of_user(connections: DataFrame, user_id: int) -> DataFrame:
+    """One user's records."""
+    return _seen_from_each_end(rows_touching(connections, user_id)).where(F.col("user_id") == user_id).distinct()
 
 
 def records_of_users(connections: DataFrame, users: DataFrame) -> DataFrame:
@@ -79,25 +80,21 @@ def network_sizes(connections: DataFrame) -> DataFrame:
     )
 
 
-def responses(records: DataFrame, users: DataFrame, max_records: int = DOCUMENT_RECORDS) -> DataFrame:
+def summaries(records: DataFrame) -> DataFrame:
+    """Per user, its number of records (``total_connections``) and the first of its list (``top_connection``)."""
+    list_order = F.struct(descending(F.col("connection_strength")), "connected_to")
+    top = F.min_by("connected_to", list_order).alias("top_connection")
+    return records.groupBy("user_id").agg(F.count("*").alias("total_connections"), top)
+
+
+def responses(records: DataFrame, users: DataFrame) -> DataFrame:
     """One response document per user, with all its records in order; an empty list if it has none.
 
-    A document is one row, so records are counted before they are gathered. A user with more than
-    ``max_records`` gets the status ``paged`` and its total, and its list is left to ``response_pages``.
+    A document is one row, and Spark refuses a value beyond 2 GB. ``response_pages`` serves a hub of any size.
     """
-    totals = records.groupBy("user_id").agg(F.count("*").alias("total"))
-    fitting = skew_join(records, totals.where(F.col("total") > max_records), "user_id", "left_anti")
-    lists = fitting.groupBy("user_id").agg(_record_list().alias("connections"))
-    return (
-        users.join(totals, "user_id", "left")
-        .join(lists, "user_id", "left")
-        .selectExpr(
-            f"if(total > {max_records}, 'paged', 'success') AS status",
-            "user_id",
-            "if(total IS NULL, array(), connections) AS connections",
-            "coalesce(total, 0) AS total_connections",
-        )
-    )
+    lists = records.groupBy("user_id").agg(_record_list().alias("connections"))
+    found = users.join(lists, "user_id", "left").withColumn("connections", F.coalesce("connections", F.array()))
+    return found.selectExpr("'success' AS status", "*", "bigint(size(connections)) AS total_connections")
 
 
 def response_pages(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -106,11 +103,15 @@ def response_pages(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return ranked(records).groupBy("user_id", page.alias("page")).agg(_record_list().alias("connections"))
 
 
+def error_message(status: Column) -> Column:
+    """Why a request with this ``request_status`` is refused; null if it is not."""
+    return F.create_map(*(F.lit(text) for entry in _ERROR_MESSAGES.items() for text in entry))[status]
+
+
 def error_responses(validated: DataFrame) -> DataFrame:
     """The response to each request that ``validate_requests`` rejected."""
-    messages = F.create_map(*(F.lit(text) for entry in _ERROR_MESSAGES.items() for text in entry))
     return validated.where(F.col("status") != "ok").select(
-        "request_id", F.lit("error").alias("status"), messages[F.col("status")].alias("message"), "raw_user_id"
+        "request_id", F.lit("error").alias("status"), error_message(F.col("status")).alias("message"), "raw_user_id"
     )
 
 

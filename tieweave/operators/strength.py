@@ -51,13 +51,18 @@ def pair_totals(connections: DataFrame) -> DataFrame:
 
 
 def compacted(connections: DataFrame) -> DataFrame:
-    """The pair totals, with the number of ``batches`` behind each and the ``last_batch_id`` among them."""
+    """The pair totals, with the number of ``batches`` behind each and the ``last_batch_id`` among them.
+
+    A row that has its own number of ``batches`` is the outcome of an earlier compaction, and counts as so many.
+    """
+    if "batches" not in connections.columns:
+        connections = connections.withColumn("batches", F.lit(None).cast("long"))
     return (
-        without_replays(connections)
+        without_replays(connections, "batches")
         .groupBy(*CONNECTION_ENDS)
         .agg(
             F.sum("connection_strength").alias("connection_strength"),
-            F.count_distinct("batch_id").alias("batches"),
+            F.expr("coalesce(sum(batches), 0) + count(DISTINCT if(batches IS NULL, batch_id, null)) AS batches"),
             F.max("batch_id").alias("last_batch_id"),
         )
     )

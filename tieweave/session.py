@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tieweave").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def lasting_catalog(folder: str) -> dict[str, str]:
+    """Settings for a catalog that outlives the process, in an embedded database in a folder of the submitting machine.
+
+    It needs no server, and one process can have it open at a time.
+    """
+    home = Path(folder).resolve()
+    return {
+        "spark.sql.catalogImplementation": "hive",
+        "spark.sql.warehouse.dir": (home / "warehouse").as_uri(),
+        "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:;databaseName={home / 'metastore'};create=true",
+    }
+
+
 def bytes_setting(spark: SparkSession, key: str) -> int:
     """A size setting such as ``256MB`` as a number of bytes."""
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(key))

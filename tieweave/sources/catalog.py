@@ -1,22 +1,14 @@
-"""Tables by name: registering them, listing them and finding the connections table."""
+"""Tables by name: registering them and listing them."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from tieweave.folders import Folder
-from tieweave.sources.dataset import MissingTableError
-from tieweave.sources.tables import check_columns
 
 log = logging.getLogger(__name__)
 
-_LOOKUP_COLUMNS = "source_user bigint, friend bigint, connection_strength bigint"
-
 
 def register_tables(tables: Mapping[str, DataFrame], cache: bool = False) -> None:
     """Make the tables available to SQL under their names, replacing an earlier load, and report on each.
@@ -39,16 +31,3 @@ def report_tables(tables: Mapping[str, DataFrame]) -> None:
 def table_names(spark: SparkSession) -> list[str]:
     """The tables and views of the current database."""
     return sorted(table.name for table in spark.catalog.listTables())
-
-
-def open_connections(spark: SparkSession, table: str) -> DataFrame:
-    """The connections table at a path or, failing that, under a catalog name."""
-    try:
-        if Folder(spark, table).exists():
-            rows = spark.read.parquet(table, recursiveFileLookup=True)
-        else:
-            rows = spark.table(table)
-    except AnalysisException as error:
-        raise MissingTableError(f"the connections table {table} does not exist") from error
-    check_columns(rows.schema, StructType.fromDDL(_LOOKUP_COLUMNS), f"the connections table {table}")
-    return rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tieweave.folders import Folder
 from tieweave.schemas import TABLES
@@ -10,6 +11,15 @@ from tieweave.schemas import TABLES
 # How the sub-folders begin that a stream adds to a table, one per batch.
 BATCH_PARTITION = "commit="
 
+# Where the later versions lie of a table that began as a plain folder.
+REWRITES = "_versions"
+
+# As the number of files per batch, this takes a whole backlog at once.
+ALL_FILES = 2**31 - 1
+
+# By default Spark ignores a new file that is dated a week before the newest, as restored archives are.
+_NO_AGE_LIMIT = "1000000d"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that does not exist."""
@@ -32,9 +42,9 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema, which spares a pass over file footers.
 
-        Batches that a stream has appended are read together with the files that were there before.
+        Of a table that has been rewritten, the newest version is read, with the batches appended to it since.
         """
-        location = self.locate(name)
+        location = current_version(self.locate(name))
         has_batches = any(entry.startswith(BATCH_PARTITION) for entry in location.names())
         return self.spark.read.schema(TABLES[name]).parquet(location.path, recursiveFileLookup=has_batches)
 
@@ -47,14 +57,32 @@ class Dataset:
         return stream_files(self.locate(name), "parquet", TABLES[name], files_per_batch)
 
 
-def stream_files(location: Folder, file_format: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def versions_in(folder: Folder) -> list[Folder]:
+    """The versions published in a folder, oldest first."""
+    return [folder / name for name in folder.names() if name[0] == "v" and name[1:].isdigit()]
+
+
+def next_version(folder: Folder) -> str:
+    versions = versions_in(folder)
+    return f"v{int(versions[-1].path.rpartition('v')[2]) + 1 if versions else 1:08d}"
+
+
+def current_version(table: Folder) -> Folder:
+    """Where a table's rows are now: its newest version, or its own folder if it has never had one."""
+    return (versions_in(table / REWRITES) or versions_in(table) or [table])[-1]
+
+
+def stream_files(
+    location: Folder, file_format: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream a file, or all files below a folder.
 
     Without ``files_per_batch`` a micro-batch takes about one gigabyte per core, so that a backlog of any
     size is worked off in steps that are each saved as progress.
     """
     spark = location.spark
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.format(file_format).schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
     else:

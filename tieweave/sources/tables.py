@@ -14,14 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tieweave.folders import Folder, Metrics, Readings, write_rows
+from tieweave.folders import Folder, Metrics, OwnFolder, Readings, write_rows
 from tieweave.plans.literals import literal_rows
 from tieweave.plans.pruning import covering_ranges, overlaps
 from tieweave.plans.skew import skew_join
-from tieweave.sources.dataset import BATCH_PARTITION, MissingTableError
+from tieweave.sources.dataset import BATCH_PARTITION, MissingTableError, next_version, versions_in
 
 # A smaller keyed table is read faster than the ranges to skip in it are found.
-_WORTH_PRUNING_BYTES = 64 * 2**20
+_WORTH_PRUNING_BYTES = 4 * 2**20
+
+# A scan skips by the page, so this is what looking up one key costs in a sorted file.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+_KEY_RANGES = 512
 
 
 class SchemaMismatchError(ValueError):
@@ -50,7 +54,7 @@ class VersionedTable:
 
     def versions(self) -> list[Folder]:
         """The published versions, oldest first. All but the last may be expired once nobody reads them."""
-        return [self.folder / name for name in self.folder.names() if name[0] == "v" and name[1:].isdigit()]
+        return versions_in(self.folder)
 
     def publish(
         self,
@@ -61,9 +65,7 @@ class VersionedTable:
         check: Callable[[DataFrame], None] | None = None,
     ) -> Readings:
         """Write the next version. ``check`` sees the written rows first, and keeps them from readers by raising."""
-        versions = self.versions()
-        number = int(versions[-1].path.rpartition("v")[2]) + 1 if versions else 1
-        with self.folder.staged(f"v{number:08d}") as staging:
+        with self.folder.staged(next_version(self.folder)) as staging:
             readings = write_rows(
                 rows, staging, metrics=metrics, partition_by=partition_by, file_format=self.file_format
             )
@@ -85,14 +87,12 @@ class VersionedTable:
 class AppendTable:
     """A Parquet table that grows by labelled batches; a batch whose label is already there is not stored again.
 
-    The batches are the partitions ``commit=LABEL`` of an ordinary Parquet folder. With ``catalog_name`` they
-    are also registered as partitions of that catalog table, which is created with the first batch.
+    The batches are the partitions ``commit=LABEL`` of an ordinary Parquet folder.
     """
 
-    def __init__(self, folder: Folder, schema: str, catalog_name: str | None = None) -> None:
+    def __init__(self, folder: Folder, schema: str) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
-        self.catalog_name = catalog_name
 
     def exists(self) -> bool:
         return bool(self.folder.names())
@@ -117,8 +117,6 @@ class AppendTable:
                 readings = write_rows(rows, staging, metrics=metrics, columns=self.schema.names)
                 if not readings["rows"]:
                     staging.remove()
-        if self.catalog_name is not None and (self.folder / partition).exists():
-            self._register(label, self.folder / partition)
         return readings
 
     def read(self) -> DataFrame:
@@ -128,18 +126,6 @@ class AppendTable:
             return literal_rows(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def _register(self, label: str, partition: Folder) -> None:
-        spark, name = self.folder.spark, self.catalog_name
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}, commit string) "
-            "USING parquet PARTITIONED BY (commit) LOCATION :location",
-            args={"name": name, "location": self.folder.uri()},
-        )
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (commit = :label) LOCATION :location",
-            args={"name": name, "label": label, "location": partition.uri()},
-        )
-
 
 class _Commit(NamedTuple):
     """One write to a keyed table, as the name of its folder records it. It replaces the commits from ``since`` on."""
@@ -163,7 +149,8 @@ class KeyedTable:
 
     Plain Parquet has no ``MERGE``, and rewriting the table for every batch would cost more with each of them.
     An upsert therefore writes only the changed rows, and reading takes each key's newest. Once there are more
-    than ``compact_every`` commits, the recent ones are folded into one that is sorted by key.
+    than ``compact_every`` commits, the recent ones are folded into one. Files are sorted by key, so reading some
+    keys costs about a page for each, however large the table is.
     """
 
     def __init__(self, folder: Folder, schema: str, key: Sequence[str], compact_every: int = 64) -> None:
@@ -172,10 +159,16 @@ class KeyedTable:
         self.key = list(key)
         self.compact_every = compact_every
         self._stored_schema = f"{schema}, _commit bigint, _removed boolean"
+        self._written: set[str] = set()
+        self._expiring: list[Folder] = []
 
     def exists(self) -> bool:
         return bool(self.folder.names())
 
+    def seed(self, rows: DataFrame) -> None:
+        """Write the starting rows, in files that each hold one range of keys."""
+        self.upsert(rows.repartitionByRange(*self.key), "start")
+
     def upsert(
         self, rows: DataFrame, label: str, *, remove: Column | None = None, metrics: Metrics | None = None
     ) -> Readings | None:
@@ -204,7 +197,7 @@ class KeyedTable:
         while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         folded = _Commit(live[-1].number + 1, live[start].since, live[-1].label)
-        self._write(self._newest_rows(live[start:]).orderBy(*self.key), folded)
+        self._write(self._newest_rows(live[start:]).repartitionByRange(*self.key), folded)
 
     def superseded(self) -> list[Folder]:
         """The folders that compaction has replaced. They may be expired once nobody reads them."""
@@ -212,6 +205,13 @@ class KeyedTable:
         live = _live(commits)
         return [self.folder / commit.name for commit in commits if commit not in live]
 
+    def expire(self) -> None:
+        """Remove the commits that this object wrote and that were already superseded at the previous call."""
+        for folder in self._expiring:
+            OwnFolder(folder.spark, folder.path).remove()
+            self._written.remove(folder.path)
+        self._expiring = [folder for folder in self.superseded() if folder.path in self._written]
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; none before the first upsert.
 
@@ -243,7 +243,7 @@ class KeyedTable:
         first = self.key[0]
         can_prune = first in among.columns and self.schema[first].dataType == LongType()
         if can_prune and (self.folder / oldest.name).size() >= _WORTH_PRUNING_BYTES:
-            return overlaps(covering_ranges(among, first), first, first)
+            return overlaps(covering_ranges(among, first, _KEY_RANGES), first, first)
         return F.lit(True)
 
     def _commits(self) -> list[_Commit]:
@@ -253,8 +253,11 @@ class KeyedTable:
         if commit.since == 1:
             rows = rows.where("NOT _removed")
         numbered = rows.withColumn("_commit", F.lit(commit.number).cast("long"))
+        in_order, columns = numbered.sortWithinPartitions(*self.key), [*self.schema.names, "_commit", "_removed"]
         with self.folder.staged(commit.name) as staging:
-            return write_rows(numbered, staging, metrics=metrics, columns=[*self.schema.names, "_commit", "_removed"])
+            readings = write_rows(in_order, staging, metrics=metrics, columns=columns, options=_SMALL_PAGES)
+        self._written.add((self.folder / commit.name).path)
+        return readings
 
 
 def _live(commits: Sequence[_Commit]) -> list[_Commit]:

@@ -27,7 +27,8 @@ class UserSessions(StreamJob):
     """Each sender's runs of messages without a pause of more than ``gap_ms``.
 
     Spark's ``session_window`` either drops late messages or emits all sessions with every batch. Here a batch
-    extends or joins the stored sessions that it touches, whatever their age.
+    extends or joins the stored sessions that it touches, whatever their age. Both tables are sorted by user and
+    then by time, so it reads only the pages of its own senders.
     """
 
     def __init__(self, folder: Folder, gap_ms: int = SESSION_GAP_MS) -> None:
@@ -36,10 +37,10 @@ class UserSessions(StreamJob):
         self.sessions = KeyedTable(
             folder / "sessions",
             "user_id bigint, start_ms bigint, end_ms bigint, messages bigint, receivers bigint",
-            ["start_ms", "user_id"],
+            ["user_id", "start_ms"],
         )
         self.contacts = KeyedTable(
-            folder / "contacts", "slot bigint, user_id bigint, receiver bigint", ["slot", "user_id", "receiver"]
+            folder / "contacts", "slot bigint, user_id bigint, receiver bigint", ["user_id", "slot", "receiver"]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

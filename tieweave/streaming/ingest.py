@@ -12,7 +12,7 @@ from tieweave.operators.edges import CONNECTION_ENDS, EDGE_ENDS
 from tieweave.operators.messages import EDGE_MEMBERS, decode_messages, lenient_edges, valid_edges
 from tieweave.operators.strength import pair_counts
 from tieweave.plans.scratch import cached
-from tieweave.schemas import CONNECTIONS
+from tieweave.sources.connections import ConnectionsTable
 from tieweave.sources.tables import AppendTable
 from tieweave.streaming.job import Batch, StreamJob, read_to_end, report_empty
 from tieweave.streaming.state import first_sightings
@@ -34,11 +34,11 @@ class ConnectionIngest(StreamJob):
 
     def __init__(self, folder: Folder, catalog_name: str | None = None, skip_invalid: bool = False) -> None:
         super().__init__(folder)
-        self.connections = AppendTable(folder, CONNECTIONS, catalog_name)
+        self.connections = ConnectionsTable(folder, catalog_name)
         self.skip_invalid = skip_invalid
 
     def prepare(self) -> None:
-        self.connections.check_existing()
+        self.connections.prepare()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (valid_edges(stream) if self.skip_invalid else lenient_edges(stream)).select(*EDGE_ENDS)
@@ -59,11 +59,11 @@ class ValidatedIngest(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.connections = AppendTable(folder / "connections", CONNECTIONS)
+        self.connections = ConnectionsTable(folder / "connections")
         self.quarantine = AppendTable(folder / "quarantine", QUARANTINE)
 
     def prepare(self) -> None:
-        self.connections.check_existing()
+        self.connections.prepare()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_bad = F.col("status") != "ok"
@@ -107,9 +107,8 @@ class ResendDedup(StreamJob):
         return self.edges.read()
 
 
-def _append_counts(connections: AppendTable, edges: DataFrame, batch: Batch) -> None:
-    counts = pair_counts(edges).withColumn("batch_id", F.lit(batch.number).cast("long"))
-    written = connections.append(counts, batch.label, {"records": F.sum("connection_strength")})
+def _append_counts(connections: ConnectionsTable, edges: DataFrame, batch: Batch) -> None:
+    written = connections.append(pair_counts(edges), batch.label, least_id=batch.number)
     if written is None:
         log.info("batch %d is stored already", batch.number)
     elif written["rows"]:

@@ -80,6 +80,13 @@ class StreamJob(ABC):
         """When progress in this folder began."""
         return int(self._run.partition("-")[0])
 
+    def reads_since_ms(self, skip_backlog: bool) -> int | None:
+        """From when on arrivals count; None for all of them. The first start decides, and later ones keep to that."""
+        rule = self.progress / "starts-with"
+        if not rule.names():
+            (rule / ("newest" if skip_backlog else "backlog")).create()
+        return self.first_started_ms if rule.names() == ["newest"] else None
+
     def start(self, stream: DataFrame, every_seconds: float | None = BATCH_SECONDS) -> StreamingQuery:
         """Start in the background. With ``every_seconds=None`` the query ends once it has caught up."""
         self.prepare()
@@ -129,6 +136,9 @@ class StreamJob(ABC):
                 self._apply_cached(rows, batch)
             else:
                 self.apply(rows, batch)
+            for table in vars(self).values():
+                if isinstance(table, KeyedTable):
+                    table.expire()
 
     def _apply_cached(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

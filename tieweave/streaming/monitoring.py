@@ -1,5 +1,7 @@
 """Figures and alerts for the people who run the stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,11 +52,14 @@ class HealthMonitor(AggregateJob):
 
 
 class LanguageTraffic(StreamJob):
-    """Per day of arrival and sender's language: messages, those to partners, and those within the language."""
+    """Per day of arrival and sender's language: messages, those to partners, and those within the language.
+
+    Every batch calls ``read_features``, and so sees the feature table as it is then.
+    """
 
-    def __init__(self, folder: Folder, features: DataFrame) -> None:
+    def __init__(self, folder: Folder, read_features: Callable[[], DataFrame]) -> None:
         super().__init__(folder)
-        self.features = features.select("user_id", "lang", "is_partner")
+        self.read_features = read_features
         self.traffic = KeyedTable(
             folder / "traffic",
             "arrival_day date, sender_lang string, messages bigint, to_partners bigint, same_language bigint",
@@ -66,7 +71,8 @@ class LanguageTraffic(StreamJob):
         return valid_edges(stream).select(day.alias("arrival_day"), *EDGE_ENDS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        senders, receivers = (narrowed(self.features, rows.select(end).toDF("user_id")) for end in EDGE_ENDS)
+        features = self.read_features().select("user_id", "lang", "is_partner")
+        senders, receivers = (narrowed(features, rows.select(end).toDF("user_id")) for end in EDGE_ENDS)
         # Joining here and not on the stream lets the batch be counted first, which shrinks a hub to a few rows.
         received = (
             with_language(rows, senders, "user_id_1", "sender_lang")

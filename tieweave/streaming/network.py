@@ -9,45 +9,39 @@ from tieweave.graph.labels import named_groups, relabel, relabel_ends
 from tieweave.operators.edges import LINK_ENDS, between_users, each_end, from_each_end, links_of, unordered
 from tieweave.operators.explorer import DRAWING_LIMIT
 from tieweave.operators.messages import valid_edges
-from tieweave.plans.scratch import cached, materialize, scratch_scope
+from tieweave.plans.scratch import Saved, cached, materialize, scratch_scope
 from tieweave.plans.skew import skew_join, top_k
 from tieweave.sources.tables import KeyedTable
-from tieweave.streaming.job import Batch, StreamJob
-from tieweave.streaming.state import sightings
+from tieweave.streaming.job import AggregateJob, Batch, StreamJob
+from tieweave.streaming.state import sightings, with_starting_rows
 
 
-class NewConnections(StreamJob):
-    """The links that the edge ``history`` lacks, with the time and sender of their first message."""
+class NewConnections(AggregateJob):
+    """The links that the edge ``history`` lacks, with the time and sender of their first message.
 
-    output_mode = "update"
+    The known links are part of the stream's state, so a batch reads no table.
+    """
 
     def __init__(self, folder: Folder, history: DataFrame) -> None:
-        super().__init__(folder)
+        columns = "user_a bigint, user_b bigint, first_ms bigint, initiator bigint"
+        super().__init__(folder, KeyedTable(folder / "new", columns, LINK_ENDS))
         self.history = history
-        link = "user_a bigint, user_b bigint"
-        self.known = KeyedTable(folder / "known", link, LINK_ENDS)
-        self.new = KeyedTable(folder / "new", f"{link}, first_ms bigint, initiator bigint", LINK_ENDS)
-
-    def prepare(self) -> None:
-        if not self.known.exists():
-            self.known.upsert(links_of(self.history), "start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        time, from_a = F.col("event_ms"), F.col("user_id_1") < F.col("user_id_2")
+        messages = between_users(valid_edges(stream)).select(*unordered(), "user_id_1", "event_ms")
+        known = links_of(self.history).withColumn("known", F.lit(True))
         return (
-            between_users(valid_edges(stream))
-            .groupBy(*unordered())
-            .agg(F.min(time).alias("first_ms"), F.min(F.when(from_a, time)).alias("first_from_a"))
+            with_starting_rows(messages, known, self.progress / "start")
+            .groupBy(*LINK_ENDS)
+            .agg(
+                F.expr("min(event_ms) AS first_ms"),
+                F.expr("min(if(user_id_1 = user_a, event_ms, null)) AS first_from_a"),
+                F.expr("count(known) = 0 AS is_new"),
+            )
+            .where("is_new")
             .selectExpr(*LINK_ENDS, "first_ms", "if(first_from_a = first_ms, user_a, user_b) AS initiator")
         )
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        known = self.known.read(among=rows.select(*LINK_ENDS))
-        self.new.upsert(rows.join(known, list(LINK_ENDS), "left_anti"), batch.label)
-
-    def result(self) -> DataFrame:
-        return self.new.read()
-
 
 class LiveNetworkSize(StreamJob):
     """Each user's number of neighbours, and the event time at which it passed ``limit``.
@@ -102,7 +96,9 @@ class LiveNetworkSize(StreamJob):
 class IncrementalComponents(StreamJob):
     """Each linked user's island, named by its smallest id, before the stream and now.
 
-    A batch's links are lifted to the islands that they join, and only that small graph is solved.
+    A user is stored once, under the name that its island had then. A far smaller table says what has become of
+    those names, so merging two islands rewrites none of their users. A batch's links are lifted to the islands
+    that they join and only that small graph is solved; a batch within known islands writes nothing.
     """
 
     def __init__(self, folder: Folder, history: DataFrame) -> None:
@@ -111,13 +107,13 @@ class IncrementalComponents(StreamJob):
         self.assignments = KeyedTable(
             folder / "assignments", "user_id bigint, old_component_id bigint, component_id bigint", ["user_id"]
         )
+        self.renames = KeyedTable(folder / "renames", "user_id bigint, label bigint", ["user_id"])
 
     def prepare(self) -> None:
         if not self.assignments.exists():
             with scratch_scope():
                 start = _smallest_ids(links_of(self.history))
-                columns = ["user_id", "label AS old_component_id", "label AS component_id"]
-                self.assignments.upsert(start.selectExpr(*columns), "start")
+                self.assignments.seed(start.selectExpr("user_id", "label AS old_component_id", "label AS component_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return between_users(valid_edges(stream)).select(*unordered())
@@ -125,18 +121,23 @@ class IncrementalComponents(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         users = rows.select(each_end(LINK_ENDS)).distinct()
         with scratch_scope():
-            islands = materialize(self.assignments.read(among=users).selectExpr("user_id", "component_id AS label"))
-            merged = _smallest_ids(links_of(relabel_ends(rows.distinct(), islands), LINK_ENDS))
-            renames = materialize(merged.where(F.col("user_id") != F.col("label")))
-
-            absorbed = renames.selectExpr("user_id AS component_id")
-            moved = skew_join(self.assignments.read(), absorbed, "component_id", "left_semi")
-            newcomers = users.join(islands, "user_id", "left_anti").withColumn("component_id", F.col("user_id"))
-            changed = moved.unionByName(newcomers, allowMissingColumns=True)
-            self.assignments.upsert(relabel(changed, renames, "component_id"), batch.label)
+            stored = materialize(self.assignments.read(among=users).selectExpr("user_id", "component_id AS label"))
+            names = stored.selectExpr("label AS user_id").distinct()
+            islands = relabel(stored, self.renames.read(among=names), "label")
+            bridges = Saved(links_of(relabel_ends(rows.distinct(), islands), LINK_ENDS), count=F.count("*"))
+            if not bridges["count"]:
+                return
+            absorbed = materialize(_smallest_ids(bridges.rows).where("user_id <> label"))
+            newcomers = users.join(stored, "user_id", "left_anti")
+            outdated = skew_join(self.renames.read(), absorbed.selectExpr("user_id AS label"), "label", "left_semi")
+            # The renames go first: a replay finds the islands merged, and places the newcomers alike.
+            changes = relabel(outdated, absorbed, "label").unionByName(absorbed.join(newcomers, "user_id", "left_anti"))
+            self.renames.upsert(changes, batch.label)
+            placed = newcomers.selectExpr("user_id", "bigint(null) AS old_component_id", "user_id AS component_id")
+            self.assignments.upsert(relabel(placed, absorbed, "component_id"), batch.label)
 
     def result(self) -> DataFrame:
-        return self.assignments.read()
+        return relabel(self.assignments.read(), self.renames.read(), "component_id")
 
 
 def _smallest_ids(links: DataFrame) -> DataFrame:

@@ -1,49 +1,131 @@
 """Answering lookup requests as they are logged."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieweave.folders import Folder
-from tieweave.functions.users import requested_id
-from tieweave.operators.lookups import network_sizes
-from tieweave.plans.sizes import narrowed
+from tieweave.functions.time import MIN_BIGINT, arrival_batch
+from tieweave.functions.users import request_status, requested_id
+from tieweave.operators.edges import EDGE_ENDS, from_each_end
+from tieweave.operators.lookups import all_records, error_message, records_of_users, summaries
+from tieweave.operators.messages import valid_edges
+from tieweave.plans.ordering import descending
+from tieweave.plans.scratch import materialize, scratch_scope
 from tieweave.plans.skew import skew_join
-from tieweave.sources.tables import AppendTable, VersionedTable
+from tieweave.sources.tables import AppendTable, KeyedTable
 from tieweave.streaming.job import Batch, StreamJob
 from tieweave.streaming.state import first_sightings
 
+_ANSWER = "request_id bigint, status string, user_id bigint, total_connections bigint, top_connection bigint"
+
 
 class RequestServing(StreamJob):
     """Appends one answer per request, however often it is logged.
 
-    Batches are answered from one row per user, which every start works out anew from the connections table.
+    Every batch calls ``read_connections``, so it sees what has been ingested, compacted or purged meanwhile.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, folder: Folder, read_connections: Callable[[], DataFrame]) -> None:
+        super().__init__(folder)
+        self.read_connections = read_connections
+        self.responses = AppendTable(folder / "responses", _ANSWER)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_sightings(stream, ["request_id", requested_id(F.col("raw_user_id")).alias("user_id")])
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        with scratch_scope():
+            found = summaries(records_of_users(self.read_connections(), rows.select("user_id").distinct()))
+            self.responses.append(_with_status(skew_join(rows, found, "user_id", "left")), batch.label)
+
+    def result(self) -> DataFrame:
+        return self.responses.read()
+
+
+class LiveLookups(StreamJob):
+    """Counts messages per trigger interval on top of the ``stored`` connections, and answers a stream of ``requests``.
+
+    A request sees the intervals that had ended when it was made, in whatever order the two streams are delivered.
+    Connections are kept under both their users, so a batch reads only those of the users that it asks about.
     """
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder, connections: DataFrame) -> None:
+    def __init__(self, folder: Folder, stored: DataFrame, requests: DataFrame) -> None:
         super().__init__(folder)
-        self.connections = connections
-        self.sizes = VersionedTable(folder / "sizes")
-        self.responses = AppendTable(
-            folder / "responses",
-            "request_id bigint, status string, user_id bigint, total_connections bigint, top_connection bigint",
+        self.stored, self.requests = stored, requests
+        self.connections = KeyedTable(
+            folder / "connections",
+            "user_id bigint, batch_id bigint, connected_to bigint, is_sender boolean, connection_strength bigint",
+            ["user_id", "batch_id", "connected_to", "is_sender"],
+        )
+        self.responses = KeyedTable(
+            folder / "responses", f"{_ANSWER}, message string, batch_id bigint", ["batch_id", "request_id"]
         )
 
     def prepare(self) -> None:
-        self.sizes.publish(network_sizes(self.connections))
+        if not self.connections.exists():
+            from_the_start = {"batch_id": F.lit(MIN_BIGINT), "is_sender": F.lit(True)}
+            self.connections.seed(all_records(self.stored).withColumns(from_the_start))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream, ["request_id", requested_id(F.col("raw_user_id")).alias("user_id")])
+        """One aggregation counts the messages of each interval and pair, and merges the copies of a request."""
+        raw = F.col("raw_user_id")
+        requests = self.requests.select(
+            arrival_batch(F.col("requested_at")).alias("batch_id"),
+            "request_id",
+            requested_id(raw).alias("user_id"),
+            error_message(request_status(raw)).alias("message"),
+        )
+        messages = valid_edges(stream).select(arrival_batch(F.col("broker_ts")).alias("batch_id"), *EDGE_ENDS)
+        both = requests.unionByName(messages, allowMissingColumns=True)
+        return both.groupBy(*both.columns).agg(F.count("*").alias("connection_strength"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        is_valid = F.col("user_id").isNotNull()
-        answer = {
-            "status": F.when(is_valid, "success").otherwise("error"),
-            "total_connections": F.when(is_valid, F.coalesce("total_connections", F.lit(0))),
-        }
-        sizes = narrowed(self.sizes.read(), rows.select("user_id"))
-        self.responses.append(skew_join(rows, sizes, "user_id", "left").withColumns(answer), batch.label)
+        counts = rows.selectExpr("batch_id", *EDGE_ENDS, "user_id_1 AS sender", "connection_strength")
+        changed = from_each_end(counts, EDGE_ENDS, "connected_to").withColumn("is_sender", F.expr("user_id = sender"))
+        self.connections.upsert(changed, batch.label)
+        asked = rows.where("user_id_1 IS NULL").select("batch_id", "request_id", "user_id", "message")
+        with scratch_scope():
+            requests = materialize(asked.union(self._outdated_by(changed).select(*asked.columns)).distinct())
+            self.responses.upsert(_with_status(self._as_of(requests)), batch.label)
 
     def result(self) -> DataFrame:
-        return self.responses.read()
+        return self.responses.read().drop("batch_id")
+
+    def _outdated_by(self, changed: DataFrame) -> DataFrame:
+        """The answered requests that should have seen a changed row. If all is on time, the scan skips every page."""
+        since = changed.groupBy("user_id").agg(F.min("batch_id").alias("changed_in"))
+        later = self.responses.read().where(F.col("batch_id") > changed.agg(F.min("batch_id")).first()[0])
+        return skew_join(later, since, "user_id").where(F.col("batch_id") > F.col("changed_in"))
+
+    def _as_of(self, requests: DataFrame) -> DataFrame:
+        """Add the totals of the intervals before each request's. The window holds two rows per interval at most."""
+        moments = requests.select("user_id", "batch_id").dropna().distinct()
+        list_order = F.struct(descending(F.col("connection_strength")), "connected_to")
+        gains = (
+            self.connections.read(among=moments.select("user_id").distinct())
+            .groupBy("user_id", "connected_to", "connection_strength")
+            .agg(F.min("batch_id").alias("batch_id"))
+            .groupBy("user_id", "batch_id")
+            .agg(F.count("*").alias("gained"), F.min(list_order).alias("best"))
+        )
+        # Nulls sort first, so a request comes before the gains of its own interval.
+        so_far = Window.partitionBy("user_id").orderBy("batch_id", "gained")
+        totals = gains.unionByName(moments, allowMissingColumns=True).withColumns(
+            {
+                "total_connections": F.sum("gained").over(so_far),
+                "top_connection": F.min("best").over(so_far)["connected_to"],
+            }
+        )
+        return skew_join(requests, totals.where("gained IS NULL"), ["user_id", "batch_id"], "left")
+
+
+def _with_status(answers: DataFrame) -> DataFrame:
+    is_valid = F.col("user_id").isNotNull()
+    total = F.when(is_valid, F.coalesce("total_connections", F.lit(0)))
+    return answers.withColumns({"status": F.when(is_valid, "success").otherwise("error"), "total_connections": total})

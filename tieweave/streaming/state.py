@@ -1,11 +1,13 @@
 """Carrying knowledge from one micro-batch to the next."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.sources.tables import KeyedTable
+from tieweave.folders import Folder
+from tieweave.sources.dataset import ALL_FILES, stream_files
+from tieweave.sources.tables import KeyedTable, VersionedTable
 
 
 def sightings(stream: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:
@@ -24,8 +26,20 @@ def first_sightings(stream: DataFrame, key: Sequence[Column | str]) -> DataFrame
     return sightings(stream, key).where("is_new").drop("is_new")
 
 
-def accumulated(table: KeyedTable, deltas: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
-    """The table's new rows, given one row of ``deltas`` per key. Values are summed, or merged by ``combine``."""
+def with_starting_rows(stream: DataFrame, rows: DataFrame, folder: Folder) -> DataFrame:
+    """The stream, with stored rows added to its very first batch. Columns that either side lacks are null.
+
+    An aggregation then has them in its state, and no batch needs to look into the stored table. The rows are copied
+    to ``folder`` once, so that the first batch can be replayed whatever becomes of their table.
+    """
+    copy = VersionedTable(folder)
+    if not copy.versions():
+        copy.publish(rows)
+    return stream.unionByName(stream_files(folder, "parquet", rows.schema, ALL_FILES), allowMissingColumns=True)
+
+
+def accumulated(table: KeyedTable, deltas: DataFrame) -> DataFrame:
+    """The table's new rows, given one row of ``deltas`` per key, whose values are added to the stored ones."""
     if not table.exists():
         return deltas
     values = [name for name in table.schema.names if name not in table.key]
@@ -33,5 +47,5 @@ def accumulated(table: KeyedTable, deltas: DataFrame, **combine: Callable[[str],
         table.read(among=deltas.select(*table.key))
         .unionByName(deltas)
         .groupBy(*table.key)
-        .agg(*(combine.get(name, F.sum)(name).alias(name) for name in values))
+        .agg(*(F.sum(name).alias(name) for name in values))
     )

@@ -7,40 +7,38 @@ from pyspark.sql import functions as F
 
 from tieweave.folders import Folder
 from tieweave.functions.time import HOUR_MS, floor_to
-from tieweave.operators.edges import CONNECTION_ENDS
-from tieweave.operators.messages import EDGE_MEMBERS, decode_messages, valid_edges
-from tieweave.operators.strength import by_pair, pair_counts, pair_if_valid, pair_totals
+from tieweave.operators.edges import CONNECTION_ENDS, EDGE_ENDS
+from tieweave.operators.messages import decode_messages, valid_edges
+from tieweave.operators.strength import pair_counts, pair_if_valid, pair_totals
 from tieweave.sources.tables import AppendTable, KeyedTable
 from tieweave.streaming.job import AggregateJob, Batch, StreamJob
-from tieweave.streaming.state import accumulated
+from tieweave.streaming.state import with_starting_rows
 
 log = logging.getLogger(__name__)
 
 _STRENGTH = "source_user bigint, friend bigint, connection_strength bigint"
 
 
-class RunningTotals(StreamJob):
-    """One row per ordered pair, starting from a connections table and merged with every batch."""
+class RunningTotals(AggregateJob):
+    """One row per ordered pair, starting from a connections table. A batch reads only its own pairs' state."""
 
     def __init__(self, folder: Folder, connections: DataFrame) -> None:
-        super().__init__(folder)
+        super().__init__(folder, KeyedTable(folder / "totals", f"{_STRENGTH}, last_event_ms bigint", CONNECTION_ENDS))
         self.connections = connections
-        self.totals = KeyedTable(folder / "totals", f"{_STRENGTH}, last_event_ms bigint", CONNECTION_ENDS)
 
     def prepare(self) -> None:
-        if not self.totals.exists():
-            start = pair_totals(self.connections).withColumn("last_event_ms", F.lit(None).cast("long"))
-            self.totals.upsert(start, "start")
+        if not self.table.exists():
+            self.table.seed(pair_totals(self.connections).withColumn("last_event_ms", F.lit(None).cast("long")))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return valid_edges(stream).select(*EDGE_MEMBERS)
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        deltas = by_pair(rows).agg(F.count("*").alias("connection_strength"), F.max("event_ms").alias("last_event_ms"))
-        self.totals.upsert(accumulated(self.totals, deltas, last_event_ms=F.max), batch.label)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
+        messages = valid_edges(stream).selectExpr(*EDGE_ENDS, "1L", "event_ms").toDF(*self.table.schema.names)
+        return (
+            with_starting_rows(messages, self.table.read(), self.progress / "start")
+            .groupBy(*CONNECTION_ENDS)
+            .agg(F.sum("connection_strength"), F.max("last_event_ms"))
+            .toDF(*self.table.schema.names)
+            .where("last_event_ms IS NOT NULL")
+        )
 
 
 class BacklogReplay(StreamJob):
