@@ -72,9 +72,9 @@ class ExactDedup(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The new rows, followed by the state of each digest of theirs that has now been seen more than once."""
         digest = self.digest(self.normalise(F.col(self.text))).alias("digest")
-        rows = stream.select(F.col(self.doc_id).cast("long").alias("doc_id"), *_locator(stream), digest)
+        entry = F.struct(F.col(self.doc_id).cast("long").alias("doc_id"), *_locator(stream)).alias("entry")
         # Both branches read this shuffle, so the texts are scanned and hashed only once.
-        arrivals = rows.repartition(*LOCATOR)
+        arrivals = stream.select(entry, digest).repartition("entry").select("entry.*", "digest")
         first = F.min(F.struct("arrived", "doc_id", *LOCATOR)).alias("first")
         stamped = arrivals.withColumn("arrived", F.current_timestamp())
         state = stamped.groupBy("digest").agg(first, F.count("*").alias("seen"))
