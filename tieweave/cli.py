@@ -58,7 +58,7 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
 
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. The exit status is 2 for wrong usage and 1 for a missing table or a refused value."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tieweave").setLevel(logging.INFO)
     job = jobs[options.job]

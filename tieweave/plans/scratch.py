@@ -36,15 +36,20 @@ def shared_directory(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder that lasts until the enclosing ``scratch_scope`` or else the application ends."""
+def application_folder(spark: SparkSession) -> Folder:
+    """The scratch space of this application, which lasts as long as it does."""
     application = spark.sparkContext.applicationId
     if application not in _roots:
         root = Folder(spark, shared_directory(spark)).new_child("tieweave")
         root.create()
         root.remove_at_exit()
         _roots[application] = root.path
-    folder = Folder(spark, _roots[application]).new_child(label)
+    return Folder(spark, _roots[application])
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder that lasts until the enclosing ``scratch_scope`` or else the application ends."""
+    folder = application_folder(spark).new_child(label)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder
