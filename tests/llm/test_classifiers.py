@@ -21,7 +21,9 @@ SYLLABLES = {"aa": "ba be di do ka le".split(), "bb": "sch ung ö ber ein ka".sp
 
 
 def junk(seed, words=120):
-    return [" | ", "$$$ ", "!! "][seed % 3].join(prose(words, seed).split())
+    if seed % 4 == 3:
+        return "".join(f"{word} " * 12 for word in prose(words // 12, seed).split())
+    return [" | ", "$$$ ", "!! "][seed % 4].join(prose(words, seed).split())
 
 
 def abusive(text, seed):
@@ -82,7 +84,7 @@ def test_gradients_match_finite_differences():
 
     def loss(net):
         pooled = (net.embedding[windows].reshape(30, 4, -1) @ net.filters).max(axis=0)
-        logits = np.maximum(pooled @ net.hidden + net.hidden_bias, 0) @ net.output + net.output_bias
+        logits = np.tanh(pooled @ net.hidden + net.hidden_bias) @ net.output + net.output_bias
         agreement = sigmoid(logits.reshape(2, 2).mean(axis=1) * (2 * labels - 1))
         return -np.log(LABEL_NOISE + (1 - 2 * LABEL_NOISE) * agreement).mean()
 

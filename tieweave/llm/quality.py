@@ -3,6 +3,8 @@
 A text is covered by overlapping chunks. Learned filters slide over the embedded bytes of a chunk and are
 max-pooled; a hidden layer turns what they found, or failed to find, into the chunk's log-odds. The mean over
 the chunks, weighted by their length, gives the text's probability.
+
+Max-pooling cannot count, so a byte has a second embedding for where the text repeats what it has just said.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ CHUNK_BYTES, CHUNK_STRIDE = 256, 240
 EMBEDDING_SIZE, FILTER_WIDTH, FILTERS, HIDDEN_UNITS = 8, 4, 32, 16
 
 _PADDING = 256
+_SYMBOLS = 2 * (_PADDING + 1)
+_LONGEST_PERIOD = 24
 _CHUNKS_AT_ONCE = 24
-_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 48, 3
+_TEXTS_PER_STEP, _SHORTENED_PER_STEP, _CHUNKS_PER_TEXT = 48, 4, 3
 
 
 class ByteNetwork(NamedTuple):
@@ -62,13 +66,13 @@ class ByteNetwork(NamedTuple):
         logits = (active @ self.output + self.output_bias).reshape(len(labels), -1)
 
         by_logit = np.repeat(noisy_loss_slope(logits.mean(axis=1), labels), logits.shape[1]) / logits.size
-        by_hidden = np.outer(by_logit, self.output) * (active > 0)
+        by_hidden = np.outer(by_logit, self.output) * (1 - active**2)
         by_pooled = by_hidden @ self.hidden.T
         # Only the window that won a filter's pooling has any influence.
         winners = windows[responses.argmax(axis=0), np.arange(len(pooled))[:, None]]
         by_filters = np.einsum("cfi,cf->if", self.embedding[winners].reshape(*pooled.shape, -1), by_pooled)
         by_inputs = (by_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
-        by_embedding = np.stack([np.bincount(winners.ravel(), column, _PADDING + 1) for column in by_inputs.T], axis=1)
+        by_embedding = np.stack([np.bincount(winners.ravel(), column, _SYMBOLS) for column in by_inputs.T], axis=1)
         return ByteNetwork(
             by_embedding, by_filters, pooled.T @ by_hidden, by_hidden.sum(axis=0), by_logit @ active, by_logit.sum()
         )
@@ -78,7 +82,7 @@ class ByteNetwork(NamedTuple):
         return (inputs @ self.filters).reshape(*windows.shape[:2], FILTERS)
 
     def _activate(self, pooled: np.ndarray) -> np.ndarray:
-        return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
+        return np.tanh(pooled @ self.hidden + self.hidden_bias)
 
 
 def train_quality(
@@ -124,6 +128,9 @@ def fit_network(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0)
         drawn = random.integers(len(labels), size=_TEXTS_PER_STEP)
         first, ends = np.repeat(offsets[drawn], _CHUNKS_PER_TEXT), np.repeat(offsets[drawn + 1], _CHUNKS_PER_TEXT)
         starts = random.integers(first, np.maximum(ends - CHUNK_BYTES, first), endpoint=True)
+        # Very short texts are too rare to learn from, so some chunks are cut short to stand in for them.
+        lengths = np.repeat(CHUNK_BYTES ** random.random(_SHORTENED_PER_STEP), _CHUNKS_PER_TEXT).astype(int)
+        ends[: len(lengths)] = np.minimum(ends[: len(lengths)], starts[: len(lengths)] + lengths)
         return network.gradients(_windows(padded, starts, ends), labels[drawn])
 
     descend(network, gradients, steps, rate=0.01)
@@ -134,11 +141,11 @@ def _initial_network(random: np.random.Generator, prior: float) -> ByteNetwork:
     inputs = FILTER_WIDTH * EMBEDDING_SIZE
     hidden = random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS))
     weights = ByteNetwork(
-        embedding=random.normal(0, 0.3, (_PADDING + 1, EMBEDDING_SIZE)),
+        embedding=random.normal(0, 0.3, (_SYMBOLS, EMBEDDING_SIZE)),
         filters=random.normal(0, inputs**-0.5, (inputs, FILTERS)),
-        # Maxima are all positive, so a unit whose weights had a negative sum would never be active.
+        # Maxima are all positive, so a unit would start out saturated unless its weights add up to zero.
         hidden=hidden - hidden.mean(axis=0),
-        hidden_bias=np.full(HIDDEN_UNITS, 0.1),
+        hidden_bias=np.zeros(HIDDEN_UNITS),
         output=np.zeros(HIDDEN_UNITS),
         output_bias=np.array(prior),
     )
@@ -148,5 +155,16 @@ def _initial_network(random: np.random.Generator, prior: float) -> ByteNetwork:
 def _windows(padded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The bytes under a filter, by position and chunk. Beyond its text, a chunk reads the final padding symbol."""
     places = np.arange(CHUNK_BYTES)[:, None] + starts
-    symbols = padded[np.where(places < ends, places, -1)].astype(np.intp)
-    return sliding_window_view(symbols, FILTER_WIDTH, axis=0)
+    chunks = padded[np.where(places < ends, places, -1)]
+    return sliding_window_view((2 * chunks + _repeats(chunks)).astype(np.intp), FILTER_WIDTH, axis=0)
+
+
+def _repeats(chunks: np.ndarray) -> np.ndarray:
+    """Whether the 16 bytes up to each position also occur a short period earlier in its chunk."""
+    runs = chunks.astype(np.uint32)
+    for width in (1, 2, 4, 8):
+        runs = runs[:-width] * np.uint32(pow(_PADDING + 7, width, 2**32)) + runs[width:]
+    repeats = np.zeros(chunks.shape, bool)
+    for period in range(1, _LONGEST_PERIOD + 1):
+        repeats[period - len(runs) :] |= runs[period:] == runs[:-period]
+    return repeats
