@@ -50,6 +50,10 @@ LAYOUTS = {
         </div><div class="k7">{ABOUT}<ul>{LINKS}</ul></div><div class="k8">{LEGAL}</div></body></html>""",
     "table": f"""<HTML><BODY><TABLE><TR><TD><UL>{LINKS}</UL><TD>{STORY}<TR><TD COLSPAN=2>{LEGAL}</TABLE>""",
     "inside a form": f"<body><form id=f><nav><ul>{LINKS}</ul></nav><div id=content>{STORY}</div></form></body>",
+    "joined and idle names": f"""<body><div class="topnav"><ul>{LINKS}</ul></div><div class="layout with-sidebar">
+        <article class="post has-comments">{HEADING}{OPENING}<div class="adbox">{NOTICE}</div>{ENDING}</article></div>
+        <div class="commentsection">{f"<p>{REMARK}</p>" * 6}</div><div class="sitefooter">{LEGAL}</div></body>""",
+    "line breaks": f"<body><ul>{LINKS}</ul><div>{HEADING}{'<br><BR />'.join(PARAGRAPHS)}</div></body>",
     "nothing else": f"<html><body>{STORY}</body></html>",
 }
 

@@ -10,7 +10,7 @@ from tieweave.llm.arrays import sigmoid
 
 _BINS = 32
 _RIDGE = 2.0
-_ROWS_PER_TREE = 8000
+_ROWS_PER_TREE = 12_000
 _FEATURE_SHARE = 0.6
 
 
@@ -34,7 +34,7 @@ class BoostedTrees(NamedTuple):
 
     @classmethod
     def fit(
-        cls, columns: np.ndarray, labels: np.ndarray, count: int = 80, depth: int = 5, rate: float = 0.3
+        cls, columns: np.ndarray, labels: np.ndarray, count: int = 100, depth: int = 6, rate: float = 0.3
     ) -> BoostedTrees:
         """Take Newton steps on the log loss. Each tree sees some of the features, and rows drawn by their error."""
         random = np.random.default_rng(0)

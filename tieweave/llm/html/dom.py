@@ -20,6 +20,7 @@ _TOKEN = re.compile(
     r"""|(/?[a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_BLANK_LINE = re.compile(r"<br ?/?>\s*<br ?/?>", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 _COLUMNS = ("parent", "depth", "kind", "hints", "style", "label", "chars", "link_chars", "stops")
 
@@ -86,7 +87,7 @@ class _PageReader:
         nodes.append((len(nodes), 0, markup.ROOT, 0, 0, 0, 0, 0, 0))
 
     def read(self, page: str) -> None:
-        first, *tokens = _TOKEN.split(page.removeprefix("\N{BYTE ORDER MARK}"))
+        first, *tokens = _TOKEN.split(_BLANK_LINE.sub("<hr>", page.removeprefix("\N{BYTE ORDER MARK}")))
         self._pending.append(first)
         for tag, attributes, text in zip(tokens[1::4], tokens[2::4], tokens[3::4]):
             if tag and tag[0] == "/":

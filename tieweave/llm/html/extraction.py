@@ -23,7 +23,7 @@ from tieweave.llm.html.layouts import annotated_pages
 from tieweave.llm.samples import draw_sample
 from tieweave.llm.workers import map_texts, whole_text
 
-_LAYOUT_PAGES = 1200
+_LAYOUT_PAGES = 2000
 _BLOCK_BYTES = 2**20
 
 
@@ -34,7 +34,8 @@ def train_extractor(
 
     Wanted elements carry ``data-extract="keep"``, and unwanted ones inside them ``data-extract="drop"``.
     """
-    pages, _ = draw_sample(annotated.select(whole_text(html).alias("text"), F.lit(1).alias("label")), max_pages, max_bytes)
+    rows = annotated.select(whole_text(html).alias("text"), F.lit(1).alias("label"))
+    pages, _ = draw_sample(rows, max_pages, max_bytes)
     return fit_extractor([*pages.to_pylist(), *annotated_pages(_LAYOUT_PAGES)])
 
 

@@ -62,7 +62,7 @@ def _siblings(forest: Forest, chars: np.ndarray, runs: np.ndarray, links: np.nda
     neighbours = [
         np.where(exists, values[neighbour], _ABSENT)
         for exists, neighbour in ((rank > 0, previous), (rank < count - 1, following))
-        for values in (chars, links, forest.kind)
+        for values in (chars, links, forest.kind, forest.hints & markup.CLUTTER > 0)
     ]
 
     _, look, looks = np.unique(family << 32 | forest.style, return_inverse=True, return_counts=True)
@@ -74,8 +74,7 @@ def _siblings(forest: Forest, chars: np.ndarray, runs: np.ndarray, links: np.nda
 
 def _attributes(forest: Forest, share: np.ndarray) -> list:
     """Per purpose, the share of the page under the nearest element that hints at it: wrappers carry idle hints."""
-    clutter_bits = sum(markup.HINTS.values()) & ~markup.CONTENT
-    bits = np.array([*markup.HINTS.values(), markup.CONTENT, clutter_bits])
+    bits = np.array([*markup.HINTS.values(), markup.CONTENT, markup.CLUTTER])
     nearest = _nearest(forest, (forest.hints[:, None] & bits) > 0).T
     article, (content, clutter) = nearest[list(markup.HINTS).index("article")], nearest[-2:]
     titles = forest.subtree_sum(forest.kind == markup.TITLE)

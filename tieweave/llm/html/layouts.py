@@ -16,7 +16,10 @@ from tieweave.llm.html.markup import ANNOTATION, PURPOSES
 _KEEP, _DROP = f' {ANNOTATION}="keep"', f' {ANNOTATION}="drop"'
 
 # Class names of wrappers around whole pages, some of which hint at what they merely contain.
-_WRAPPER_NAMES = "page wrapper container row layout site has-sidebar with-ads content-wrap main-wrap nav-open".split()
+_WRAPPER_NAMES = "page wrapper container row layout site sidebar-left ads-on content-wrap main-wrap nav-open".split()
+
+# Class names that articles carry although they sound like clutter.
+_IDLE_NAMES = "comments-open author-ann sponsored share-enabled sidebar-right".split()
 
 
 def annotated_pages(count: int, seed: int = 0) -> list[str]:
@@ -31,20 +34,22 @@ class _Page:
         self._dice = dice
         self._semantic, self._named = dice.choice([(0.95, 0.8), (0.7, 0.4), (0, 1), (0, 0.8), (0, 0), (0.1, 0.2)])
         self._paragraph_tag = "div" if self._chance(0.12) else "p"
+        self._paragraph_words = dice.choice([40, 100, 300, 300])
         self._stops = 0 if self._chance(0.1) else dice.uniform(0.03, 0.2)
         self._links = dice.choice([0, 0, 0.2, 0.6])
         self._classless = self._chance(0.3)
 
     def html(self) -> str:
         outside = [self._maybe(0.25, self._teasers), self._maybe(0.5, self._comments), self._maybe(0.2, self._form)]
-        column = self._maybe(0.2, self._menu) + self._maybe(0.3, self._advert) + self._article() + self._any_order(outside)
+        lead = self._maybe(0.2, self._menu) + self._maybe(0.3, self._advert)
+        column = lead + self._article() + self._any_order(outside)
         columns = [self._box("content", column) if self._chance(0.4) else self._wrapped(column)]
         columns += [self._maybe(0.55, self._sidebar), self._maybe(0.1, self._sidebar)]
         if self._chance(0.1):
             middle = f"<table><tr>{self._any_order([f'<td>{part}</td>' for part in columns if part])}</tr></table>"
         else:
             middle = self._wrapped(self._any_order(columns))
-        top = [self._maybe(0.7, self._header), self._maybe(0.6, self._menu), self._maybe(0.3, self._notice)]
+        top = [self._maybe(0.7, self._header), self._maybe(0.6, self._menu), self._maybe(0.4, self._notice)]
         bottom = [self._maybe(0.2, self._advert), self._maybe(0.9, self._footer), self._maybe(0.2, self._notice)]
         body = self._article() if self._chance(0.06) else self._wrapped(self._any_order(top) + middle + "".join(bottom))
         if self._chance(0.03):
@@ -62,20 +67,24 @@ class _Page:
             tag, size = self._dice.choice(["section", "div"]), self._dice.randint(1, 5)
             blocks = [f"<{tag}>{''.join(blocks[at : at + size])}</{tag}>" for at in range(0, len(blocks), size)]
         body = "".join(blocks)
+        if self._chance(0.06):
+            body = self._block("div", "<br><br>".join(self._prose(3, 200) for _ in blocks))
         if self._chance(0.35):
             body = f"<div{self._name(self._dice.choice(['article', 'content']))}>{body}</div>"
 
-        head = self._block("h1" if self._chance(0.85) else "h2", self._prose(1, 16)) if self._chance(0.85) else ""
+        head = self._block("h1" if self._chance(0.85) else "h2", self._prose(1, 16)) if self._chance(0.8) else ""
         if self._named and self._chance(0.25):
             head += f'<p class="{self._dice.choice(["byline", "post-meta", "author"])}">{self._words(2, 8)}</p>'
         if head and self._chance(0.2):
             head = self._box("header", head)
-        tail = self._maybe(0.2, self._tools) + self._maybe(0.1, self._comments) + self._maybe(0.08, self._teasers)
+        tail = self._maybe(0.2, self._tools) + self._maybe(0.15, self._comments) + self._maybe(0.08, self._teasers)
         if self._chance(self._semantic * 0.15):
             tail += f"<footer>{self._prose(3, 30)}</footer>"
         if self._chance(0.08):
             return head + self._box("article", body + tail)
         whole = head + body + tail
+        if self._named and self._chance(0.06):
+            return f'<article class="post {self._dice.choice(_IDLE_NAMES)}">{whole}</article>'
         return whole if self._chance(0.08) else self._box("article" if self._chance(0.75) else "content", whole)
 
     def _body_block(self) -> str:
@@ -95,7 +104,7 @@ class _Page:
         return self._paragraph()
 
     def _paragraph(self) -> str:
-        text = self._prose(1, 12) if self._chance(0.15) else self._prose(10, 300)
+        text = self._prose(1, 12) if self._chance(0.15) else self._prose(10, self._paragraph_words)
         if self._chance(0.03):
             inline = self._dice.choice(['span class="ad"', "span hidden", "button"])
             text += f" <{inline}{_DROP}>{self._words(1, 10)}</{inline.split()[0]}> {self._prose(1, 60)}"
@@ -116,7 +125,7 @@ class _Page:
         return self._box("footer", self._any_order([text, self._maybe(0.5, lambda: self._link_list(3))]))
 
     def _notice(self) -> str:
-        answer = self._dice.choice(["", f" {self._link()}", f"<button>{self._words(1, 3)}</button>"])
+        answer = self._dice.choice(["", "", f" {self._link()}", f"<button>{self._words(1, 3)}</button>"])
         return self._box("notice", self._loose(self._words(6, 70)) + answer)
 
     def _advert(self) -> str:
@@ -127,9 +136,9 @@ class _Page:
 
     def _aside(self) -> str:
         if self._chance(max(self._named, self._semantic)):
-            tag = "aside" if self._semantic else "div"
-            name = self._name(self._dice.choice(["sidebar", "notice"]), 0.3 if self._semantic else 1)
-            return f"<{tag}{name}>{self._loose(self._prose(4, 60))}</{tag}>"
+            tag, text = self._dice.choice(["aside" if self._semantic else "div", "div", "p"]), self._prose(4, 60)
+            name = self._name(self._dice.choice(["sidebar", "notice", "form", "advert"]), 0.3 if tag == "aside" else 1)
+            return f"<{tag}{name}>{text if tag == 'p' else self._loose(text)}</{tag}>"
         return self._box("sidebar", self._heading() + self._link_list(10))
 
     def _hidden(self) -> str:
@@ -149,7 +158,8 @@ class _Page:
         def widget() -> str:
             about = self._series(1, 2, lambda: f"<p>{self._prose(8, 90)}</p>")
             content = self._heading() + self._dice.choice([about, self._link_list(9), self._link_list(3)])
-            return self._dice.choice([content, f"<div>{content}</div>", self._advert(), self._teasers()])
+            boxed = self._box("article", content) if self._chance(0.25) else f"<div>{content}</div>"
+            return self._dice.choice([content, boxed, boxed, self._advert(), self._teasers()])
 
         return self._box("sidebar", self._series(1, 3, widget))
 
@@ -166,17 +176,18 @@ class _Page:
         author_tag, name = self._dice.choice(["div", "p", "h4", "span", "b"]), self._name("comments")
         linked, nested, answerable = self._chance(0.5), self._chance(0.3), self._chance(0.4)
         told = self._chance(max(self._named, self._semantic))
-        signed = not told or self._chance(0.7)
+        signed, bare = not told or self._chance(0.7), told and self._chance(0.2)
 
         def comment() -> str:
             author = f"<{author_tag}>{self._link() if linked else self._words(1, 5)}</{author_tag}>" * signed
             text = self._series(1, 2, lambda: f"<p>{self._prose(4, 150)}</p>")
             text = f"<div{self._name('content', self._named / 2)}>{text}</div>" if nested else text
-            return f"<{tag}{name}>{author}{text}{self._link(1) * answerable}</{tag}>"
+            return text if bare else f"<{tag}{name}>{author}{text}{self._link(1) * answerable}</{tag}>"
 
         thread = self._series(1 if told else 2, 10, comment)
-        thread = self._heading() + (f"<ol>{thread}</ol>" if tag == "li" else thread) + self._maybe(0.3, self._form)
-        return f"<section{self._name('comments', told)}>{thread}</section>"
+        thread = (f"<ol>{thread}</ol>" if tag == "li" else thread) + self._maybe(0.3, self._form)
+        opening = [f"<section{self._name('comments', told)}>", self._heading()]
+        return f"{self._any_order(opening) if told else ''.join(opening)}{thread}</section>"
 
     def _box(self, purpose: str, content: str) -> str:
         tags = PURPOSES[purpose][0].split()

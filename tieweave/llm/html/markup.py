@@ -47,13 +47,13 @@ STOPS = ".,。、"
 PURPOSES = {
     "article": ("article", "article entry post story prose"),
     "content": ("main", "content main body text"),
-    "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar skip toc"),
-    "header": ("header", "header head masthead topbar logo brand"),
+    "menu": ("nav menu", "nav navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar skip toc"),
+    "header": ("header", "header head masthead logo brand"),
     "footer": ("footer address", "footer foot contentinfo copyright legal colophon imprint"),
-    "sidebar": ("aside", "sidebar side aside rail widget complementary related recommended popular trending teaser"),
+    "sidebar": ("aside", "side aside rail widget complementary related recommended popular trending teaser"),
     "notice": ("dialog", "cookie cookies consent gdpr notice banner alert modal popup overlay dialog paywall disclaimer"),
-    "advert": ("", "ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo"),
-    "comments": ("", "comment comments commentlist reply replies responses discussion disqus feedback"),
+    "advert": ("", "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo"),
+    "comments": ("", "comment comments reply replies responses discussion disqus feedback"),
     "form": ("form fieldset", "form search newsletter subscribe signup login"),
     "tools": ("", "share sharing social tags meta byline author print"),
     "control": ("button select label", "button btn"),
@@ -61,12 +61,22 @@ PURPOSES = {
 }
 HINTS = {purpose: 1 << place for place, purpose in enumerate(PURPOSES)}
 CONTENT = HINTS["article"] | HINTS["content"]
+CLUTTER = sum(HINTS.values()) & ~CONTENT
 
 # An inline element becomes a node only with one of these, as it may then have to be cut out of its block.
 INLINE_CLUTTER = HINTS["advert"] | HINTS["notice"] | HINTS["control"] | HINTS["hidden"]
 
 _TAG_HINTS = {tag: HINTS[purpose] for purpose, (tags, _) in PURPOSES.items() for tag in tags.split()}
 _WORD_HINTS = {word: HINTS[purpose] for purpose, (_, words) in PURPOSES.items() for word in words.split()}
+
+# Words that are often written together with one of those, as in "topnav" and "adbox".
+_FILLERS = "top bottom left right site page user inline bar box area block list section unit wrap wrapper container"
+_WORD_HINTS |= dict.fromkeys(_FILLERS.split(), 0)
+_LONGEST_WORD = max(map(len, _WORD_HINTS))
+
+# A class that tells what an element contains or is filed under, and not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S+")
+
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -79,9 +89,20 @@ def describe(tag: str, attributes: str) -> tuple[int, int, int | None]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hints = _TAG_HINTS.get(tag, 0)
     for name in values.keys() & _NAMING_ATTRIBUTES:
-        for word in _WORD.findall(values[name]):
-            hints |= _WORD_HINTS.get(word.lower(), 0)
+        for word in _WORD.findall(_DESCRIPTIVE_CLASS.sub("", values[name])):
+            hints |= _hints_of(word.lower())
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
         hints |= HINTS["hidden"]
     style = zlib.crc32(" ".join([tag, *values.get("class", "").split()[:1]]).encode())
     return hints, style, {"keep": 1, "drop": 0}.get(values.get(ANNOTATION))
+
+
+@lru_cache(maxsize=4096)
+def _hints_of(word: str) -> int:
+    """The hints of a known word, or of two that are written as one."""
+    if word in _WORD_HINTS:
+        return _WORD_HINTS[word]
+    for cut in range(_LONGEST_WORD + 1):
+        if word[:cut] in _WORD_HINTS and word[cut:] in _WORD_HINTS:
+            return _WORD_HINTS[word[:cut]] | _WORD_HINTS[word[cut:]]
+    return 0
