@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import tieweave
 from tieweave.llm.arrays import offsets_of
-from tieweave.plans.scratch import scratch_folder
+from tieweave.plans.scratch import application_folder
 
 # A row's number within its block fits into the top bits of a 64-bit sort key.
 ROW_BITS = 12
@@ -34,7 +34,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    target = scratch_folder(spark, "library") / "tieweave-modules.zip"
+    target = application_folder(spark) / "tieweave-modules.zip"
     target.write_bytes(content.getvalue())
     context.addPyFile(target.uri())
     _supplied_applications.add(context.applicationId)
