@@ -2,6 +2,7 @@
 
 import logging
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,9 @@ from tieweave.session import build_session, overridden
 # Tests plan thousands of queries on a few rows each, which never repays the JVM's optimising compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# Spark gives up on a stage that has failed four times in a row.
+_LOSSES = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,6 +46,26 @@ def cluster_plans(spark):
         yield
 
 
+@pytest.fixture
+def losing_executor(spark):
+    context, finished = spark.sparkContext._jsc, threading.Event()
+    services = context.sc().env()
+
+    def lose_everything_repeatedly():
+        for _ in range(_LOSSES):
+            if finished.wait(1):
+                return
+            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+            for cached in context.getPersistentRDDs():
+                services.blockManager().master().removeRdd(cached, False)
+
+    thread = threading.Thread(target=lose_everything_repeatedly)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

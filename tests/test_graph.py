@@ -128,6 +128,14 @@ def test_the_fans_of_shared_hubs_are_not_all_paired(spark):
     assert suggestions.contenders(links, 10).count() < 25 * fans
 
 
+def test_contenders_grow_with_the_fans_of_twenty_shared_hubs_and_not_with_their_square(spark):
+    def contenders_of(fans):
+        hubs = "explode(array_distinct(transform(sequence(1, 3), choice -> pmod(xxhash64(id, choice), 20)))) AS user_a"
+        return suggestions.contenders(spark.range(20, 20 + fans).selectExpr(hubs, "id AS user_b"), 10).count()
+
+    assert contenders_of(12_000) < 4.5 * contenders_of(3000)
+
+
 @pytest.mark.parametrize("min_jaccard, min_common", [(0.5, 5), (0.3, 3), (1.0, 1)])
 def test_no_similar_pair_is_missed(cluster_plans, links, min_jaccard, min_common):
     pairs = [(a, b, len(GRAPH[a] & GRAPH[b]), len(GRAPH[a] | GRAPH[b])) for a, b in combinations(sorted(GRAPH), 2)]

@@ -1,36 +1,11 @@
 """Results stay whole when the shuffle files and cached blocks of an executor vanish in the middle of a job."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_matches_sql
 from tieweave.cli import JOBS
 from tieweave.jobs import sql
 
-# Spark gives up on a stage that has failed four times in a row.
-LOSSES = 3
-
-
-@pytest.fixture
-def losing_executor(spark):
-    context, finished = spark.sparkContext._jsc, threading.Event()
-    services = context.sc().env()
-
-    def lose_everything_repeatedly():
-        for _ in range(LOSSES):
-            if finished.wait(1):
-                return
-            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-            for cached in context.getPersistentRDDs():
-                services.blockManager().master().removeRdd(cached, False)
-
-    thread = threading.Thread(target=lose_everything_repeatedly)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize("name", ["neighbour_profile", "label_communities", "stream_trending_users"])
 def test_sliced_windows_loops_and_streams_recover(spark, cluster_plans, small_data, losing_executor, name):

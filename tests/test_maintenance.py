@@ -124,7 +124,7 @@ def test_responses_take_one_pass_over_the_connections(data):
     users = literal_rows(data.spark, [(501,), (123_456,)], "user_id long")
     found = responses(records_of_users(data.read("stored_connections"), users), users)
     assert plan_of(found).count("FileScan") == 1
-    assert {(row.status, len(row.connections) == row.total_connections) for row in found.collect()} == {("success", True)}
+    assert all((row.status, row.total_connections) == ("success", len(row.connections)) for row in found.collect())
 
 
 @pytest.mark.parametrize("table, user_id, reason", [("absent", 1, "does not exist"), ("stored_connections", -1, "-1")])

@@ -79,7 +79,8 @@ class Adjacency:
         Rows whose ``count`` is known to be small are broadcast, and only their users' arcs are read.
         """
         if count is not None and count <= FEW_VALUES:
-            delivered = self._cached.where(among(state, "user_id")).join(F.broadcast(state), "user_id")
+            own_arcs = self._cached.where(among(state.coalesce(1), "user_id"))
+            delivered = own_arcs.join(F.broadcast(state), "user_id")
         else:
             if self._shards is not None:
                 state = state.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))

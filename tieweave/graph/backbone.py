@@ -25,7 +25,8 @@ def spanning_forest(weighted_links: DataFrame) -> DataFrame:
     while remaining["count"]:
         with planned_for(weighted_links.sparkSession, 2 * remaining["count"]):
             leaving = remaining.rows.select(each_end(LINK_ENDS), F.struct("link", *LINK_ENDS).alias("option"))
-            best = materialize(leaving.groupBy("user_id").agg(F.min("option").alias("best")).select("best.*").distinct())
+            choices = leaving.groupBy("user_id").agg(F.min("option").alias("choice"))
+            best = materialize(choices.select("choice.*").distinct())
             merged = between_users(relabel_ends(remaining.rows, component_labels(best.select(*LINK_ENDS))), LINK_ENDS)
             between_trees = merged.groupBy(*unordered(LINK_ENDS)).agg(F.min("link").alias("link"))
             remaining = remaining.replaced_by(between_trees, count=F.count("*"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +40,8 @@ class Frontier:
     def lower_to(self, offers: DataFrame) -> None:
         """Take a step: the offers that beat what is known of their key become the frontier."""
         known = self._logged(offers).withColumn("is_known", F.lit(True))
-        beats = (f"NOT min({name}) <=> min(if(is_known, {name}, null))" for name in self.values)
-        merged = self._least(known.unionByName(offers, allowMissingColumns=True), F.expr(" OR ".join(beats)).alias("fell"))
+        fell = F.expr(" OR ".join(f"NOT min({name}) <=> min(if(is_known, {name}, null))" for name in self.values))
+        merged = self._least(known.unionByName(offers, allowMissingColumns=True), fell.alias("fell"))
         self._log.append(_saved(merged.where("fell").drop("fell")))
         if len(self._log) > _MOST_PARTS:
             self._fold()

@@ -16,7 +16,8 @@ def separation(links: DataFrame, centres: DataFrame) -> DataFrame:
     def one_hop_on(delivered: DataFrame) -> DataFrame:
         return delivered.withColumn("route", F.expr("struct(route.hops + 1 AS hops, sender AS via_user)"))
 
-    start = centres.selectExpr("centre_id", "centre_id AS user_id", "struct(0 AS hops, bigint(null) AS via_user) AS route")
+    at_home = "struct(0 AS hops, bigint(null) AS via_user) AS route"
+    start = centres.selectExpr("centre_id", "centre_id AS user_id", at_home)
     with Adjacency(from_each_end(links), arc_bytes=centres.count() * NARROW_ROW_BYTES) as adjacency:
         return relax(adjacency, start, ["route"], one_hop_on).select("centre_id", "user_id", "route.*")
 

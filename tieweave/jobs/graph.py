@@ -5,7 +5,6 @@ do not matter, and self-loops and edges without both ids are ignored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieweave.graph import (
     backbone,

@@ -147,7 +147,7 @@ def incremental_components(
     """Island assignments, updated as streamed edges add users and merge islands.
 
     One row per linked user, with the smallest id on its island before the stream (null for a newcomer) and now. A
-    batch rewrites only the users whose island it renames.
+    batch writes only its newcomers and the islands that it renames.
     """
     data = Dataset(spark, data_dir)
     return feed.run(IncrementalComponents(output_folder(spark, output), data.read("initial_edges")), data)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tieweave.graph.adjacency import ARC_ENDS, Adjacency, repeat, with_own_arcs
 from tieweave.operators.edges import from_each_end
+from tieweave.plans.loops import NARROW_ROW_BYTES
 from tieweave.plans.scratch import materialize
 from tieweave.plans.skew import skew_join
 
@@ -36,7 +37,7 @@ def embed_users(
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     normalised = [f"{axis} / length AS {axis}" for axis in axes]
     noise = [f"xxhash64({seed}, '{axis}', user_id) / {2.0**63}D AS {axis}" for axis in axes]
-    with Adjacency(pulls) as adjacency:
+    with Adjacency(pulls, arc_bytes=NARROW_ROW_BYTES + 8 * dimensions) as adjacency:
 
         def step(vectors: DataFrame) -> DataFrame:
             summed = adjacency.send(vectors).groupBy("user_id").agg(*sums)

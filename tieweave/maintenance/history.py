@@ -24,6 +24,7 @@ class EdgeHistory:
 
     def seed(self, edges: DataFrame) -> None:
         """Copy the stored edges as they are, unless that has been done."""
+        self.table.check_existing()
         self.table.append(edges.withColumn("origin", F.lit("history")), "history")
 
     def absorb(self, messages: DataFrame) -> None:
