@@ -20,7 +20,8 @@ def rendered(turns):
 def digests(conv_id, turns):
     replies = "".join(text for role, text in turns if role == "assistant")
     transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return conv_id, len(turns), sha256(transcript.encode()).hexdigest(), len(replies), sha256(replies.encode()).hexdigest()
+    of_turns, of_replies = (sha256(text.encode()).hexdigest() for text in (transcript, replies))
+    return conv_id, len(turns), of_turns, len(replies), of_replies
 
 
 def conversation(conv_id, turns):
@@ -31,7 +32,8 @@ def test_every_reply_is_an_example_in_which_only_it_is_trainable(spark):
     turns = [("system", "Be brief"), ("user", "Hi 😀"), ("assistant", "Héllo"), ("assistant", ""), ("user", "Bye")]
     rows = frame(spark, TURNS, conversation(1, turns))
     found = sorted(expand_replies(rows, keep_unanswered=True).collect())
-    assert [(row.n_turns, row.text, row.is_last) for row in found] == [(n, rendered(turns[:n]), n == 5) for n in (3, 4, 5)]
+    assert [(row.n_turns, row.text) for row in found] == [(end, rendered(turns[:end])) for end in (3, 4, 5)]
+    assert [row.is_last for row in found] == [False, False, True]
     assert [row.text[row.loss_start :][: row.loss_length] for row in found] == ["Héllo", "", ""]
     assert sorted(expand_replies(rows).collect()) == found[:2]
 
@@ -42,9 +44,10 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark, template):
     texts = ["".join(dice.choices(parts, k=dice.randrange(8))) for _ in range(500)]
     text = F.col("text")
     twice = F.concat(template.render(text, text), template.render(F.lit(""), text))
-    for row in frame(spark, "text string", list(zip(texts))).select(text, template.escape(text), template.parse(twice)).collect():
-        assert not any(control in row[1] for control in template.controls)
-        assert row[2] == [(row[0], row[0]), ("", row[0])]
+    found = frame(spark, "text string", list(zip(texts))).select(text, template.escape(text), template.parse(twice))
+    for original, escaped, turns in found.collect():
+        assert not any(control in escaped for control in template.controls)
+        assert turns == [(original, original), ("", original)]
 
 
 def test_odd_conversations_can_be_read_back(spark):

@@ -1,4 +1,4 @@
-"""Quality, toxicity and language, judged on texts that the models have not seen."""
+"""Quality, toxicity and language, judged on made-up texts that the models have not seen."""
 
 import random
 from collections import Counter

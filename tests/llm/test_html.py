@@ -1,4 +1,4 @@
-"""Extraction on hand-written pages, none of which the model has been trained on."""
+"""Extraction on pages that are made up for the tests, none of which the model has been trained on."""
 
 import itertools
 
@@ -64,7 +64,7 @@ MARKUP = [
     ("<p><b>left open<p>next</b></i> one</span>", "left open\n\nnext one"),
     ('<p>be<script>var t="</p><p>x";</script>fore<!-- <p>x</p> --><style>p{}</style></p>', "before"),
     ("<p>seen <span hidden>unseen</span> again</p><p style='display: none'>unseen</p>", "seen again"),
-    ("<h2>Fares</h2><ul><li>Adults pay two coins<li>Hens ride free</ul>", "Fares\n\nAdults pay two coins\n\nHens ride free"),
+    ("<h2>Fares</h2><ul><li>Adults pay<li>Hens ride free</ul>", "Fares\n\nAdults pay\n\nHens ride free"),
     (f"<p>number &#{'9' * 5000};</p>", "number \N{REPLACEMENT CHARACTER}"),
 ]
 
@@ -85,7 +85,8 @@ def test_markup_becomes_plain_blocks(markup, text):
 
 
 def test_long_and_deep_pages_are_read_whole():
-    assert extracted(f"<article>{HEADING}{OPENING * 10_000}</article>") == "\n\n".join([TITLE, *PARAGRAPHS[:2] * 10_000])
+    blocks = extracted(f"<article>{HEADING}{OPENING * 10_000}</article>").split("\n\n")
+    assert blocks == [TITLE, *PARAGRAPHS[:2] * 10_000]
     assert extracted(f"<nav><ul>{LINKS}</ul></nav>{'<div>' * 5000}<article>{STORY}") == ARTICLE
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import library_tokenizer
 from tests.support import assert_rows
+from tieweave import cli
 from tieweave.llm import jobs
 from tieweave.plans.scratch import materialize
 from tieweave.sources.dataset import Dataset
@@ -61,12 +62,26 @@ def test_digests_of_the_round_trip(spark, small_data):
     assert_rows(jobs.bpe_round_trip(spark, small_data), expected)
 
 
+@pytest.mark.parametrize("command, column", [("chat_examples", "loss_start"), ("fingerprints", "fingerprint")])
+def test_jobs_are_commands(spark, small_data, monkeypatch, capsys, command, column):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert cli.main([command, "--data-dir", small_data], jobs.COMMANDS) == 0
+    assert column in capsys.readouterr().out
+
+
 def test_exact_dedup_matches_its_statement(spark, medium_data):
     with duckdb.connect() as database:
         database.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
         assert_rows(jobs.exact_dedup(spark, medium_data), database.sql(jobs.EXACT_COPIES_SQL).fetchall())
 
 
+@pytest.mark.parametrize("job", [jobs.exact_dedup, jobs.near_dedup])
+def test_lost_shuffles_do_not_change_a_result(spark, request, shuffled_joins, small_data, job):
+    undisturbed = job(spark, small_data).collect()
+    request.getfixturevalue("losing_executor")
+    assert_rows(job(spark, small_data), undisturbed)
+
+
 def test_each_stage_removes_documents_and_the_rest_is_packed_whole(spark, medium_data):
     docs = jobs.documents(spark, medium_data)
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -14,7 +14,8 @@ from tieweave.llm.round_robin import RoundRobin
 
 DOCS = "doc_id int64, text string, source string"
 SOURCES = ["web"] * 6 + ["books"] * 3 + ["code", None]
-ROWS = [*((number, prose(number * 7 % 400, number), SOURCES[number % 11]) for number in range(220)), (220, "a b c", "rare")]
+ROWS = [(number, prose(number * 7 % 400, number), SOURCES[number % 11]) for number in range(220)]
+ROWS.append((220, "a b c", "rare"))
 
 
 def token_ids(text):
@@ -95,7 +96,8 @@ def test_every_sequence_mirrors_the_corpus(spark, shuffled_joins, byte_tokenizer
 
 
 def test_a_mixture_holds_until_a_source_runs_out_and_drops_nothing(spark, byte_tokenizer):
-    pieces = Packer(byte_tokenizer, 1, 100, {"code": 3, "web": 1, "absent": 5}).pieces(frame(spark, DOCS, ROWS)).collect()
+    packer = Packer(byte_tokenizer, 1, 100, mixture={"code": 3, "web": 1, "absent": 5})
+    pieces = packer.pieces(frame(spark, DOCS, ROWS)).collect()
     assert_whole(pieces, ROWS)
     sequences = mixtures(pieces, 100)
     with_code = sum(sequences, Counter())["code"] // 75
@@ -108,8 +110,9 @@ def test_sequences_are_their_pieces_and_padding(spark, byte_tokenizer):
     pieces = packer.pieces(frame(spark, DOCS, ROWS[:20]))
     expected = {number: joined(parts, "offset") for number, parts in grouped(pieces.collect(), "sequence_id").items()}
     found = packer.sequences(pieces, padding_id=50256).collect()
-    assert {row.sequence_id: sum(row.lengths) for row in found} == {number: len(ids) for number, ids in expected.items()}
+    assert sorted(row.sequence_id for row in found) == sorted(expected)
     for row in found:
+        assert sum(row.lengths) == len(expected[row.sequence_id])
         assert np.frombuffer(row.ids, ID_TYPE).tolist() == [*expected[row.sequence_id], *[50256] * 128][:128]
 
 

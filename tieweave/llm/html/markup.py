@@ -51,7 +51,7 @@ PURPOSES = {
     "header": ("header", "header head masthead logo brand"),
     "footer": ("footer address", "footer foot contentinfo copyright legal colophon imprint"),
     "sidebar": ("aside", "side aside rail widget complementary related recommended popular trending teaser"),
-    "notice": ("dialog", "cookie cookies consent gdpr notice banner alert modal popup overlay dialog paywall disclaimer"),
+    "notice": ("dialog", "cookie cookies consent gdpr notice banner alert modal popup overlay dialog disclaimer"),
     "advert": ("", "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo"),
     "comments": ("", "comment comments reply replies responses discussion disqus feedback"),
     "form": ("form fieldset", "form search newsletter subscribe signup login"),

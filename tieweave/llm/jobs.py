@@ -1,7 +1,8 @@
 """The operators applied to a dataset folder, as functions of a session and that folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and ``pages``
-(page_id, url, html). A part of the labelled documents is never learned from, so that each result can be measured.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url, html) and ``conversations`` (conv_id, turn, role, text). A part of the labelled documents is never
+learned from, so that each result can be measured.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieweave.llm import bpe, language, quality, toxicity
+from tieweave.llm import bpe, chat, language, quality, toxicity
 from tieweave.llm.exact_duplicates import find_exact_copies
+from tieweave.llm.fingerprints import add_fingerprints
 from tieweave.llm.html.extraction import extract_text
 from tieweave.llm.joins import join_keys
 from tieweave.llm.near_duplicates import NearDuplicates
@@ -81,11 +83,38 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example per assistant turn, with the span of its text that is trainable."""
+    return chat.expand_replies(Dataset(spark, data_dir).read_as_stored("conversations"))
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of 128 bytes per document, from which its likeness to any other can be estimated."""
+    return add_fingerprints(documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def mixture_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every token of every document lies in sequences that each mirror the corpus's mixture of sources."""
     return packing_manifest(documents(spark, data_dir), tokenizer_dir)
 
 
+COMMANDS = {
+    job.__name__: job
+    for job in (
+        html_extraction,
+        quality_scores,
+        language_id,
+        near_dedup,
+        toxicity_scores,
+        bpe_round_trip,
+        exact_dedup,
+        chat_examples,
+        fingerprints,
+        mixture_packing,
+    )
+}
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the packed documents, each with a checksum in place of its ids."""
     pieces = Packer(bpe.Tokenizer.from_file(BYTE_TOKENIZER, tokenizer_dir), SEPARATOR_ID).pieces(docs)

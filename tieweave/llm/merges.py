@@ -117,7 +117,10 @@ class PrefixEncoder:
         ends = np.flatnonzero(self._trace_back(last_tokens, offsets))
         return last_tokens[ends], np.searchsorted(ends, offsets)
 
-    def _solve_in_lockstep(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, last: np.ndarray) -> None:
+    def _solve_in_lockstep(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, last: np.ndarray
+    ) -> None:
+        """Fill in the ``last`` token of every prefix of the words, at the place of the prefix's last symbol."""
         places, stops = starts, starts + lengths
         prefixes, states = np.zeros(len(places), np.int64), np.zeros(1, np.int64)
         for size in range(1, lengths.max(initial=0) + 1):

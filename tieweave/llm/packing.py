@@ -27,7 +27,9 @@ from tieweave.plans.scratch import materialize
 ID_TYPE = np.dtype("<u4")
 
 _QUEUED = "doc_id long, source string, queue long, position long, doc_tokens long, ids binary"
-_PIECES = "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+)
 
 
 @dataclass(frozen=True)
@@ -115,6 +117,7 @@ def _cut(order: RoundRobin, size: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _cut_block(order: RoundRobin, size: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Intersect each document's span of its queue with what that queue gives to each window."""
     queues, positions, lengths = (docs[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
     first, last = order.turn_of(queues, positions) // size, order.turn_of(queues, positions + lengths - 1) // size
     # A document of a rare source skips most windows, and is then followed token by token instead.
