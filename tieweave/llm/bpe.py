@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tieweave.llm.arrays import binaries, bytes_of
 from tieweave.llm.merges import MergeRules, PrefixEncoder
 from tieweave.llm.words import SPELLED_BYTES, WordSplitter, unspell, word_breaks
-from tieweave.llm.workers import map_texts, ship_library, with_fields
+from tieweave.llm.workers import map_texts, prepare_workers, with_fields
 
 # The larger a block, the more of its fragments are repeats.
 BLOCK_BYTES = 8 * 2**20
@@ -31,19 +30,14 @@ _WORD_LISTS = pa.list_(pa.string())
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The content of a tokenizer file. It travels to the executors, which need no copy of the file."""
+    """Column functions of a tokenizer. Its tables, a few megabytes, travel to the executors, which need no file."""
 
-    definition: str = field(repr=False)
+    codec: Codec
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> Tokenizer:
         """Read a file from ``folder``, or else from the folder that ``TOKENIZER_DIR`` names."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"))
-
-    @property
-    def codec(self) -> Codec:
-        """The tables for encoding and decoding, which each process builds once."""
-        return _codec(self.definition)
+        return cls(Codec(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length; none for a null or empty one. No special tokens are added."""
@@ -51,7 +45,7 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids, special tokens included. Nulls and unknown ids are skipped."""
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("string")
         def decode_ids(lists: pa.Array) -> pa.Array:
@@ -132,10 +126,8 @@ class Codec:
             symbols[offsets[1:] - 1] += len(SPELLED_BYTES)
         ids, bounds = self._encoder.encode(symbols, offsets)
         added_ids = pa.array(zip(added.values()), pa.list_(pa.int32())).take(which_added.drop_null())
-        return _interleaved(pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), added_ids]), which_added.is_valid())
-
-
-_codec = lru_cache(maxsize=1)(Codec)
+        both = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), added_ids])
+        return _interleaved(both, which_added.is_valid())
 
 
 def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

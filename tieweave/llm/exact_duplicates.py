@@ -18,6 +18,7 @@ from tieweave.llm.joins import join_keys
 from tieweave.llm.workers import map_texts
 from tieweave.plans.scratch import materialize, scratch_folder, scratch_scope
 from tieweave.plans.skew import skew_join
+from tieweave.session import overridden
 from tieweave.sources.dataset import ALL_FILES, stream_files
 from tieweave.sources.tables import AppendTable
 from tieweave.streaming.job import Batch, StreamJob
@@ -30,6 +31,9 @@ _EQUAL_TEXTS = ["digest", "collides", "own_text"]
 
 _BLOCK_BYTES = 2**22
 
+# The stores of a run that has only one batch would otherwise hold their memory long after it.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def fold_ascii_case(text: Column) -> Column:
     """The text with A to Z in lower case and nothing else changed; null is empty."""
@@ -149,7 +153,8 @@ def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def _judge(corpus: Folder, doc_id: str, text: str) -> DataFrame:
     job = ExactDedup(scratch_folder(corpus.spark, "exact-dedup"), corpus, doc_id, text)
-    return job.catch_up(job.new_files())
+    with overridden(corpus.spark, _CLOSE_STORES):
+        return job.catch_up(job.new_files())
 
 
 def _locator(scan: DataFrame) -> list[Column]:

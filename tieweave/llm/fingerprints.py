@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tieweave.llm.arrays import GOLDEN_GAMMA, bytes_of, mix, owners_of, rows_as_binaries
 from tieweave.llm.shingles import SHINGLE_WORDS, word_shingles
-from tieweave.llm.workers import map_texts, ship_library, whole_text
+from tieweave.llm.workers import map_texts, prepare_workers, whole_text
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Fingerprinter:
 
         It is null if either fingerprint is.
         """
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
         blank = bytes(self.bins * self.bits // 8)
 
         @F.arrow_udf("double")

@@ -27,5 +27,6 @@ def draw_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.
     so_far = F.sum("bytes").over(Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0))
     fitting = first.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
     (last_draw,) = fitting.agg(F.max("draw")).first()
-    sample = rows.where(F.col("draw") <= last_draw).dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    drawn = rows.where(F.col("draw") <= last_draw).dropDuplicates(["draw"])
+    sample = sorted(drawn.collect(), key=lambda row: row.draw)
+    return pa.array([row.text for row in sample], pa.string()), np.array([row.label for row in sample], np.int64)

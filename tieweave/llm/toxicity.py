@@ -29,6 +29,7 @@ HASH_BITS = 24
 MIN_RATIO, MIN_EVIDENCE = 1.0, 10.0
 
 _PENALTY = 1.0
+_GRAMS_PER_BATCH = 2**19
 
 
 class GramSet:
@@ -149,9 +150,13 @@ def _count_texts(labelled: DataFrame, wanted: GramSet, name: str) -> DataFrame:
     """Per wanted ``gram``, the number of texts that have it. Tasks add up their own texts before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2**HASH_BITS, np.int32)
         for batch in batches:
-            grams, counts = tally(wanted.found_in(block)[1] for block in blocks(batch["text"], ONE_WINDOW_BYTES))
-            yield pa.record_batch({"gram": grams.astype(np.int32), "texts": counts})
+            for block in blocks(batch["text"], ONE_WINDOW_BYTES):
+                np.add.at(counts, wanted.found_in(block)[1], np.int32(1))
+        for first in range(0, len(counts), _GRAMS_PER_BATCH):
+            grams = first + np.flatnonzero(counts[first : first + _GRAMS_PER_BATCH] > 0).astype(np.int32)
+            yield pa.record_batch({"gram": grams, "texts": counts[grams]})
 
-    partial_counts = map_batches(labelled.select("text"), count, "gram int, texts long")
+    partial_counts = map_batches(labelled.select("text"), count, "gram int, texts int")
     return partial_counts.groupBy("gram").agg(F.sum("texts").alias(name))

@@ -21,10 +21,20 @@ from tieweave.plans.scratch import application_folder
 ROW_BITS = 12
 BLOCK_BYTES = 2**18
 
+# A batch is held several times over between the JVM and Python, all of it outside the executor's heap.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and limit the size of the session's Arrow batches unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in the executors' Python, whether or not it is installed there."""
     context = spark.sparkContext
     package = Path(tieweave.__file__).parent
@@ -64,12 +74,13 @@ def map_texts(
     compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """The column that ``compute`` makes of blocks of whole texts, one value for each."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, blocks(batch, block_bytes))
+        _release_memory()
 
     return over_blocks(whole_text(text))
 
@@ -78,10 +89,21 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    prepare_workers(rows.sparkSession)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(over_batches, schema)
 
 
 def with_fields(rows: DataFrame, record: Column, *names: str) -> DataFrame:
     """Add the named fields of a struct as columns, in place of any columns of those names."""
     return rows.withColumns({name: record[name] for name in names})
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would otherwise hold on to the most that any of their tasks has needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
