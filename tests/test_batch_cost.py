@@ -62,7 +62,7 @@ def test_the_steps_along_a_tail_leave_the_dense_part_alone(spark, monkeypatch):
     def measured_step(self, offers):
         shuffled.append(records_read(spark, lambda: lower_to(self, offers), "shuffleReadRecords"))
 
-    monkeypatch.setattr(frontier, "_WORTH_PRUNING_ROWS", 0)
+    monkeypatch.setattr(frontier, "_ROWS_PER_CHANGE", 1)
     monkeypatch.setattr(frontier.Frontier, "lower_to", measured_step)
     edges = literal_rows(spark, [*combinations(range(300), 2), *pairwise(range(299, 500))], EDGES)
     distances = [(user, float(max(user - 298, min(user, 1)))) for user in range(500)]
@@ -73,7 +73,7 @@ def test_the_steps_along_a_tail_leave_the_dense_part_alone(spark, monkeypatch):
 
 def test_core_numbers_are_the_same_if_only_doubtful_users_are_revisited(spark, monkeypatch):
     monkeypatch.setattr(cores, "_ARCS_PER_CHANGE", 1)
-    monkeypatch.setattr(frontier, "_WORTH_PRUNING_ROWS", 0)
+    monkeypatch.setattr(frontier, "_ROWS_PER_CHANGE", 1)
     braid = [(user, user + step) for user in range(30, 46) for step in (1, 2)]
     pairs = [*combinations(range(8), 2), *pairwise(range(7, 18)), *braid, (0, 30), (1, 30), (1, 31)]
     found = cores.core_numbers(links_of(literal_rows(spark, pairs, EDGES)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tieweave.operators.edges import each_end
 from tieweave.plans.loops import ADAPTIVE, NARROW_ROW_BYTES, SHUFFLE_PARTITIONS, planned_for
-from tieweave.plans.pruning import FEW_VALUES, among
+from tieweave.plans.pruning import FEW_VALUES, covering_ranges, overlaps
 from tieweave.plans.scratch import Saved
 
 ARC_ENDS = ("user_id", "neighbour")
@@ -76,11 +76,11 @@ class Adjacency:
     def send(self, state: DataFrame, count: int | None = None) -> DataFrame:
         """Deliver each row along the arcs of its user, who becomes the ``sender``; ``user_id`` is the receiver.
 
-        Rows whose ``count`` is known to be small are broadcast, and only their users' arcs are read.
+        Rows whose ``count`` is known to be small are broadcast, and the scan skips the arcs of all ids far from theirs.
         """
         if count is not None and count <= FEW_VALUES:
-            own_arcs = self._cached.where(among(state.coalesce(1), "user_id"))
-            delivered = own_arcs.join(F.broadcast(state), "user_id")
+            near_senders = overlaps(covering_ranges(state.coalesce(1), "user_id"), "user_id", "user_id")
+            delivered = self._cached.where(near_senders).join(F.broadcast(state), "user_id")
         else:
             if self._shards is not None:
                 state = state.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))

@@ -10,7 +10,7 @@ from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join
 
 # Looking around one changed user costs about as much as passing over this many arcs.
-_ARCS_PER_CHANGE = 10_000
+_ARCS_PER_CHANGE = 100_000
 
 
 def core_numbers(links: DataFrame) -> DataFrame:

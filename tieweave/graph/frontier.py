@@ -13,8 +13,8 @@ from tieweave.plans.scratch import Saved
 
 _MOST_PARTS = 8
 
-# Fewer rows are read faster than the ones to skip among them are found.
-_WORTH_PRUNING_ROWS = 200_000
+# Finding what lies around one changed row costs about as much as reading this many rows of the log.
+_ROWS_PER_CHANGE = 500
 
 
 class Frontier:
@@ -51,7 +51,7 @@ class Frontier:
         return self._least(self._logged(of))
 
     def _logged(self, of: DataFrame | None) -> DataFrame:
-        is_narrow = self.count <= FEW_VALUES and sum(part["count"] for part in self._log) >= _WORTH_PRUNING_ROWS
+        is_narrow = self.count <= min(FEW_VALUES, sum(part["count"] for part in self._log) // _ROWS_PER_CHANGE)
         return _union(self._log).where(among(of, "user_id")) if of is not None and is_narrow else _union(self._log)
 
     def _least(self, rows: DataFrame, *also: Column) -> DataFrame:
