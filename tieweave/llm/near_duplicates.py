@@ -6,8 +6,9 @@ pairs are ever made:
 
 1. Identical texts are collapsed, so a million copies cost one signature's worth of buckets.
 2. Each member of a bucket is verified against one pivot. That settles nearly all buckets, however large.
-3. A bucket whose members still lie in different groups is cut into tiles of bounded size. A task compares only
-   members of different groups, only in the first band that they share, and only if their signatures are close.
+3. A bucket whose members still lie in different groups is cut into tiles of bounded size. A pair counts only
+   across groups, only in the first band that it shares, and only if its signatures are close. A first pass over
+   signatures alone finds the members that are in such a pair, and a second brings their texts together.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tieweave.graph.components import component_labels
@@ -34,12 +35,12 @@ from tieweave.plans.skew import skew_join
 
 _LINK = "node long, other long"
 
-# An estimate this many standard deviations below the threshold is not verified. One true link in a million is.
+# Signatures are close down to this many standard deviations below the threshold. One true link in a million is not.
 _ESTIMATE_MARGIN = 5
 _ROUNDING = 1e-9
 
-# What a text weighs in a tile beyond its bytes, which bounds the number of short texts in one.
-_BYTES_PER_TEXT = 4096
+# What a member weighs in a tile beyond its text, which bounds the number of members in one.
+_BYTES_PER_MEMBER = 4096
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class NearDuplicates:
     shingle_words: int = SHINGLE_WORDS
     bands: int = 32
     band_size: int = 6
-    tile_bytes: int = 2 * 2**20
+    tile_bytes: int = 2**20
 
     def find(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Per row: ``doc_id``, ``class_id`` (the smallest id of its group) and ``class_size`` (the group's rows).
@@ -131,8 +132,17 @@ class NearDuplicates:
     def _links_within_tiles(self, members: DataFrame, labels: DataFrame, candidates: DataFrame) -> DataFrame:
         """Links between the groups that share a bucket. A bucket of two was settled by its pivot."""
         members = materialize(relabel(members.where("size > 2").withColumn("label", F.col("node")), labels, "label"))
-        loads = members.groupBy("bucket", "label").agg(F.sum(F.col("bytes") + _BYTES_PER_TEXT).alias("load"))
-        # A bucket's largest group is its core, whose blocks are numbered last and never meet each other.
+        signed = self._tiles(members.withColumn("bytes", F.lit(0)), candidates.drop("text"))
+        suspects = signed.applyInArrow(lambda tile: self._suspects(tile), "bucket long, node long").distinct()
+        in_full = self._tiles(materialize(members.join(suspects, ["bucket", "node"])), candidates)
+        return in_full.applyInArrow(lambda tile: self._verify_tile(tile), _LINK)
+
+    def _tiles(self, members: DataFrame, content: DataFrame) -> GroupedData:
+        """Cut each bucket into blocks, and bring every two of them together with their members' ``content``.
+
+        A bucket's largest group is its core. Those blocks are numbered last and never meet each other.
+        """
+        loads = members.groupBy("bucket", "label").agg(F.sum(F.col("bytes") + _BYTES_PER_MEMBER).alias("load"))
         layouts = loads.groupBy("bucket").agg(
             F.max(F.struct("load", "label"))["label"].alias("core"),
             F.ceil((F.sum("load") - F.max("load")) / self.tile_bytes).alias("outer_blocks"),
@@ -140,34 +150,43 @@ class NearDuplicates:
         )
         block = "if(label = core, outer_blocks + pmod(hash(node), core_blocks), pmod(hash(node), outer_blocks))"
         partners = "explode(sequence(0, outer_blocks - 1 + if(label = core, 0, core_blocks)))"
-        placed = (
-            join_keys(members, layouts.where("outer_blocks > 0"), "bucket")
-            .selectExpr("*", f"{block} AS block", f"{partners} AS partner")
-            .selectExpr("bucket", "band", "node", "label", "block", "sort_array(array(block, partner)) AS tile")
+        return (
+            skew_join(join_keys(members, layouts.where("outer_blocks > 0"), "bucket"), content, "node")
+            .selectExpr("bucket", "band", "label", *content.columns, f"{block} AS block", f"{partners} AS partner")
+            .withColumn("tile", F.sort_array(F.array("block", "partner")))
+            .groupBy("bucket", "tile")
         )
-        tiles = skew_join(placed, candidates, "node").groupBy("bucket", "tile")
-        return tiles.applyInArrow(lambda tile: self._verify_tile(tile), _LINK)
+
+    def _suspects(self, tile: pa.Table) -> pa.Table:
+        is_suspect = np.zeros(len(tile), bool)
+        for row, partners in self._close_pairs(tile, tile["label"].to_numpy()):
+            is_suspect[row] = is_suspect[partners] = True
+        return tile.select(["bucket", "node"]).filter(is_suspect)
 
     def _verify_tile(self, tile: pa.Table) -> pa.Table:
-        """Enough links to connect whatever the pairs within one block, or across two blocks, connect."""
-        labels, block = tile["label"].to_numpy().copy(), tile["block"].to_numpy()
-        (low, high), band = tile["tile"][0].as_py(), tile["band"][0].as_py()
+        """Enough links to connect whatever the tile's pairs connect. Pairs that are connected by then are skipped."""
+        sets = WeightedSets.of_shingles(tile["text"].combine_chunks(), self.shingle_words)
+        labels, links = tile["label"].to_numpy().copy(), []
+        for row, partners in self._close_pairs(tile, labels):
+            joined = np.unique(labels[partners[self._are_similar(sets, row, partners)]])
+            links += [(labels[row], label) for label in joined]
+            labels[np.isin(labels, joined)] = labels[row]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
+
+    def _close_pairs(self, tile: pa.Table, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Rows with their partners in the other block, or later in the only one, as ``labels`` stand at each turn."""
+        (low, high), band, block = tile["tile"][0].as_py(), tile["band"][0].as_py(), tile["block"].to_numpy()
         signatures = bytes_of(tile["signature"].combine_chunks())[0].reshape(len(tile), -1)
         deviation = math.sqrt(self.threshold * (1 - self.threshold) * signatures.shape[1])
         least_agreement = self.threshold * signatures.shape[1] - _ESTIMATE_MARGIN * deviation
-
-        sets, links, facing = None, [], np.flatnonzero(block == high)
+        facing = np.flatnonzero(block == high)
         for row in np.flatnonzero(block == low):
             partners = facing[(labels[facing] != labels[row]) & ((facing > row) | (low != high))]
             agrees = signatures[partners] == signatures[row]
             close = np.count_nonzero(agrees, axis=1) >= least_agreement
             first_shared_band = agrees[close].reshape(-1, self.bands, self.band_size).all(axis=2).argmax(axis=1)
             if len(partners := partners[close][first_shared_band == band]):
-                sets = sets or WeightedSets.of_shingles(tile["text"].combine_chunks(), self.shingle_words)
-                joined = np.unique(labels[partners[self._are_similar(sets, row, partners)]])
-                links += [(labels[row], label) for label in joined]
-                labels[np.isin(labels, joined)] = labels[row]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
+                yield row, partners
 
     def _are_similar(self, sets: WeightedSets, one: int, others: np.ndarray) -> np.ndarray:
         return sets.similarities(one, others) >= self.threshold - _ROUNDING
