@@ -104,8 +104,9 @@ def test_how_an_import_is_divided_does_not_change_its_rows(spark, database, logg
     assert "imported 404 rows" in logged.text
 
 
-def test_stray_values_do_not_unbalance_a_parallel_read(spark, database):
-    parts = DatabaseTable(spark, database[0], "edges").read("event_ms", 4).groupBy(F.spark_partition_id()).count()
+@pytest.mark.parametrize("split_column", ["event_ms", None])
+def test_stray_values_do_not_unbalance_a_parallel_read(spark, database, split_column):
+    parts = DatabaseTable(spark, database[0], "edges").read(split_column, 4).groupBy(F.spark_partition_id()).count()
     assert [row["count"] for row in parts.collect()] == pytest.approx([101] * 4, abs=6)
 
 

@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, assert_rows, instant, messages, pa
 from tests.topics import CRASH, crash_once_after_each_table_is_written, restart_until_done
 from tieweave.cli import JOBS
 from tieweave.functions.time import MAX_BIGINT, MIN_BIGINT, MINUTE_MS
-from tieweave.jobs import common, ingestion, sql, streams, upkeep
+from tieweave.jobs import common, ingestion, serving, sql, streams, upkeep
 from tieweave.jobs.common import Feed
 from tieweave.sources.dataset import Dataset
 from tieweave.sources.tables import SchemaMismatchError
@@ -225,6 +225,8 @@ def test_a_request_sees_the_intervals_that_had_ended_in_any_order_of_delivery(sp
         answers = streams.stream_live_lookups(spark, data_dir, tmp_path / "output")
     expected = [(9_999, 1, 9), (10_000, 2, 5), (19_999, 2, 5), (20_000, 3, 5)]
     assert_rows(answers.select("request_id", "total_connections", "top_connection"), expected)
+    assert serving.lookup_live(spark, tmp_path / "output", 1).first()[:3] == ("success", 1, 3)
+    assert serving.lookup_live(spark, tmp_path / "absent", 1).first().status == "error"
 
 
 def test_heavy_users_are_found_among_more_users_than_the_sketch_holds(folder, topic):

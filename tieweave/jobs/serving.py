@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieweave.folders import Folder
+from tieweave.functions.users import check_user_id
 from tieweave.graph import neighbourhoods
 from tieweave.jobs.common import output_folder
 from tieweave.maintenance.exports import ResponseExport
@@ -21,6 +23,7 @@ from tieweave.plans.literals import literal_rows
 from tieweave.sources.connections import open_connections
 from tieweave.sources.dataset import Dataset, MissingTableError
 from tieweave.sources.tables import VersionedTable
+from tieweave.streaming.serving import live_connections
 
 _ENVELOPE = "status string, user_id bigint, total_connections bigint, body string"
 
@@ -46,13 +49,20 @@ def lookup_response(spark: SparkSession, table: str, user_id: int) -> DataFrame:
     A lookup that cannot be made, as on a missing table or for a negative id, gives the status ``error`` and a body
     with a message.
     """
-    try:
-        records = lookups.records_of_user(open_connections(spark, table), user_id)
-    except (MissingTableError, ValueError) as error:
-        body = json.dumps({"status": "error", "message": str(error)})
-        return literal_rows(spark, [("error", None, None, body)], _ENVELOPE)
-    response = lookups.responses(records, literal_rows(spark, [(user_id,)], "user_id bigint"))
-    return response.withColumn("body", F.to_json(F.struct("*"))).drop("connections")
+    return _envelope(spark, user_id, lambda: lookups.records_of_user(open_connections(spark, table), user_id))
+
+
+def lookup_live(spark: SparkSession, output: str, user_id: int) -> DataFrame:
+    """The same response or error from the connections that ``stream_live_lookups`` keeps in its output folder."""
+
+    def find_records() -> DataFrame:
+        table = live_connections(Folder(spark, str(output)))
+        if not table.exists():
+            raise MissingTableError(f"the connections table {table.folder} does not exist")
+        user = literal_rows(spark, [(check_user_id(user_id),)], "user_id bigint")
+        return table.read(among=user).select("user_id", "connected_to", "connection_strength").distinct()
+
+    return _envelope(spark, user_id, find_records)
 
 
 def lookup_envelope(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
@@ -269,6 +279,16 @@ def select_nodes(spark: SparkSession, index: str, item_type: str, property_name:
     return PropertyIndex(Folder(spark, index)).select(item_type, property_name, values)
 
 
+def _envelope(spark: SparkSession, user_id: int, find_records: Callable[[], DataFrame]) -> DataFrame:
+    try:
+        records = find_records()
+    except (MissingTableError, ValueError) as error:
+        body = json.dumps({"status": "error", "message": str(error)})
+        return literal_rows(spark, [("error", None, None, body)], _ENVELOPE)
+    response = lookups.responses(records, literal_rows(spark, [(user_id,)], "user_id bigint"))
+    return response.withColumn("body", F.to_json(F.struct("*"))).drop("connections")
+
+
 def _requested_records(data: Dataset) -> DataFrame:
     users = requests.requested_users(data.read("lookup_requests"))
     return lookups.records_of_users(data.read("stored_connections"), users)

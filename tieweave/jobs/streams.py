@@ -173,7 +173,7 @@ def stream_live_lookups(
 
     The stored connections gain a row per ordered pair whenever ten seconds of arrival time end. One row per request:
     ``success`` with its user's number of records and strongest connection, or ``error`` with a message. A message
-    that is delivered late corrects the answers which should have counted it.
+    that is delivered late corrects the answers which should have counted it. ``lookup_live`` answers a single lookup.
     """
     data = Dataset(spark, data_dir)
     requests = data.stream("lookup_requests", feed.batch_limit)

@@ -58,11 +58,7 @@ class LiveLookups(StreamJob):
     def __init__(self, folder: Folder, stored: DataFrame, requests: DataFrame) -> None:
         super().__init__(folder)
         self.stored, self.requests = stored, requests
-        self.connections = KeyedTable(
-            folder / "connections",
-            "user_id bigint, batch_id bigint, connected_to bigint, is_sender boolean, connection_strength bigint",
-            ["user_id", "batch_id", "connected_to", "is_sender"],
-        )
+        self.connections = live_connections(folder)
         self.responses = KeyedTable(
             folder / "responses", f"{_ANSWER}, message string, batch_id bigint", ["batch_id", "request_id"]
         )
@@ -125,6 +121,12 @@ class LiveLookups(StreamJob):
         return skew_join(requests, totals.where("gained IS NULL"), ["user_id", "batch_id"], "left")
 
 
+def live_connections(folder: Folder) -> KeyedTable:
+    """The connections that ``LiveLookups`` keeps in its folder."""
+    columns = "user_id bigint, batch_id bigint, connected_to bigint, is_sender boolean, connection_strength bigint"
+    return KeyedTable(folder / "connections", columns, ["user_id", "batch_id", "connected_to", "is_sender"])
+
+
 def _with_status(answers: DataFrame) -> DataFrame:
     is_valid = F.col("user_id").isNotNull()
     total = F.when(is_valid, F.coalesce("total_connections", F.lit(0)))
