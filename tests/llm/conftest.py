@@ -7,7 +7,7 @@ from tieweave.llm.bpe import Tokenizer
 @pytest.fixture
 def shuffled_joins(cluster_plans, monkeypatch):
     """Plan as for a corpus whose keys are too many to broadcast."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
 
 
 @pytest.fixture(scope="session")

@@ -58,6 +58,7 @@ def test_a_text_keeps_its_first_id_and_a_batch_opens_only_the_files_of_its_hits(
     unrelated.write_bytes(b"deliberately corrupted")
     add("c", (1, "ONE"), (9, "One"))
     assert_rows(job.ledger.read().select("doc_id", "first_id"), [(5, 5), (6, 6), (1, 5), (9, 5)])
+    assert "RocksDBStateStoreProvider" in next((tmp_path / "state").rglob("offsets/0")).read_text()
 
 
 def test_a_hot_text_and_long_texts_that_differ_only_at_the_end(spark, shuffled_joins):

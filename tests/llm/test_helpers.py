@@ -1,14 +1,16 @@
-"""Blocks, n-grams, samples and joins."""
+"""Blocks, n-grams, samples, joins and locations."""
 
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, frame, prose
 from tests.support import assert_rows, plan_of
-from tieweave.llm import arrays, joins
+from tieweave.llm import arrays, joins, locators
 from tieweave.llm.ngrams import ngram_keys, split_keys
 from tieweave.llm.samples import draw_sample, labelled_texts
 from tieweave.llm.workers import ROW_BITS, blocks, map_texts
@@ -54,6 +56,18 @@ def test_a_sample_keeps_both_bounds_whatever_the_copies_and_the_partitioning(spa
 
 
 def test_keys_are_broadcast_only_up_to_their_bound(spark, cluster_plans, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5 * joins.KEY_BYTES)
     assert "BroadcastHashJoin" in plan_of(joins.join_keys(spark.range(100), spark.range(5), "id"))
     assert "Broadcast" not in plan_of(joins.join_keys(spark.range(100), spark.range(6), "id"))
+
+
+@pytest.mark.parametrize("bitmaps_per_wave", [100, 4])
+def test_rows_are_picked_by_location_without_a_shuffle(spark, cluster_plans, monkeypatch, bitmaps_per_wave):
+    monkeypatch.setattr(locators, "_BITMAPS_PER_WAVE", bitmaps_per_wave)
+    corpus = locators.Corpus.of(spark.range(0, 350_000, 1, 5))
+    is_marked = "id % 1001 > 0 AND id < 280000"
+    locations = corpus.located(F.col("id")).where(is_marked).drop("id")
+    for picked, condition in ((corpus.fetch(locations, F.col("id")), ""), (corpus.without(locations), "NOT")):
+        assert "Exchange hashpartitioning" not in plan_of(picked)
+        expected = spark.range(350_000).where(f"{condition} ({is_marked})")
+        assert picked.select("id").toArrow().sort_by("id")["id"] == expected.toArrow()["id"]

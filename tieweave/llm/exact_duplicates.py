@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tieweave.folders import Folder
 from tieweave.llm.joins import join_keys
+from tieweave.llm.locators import LOCATION, Corpus, location_in
 from tieweave.llm.workers import map_texts
 from tieweave.plans.scratch import materialize, scratch_folder, scratch_scope
 from tieweave.plans.skew import skew_join
@@ -23,8 +24,6 @@ from tieweave.sources.dataset import ALL_FILES, stream_files
 from tieweave.sources.tables import AppendTable
 from tieweave.streaming.job import Batch, StreamJob
 
-LOCATOR = ["file", "row"]
-
 # A row whose digest is taken by a different text ``collides``, and is told apart by its ``own_text``.
 _LEDGER = "doc_id bigint, file bigint, row bigint, digest binary, first_id bigint, collides boolean, own_text string"
 _EQUAL_TEXTS = ["digest", "collides", "own_text"]
@@ -71,15 +70,15 @@ class ExactDedup(StreamJob):
 
     def new_files(self, files_per_batch: int = ALL_FILES) -> DataFrame:
         """The corpus as a stream. Large batches are the cheapest, since each fetches from earlier files anew."""
-        return stream_files(self.corpus, "parquet", self._stored().schema, files_per_batch)
+        return stream_files(self.corpus, "parquet", Corpus.at(self.corpus).scan.schema, files_per_batch)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The new rows, followed by the state of each digest of theirs that has now been seen more than once."""
         digest = self.digest(self.normalise(F.col(self.text))).alias("digest")
-        entry = F.struct(F.col(self.doc_id).cast("long").alias("doc_id"), *_locator(stream)).alias("entry")
+        entry = F.struct(F.col(self.doc_id).cast("long").alias("doc_id"), *location_in(stream)).alias("entry")
         # Both branches read this shuffle, so the texts are scanned and hashed only once.
         arrivals = stream.select(entry, digest).repartition("entry").select("entry.*", "digest")
-        first = F.min(F.struct("arrived", "doc_id", *LOCATOR)).alias("first")
+        first = F.min(F.struct("arrived", "doc_id", *LOCATION)).alias("first")
         stamped = arrivals.withColumn("arrived", F.current_timestamp())
         state = stamped.groupBy("digest").agg(first, F.count("*").alias("seen"))
         return arrivals.unionByName(state.where("seen > 1").drop("seen"), allowMissingColumns=True)
@@ -89,7 +88,7 @@ class ExactDedup(StreamJob):
             saved = materialize(rows)
             repeated = saved.where("first IS NOT NULL").select("digest", "first")
             arrivals = join_keys(saved.where("first IS NULL").drop("first"), repeated, "digest", "left")
-            entries = arrivals.join(self._collisions(arrivals), LOCATOR, "left").withColumns(
+            entries = arrivals.join(self._collisions(arrivals), LOCATION, "left").withColumns(
                 {
                     "first_id": F.expr("if(first IS NULL OR own_text IS NOT NULL, doc_id, first.doc_id)"),
                     "collides": F.col("own_text").isNotNull(),
@@ -103,7 +102,7 @@ class ExactDedup(StreamJob):
 
         Of equal texts, exactly one row is kept: one with the largest id, where null is the smallest.
         """
-        rows, identity = self.ledger.read(), F.struct("doc_id", *LOCATOR)
+        rows, identity = self.ledger.read(), F.struct("doc_id", *LOCATION)
         groups = rows.groupBy(*_EQUAL_TEXTS).agg(F.max(identity).alias("keeper"), F.count("*").alias("group_size"))
         return skew_join(rows, groups, _EQUAL_TEXTS).select(
             "doc_id",
@@ -111,68 +110,34 @@ class ExactDedup(StreamJob):
             "group_size",
             identity.eqNullSafe(F.col("keeper")).alias("kept"),
             "digest",
-            *LOCATOR,
+            *LOCATION,
         )
 
     def _collisions(self, arrivals: DataFrame) -> DataFrame:
         """The location and ``own_text`` of the hits whose text differs from the first with their digest."""
         hits = arrivals.where("first.file <> file OR first.row <> row")
         firsts = hits.select("first.file", "first.row", "digest", F.lit(True).alias("is_first")).distinct()
-        texts = self._fetch(firsts.union(hits.select(*LOCATOR, "digest", F.lit(False))))
+        wanted = materialize(firsts.union(hits.select(*LOCATION, "digest", F.lit(False))))
+        fetched = Corpus.at(self.corpus).fetch(wanted, F.col(self.text).alias("own_text"))
+        normalised = self.normalise(F.col("own_text"))
+        texts = materialize(join_keys(fetched, wanted, LOCATION).withColumn("own_text", normalised))
         originals = texts.where("is_first").select("digest", F.col("own_text").alias("original"))
         compared = skew_join(texts.where("NOT is_first"), originals, "digest")
-        return materialize(compared.where("own_text <> original").select(*LOCATOR, "own_text"))
-
-    def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the normalised ``own_text`` at each location. Only the files that hold one are opened."""
-        wanted = materialize(wanted)
-        # At most one number per file, and Spark lists every file here anyway to plan the scan.
-        files = ", ".join(f"{row.file}L" for row in wanted.select("file").distinct().collect())
-        stored = self._stored()
-        located = stored.select(*_locator(stored), F.col(self.text).alias("own_text"))
-        found = join_keys(located.where(f"file IN ({files or 'NULL'})"), wanted, LOCATOR)
-        return materialize(found.withColumn("own_text", self.normalise(F.col("own_text"))))
-
-    def _stored(self) -> DataFrame:
-        return self.corpus.spark.read.parquet(self.corpus.path, recursiveFileLookup=True)
+        return materialize(compared.where("own_text <> original").select(*LOCATION, "own_text"))
 
 
 def find_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The result of ``ExactDedup`` for the rows of a frame, in a run whose state is not kept."""
-    corpus, _ = _as_files(docs)
-    return _judge(corpus, doc_id, text).drop(*LOCATOR)
+    return _judge(Corpus.of(docs, doc_id, text).folder, doc_id, text).drop(*LOCATION)
 
 
 def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows that ``ExactDedup`` keeps, with all their columns under any names; none of an empty frame."""
-    corpus, stored = _as_files(docs)
-    dropped = _judge(corpus, doc_id, text).where("NOT kept").select(*LOCATOR)
-    located = stored.select(F.struct("*").alias("doc"), *_locator(stored))
-    return join_keys(located, dropped, LOCATOR, "left_anti").select("doc.*")
+    corpus = Corpus.of(docs)
+    return corpus.without(_judge(corpus.folder, doc_id, text).where("NOT kept"))
 
 
 def _judge(corpus: Folder, doc_id: str, text: str) -> DataFrame:
     job = ExactDedup(scratch_folder(corpus.spark, "exact-dedup"), corpus, doc_id, text)
     with overridden(corpus.spark, _CLOSE_STORES):
         return job.catch_up(job.new_files())
-
-
-def _locator(scan: DataFrame) -> list[Column]:
-    """A hash of the path of a row's file, and the row's index in it."""
-    origin = scan.metadataColumn("_metadata")
-    return [F.xxhash64(origin["file_path"]).alias("file"), origin["row_index"].alias("row")]
-
-
-def _as_files(docs: DataFrame) -> tuple[Folder, DataFrame]:
-    """A location that holds exactly these rows, and its scan. Only a frame that is no such scan is copied."""
-    spark, plan = docs.sparkSession, docs._jdf.queryExecution().analyzed()
-    if plan.nodeName() == "LogicalRelation" and (relation := plan.relation()).toString() == "parquet":
-        roots = relation.location().rootPaths()
-        if roots.size() == 1 and relation.partitionSchema().isEmpty():
-            root = Folder(spark, roots.head().toString())
-            everything = spark.read.schema(docs.schema).parquet(root.path, recursiveFileLookup=True)
-            if sorted(everything.inputFiles()) == sorted(docs.inputFiles()):
-                return root, docs
-    copy = scratch_folder(spark, "corpus")
-    docs.write.parquet(copy.path)
-    return copy, spark.read.schema(docs.schema).parquet(copy.path)

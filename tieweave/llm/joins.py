@@ -1,4 +1,4 @@
-"""Joining a corpus with a table of keys, without shuffling its texts where the keys are few."""
+"""Joining many rows with a table of keys, without shuffling the rows where the keys are few."""
 
 from __future__ import annotations
 
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from tieweave.plans.scratch import Saved
 from tieweave.plans.skew import skew_join
 
-# Some 50 MB, as no row of keys is wider than a digest and a few integers.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 50_000_000
 
+# A digest and a few integers.
+KEY_BYTES = 100
 
-def join_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Save and count ``keys``, which must have a fixed width. Few are broadcast; many are shuffled, hot ones split."""
+
+def join_keys(
+    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "inner", row_bytes: int = KEY_BYTES
+) -> DataFrame:
+    """Save and count ``keys``, none of which is wider than ``row_bytes``. Few are broadcast, and many shuffled."""
     saved = Saved(keys, count=F.count("*"))
-    if saved["count"] <= MAX_BROADCAST_ROWS:
+    if saved["count"] * row_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(saved.rows), on, how)
     return skew_join(rows, saved.rows, on, how)

@@ -26,6 +26,7 @@ from tieweave.graph.components import component_labels
 from tieweave.graph.labels import relabel
 from tieweave.llm.arrays import bytes_of, rows_as_binaries
 from tieweave.llm.joins import join_keys
+from tieweave.llm.locators import LOCATION, Corpus
 from tieweave.llm.probminhash import WeightedSets
 from tieweave.llm.shingles import SHINGLE_WORDS
 from tieweave.llm.workers import block_slices, map_batches, map_texts, whole_text
@@ -62,47 +63,44 @@ class NearDuplicates:
 
         Other columns are not read, and an empty frame gives an empty result.
         """
-        rows = _keyed(docs, doc_id, text)
-        return join_keys(rows.drop("text"), self._groups(rows), "digest", "left").select(
-            "doc_id",
-            F.coalesce("class_id", "doc_id").alias("class_id"),
-            F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        )
+        rows = self._classify(Corpus.of(docs, doc_id, text), doc_id, text)
+        return rows.selectExpr("identity.doc_id", "leader.doc_id AS class_id", "class_size")
 
     def drop(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Exactly one row of each group, one with its smallest id, with all its columns under any names."""
-        rows = _keyed(docs, doc_id, text, F.struct("*").alias("doc"))
-        grouped = join_keys(rows.drop("text"), self._groups(rows.drop("doc")), "digest", "left")
-        leaders = grouped.where("leads AND doc_id <=> class_id").dropDuplicates(["digest"])
-        return grouped.where("leads IS NULL").union(leaders).select("doc.*")
-
-    def _groups(self, rows: DataFrame) -> DataFrame:
-        """Per ``digest`` in a group of several rows: ``class_id``, ``class_size``, and whether its text ``leads``."""
-        texts = self._distinct_texts(rows)
+        corpus = Corpus.of(docs)
+        return corpus.without(self._classify(corpus, doc_id, text).where("identity <> leader").select("identity.*"))
+
+    def _classify(self, corpus: Corpus, doc_id: str, text: str) -> DataFrame:
+        """Per row: its ``identity``, the least identity in its group as ``leader``, and the ``class_size``."""
+        rows = self._signed_rows(corpus, doc_id, text)
+        texts = _distinct_texts(rows)
         members = self._shared_buckets(texts)
-        candidates = _with_content(texts, members, rows)
+        candidates = _with_content(texts, members, corpus, text)
         first_labels = _components(self._links_to_pivots(members, candidates))
         final_labels = _components(self._links_within_tiles(members, first_labels, candidates))
 
-        labelled = texts.selectExpr("digest", "doc_id", "copies", "node AS label")
-        labelled = relabel(relabel(labelled, first_labels, "label"), final_labels, "label")
-        leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("leader")
-        groups = labelled.groupBy("label").agg(leader, F.sum("copies").alias("class_size")).where("class_size > 1")
-        return skew_join(labelled, groups, "label").selectExpr(
-            "digest", "leader.doc_id AS class_id", "class_size", "digest = leader.digest AS leads"
-        )
+        labelled = texts.selectExpr("digest", "identity", "copies", "node AS label")
+        labelled = materialize(relabel(relabel(labelled, first_labels, "label"), final_labels, "label"))
+        groups = labelled.groupBy("label").agg(F.min("identity").alias("leader"), F.sum("copies").alias("class_size"))
+        classes = skew_join(labelled.select("digest", "label"), groups, "label")
+        return skew_join(rows.select("identity", "digest"), classes, "digest")
 
-    def _distinct_texts(self, rows: DataFrame) -> DataFrame:
-        """One numbered ``node`` per text. The numbers depend on partitioning, so they are saved at once."""
+    def _signed_rows(self, corpus: Corpus, doc_id: str, text: str) -> DataFrame:
+        """One pass over the corpus. An ``identity`` tells even repeated rows apart, and sorts by id with nulls last."""
 
         def sign(texts: pa.Array) -> pa.Array:
             sets = WeightedSets.of_shingles(texts, self.shingle_words)
             return rows_as_binaries(sets.signatures(self.bands * self.band_size))
 
-        signed = rows.withColumns({"signature": map_texts(sign, "text", "binary"), "bytes": F.octet_length("text")})
-        shared = (F.first(name).alias(name) for name in ("signature", "bytes"))
-        texts = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *shared)
-        return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+        rows = corpus.located(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+        signed = rows.select(
+            F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", *LOCATION).alias("identity"),
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            map_texts(sign, "text", "binary").alias("signature"),
+            F.octet_length("text").alias("bytes"),
+        )
+        return materialize(signed)
 
     def _shared_buckets(self, texts: DataFrame) -> DataFrame:
         """The members of every bucket that has several, each with the bucket's ``pivot`` and ``size``."""
@@ -192,16 +190,19 @@ class NearDuplicates:
         return sets.similarities(one, others) >= self.threshold - _ROUNDING
 
 
-def _keyed(docs: DataFrame, doc_id: str, text: str, *more: Column) -> DataFrame:
-    digest = F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("digest")
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), digest, whole_text(text).alias("text"), *more)
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """One numbered ``node`` per text. The numbers depend on partitioning, so they are saved at once."""
+    shared = (F.first(name).alias(name) for name in ("signature", "bytes"))
+    texts = rows.groupBy("digest").agg(F.min("identity").alias("identity"), F.count("*").alias("copies"), *shared)
+    return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _with_content(texts: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``node``, ``signature`` and ``text`` of the texts that share a bucket, each once."""
-    wanted = texts.join(members.select("node").distinct(), "node").selectExpr("digest", "doc_id AS first_id", "node")
-    found = join_keys(rows, wanted, "digest").where("doc_id <=> first_id").select("node", "text")
-    return materialize(found.dropDuplicates(["node"]).join(texts.select("node", "signature"), "node"))
+def _with_content(texts: DataFrame, members: DataFrame, corpus: Corpus, text: str) -> DataFrame:
+    """The ``node``, ``signature`` and ``text`` of the texts that share a bucket."""
+    sharing = texts.join(members.select("node").distinct(), "node")
+    wanted = materialize(sharing.select("node", "signature", "identity.file", "identity.row"))
+    fetched = corpus.fetch(wanted, F.col(text).alias("text")).join(wanted, LOCATION)
+    return materialize(fetched.select("node", "signature", whole_text("text").alias("text")))
 
 
 def _components(links: DataFrame) -> DataFrame:

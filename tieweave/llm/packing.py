@@ -26,6 +26,9 @@ from tieweave.plans.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 
+# Partitions are merged until their counts by queue are few enough to be broadcast.
+_MOST_COUNTS = 400_000
+
 _QUEUED = "doc_id long, source string, queue long, position long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
@@ -69,7 +72,8 @@ class Packer:
         )
         names = sorted(self.mixture or self._largest_sources(rows))
         queue = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0))
-        queued = map_batches(rows.withColumn("queue", queue), partial(self._enqueue, len(names) + 1), _QUEUED)
+        rows = rows.withColumn("queue", queue).coalesce(math.ceil(_MOST_COUNTS / (len(names) + 1)))
+        queued = map_batches(rows, partial(self._enqueue, len(names) + 1), _QUEUED)
         queued = materialize(queued.withColumn("part", F.spark_partition_id()))
 
         parts = materialize(queued.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens")))
