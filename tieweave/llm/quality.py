@@ -52,9 +52,8 @@ class ByteNetwork(NamedTuple):
         weights = np.clip(ends - starts, 1, CHUNK_BYTES)
         # The last chunk is moved back until it is full, like those that the network has learned from.
         starts = np.maximum(np.minimum(starts, ends - CHUNK_BYTES), offsets[rows])
-        padded = np.append(data, np.uint16(_PADDING))
         groups = (slice(first, first + _CHUNKS_AT_ONCE) for first in range(0, len(rows), _CHUNKS_AT_ONCE))
-        pooled = [self._convolve(_windows(padded, starts[group], ends[group])).max(axis=0) for group in groups]
+        pooled = [self._convolve(_windows(data, starts[group], ends[group])).max(axis=0) for group in groups]
         logits = self._activate(np.concatenate(pooled)) @ self.output + self.output_bias
         return sigmoid(np.bincount(rows, logits * weights) / np.bincount(rows, weights))
 
@@ -122,7 +121,6 @@ def fit_network(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0)
     if len(np.unique(labels)) < 2:
         return network
     data, offsets = bytes_of(texts)
-    padded = np.append(data, np.uint16(_PADDING))
 
     def gradients() -> ByteNetwork:
         drawn = random.integers(len(labels), size=_TEXTS_PER_STEP)
@@ -131,7 +129,7 @@ def fit_network(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0)
         # Very short texts are too rare to learn from, so some chunks are cut short to stand in for them.
         lengths = np.repeat(CHUNK_BYTES ** random.random(_SHORTENED_PER_STEP), _CHUNKS_PER_TEXT).astype(int)
         ends[: len(lengths)] = np.minimum(ends[: len(lengths)], starts[: len(lengths)] + lengths)
-        return network.gradients(_windows(padded, starts, ends), labels[drawn])
+        return network.gradients(_windows(data, starts, ends), labels[drawn])
 
     descend(network, gradients, steps, rate=0.01)
     return network
@@ -152,10 +150,10 @@ def _initial_network(random: np.random.Generator, prior: float) -> ByteNetwork:
     return ByteNetwork(*(values.astype(np.float32) for values in weights))
 
 
-def _windows(padded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The bytes under a filter, by position and chunk. Beyond its text, a chunk reads the final padding symbol."""
+def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes under a filter, by position and chunk. Beyond its text, a chunk holds padding."""
     places = np.arange(CHUNK_BYTES)[:, None] + starts
-    chunks = padded[np.where(places < ends, places, -1)]
+    chunks = np.where(places < ends, data.take(places, mode="clip") if len(data) else 0, np.uint16(_PADDING))
     return sliding_window_view((2 * chunks + _repeats(chunks)).astype(np.intp), FILTER_WIDTH, axis=0)
 
 

@@ -7,7 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieweave.llm.workers import whole_text
+from tieweave.llm.workers import release_memory, whole_text
+from tieweave.session import overridden
+
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
 
 
 def labelled_texts(examples: DataFrame, text: str, label: str) -> DataFrame:
@@ -28,5 +31,7 @@ def draw_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.
     fitting = first.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
     (last_draw,) = fitting.agg(F.max("draw")).first()
     drawn = rows.where(F.col("draw") <= last_draw).dropDuplicates(["draw"])
-    sample = sorted(drawn.collect(), key=lambda row: row.draw)
-    return pa.array([row.text for row in sample], pa.string()), np.array([row.label for row in sample], np.int64)
+    with overridden(labelled.sparkSession, _SMALL_BATCHES):
+        sample = drawn.orderBy("draw").toArrow().combine_chunks(pa.system_memory_pool())
+    release_memory()
+    return sample["text"].chunk(0) if len(sample) else pa.array([], pa.string()), sample["label"].to_numpy()

@@ -80,7 +80,7 @@ def map_texts(
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, blocks(batch, block_bytes))
-        _release_memory()
+        release_memory()
 
     return over_blocks(whole_text(text))
 
@@ -93,7 +93,7 @@ def map_batches(
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compute(batches)
-        _release_memory()
+        release_memory()
 
     return rows.mapInArrow(over_batches, schema)
 
@@ -103,7 +103,7 @@ def with_fields(rows: DataFrame, record: Column, *names: str) -> DataFrame:
     return rows.withColumns({name: record[name] for name in names})
 
 
-def _release_memory() -> None:
-    """Workers are reused, and would otherwise hold on to the most that any of their tasks has needed."""
+def release_memory() -> None:
+    """Return freed memory. A process would otherwise hold on to the most that any of its tasks has needed."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
