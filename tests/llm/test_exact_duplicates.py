@@ -4,6 +4,7 @@ import string
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, LONG_TEXT, documents, frame, odd_documents, odd_rows
@@ -60,6 +61,16 @@ def test_a_text_keeps_its_first_id_and_a_batch_opens_only_the_files_of_its_hits(
     assert_rows(job.ledger.read().select("doc_id", "first_id"), [(5, 5), (6, 6), (1, 5), (9, 5)])
     assert "RocksDBStateStoreProvider" in next((tmp_path / "state").rglob("offsets/0")).read_text()
 
+    unrelated.unlink()
+    with pytest.raises(StreamingQueryException, match="are missing"):
+        add("d", (7, "two"))
+
+
+def test_bytes_that_are_not_utf8_are_compared_as_they_are(spark):
+    raw = frame(spark, "doc_id int64, text binary", [(1, b"A\xff"), (2, b"a\xff"), (3, b"a\xfe")])
+    docs = raw.withColumn("text", F.col("text").cast("string"))
+    assert_rows(find_exact_copies(docs).select("doc_id", "keep_id"), [(1, 2), (2, 2), (3, 3)])
+
 
 def test_a_hot_text_and_long_texts_that_differ_only_at_the_end(spark, shuffled_joins):
     texts = [*["Hot", "hot"] * 1500, *map(str, range(500)), LONG_TEXT + "a", LONG_TEXT + "b", LONG_TEXT.upper() + "A"]

@@ -49,10 +49,10 @@ def test_a_sample_keeps_both_bounds_whatever_the_copies_and_the_partitioning(spa
     rows += rows[:30] * 20
     labelled = labelled_texts(frame(spark, "text string, mark int32", rows), "text", "mark")
     assert len(draw_sample(labelled, 100, 10**6)[0]) == 60
-    texts, labels = draw_sample(labelled, 10, 10**6)
-    assert len(texts) == 10 and set(zip(texts.to_pylist(), labels)) <= set(rows)
-    fewer = draw_sample(labelled.repartition(7), 10, 500)[0].to_pylist()
-    assert 300 < sum(map(len, fewer)) <= 500 and fewer == texts.to_pylist()[: len(fewer)]
+    texts, labels = draw_sample(labelled, 40, 10**6)
+    assert len(texts) == 40 and set(zip(texts.to_pylist(), labels)) <= set(rows)
+    fewer = draw_sample(labelled.repartition(7), 40, 3000)[0].to_pylist()
+    assert 2800 < sum(map(len, fewer)) <= 3000 and fewer == texts.to_pylist()[: len(fewer)]
 
 
 def test_keys_are_broadcast_only_up_to_their_bound(spark, cluster_plans, monkeypatch):

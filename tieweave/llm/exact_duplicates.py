@@ -9,34 +9,42 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieweave.folders import Folder
 from tieweave.llm.joins import join_keys
 from tieweave.llm.locators import LOCATION, Corpus, location_in
-from tieweave.llm.workers import map_texts
-from tieweave.plans.scratch import materialize, scratch_folder, scratch_scope
+from tieweave.llm.workers import prepare_workers
+from tieweave.plans.scratch import Saved, materialize, scratch_folder, scratch_scope
 from tieweave.plans.skew import skew_join
 from tieweave.session import overridden
 from tieweave.sources.dataset import ALL_FILES, stream_files
-from tieweave.sources.tables import AppendTable
+from tieweave.sources.tables import AppendTable, IntegrityError
 from tieweave.streaming.job import Batch, StreamJob
 
 # A row whose digest is taken by a different text ``collides``, and is told apart by its ``own_text``.
 _LEDGER = "doc_id bigint, file bigint, row bigint, digest binary, first_id bigint, collides boolean, own_text string"
 _EQUAL_TEXTS = ["digest", "collides", "own_text"]
 
-_BLOCK_BYTES = 2**22
-
 # The stores of a run that has only one batch would otherwise hold their memory long after it.
 _CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def fold_ascii_case(text: Column) -> Column:
-    """The text with A to Z in lower case and nothing else changed; null is empty."""
-    return map_texts(pc.ascii_lower, text, "string", _BLOCK_BYTES)
+    """The text with A to Z in lower case and no other byte changed; null is empty.
+
+    ``lower`` would fold other letters too, and ``translate`` takes many times as long as Arrow does.
+    """
+    prepare_workers(SparkSession.active())
+
+    @F.arrow_udf("binary")
+    def fold(texts: pa.Array) -> pa.Array:
+        return pc.ascii_lower(texts.cast(pa.string(), safe=False)).cast(pa.binary())
+
+    return fold(F.coalesce(text, F.lit("")).cast("binary")).cast("string")
 
 
 def sha256(text: Column) -> Column:
@@ -117,14 +125,21 @@ class ExactDedup(StreamJob):
         """The location and ``own_text`` of the hits whose text differs from the first with their digest."""
         hits = arrivals.where("first.file <> file OR first.row <> row")
         firsts = hits.select("first.file", "first.row", "digest", F.lit(True).alias("is_first")).distinct()
-        wanted = materialize(firsts.union(hits.select(*LOCATION, "digest", F.lit(False))))
-        fetched = Corpus.at(self.corpus).fetch(wanted, F.col(self.text).alias("own_text"))
-        normalised = self.normalise(F.col("own_text"))
-        texts = materialize(join_keys(fetched, wanted, LOCATION).withColumn("own_text", normalised))
+        texts = self._with_texts(firsts.union(hits.select(*LOCATION, "digest", F.lit(False))))
         originals = texts.where("is_first").select("digest", F.col("own_text").alias("original"))
         compared = skew_join(texts.where("NOT is_first"), originals, "digest")
         return materialize(compared.where("own_text <> original").select(*LOCATION, "own_text"))
 
+    def _with_texts(self, locations: DataFrame) -> DataFrame:
+        """Add the normalised ``own_text`` at each location. A text that is gone must not pass for an equal one."""
+        wanted = Saved(locations, count=F.count("*"))
+        fetched = Corpus.at(self.corpus).fetch(wanted.rows, F.col(self.text).alias("own_text"))
+        normalised = fetched.withColumn("own_text", self.normalise(F.col("own_text")))
+        found = Saved(join_keys(normalised, wanted.rows, LOCATION), count=F.count("*"))
+        if found["count"] != wanted["count"]:
+            raise IntegrityError(f"files that earlier batches have read are missing from {self.corpus}")
+        return found.rows
+
 
 def find_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The result of ``ExactDedup`` for the rows of a frame, in a run whose state is not kept."""

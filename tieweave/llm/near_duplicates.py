@@ -1,8 +1,8 @@
 """Near-duplicate detection: ProbMinHash signatures, banding, and exact verification.
 
 Two texts are linked if they share a band and their exact similarity reaches the threshold; a group is whatever
-chains of links connect. The groups are those that verifying every pair in every bucket would give, but no such
-pairs are ever made:
+chains of links connect. The groups are those that verifying every pair in every bucket would give, but those
+pairs are never listed:
 
 1. Identical texts are collapsed, so a million copies cost one signature's worth of buckets.
 2. Each member of a bucket is verified against one pivot. That settles nearly all buckets, however large.
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tieweave.graph.components import component_labels
@@ -140,7 +140,8 @@ class NearDuplicates:
 
         A bucket's largest group is its core. Those blocks are numbered last and never meet each other.
         """
-        loads = members.groupBy("bucket", "label").agg(F.sum(F.col("bytes") + _BYTES_PER_MEMBER).alias("load"))
+        weight = F.least(F.col("bytes") + _BYTES_PER_MEMBER, F.lit(self.tile_bytes))
+        loads = members.groupBy("bucket", "label").agg(F.sum(weight).alias("load"))
         layouts = loads.groupBy("bucket").agg(
             F.max(F.struct("load", "label"))["label"].alias("core"),
             F.ceil((F.sum("load") - F.max("load")) / self.tile_bytes).alias("outer_blocks"),

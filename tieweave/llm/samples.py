@@ -23,9 +23,10 @@ def draw_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.
     """Whole texts and their labels, within both bounds, in an order that does not depend on partitioning.
 
     Rows are drawn by a hash of their content, and copies count once. The first pass ranks only hashes and lengths
-    to find where the sample ends, so that no task has to send its own ``max_rows`` texts to be ranked.
+    to find where the sample ends, so that no task has to send its own ``max_rows`` texts to be ranked. A text
+    that alone would take a sixteenth of the bytes is passed over.
     """
-    rows = labelled.where(F.octet_length("text") <= max_bytes).withColumn("draw", F.xxhash64("text", "label"))
+    rows = labelled.where(F.octet_length("text") < max_bytes / 16).withColumn("draw", F.xxhash64("text", "label"))
     first = rows.select("draw", F.octet_length("text").alias("bytes")).distinct().orderBy("draw").limit(max_rows)
     so_far = F.sum("bytes").over(Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0))
     fitting = first.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
