@@ -5,7 +5,7 @@ chains of links connect. The groups are those that verifying every pair in every
 pairs are never listed:
 
 1. Identical texts are collapsed, so a million copies cost one signature's worth of buckets.
-2. Each member of a bucket is verified against one pivot. That settles nearly all buckets, however large.
+2. Each member of a bucket is verified against its most central one. That settles most buckets, however large.
 3. A bucket whose members still lie in different groups is cut into tiles of bounded size. A pair counts only
    across groups, only in the first band that it shares, and only if its signatures are close. A first pass over
    signatures alone finds the members that are in such a pair, and a second brings their texts together.
@@ -103,15 +103,19 @@ class NearDuplicates:
         return materialize(signed)
 
     def _shared_buckets(self, texts: DataFrame) -> DataFrame:
-        """The members of every bucket that has several, each with the bucket's ``pivot`` and ``size``."""
+        """The members of every bucket that has several, each with the bucket's ``size``."""
         bands = (F.substring("signature", 1 + band * self.band_size, self.band_size) for band in range(self.bands))
         keys = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
         entries = texts.select("node", "bytes", F.posexplode(keys).alias("band", "bucket"))
-        buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"))
         return materialize(join_keys(entries, buckets.where("size > 1"), "bucket"))
 
     def _links_to_pivots(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        pairs = members.where("node <> pivot").selectExpr("node", "pivot AS other").distinct()
+        """A pivot is the member whose buckets are fullest: of edited copies, the one nearest to their original."""
+        centrality = members.groupBy("node").agg(F.sum("size").alias("centrality"))
+        most_central = F.max(F.struct("centrality", "node"))["node"].alias("other")
+        pivots = members.join(centrality, "node").groupBy("bucket").agg(most_central)
+        pairs = skew_join(members, pivots, "bucket").where("node <> other").select("node", "other").distinct()
         pairs = skew_join(pairs, candidates.select("node", "text"), "node")
         pairs = skew_join(pairs, candidates.selectExpr("node AS other", "text AS other_text"), "other")
         return map_batches(pairs, self._verify_pairs, _LINK)
@@ -167,13 +171,16 @@ class NearDuplicates:
         sets = WeightedSets.of_shingles(tile["text"].combine_chunks(), self.shingle_words)
         labels, links = tile["label"].to_numpy().copy(), []
         for row, partners in self._close_pairs(tile, labels):
-            joined = np.unique(labels[partners[self._are_similar(sets, row, partners)]])
-            links += [(labels[row], label) for label in joined]
-            labels[np.isin(labels, joined)] = labels[row]
+            for turn in (partners[:1], partners[1:]):
+                apart = turn[labels[turn] != labels[row]]
+                joined = np.unique(labels[apart[self._are_similar(sets, row, apart)]]) if len(apart) else ()
+                for label in joined:
+                    links.append((labels[row], label))
+                    labels[labels == label] = labels[row]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
 
     def _close_pairs(self, tile: pa.Table, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Rows with their partners in the other block, or later in the only one, as ``labels`` stand at each turn."""
+        """Rows with their partners, closest first, as ``labels`` stand at each turn. A pair comes only once."""
         (low, high), band, block = tile["tile"][0].as_py(), tile["band"][0].as_py(), tile["block"].to_numpy()
         signatures = bytes_of(tile["signature"].combine_chunks())[0].reshape(len(tile), -1)
         deviation = math.sqrt(self.threshold * (1 - self.threshold) * signatures.shape[1])
@@ -182,10 +189,11 @@ class NearDuplicates:
         for row in np.flatnonzero(block == low):
             partners = facing[(labels[facing] != labels[row]) & ((facing > row) | (low != high))]
             agrees = signatures[partners] == signatures[row]
-            close = np.count_nonzero(agrees, axis=1) >= least_agreement
+            agreement = agrees.view(np.uint8).sum(axis=1, dtype=np.int16)
+            close = np.flatnonzero(agreement >= least_agreement)
             first_shared_band = agrees[close].reshape(-1, self.bands, self.band_size).all(axis=2).argmax(axis=1)
-            if len(partners := partners[close][first_shared_band == band]):
-                yield row, partners
+            if len(close := close[first_shared_band == band]):
+                yield row, partners[close[np.argsort(-agreement[close])]]
 
     def _are_similar(self, sets: WeightedSets, one: int, others: np.ndarray) -> np.ndarray:
         return sets.similarities(one, others) >= self.threshold - _ROUNDING
