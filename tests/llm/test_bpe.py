@@ -94,6 +94,6 @@ def test_null_and_unknown_ids_are_skipped(spark, both):
 
 
 @pytest.mark.parametrize("part, value", [("normalizer", {"type": "NFKC"}), ("pre_tokenizer", {"type": "Whitespace"})])
-def test_a_file_with_other_rules_is_refused(byte_tokenizer, part, value):
+def test_a_file_with_other_rules_is_refused(part, value):
     with pytest.raises(ValueError, match="not supported"):
-        Codec(json.dumps({**json.loads(byte_tokenizer.definition), part: value}))
+        Codec(json.dumps({**json.loads(library_tokenizer(BYTE_TOKENIZER).to_str()), part: value}))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -25,13 +26,15 @@ BLOCK_BYTES = 2**18
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
 _supplied_applications: set[str] = set()
+_shipping = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the library, and limit the size of the session's Arrow batches unless it has a limit of its own."""
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
-    _ship_library(spark)
+    with _shipping:
+        _ship_library(spark)
 
 
 def _ship_library(spark: SparkSession) -> None:
