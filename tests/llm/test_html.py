@@ -61,6 +61,7 @@ MARKUP = [
     ("<p>a &amp;lt; b &eacute;&#233;&#xE9; &unknown; 1 < 2</p>", "a &lt; b ééé &unknown; 1 < 2"),
     ("<p> one\n\ttwo&nbsp; three<br>four </p><p> </p>", "one two three four"),
     ("<p>un<b>bro</b><i>ken</i> <a href='>'>link</a> text</p>", "unbroken link text"),
+    ("<p><a href='#'>The new timetable</a></p>", "The new timetable"),
     ("<p><b>left open<p>next</b></i> one</span>", "left open\n\nnext one"),
     ('<p>be<script>var t="</p><p>x";</script>fore<!-- <p>x</p> --><style>p{}</style></p>', "before"),
     ("<p>seen <span hidden>unseen</span> again</p><p style='display: none'>unseen</p>", "seen again"),
@@ -84,6 +85,11 @@ def test_markup_becomes_plain_blocks(markup, text):
     assert extracted(page) == "\n\n".join([TITLE, *PARAGRAPHS[:2], text, *PARAGRAPHS[2:]])
 
 
+@pytest.mark.parametrize("clutter", ["aside", "footer", 'div class="comments"'])
+def test_clutter_is_dropped_although_it_holds_nearly_all_the_text(clutter):
+    assert extracted(f"<body><main><p>Closed.</p></main><{clutter}><p>{REMARK * 5}</p>") == "Closed."
+
+
 def test_long_and_deep_pages_are_read_whole():
     blocks = extracted(f"<article>{HEADING}{OPENING * 10_000}</article>").split("\n\n")
     assert blocks == [TITLE, *PARAGRAPHS[:2] * 10_000]

@@ -85,6 +85,7 @@ def _attributes(forest: Forest, share: np.ndarray) -> list:
         *(np.where(found >= 0, forest.depth - forest.depth[found], _ABSENT) for found in (article, content, clutter)),
         *(np.where(found >= 0, titles[found], _ABSENT) for found in (article, clutter)),
         np.sign(content - clutter),
+        _nearest(forest, forest.kind == markup.BLOCK_KINDS["aside"]) >= 0,
         *on_page,
     ]
 

@@ -1,6 +1,6 @@
 """Annotated pages in the common layouts of the web, so that an extractor can be trained without labelled data.
 
-A page is drawn in one of three manners: with semantic tags, with telling class names, or with meaningless ones.
+A page is drawn with semantic tags, with telling class names, with meaningless ones, or with a mixture of these.
 The model thus learns to use hints where there are any, and the shape of the page where there are none. The words
 are filler, since no feature reads them.
 """
@@ -15,6 +15,9 @@ from tieweave.llm.html.markup import ANNOTATION, PURPOSES
 
 _KEEP, _DROP = f' {ANNOTATION}="keep"', f' {ANNOTATION}="drop"'
 
+# How likely a box has a semantic tag, and how likely a telling name.
+_MANNERS = [(0.95, 0.8), (0.7, 0.4), (0, 1), (0, 0.8), (0, 0.5), (0, 0), (0.1, 0.2)]
+
 # Class names of wrappers around whole pages, some of which hint at what they merely contain.
 _WRAPPER_NAMES = "page wrapper container row layout site sidebar-left ads-on content-wrap main-wrap nav-open".split()
 
@@ -32,7 +35,7 @@ class _Page:
 
     def __init__(self, dice: random.Random) -> None:
         self._dice = dice
-        self._semantic, self._named = dice.choice([(0.95, 0.8), (0.7, 0.4), (0, 1), (0, 0.8), (0, 0), (0.1, 0.2)])
+        self._semantic, self._named = dice.choice(_MANNERS)
         self._paragraph_tag = "div" if self._chance(0.12) else "p"
         self._paragraph_words = dice.choice([40, 100, 300, 300])
         self._stops = 0 if self._chance(0.1) else dice.uniform(0.03, 0.2)
@@ -49,10 +52,14 @@ class _Page:
             middle = f"<table><tr>{self._any_order([f'<td>{part}</td>' for part in columns if part])}</tr></table>"
         else:
             middle = self._wrapped(self._any_order(columns))
-        top = [self._maybe(0.7, self._header), self._maybe(0.6, self._menu), self._maybe(0.4, self._notice)]
+        top = [self._maybe(0.6, self._header), self._maybe(0.7, self._menu), self._maybe(0.4, self._notice)]
         bottom = [self._maybe(0.2, self._advert), self._maybe(0.9, self._footer), self._maybe(0.2, self._notice)]
         body = self._article() if self._chance(0.06) else self._wrapped(self._any_order(top) + middle + "".join(bottom))
-        if self._chance(0.03):
+        if self._semantic > 0.9 and self._chance(0.25):
+            body = self._maybe(0.6, self._stub) + self._dice.choice([self._sidebar, self._footer, self._notice])()
+        elif self._named == 1 and self._chance(0.15):
+            body = self._stub() + self._dice.choice([self._sidebar, self._comments, self._advert])()
+        elif self._chance(0.03):
             body = f"<form>{body}</form>"
         elif self._chance(0.03):
             return self._block(self._dice.choice(["p", "div", "body"]), self._prose(1, 200))
@@ -85,7 +92,11 @@ class _Page:
         whole = head + body + tail
         if self._named and self._chance(0.06):
             return f'<article class="post {self._dice.choice(_IDLE_NAMES)}">{whole}</article>'
-        return whole if self._chance(0.08) else self._box("article" if self._chance(0.75) else "content", whole)
+        return whole if self._chance(0.08) else self._box("article" if self._chance(0.65) else "content", whole)
+
+    def _stub(self) -> str:
+        """An article so short that the clutter beside it holds nearly all the text of the page."""
+        return self._box(self._dice.choice(["article", "content"]), self._block("p", self._words(1, 4)))
 
     def _body_block(self) -> str:
         match self._dice.randrange(24):
@@ -105,7 +116,9 @@ class _Page:
 
     def _paragraph(self) -> str:
         text = self._prose(1, 12) if self._chance(0.15) else self._prose(10, self._paragraph_words)
-        if self._chance(0.03):
+        if self._semantic and self._chance(0.02):
+            text = self._link(12)
+        elif self._chance(0.03):
             inline = self._dice.choice(['span class="ad"', "span hidden", "button"])
             text += f" <{inline}{_DROP}>{self._words(1, 10)}</{inline.split()[0]}> {self._prose(1, 60)}"
         return self._block(self._paragraph_tag, text)
@@ -161,7 +174,8 @@ class _Page:
             boxed = self._box("article", content) if self._chance(0.25) else f"<div>{content}</div>"
             return self._dice.choice([content, boxed, boxed, self._advert(), self._teasers()])
 
-        return self._box("sidebar", self._series(1, 3, widget))
+        blurb = f"<p>{self._prose(15, 70)}</p>"
+        return self._box("sidebar", blurb if self._chance(0.25) else self._series(1, 3, widget))
 
     def _teasers(self) -> str:
         tag, name = "article" if self._chance(self._semantic / 2) else "div", self._name("sidebar", 0.2)
