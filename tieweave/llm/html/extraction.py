@@ -23,7 +23,7 @@ from tieweave.llm.html.layouts import annotated_pages
 from tieweave.llm.samples import draw_sample
 from tieweave.llm.workers import map_texts, whole_text
 
-_LAYOUT_PAGES = 2000
+_LAYOUT_PAGES = 3000
 _BLOCK_BYTES = 2**20
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 
 from tieweave.llm.arrays import run_starts
@@ -9,6 +11,10 @@ from tieweave.llm.html import markup
 from tieweave.llm.html.dom import Forest
 
 _ABSENT = -1
+_WRAPPER_SHARE = 0.7
+
+# In the search for a page's article, text counts this much more under a hint of content, and less under one of clutter.
+_HINT_FACTOR = 8.0
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -16,21 +22,36 @@ def node_features(forest: Forest) -> np.ndarray:
     chars = forest.subtree_sum(forest.chars)
     prose = chars - forest.subtree_sum(forest.link_chars)
     share = prose / np.maximum(prose[forest.levels[0]], 1)[forest.page]
+    forest = _without_idle_hints(forest, share)
     link_density = (chars - prose) / np.maximum(chars, 1)
     runs = forest.subtree_sum(forest.kind == markup.TEXT)
     paragraphs = _paragraph_chars(forest)
+    credit = _credit(forest)
+    credited = forest.subtree_sum((forest.chars - forest.link_chars) * credit)
     columns = [
         *_density(forest, chars, runs, share, link_density),
         paragraphs / np.maximum(prose, 1),
+        credited / np.maximum(credited[forest.levels[0]], 1)[forest.page],
         *_position(forest, chars),
         *_siblings(forest, chars, runs, link_density),
         *_attributes(forest, share),
-        *_bearing(forest, forest.kind == markup.TITLE),
-        *_bearing(forest, paragraphs),
+        *_bearing(forest, forest.kind == markup.TITLE, credit),
+        *_bearing(forest, paragraphs, credit),
     ]
     return np.array(columns, np.float32)
 
 
+def _without_idle_hints(forest: Forest, share: np.ndarray) -> Forest:
+    """Whatever holds most of the text, with the title or in one article, is a wrapper even if named "nav-open"."""
+    is_large = share >= _WRAPPER_SHARE
+    is_article = is_large & np.isin(forest.kind, [markup.BLOCK_KINDS["article"], markup.BLOCK_KINDS["main"]])
+    holds_article = forest.subtree_sum(is_article | (forest.kind == markup.TITLE)) > 0
+    titles = forest.subtree_sum(forest.kind == markup.TITLE)
+    lacks_title = (titles == 0) & (titles[forest.levels[0]][forest.page] > 0)
+    is_wrapper = is_large & holds_article & ~lacks_title
+    return replace(forest, hints=np.where(is_wrapper, forest.hints & markup.CONTENT, forest.hints))
+
+
 def _density(forest: Forest, chars: np.ndarray, runs: np.ndarray, share: np.ndarray, links: np.ndarray) -> list:
     """How much text the subtree holds, how it is broken up, and the same for the subtrees around it."""
     parent, grandparent = forest.parent, forest.parent[forest.parent]
@@ -90,12 +111,19 @@ def _attributes(forest: Forest, share: np.ndarray) -> list:
     ]
 
 
-def _bearing(forest: Forest, weights: np.ndarray) -> list:
-    """The way from a page's landmark, its last node of the greatest weight, to each node."""
+def _credit(forest: Forest) -> np.ndarray:
+    """What the hints around a node make its text worth. Clutter that wraps the page's title is no clutter."""
+    is_clutter = (forest.hints & markup.CLUTTER > 0) & (forest.subtree_sum(forest.kind == markup.TITLE) == 0)
+    in_content = _nearest(forest, forest.hints & markup.CONTENT > 0) >= 0
+    return _HINT_FACTOR ** np.where(_nearest(forest, is_clutter) >= 0, -1, in_content)
+
+
+def _bearing(forest: Forest, weights: np.ndarray, credit: np.ndarray) -> list:
+    """The way to each node from the page's landmark, its last node of the most credited weight."""
     nodes = np.arange(len(weights))
-    landmark = np.lexsort((weights, forest.page))[forest.end[forest.levels[0]] - 1][forest.page]
+    landmark = np.lexsort((weights * credit, forest.page))[forest.end[forest.levels[0]] - 1][forest.page]
     meeting = forest.depth[_nearest(forest, (nodes <= landmark) & (landmark < forest.end))]
-    way = forest.depth[landmark] - meeting, forest.depth - meeting, nodes > landmark
+    way = forest.depth[landmark] - meeting, forest.depth - meeting, nodes > landmark, credit / credit[landmark]
     return [np.where(weights[landmark] > 0, steps, _ABSENT) for steps in way]
 
 

@@ -19,7 +19,10 @@ _KEEP, _DROP = f' {ANNOTATION}="keep"', f' {ANNOTATION}="drop"'
 _MANNERS = [(0.95, 0.8), (0.7, 0.4), (0, 1), (0, 0.8), (0, 0.5), (0, 0), (0.1, 0.2)]
 
 # Class names of wrappers around whole pages, some of which hint at what they merely contain.
-_WRAPPER_NAMES = "page wrapper container row layout site sidebar-left ads-on content-wrap main-wrap nav-open".split()
+_WRAPPER_NAMES = (
+    "page wrapper container row column layout grid inner site content-wrap main-wrap "
+    "sidebar-left ads-on nav-open header-fixed footer-sticky cookies-unset"
+).split()
 
 # Class names that articles carry although they sound like clutter.
 _IDLE_NAMES = "comments-open author-ann sponsored share-enabled sidebar-right".split()
@@ -62,7 +65,8 @@ class _Page:
         elif self._chance(0.03):
             body = f"<form>{body}</form>"
         elif self._chance(0.03):
-            return self._block(self._dice.choice(["p", "div", "body"]), self._prose(1, 200))
+            tag = self._dice.choice(["p", "div"])
+            return self._series(1, 4, lambda: self._block(tag, self._prose(1, 200)))
         return body if self._chance(0.08) else f"<html><head></head><body>{body}</body></html>"
 
     def _article(self) -> str:

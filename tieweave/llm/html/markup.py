@@ -74,8 +74,8 @@ _FILLERS = "top bottom left right site page user inline bar box area block list
 _WORD_HINTS |= dict.fromkeys(_FILLERS.split(), 0)
 _LONGEST_WORD = max(map(len, _WORD_HINTS))
 
-# A class that tells what an element contains or is filed under, and not what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S+")
+# A class that tells something about an element, and not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag|overflow)[-_]\S+")
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
