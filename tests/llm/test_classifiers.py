@@ -121,11 +121,13 @@ def test_filters_keep_repeated_rows_and_all_columns(spark, network, classifier):
     assert_rows(toxicity.drop_toxic(quality.keep_good(docs, network, minimum=0), classifier), docs.collect())
 
 
-@pytest.mark.parametrize("labels, share", [([], 0.5), ([None], 0.5), ([1, 1], 0.75), ([0, 0], 0.25)])
-def test_without_both_labels_every_text_gets_the_prior(spark, labels, share):
+@pytest.mark.parametrize(
+    "labels, good, toxic", [([], 1 / 2, 1 / 3), ([None], 1 / 2, 1 / 3), ([1, 1], 3 / 4, 3 / 5), ([0, 0], 1 / 4, 1 / 5)]
+)
+def test_without_both_labels_every_text_gets_the_prior(spark, labels, good, toxic):
     examples = frame(spark, "text string, mark int32", [(f"text {at}", label) for at, label in enumerate(labels)])
     network, classifier = quality.train_quality(examples, label="mark"), toxicity.train_toxicity(examples, label="mark")
-    for score in (quality.quality_score(network), toxicity.toxicity_score(classifier)):
+    for score, share in ((quality.quality_score(network), good), (toxicity.toxicity_score(classifier), toxic)):
         assert scores(spark, score, ["", "other text"]) == pytest.approx([share] * 2)
 
 

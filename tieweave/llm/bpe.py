@@ -110,6 +110,7 @@ class Codec:
         return pc.binary_join(lists, b" ").cast(pa.string())
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        """Most fragments are plainly one word. Only the others are split in Python."""
         single = self._splitter.single_words(fragments)
         others = pa.array(map(self._splitter.split, fragments.filter(single.is_null()).to_pylist()), _WORD_LISTS)
         count = len(single) - len(others)

@@ -61,7 +61,7 @@ class NgramClassifier:
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> None:
         """Logistic regression on the scaled features, with a quadratic penalty."""
-        self.bias[...] = prior_logit(labels)
+        self.bias[...] = prior_logit(np.append(labels, 0))
         rows, features = self._occurrences(texts)
 
         def gradients() -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +96,8 @@ def train_toxicity(
 
     The weights are fitted on a sample of at most ``max_examples`` rows and ``max_bytes`` of text. Rows without
     a label of 0 or 1 are ignored. If no n-gram tells the labels apart, every text gets about the share of
-    label 1, which is 0.5 without any examples. The examples are read several times and had best be saved.
+    label 1; without any examples that is a third, so nothing is dropped. The examples are read several times and
+    had best be saved.
     """
     labelled = labelled_texts(examples, text, label)
     telling = log_count_ratios(labelled).where((F.abs("ratio") >= MIN_RATIO) & (F.col("evidence") >= MIN_EVIDENCE))
