@@ -7,6 +7,7 @@ them, so the work does not multiply with the number of filters.
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,9 +94,8 @@ def subgraphs(
 
 def property_values(items: DataFrame, properties: Sequence[str], *kept: Column | str) -> DataFrame:
     """One row per item and property that is set: the ``kept`` columns, ``property_name`` and ``matched_value``."""
-    texts = (property_text(F.col(f"`{name}`"), items.schema[name].dataType) for name in properties)
-    by_name = F.map_from_arrays(F.lit(list(properties)).cast("array<string>"), F.array(*texts))
-    values = items.select(*kept, F.explode(by_name).alias("property_name", "matched_value"))
+    pairs = [(F.lit(name), property_text(F.col(f"`{name}`"), items.schema[name].dataType)) for name in properties]
+    values = items.select(*kept, F.stack(F.lit(len(pairs)), *chain(*pairs)).alias("property_name", "matched_value"))
     return values.where("matched_value IS NOT NULL")
 
 
