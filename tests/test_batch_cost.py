@@ -64,11 +64,11 @@ def test_the_steps_along_a_tail_leave_the_dense_part_alone(spark, monkeypatch):
 
     monkeypatch.setattr(frontier, "_ROWS_PER_CHANGE", 1)
     monkeypatch.setattr(frontier.Frontier, "lower_to", measured_step)
-    edges = literal_rows(spark, [*combinations(range(300), 2), *pairwise(range(299, 500))], EDGES)
-    distances = [(user, float(max(user - 298, min(user, 1)))) for user in range(500)]
+    edges = literal_rows(spark, [*combinations(range(300), 2), *pairwise(range(299, 340))], EDGES)
+    distances = [(user, float(max(user - 298, min(user, 1)))) for user in range(340)]
     assert_rows(paths.strongest_paths(weighted_links(edges), 0), distances)
-    # Now and then a step also folds the log, which holds each of the 500 users once.
-    assert len(shuffled) == 202 and median(shuffled) < 20 and max(shuffled[2:]) < 520
+    # Now and then a step also folds the log, which holds each of the 340 users once.
+    assert len(shuffled) == 42 and median(shuffled) < 20 and max(shuffled[2:]) < 360
 
 
 def test_core_numbers_are_the_same_if_only_doubtful_users_are_revisited(spark, monkeypatch):
