@@ -2,22 +2,24 @@
 
 Listing the users two steps from everyone is quadratic as soon as there is a hub. A sketch of a neighbourhood
 has a fixed size, and the union of the neighbours' sketches covers one step more (Boldi, Rosa and Vigna,
-"HyperANF", 2011).
+"HyperANF", 2011). Near hubs those sketches are all large and nearly equal, so only their differences travel.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.graph.adjacency import Adjacency, is_own, own
+from tieweave.graph.landmarks import REGISTERS, REGISTERS_LOG2, Landmarks
 from tieweave.operators.edges import from_each_end
 from tieweave.plans.literals import literal_rows
 from tieweave.plans.scratch import Saved, materialize
+from tieweave.plans.shipping import ship_library
 from tieweave.plans.skew import skew_join
 from tieweave.session import overridden
 
-# A sketch of 2**11 registers takes at most 2 KB and errs by about 2.3%. All neighbours of a hub inherit the
-# error of its one sketch, so that error has to be small with near certainty, not just on average.
-_REGISTERS_LOG2 = 11
+# A sketch of this many users has hardly an empty register, so its estimate needs no correction for small sets.
+_LANDMARK_DEGREE = 4 * REGISTERS
+_MOST_LANDMARKS = 31
 
 # By default a task holds 128 sketches and then sorts all further rows, sketches and all. This many take 40 MB.
 _SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
@@ -39,35 +41,70 @@ def distance_distribution(links: DataFrame, max_hops: int = 8) -> DataFrame:
     metrics = {"users": F.count("*"), "pairs": F.sum("reach"), "changes": F.count_if("changed")}
     with (
         overridden(links.sparkSession, _SKETCHES_IN_MEMORY),
-        Adjacency(from_each_end(links), keep_own=True, arc_bytes=2**_REGISTERS_LOG2) as adjacency,
+        Adjacency(from_each_end(links), keep_own=True, arc_bytes=REGISTERS) as adjacency,
     ):
-        start = _first_step(adjacency.arcs).withColumns({"reach": _others(F.col("sketch")), "changed": F.lit(True)})
-        state = Saved(start, **metrics)
+        hubs = _largest_hubs(adjacency.arcs)
+        landmarks = Landmarks.unexplored(len(hubs))
+        near = F.bit_or(_bit_of("neighbour", hubs).bitwiseOR(_bit_of("user_id", hubs)))
+        start = _first_step(adjacency.arcs, F.array(near).alias("rings"))
+        state = Saved(start.withColumns({"reach": _others(F.col("sketch")), "changed": F.lit(True)}), **metrics)
         pairs_within = [adjacency.size]
         while len(pairs_within) < max_hops:
             if state["changes"]:
-                state = state.replaced_by(_next_step(adjacency, state.rows), **metrics)
+                if hubs:
+                    rows = sorted(state.rows.where(F.col("user_id").isin(hubs)).collect())
+                    landmarks = landmarks.widened([row.sketch for row in rows], [row.rings[:-1] for row in rows])
+                state = state.replaced_by(_next_step(adjacency, state.rows, hubs, landmarks), **metrics)
             pairs_within.append(max(pairs_within[-1], state["pairs"] or 0))
     state.discard()
     rows = [(hops, state["users"], pairs) for hops, pairs in enumerate(pairs_within, start=1)]
     return literal_rows(links.sparkSession, rows, "hops int, user_count bigint, pairs_within bigint")
 
 
-def _first_step(arcs: DataFrame) -> DataFrame:
+def _largest_hubs(arcs: DataFrame) -> list[int]:
+    """The ids of the users who serve as landmarks, ascending."""
+    hubs = arcs.groupBy("user_id").count().where(F.col("count") >= _LANDMARK_DEGREE)
+    return sorted(user for user, _ in hubs.orderBy(F.desc("count"), "user_id").take(_MOST_LANDMARKS))
+
+
+def _bit_of(column: str, hubs: list[int]) -> Column:
+    """The bit that stands for a landmark, and 0 for anyone else."""
+    cases = " ".join(f"WHEN {hub}L THEN {1 << place}" for place, hub in enumerate(hubs))
+    return F.expr(f"CASE {column} {cases} ELSE 0 END" if hubs else "0")
+
+
+def _first_step(arcs: DataFrame, *also: Column) -> DataFrame:
     """Per user, a sketch of itself and its neighbours."""
-    neighbours, itself = (F.hll_sketch_agg(column, _REGISTERS_LOG2) for column in ("neighbour", "user_id"))
-    return arcs.groupBy("user_id").agg(F.hll_union(neighbours, itself).alias("sketch"))
+    neighbours, itself = (F.hll_sketch_agg(column, REGISTERS_LOG2) for column in ("neighbour", "user_id"))
+    return arcs.groupBy("user_id").agg(F.hll_union(neighbours, itself).alias("sketch"), *also)
 
 
-def _next_step(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+def _next_step(adjacency: Adjacency, state: DataFrame, hubs: list[int], landmarks: Landmarks) -> DataFrame:
     """Widen every sketch by one step. One that did not grow last time has nothing new to pass on."""
-    return (
-        adjacency.send(state)
+    gathered = (
+        adjacency.send(state.withColumn("sketch", F.when(~F.col("user_id").isin(hubs), F.col("sketch"))))
         .where(F.col("changed") | is_own())
         .groupBy("user_id")
-        .agg(F.hll_union_agg("sketch").alias("sketch"), own("reach").alias("before"))
-        .withColumn("reach", _others(F.col("sketch")))
-        .select("user_id", "sketch", "reach", (F.col("reach") != F.col("before")).alias("changed"))
+        .agg(
+            F.hll_union_agg("sketch").alias("sketch"),
+            F.bit_or(F.element_at("rings", -1)).alias("near"),
+            own("rings").alias("rings"),
+            own("reach").alias("before"),
+        )
+    )
+    reach = _others(F.col("sketch"))
+    if hubs:
+        ship_library(state.sparkSession)
+        thinned = F.arrow_udf(lambda *columns: landmarks.thinned(*columns), "sketch binary, size bigint")
+        gathered = gathered.withColumn("thinned", thinned("sketch", "rings"))
+        gathered = gathered.withColumn("sketch", F.col("thinned.sketch"))
+        reach = F.coalesce(F.col("thinned.size") - 1, reach)
+    return gathered.withColumn("reach", reach).selectExpr(
+        "user_id",
+        "sketch",
+        "array_append(rings, near) AS rings",
+        "reach",
+        "reach != before OR near != element_at(rings, -1) AS changed",
     )
 
 

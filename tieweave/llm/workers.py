@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import tieweave
 from tieweave.llm.arrays import offsets_of
-from tieweave.plans.scratch import application_folder
+from tieweave.plans.shipping import ship_library
 
 # A row's number within its block fits into the top bits of a 64-bit sort key.
 ROW_BITS = 12
@@ -25,32 +20,12 @@ BLOCK_BYTES = 2**18
 # A batch is held several times over between the JVM and Python, all of it outside the executor's heap.
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
-_supplied_applications: set[str] = set()
-_shipping = threading.Lock()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the library, and limit the size of the session's Arrow batches unless it has a limit of its own."""
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
-    with _shipping:
-        _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python, whether or not it is installed there."""
-    context = spark.sparkContext
-    package = Path(tieweave.__file__).parent
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    target = application_folder(spark) / "tieweave-modules.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
-    _supplied_applications.add(context.applicationId)
+    ship_library(spark)
 
 
 def whole_text(column: Column | str) -> Column:
