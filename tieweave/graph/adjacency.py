@@ -115,18 +115,6 @@ def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int,
     return state
 
 
-def settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], leaving: int) -> DataFrame:
-    """Repeat ``step`` until it marks no more rows as ``changed`` than ``leaving``. The result is saved."""
-    saved = None
-    while saved is None or saved["changes"] > leaving:
-        for _ in range(_STRIDE):
-            state = step(state)
-        save = Saved if saved is None else saved.replaced_by
-        saved = save(state, changes=F.count_if("changed"))
-        state = saved.rows
-    return state
-
-
 def _shard_counts(arcs: DataFrame, size: int, partitions: int) -> Column | None:
     """The number of shards of ``user_id``, or None if everyone fits one.
 

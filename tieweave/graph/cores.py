@@ -1,16 +1,21 @@
 """Core numbers: how deep inside the network a user sits."""
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieweave.graph.adjacency import Adjacency, is_own, settle
+from tieweave.graph.adjacency import Adjacency, is_own
+from tieweave.graph.arrays import runs, tally
+from tieweave.graph.blocks import USER_COLUMNS, Block, Blocks, Columns, Post
 from tieweave.graph.frontier import Frontier
 from tieweave.operators.edges import from_each_end
 from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join
 
-# Looking around one changed user costs about as much as passing over this many arcs.
-_ARCS_PER_CHANGE = 100_000
+# Looking around a few changed users takes several jobs, and so costs for each about a pass over this many arcs.
+_ARCS_PER_CHANGE = 50_000_000
+
+_PASSES_PER_SAVE = 8
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
@@ -21,17 +26,60 @@ def core_numbers(links: DataFrame) -> DataFrame:
     numbers (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013). Once few bounds
     still fall, only the users next to those are looked at again.
     """
-    with Adjacency(from_each_end(links), keep_own=True) as adjacency:
-        degrees = materialize(adjacency.arcs.groupBy("user_id").agg(F.count("*").alias("degree")))
-        start = degrees.withColumnRenamed("degree", "bound")
-        bounds = settle(start, lambda state: _lowered(adjacency.send(state)), adjacency.size // _ARCS_PER_CHANGE)
+    changes = F.count_if("changed")
+    with Blocks(from_each_end(links).withColumn("weight", F.lit(1))) as blocks:
+        degrees = materialize(blocks.arcs.groupBy("user_id").agg(F.count("*").alias("degree")))
+        bounds = Saved(_passes(blocks, degrees), changes=changes)
+        while bounds["changes"] > blocks.size // _ARCS_PER_CHANGE:
+            bounds = bounds.replaced_by(_passes(blocks, bounds.rows.drop("changed")), changes=changes)
+        final = _followed_up(blocks, bounds.rows) if bounds["changes"] else bounds.rows
+    return degrees.join(final.selectExpr("user_id", "bound AS core_number"), "user_id")
+
+
+def _passes(blocks: Blocks, bounds: DataFrame) -> DataFrame:
+    """Each user's ``bound`` after some more passes over all arcs, and whether the last one has ``changed`` it."""
+
+    def last_pass(block: Block, post: Post) -> Columns:
+        lowered = _next_bounds(block, post)
+        return block.rows(bound=lowered, changed=lowered < block.own(post))
+
+    post = blocks.resume(bounds, lambda block, values: _shown(block, values[:, 0].astype(np.int32)))
+    for _ in range(_PASSES_PER_SAVE - 1):
+        post = blocks.step(post, lambda block, arrived: _shown(block, _next_bounds(block, arrived)))
+    return blocks.read(post, last_pass, f"{USER_COLUMNS}, bound bigint, changed boolean").drop("block")
+
+
+def _shown(block: Block, bounds: np.ndarray) -> Post:
+    """The bounds, and for each hub how many of its neighbours in this block hold which."""
+    senders, hubs, ones = block.arcs(to_hubs=True)
+    return Post(bounds, common=np.column_stack(tally(hubs, np.minimum(bounds[senders], bounds[hubs]), ones)))
+
+
+def _next_bounds(block: Block, post: Post) -> np.ndarray:
+    bounds = block.own(post).copy()
+    senders, receivers, ones = block.arcs(to_hubs=False)
+    heard = post.shown[senders]
+    support = np.bincount(receivers[heard >= bounds[receivers]], minlength=len(bounds))
+    in_doubt = np.flatnonzero((support < bounds)[receivers])
+    reports = np.concatenate([post.common, np.column_stack([receivers[in_doubt], heard[in_doubt], ones[in_doubt]])])
+
+    users, levels, holders = tally(*reports.T)
+    starts, lengths = runs(users)
+    so_far = holders.cumsum()
+    at_least = np.repeat(so_far[starts + lengths - 1], lengths) - so_far + holders
+    bounds[users[starts]] = np.maximum.reduceat(np.minimum(levels, at_least), starts)
+    return bounds
+
 
+def _followed_up(blocks: Blocks, bounds: DataFrame) -> DataFrame:
+    """The final bounds, from those of which only a few have just ``changed``."""
+    with Adjacency(blocks.arcs.drop("weight"), keep_own=True, size=blocks.size) as adjacency:
         # Starting the log one higher for the users who have just changed makes them the frontier.
         frontier = Frontier(bounds.selectExpr("user_id", "bound + int(changed) AS bound"), ["bound"])
         frontier.lower_to(bounds.where("changed").drop("changed"))
         while frontier.count:
             _revisit(adjacency, frontier)
-    return degrees.join(frontier.state().withColumnRenamed("bound", "core_number"), "user_id")
+    return frontier.state()
 
 
 def _revisit(adjacency: Adjacency, frontier: Frontier) -> None:
