@@ -7,17 +7,26 @@ Users who are joined by shared hubs alone are never reached by a walk. They are
 is a set of hubs, and its members are the users who have all of them. For a given user, every member of a circle
 scores at least as high as one who shares exactly that set and nothing else. Only the first few members in
 tie-breaking order can therefore make the user's list, and only they are looked at.
+
+Pairs are by far the most numerous rows, so they are not shuffled. Whole lists of neighbours and of leading members
+travel to the users who look into them, and are unfolded, counted and ranked there, in tasks of bounded size.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tieweave.operators.edges import LINK_ENDS, between_users, degrees_of, from_each_end, unordered
+from tieweave.operators.edges import LINK_ENDS, between_users, degrees_of, from_each_end
 from tieweave.plans.ordering import Ordering
 from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join, top_k
+from tieweave.session import overridden
 
 SUGGESTIONS = 10
 
@@ -30,88 +39,209 @@ _MOST_HUBS = 16
 # Fractions are summed as multiples of 1 over this. A sum of doubles would let the order of rows decide ties.
 _FIXED_POINT = 2**30
 
+# The pairs that one task unfolds, and the most of one user that stay together. Longer lists are cut into pieces.
+_PAIRS_PER_TASK = 1_500_000
+_PAIRS_PER_PART = 20_000
+_LIST_LENGTH = 1_000
+
+# Users gather around their most popular neighbour that has no more links than this. They look into many of the same
+# lists, whose copies then lie side by side in the shuffle and compress to little.
+_HOST_DEGREE = 64
+
+# A join that hands out lists writes many times what it reads, so its tasks get little to read.
+_SMALL_INPUTS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+}
+
 _PAIR = ("user_id", "other")
 
 
 def friend_suggestions(links: DataFrame, count: int = SUGGESTIONS, circle_cost: int = CIRCLE_COST) -> DataFrame:
     """Per user, the ``count`` unlinked users with the most common neighbours, the smaller id first on ties."""
-    pairs = (
-        contenders(materialize(links), count, circle_cost=circle_cost)
-        .where(~F.col("is_linked"))
-        .selectExpr(*LINK_ENDS, "walked_routes + shared_hubs AS common_neighbours")
-    )
-    candidates = from_each_end(pairs, other="suggested_user")
-    return top_k(candidates, ["user_id"], [F.desc("common_neighbours"), "suggested_user"], count, "list_rank")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        candidates = pairs.where(~F.col("is_linked")).selectExpr(
+            "part", "user_id", "other AS suggested_user", "walked_routes + shared_hubs AS common_neighbours"
+        )
+        return best_contenders(candidates, ["user_id"], "common_neighbours", count)
+
+    return contenders(materialize(links.select(*LINK_ENDS)), count, circle_cost=circle_cost, condense=best)
+
+
+def best_contenders(candidates: DataFrame, group: Sequence[str], measure: str, count: int) -> DataFrame:
+    """The ``count`` rows per group with the highest ``measure``. Each ``part`` is cut down first, where it lies."""
+    order = [F.desc(measure), "suggested_user"]
+    shortlist = top_k(candidates, [*group, "part"], order, count, "list_rank").drop("part", "list_rank")
+    return top_k(shortlist, group, order, count, "list_rank")
 
 
 def contenders(
-    links: DataFrame, count: int, traits: DataFrame | None = None, circle_cost: int = CIRCLE_COST
+    links: DataFrame,
+    count: int,
+    traits: DataFrame | None = None,
+    circle_cost: int = CIRCLE_COST,
+    notes: DataFrame | None = None,
+    condense: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
-    """Every pair ``user_a < user_b`` of which one can be among the other's best ``count``, linked users not counted.
+    """Per ``user_id``, every ``other`` user who can be among its best ``count``, linked users not counted.
 
     This holds for any score that never falls with ``walked_routes``, ``closeness`` (those routes, each
     weighing 1 over its middle user's degree) or ``shared_hubs``. Ties go to the smaller id. If the table
     ``traits`` gives every user a ``preference``, the smaller one goes first instead, and even users who share
-    nobody contend. Its columns travel with the users and come back as ``NAME_a`` and ``NAME_b``, which spares
-    joining them to the far more numerous pairs. The links are read several times and had best be saved.
+    nobody contend. ``is_leader`` marks the others who lead one of the user's circles, and ``is_mutual`` the pairs
+    that also come the other way round.
+
+    Nothing should be joined to the pairs. Traits come with them as ``NAME`` and ``other_NAME``, and so do any further
+    columns of the links and of ``notes``, a table on any pairs ``user_a < user_b``. Only what ``condense`` makes of
+    the pairs is saved; it gets them partitioned by ``part``. The links are read several times and had best be saved.
     """
-    users, names = _with_hubs(links, circle_cost), []
+    spark, users, names = links.sparkSession, _with_hubs(links, circle_cost), []
     if traits is not None:
         users, names = users.join(traits, "user_id"), traits.drop("user_id").columns
-    users = materialize(users.select("user_id", "degree", F.struct("hubs", *names).alias("profile")))
+    load = F.expr(f"routes + (degree + {count + 1}) * (1 + size(hubs))")
+    profile = F.struct("host", F.ceil(load / _PAIRS_PER_PART).alias("parts"), "hubs", *names)
+    saved = Saved(users.select("user_id", "degree", profile.alias("profile"), load.alias("load")), load=F.sum("load"))
+    users, total_load, listed = saved.rows.drop("load"), saved["load"] or 1, ["hubs", *names]
     arcs = skew_join(from_each_end(links, other="via"), users.drop("degree"), "user_id")
-    arcs = Saved(skew_join(arcs, users.toDF("via", "via_degree", "via_profile"), "via")).on_all_cores()
+    popular = users.where(F.col("degree") > min(circle_cost, _LIST_LENGTH)).selectExpr("user_id AS via", "degree")
+    arcs = Saved(skew_join(arcs, materialize(popular), "via", "left")).on_all_cores()
 
-    linked = arcs.where("user_id < via").selectExpr(
-        "user_id", "via AS other", "profile", "via_profile AS other_profile", "true AS is_linked"
-    )
-    evidence = (
-        _walks(arcs)
-        .unionByName(linked, allowMissingColumns=True)
-        .unionByName(_circle_leaders(users, count, by_preference=traits is not None), allowMissingColumns=True)
-    )
-    of_each_end = [
-        F.expr(f"first(if(user_id {order} other, profile.{name}, other_profile.{name})) AS {name}_{end}")
-        for name in names
-        for end, order in (("a", "<"), ("b", ">"))
-    ]
-    return evidence.groupBy(*unordered(_PAIR)).agg(
-        F.expr("count(via_degree) AS walked_routes"),
-        F.expr(f"coalesce(sum({_FIXED_POINT} div via_degree), 0) / {_FIXED_POINT} AS closeness"),
-        F.expr("first(size(array_intersect(profile.hubs, other_profile.hubs))) AS shared_hubs"),
-        F.expr("count(is_linked) > 0 AS is_linked"),
-        *of_each_end,
+    of_links, of_notes = (rows.drop(*LINK_ENDS).columns if rows is not None else [] for rows in (links, notes))
+    lists = materialize(_neighbour_lists(arcs, listed, of_links))
+    own_lists = lists.selectExpr("via AS user_id", "others", *of_links, "true AS is_linked")
+    if notes is not None:
+        noted = _noted_lists(notes, lists.schema["others"].dataType, of_notes)
+        own_lists = own_lists.unionByName(noted, allowMissingColumns=True)
+    evidence = reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        [
+            _walks(arcs, lists),
+            skew_join(own_lists, users.drop("degree"), "user_id"),
+            _circle_leaders(users, count, listed, by_preference=traits is not None),
+        ],
     )
 
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_load / _PAIRS_PER_PART))
+    tasks = max(busy_cores, math.ceil(total_load / _PAIRS_PER_TASK))
+    pairs = _counted(_in_parts(evidence, of_links + of_notes).repartition(tasks, "part"), names, of_links + of_notes)
+    settings = {**_SMALL_INPUTS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)}
+    with overridden(spark, settings):
+        return materialize(condense(pairs))
+
 
 def _with_hubs(links: DataFrame, circle_cost: int) -> DataFrame:
-    """Each user's ``degree`` and sorted ``hubs``.
+    """Each user's ``degree``, sorted ``hubs``, number of ``routes`` through others, and a key for its ``host``.
 
     One more hub doubles a user's circles, so a neighbour becomes one only if walking through it would cost more.
     """
-    degrees = degrees_of(links)
-    popular = degrees.where(F.col("degree") > circle_cost).toDF("neighbour", "popularity")
-    offers = skew_join(from_each_end(links), popular, "neighbour")
+
+    def as_host(user: str, degree: str) -> str:
+        return f"if({degree} <= {_HOST_DEGREE}, shiftleft({degree}, 32) + hash({user}), null)"
+
+    degrees = materialize(degrees_of(links))
+    offers = skew_join(from_each_end(links.select(*LINK_ENDS)), degrees.toDF("neighbour", "popularity"), "neighbour")
+    around = offers.groupBy("user_id").agg(
+        F.count("*").alias("degree"),
+        F.sum("popularity").alias("routes"),
+        F.expr(f"max({as_host('neighbour', 'popularity')}) AS host"),
+    )
+    popular = materialize(degrees.where(F.col("degree") > circle_cost).toDF("neighbour", "popularity"))
+    offers = skew_join(from_each_end(links.select(*LINK_ENDS)), popular, "neighbour")
     hubs = (
         top_k(offers, ["user_id"], [F.desc("popularity"), "neighbour"], _MOST_HUBS, "place")
         .where(F.col("popularity") > circle_cost * F.pow(2, F.col("place") - 1))
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("neighbour")).alias("hubs"))
+        .agg(F.sort_array(F.collect_list("neighbour")).alias("hubs"), F.sum("popularity").alias("spared"))
+    )
+    return around.join(hubs, "user_id", "left").selectExpr(
+        "user_id",
+        "degree",
+        "coalesce(hubs, array()) AS hubs",
+        "routes - coalesce(spared, 0) AS routes",
+        f"coalesce(greatest(host, {as_host('user_id', 'degree')}), user_id) AS host",
     )
-    return degrees.join(hubs, "user_id", "left").withColumn("hubs", F.coalesce("hubs", F.array()))
 
 
-def _walks(arcs: DataFrame) -> DataFrame:
-    """Once each, the routes of two links whose middle user is not a hub of both ends."""
-    via_own_hub = "array_contains(profile.hubs, via)"
-    walkers = arcs.where(f"NOT {via_own_hub}").select("user_id", "via", "via_degree", "profile")
-    others = arcs.selectExpr("via", "user_id AS other", "profile AS other_profile", f"{via_own_hub} AS stays")
-    routes = skew_join(others, walkers, "via").where("stays OR user_id < other")
-    return routes.select(*_PAIR, "profile", "other_profile", "via_degree")
+def _as_lists(members: DataFrame, group: Sequence[str], listed: Sequence[str], beside: Sequence[str]) -> DataFrame:
+    """Per group, ``others`` with one array for the ids and one per ``listed`` field, and an array for each ``beside``.
 
+    Arrays side by side take a fraction of the room of an array of structs.
+    """
+    member = F.struct("user_id", *(f"profile.{name}" for name in listed), *beside)
+    others = F.struct(*(F.col(f"members.{name}").alias(name) for name in ("user_id", *listed)))
+    gathered = members.groupBy(*group).agg(F.collect_list(member).alias("members"))
+    return gathered.select(*group, others.alias("others"), *(F.col(f"members.{name}").alias(name) for name in beside))
+
+
+def _neighbour_lists(arcs: DataFrame, listed: Sequence[str], of_links: Sequence[str]) -> DataFrame:
+    """The neighbours of each ``via``, those who have it as a hub apart. Only a popular one has several lists."""
+    piece = f"pmod(xxhash64(user_id), ceil(degree / {_LIST_LENGTH})) AS piece"
+    members = arcs.selectExpr("*", "array_contains(profile.hubs, via) AS stays", piece)
+    lists = _as_lists(members, ["via", "degree", "stays", "piece"], listed, of_links)
+    return lists.withColumn("via_degree", F.coalesce("degree", F.size("others.user_id"))).drop("degree", "piece")
+
+
+def _noted_lists(notes: DataFrame, others: StructType, of_notes: Sequence[str]) -> DataFrame:
+    """Each note as a list of one for either of its users, without the other's profile."""
+    unknown = (F.lit(None).cast(field.dataType).alias(field.name) for field in others.fields[1:])
+    return from_each_end(notes, other="other").select(
+        "user_id",
+        F.struct(F.array("other").alias("user_id"), *unknown).alias("others"),
+        *(F.array(name).alias(name) for name in of_notes),
+    )
 
-def _circle_leaders(users: DataFrame, count: int, by_preference: bool) -> DataFrame:
-    """Pair each user with enough leading members of each of its circles to leave ``count`` unlinked ones.
+
+def _walks(arcs: DataFrame, lists: DataFrame) -> DataFrame:
+    """From either end, the routes of two links whose middle user is not a hub of both ends."""
+    kinds = "if(degree IS NULL OR array_contains(profile.hubs, via), array(false), array(false, true))"
+    walkers = arcs.selectExpr("user_id", "via", "profile", f"explode({kinds}) AS stays")
+    routes = skew_join(walkers, lists.hint("merge"), ["via", "stays"])
+    return routes.select("user_id", "profile", "others", "via_degree")
+
+
+def _in_parts(evidence: DataFrame, of_pairs: Sequence[str]) -> DataFrame:
+    """Give each list its ``part``. Those of a user with too many pairs are taken apart and dealt by the other user."""
+
+    def piece(array: str) -> str:
+        return f"if(entry = 0, {array}, slice({array}, entry, 1))"
+
+    fields = ", ".join(f"{piece(f'others.{name}')} AS {name}" for name in evidence.schema["others"].dataType.names)
+    entries = "explode(if(profile.parts > 1, sequence(1, size(others.user_id)), array(0))) AS entry"
+    pieces = {name: F.expr(piece(name)) for name in ("place", "needed", *of_pairs)}
+    part = "if(entry = 0, profile.host, xxhash64(user_id, pmod(xxhash64(others.user_id[0]), profile.parts)))"
+    return (
+        evidence.selectExpr("*", entries)
+        .withColumns({"others": F.expr(f"struct({fields})"), **pieces})
+        .withColumn("part", F.expr(part))
+        .withColumn("profile", F.col("profile").dropFields("host", "parts"))
+        .drop("entry")
+    )
+
+
+def _counted(evidence: DataFrame, traits: Sequence[str], of_pairs: Sequence[str]) -> DataFrame:
+    """Unfold the lists, and add up what they say about each pair."""
+    entries = evidence.selectExpr("*", "posexplode(others.user_id) AS (entry, other)")
+    entries = between_users(entries, _PAIR).where("place IS NULL OR place[entry] <= own_needed")
+    both_have_hubs = "size(profile.hubs) > 0 AND size(others.hubs[entry]) > 0"
+    pairs = entries.groupBy("part", *_PAIR).agg(
+        F.expr("count(via_degree) AS walked_routes"),
+        F.expr(f"coalesce(sum({_FIXED_POINT} div via_degree), 0) / {_FIXED_POINT} AS closeness"),
+        F.expr(f"max(if({both_have_hubs}, size(array_intersect(profile.hubs, others.hubs[entry])), 0)) AS shared_hubs"),
+        F.expr("count(is_linked) > 0 AS is_linked"),
+        F.expr("max(own_place <= needed[entry]) AS leads_too"),
+        *(F.expr(f"max(profile.{name}) AS {name}") for name in traits),
+        *(F.expr(f"max(others.{name}[entry]) AS other_{name}") for name in traits),
+        *(F.expr(f"max({name}[entry]) AS {name}") for name in of_pairs),
+    )
+    is_mutual = "walked_routes > 0 OR is_linked OR leads_too <=> true AS is_mutual"
+    marked = pairs.selectExpr("*", is_mutual, "leads_too IS NOT NULL AS is_leader")
+    return marked.where("is_mutual OR is_leader").drop("leads_too")
+
+
+def _circle_leaders(users: DataFrame, count: int, listed: Sequence[str], by_preference: bool) -> DataFrame:
+    """Give each user lists of enough leading members of each of its circles to leave ``count`` unlinked ones.
 
     The bits of a number pick a subset of the user's hubs. Subset 0 is the circle that everyone belongs to.
     """
@@ -124,16 +254,15 @@ def _circle_leaders(users: DataFrame, count: int, by_preference: bool) -> DataFr
     placed = materialize(Ordering(["circle"], order).number(members, "place"))
 
     # "The first so many" is not an equality. Bands of places that double in length turn it into a few.
-    leaders = placed.selectExpr("circle", "place", "user_id AS other", "profile AS other_profile")
-    seekers = placed.selectExpr("circle", "user_id", "profile", f"degree + {count + 1} AS needed")
-    found = skew_join(
-        seekers.withColumn("band", F.explode(F.sequence(_band(F.lit(1)), _band(F.col("needed"))))),
-        leaders.withColumn("band", _band(F.col("place"))),
-        ["circle", "band"],
-    )
-    return between_users(found.where("place <= needed"), _PAIR).select(*_PAIR, "profile", "other_profile")
+    placed = placed.withColumn("needed", F.col("degree") + count + 1)
+    banded = placed.withColumn("band", _band(F.col("place")))
+    leaders = _as_lists(banded, ["circle", "band"], listed, ["place", "needed"])
+    seekers = placed.selectExpr("circle", "user_id", "profile", "place AS own_place", "needed AS own_needed")
+    seekers = seekers.withColumn("band", F.explode(F.sequence(_band(F.lit(1)), _band(F.col("own_needed")))))
+    return skew_join(seekers, leaders, ["circle", "band"]).drop("circle", "band")
 
 
 def _band(place: Column) -> Column:
-    """Places 1 to 16 share a band; then 17 to 32, 33 to 64, and so on."""
-    return F.ceil(F.log2(F.greatest(place, F.lit(16))))
+    """Places 1 to 16 share a band; then 17 to 32, 33 to 64, and so on, but never more than a list holds."""
+    doublings = F.ceil(F.log2(F.least(F.greatest(place, F.lit(16)), F.lit(_LIST_LENGTH))))
+    return doublings + F.floor((place - 1) / _LIST_LENGTH)

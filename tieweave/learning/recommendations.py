@@ -6,18 +6,18 @@ thus the model's best among all users, although only a small part of the pairs i
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.folders import Folder
-from tieweave.graph.suggestions import SUGGESTIONS, contenders
+from tieweave.graph.suggestions import SUGGESTIONS, best_contenders, contenders
 from tieweave.learning.linear import LinearModel, fit_logistic
 from tieweave.learning.renewal import HORIZON_MS
-from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, from_each_end
+from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users
 from tieweave.operators.network import link_traffic, traffic_by_user
 from tieweave.plans.scratch import materialize
-from tieweave.plans.skew import top_k
 
 log = logging.getLogger(__name__)
 
@@ -51,54 +51,73 @@ def recommend(
         _train(known.where(is_early), known.where(~is_early), count).save(model_folder)
 
     model = LinearModel.load(model_folder)
-    scored = materialize(_candidates(known, count).select(*_PAIR, model.score().alias("score"), "audience"))
-    suggestions = materialize(_best(scored, "score", count))
+    lists = _candidates(known, count, lambda candidates: _best(candidates, model, count))
+    suggestions = lists.where("NOT by_popularity").select(*_PAIR, "score", "list_rank")
     later = edges.where(time >= cut_ms)
     log.info(
         "recommendations: %d hits in the held-out weeks; suggesting the most popular users makes %d",
         _hits(suggestions, later),
-        _hits(_best(scored, "audience", count), later),
+        _hits(lists.where("by_popularity"), later),
     )
     return suggestions
 
 
 def _train(before: DataFrame, after: DataFrame, count: int) -> LinearModel:
     """Fit on all candidates. Those whose inputs agree to a decimal place are merged into one weighted example."""
-    coarse = (F.expr(f"rint({name} * 10) / 10").alias(name) for name in _INPUTS)
-    examples = _candidates(before, count, after).groupBy(*coarse, "contacted").count()
+    coarse = [F.expr(f"rint({name} * 10) / 10").alias(name) for name in _INPUTS]
+    examples = _candidates(before, count, lambda candidates: candidates.groupBy(*coarse, "contacted").count(), after)
     return fit_logistic(examples, list(_INPUTS), "contacted", weight="count", non_negative=True)
 
 
-def _candidates(edges: DataFrame, count: int, later_edges: DataFrame | None = None) -> DataFrame:
-    """The model's inputs for the contending pairs of a sender and a user to whom it has not sent.
+def _candidates(
+    edges: DataFrame, count: int, condense: Callable[[DataFrame], DataFrame], later_edges: DataFrame | None = None
+) -> DataFrame:
+    """What ``condense`` makes of the model's inputs for the contending pairs of a sender and a user it has not sent to.
 
-    Given ``later_edges``, ``contacted`` tells whether the sender then did. Whatever is known per link is joined
-    while the pairs, by far the largest table, are still partitioned by link.
+    Given ``later_edges``, ``contacted`` tells whether the sender then did, and every pair is an example both ways.
     """
-    links = materialize(link_traffic(edges))
-    traits = traffic_by_user(links).selectExpr("user_id", "sent > 0 AS is_sender", "-in_degree AS preference")
-    pairs = contenders(links.select(*LINK_ENDS), count, traits).join(links, list(LINK_ENDS), "left")
-    columns = dict(_INPUTS)
-    if later_edges is not None:
-        later_links = link_traffic(later_edges).toDF(*LINK_ENDS, "later_a_to_b", "later_b_to_a")
-        pairs = pairs.join(later_links, list(LINK_ENDS), "left")
-        columns["contacted"] = f"coalesce({_by_end('later_a_to_b', 'later_b_to_a')}, 0) > 0"
-    return (
-        from_each_end(pairs, other="suggested_user")
-        .where(_by_end("is_sender_a", "is_sender_b"))
-        .where(f"coalesce({_by_end('a_to_b', 'b_to_a')}, 0) = 0")
-        .withColumn("audience", -F.expr(_by_end("preference_b", "preference_a")))
-        .withColumns({name: F.expr(value) for name, value in columns.items()})
-    )
+    traffic = materialize(link_traffic(edges))
+    traits = traffic_by_user(traffic).selectExpr("user_id", "sent > 0 AS is_sender", "-in_degree AS preference")
+    later = None if later_edges is None else _with_directions(link_traffic(later_edges), "later_directions")
+
+    def described(pairs: DataFrame) -> DataFrame:
+        columns = dict(_INPUTS)
+        if later is not None:
+            pairs, columns["contacted"] = _both_ways(pairs), _has_sent("later_directions")
+        return (
+            pairs.where(f"is_sender AND NOT {_has_sent('directions')}")
+            .withColumn("audience", -F.col("other_preference"))
+            .withColumns({name: F.expr(value) for name, value in columns.items()})
+            .withColumnRenamed("other", "suggested_user")
+        )
+
+    links = _with_directions(traffic, "directions")
+    return contenders(links, count, traits, notes=later, condense=lambda pairs: condense(described(pairs)))
+
+
+def _with_directions(traffic: DataFrame, name: str) -> DataFrame:
+    """The links with a column of two bits: 1 if the smaller id has sent, and 2 if the larger one has."""
+    return traffic.selectExpr(*LINK_ENDS, f"tinyint(if(a_to_b > 0, 1, 0) + if(b_to_a > 0, 2, 0)) AS {name}")
+
+
+def _has_sent(directions: str) -> str:
+    return f"((coalesce({directions}, 0) & if(user_id < other, 1, 2)) > 0)"
 
 
-def _by_end(as_user_a: str, as_user_b: str) -> str:
-    """One of two columns of a pair, depending on which of its ends ``user_id`` is."""
-    return f"if(user_id < suggested_user, {as_user_a}, {as_user_b})"
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Add the reverse of each pair that comes only one way round."""
+    ends = [("user_id", "other"), ("is_sender", "other_is_sender"), ("preference", "other_preference")]
+    swapped = {name: F.expr(f"if(is_reversed, {twin}, {name})") for end in ends for name, twin in (end, end[::-1])}
+    ways = "explode(if(is_mutual, array(false), array(false, true))) AS is_reversed"
+    return pairs.selectExpr("*", ways).withColumns(swapped)
 
 
-def _best(scored: DataFrame, measure: str, count: int) -> DataFrame:
-    return top_k(scored.select(*_PAIR, measure), ["user_id"], [F.desc(measure), "suggested_user"], count, "list_rank")
+def _best(candidates: DataFrame, model: LinearModel, count: int) -> DataFrame:
+    """Each sender's list by the model and, from the same pass, ``by_popularity``. Only leaders can make the latter."""
+    rules = candidates.selectExpr("*", "explode(if(is_leader, array(false, true), array(false))) AS by_popularity")
+    score = F.when(F.col("by_popularity"), F.col("audience").cast("double")).otherwise(model.score())
+    scored = rules.select("part", *_PAIR, "by_popularity", score.alias("score"))
+    return best_contenders(scored, ["user_id", "by_popularity"], "score", count)
 
 
 def _hits(suggestions: DataFrame, later: DataFrame) -> int:
