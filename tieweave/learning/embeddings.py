@@ -1,20 +1,17 @@
 """A short vector per user, such that users who are close in the network have a large dot product."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.graph.adjacency import ARC_ENDS, Adjacency, repeat, with_own_arcs
+from tieweave.graph.arrays import xxhash64
+from tieweave.graph.blocks import USER_COLUMNS, Block, Blocks, Columns, Post
 from tieweave.operators.edges import from_each_end
-from tieweave.plans.loops import NARROW_ROW_BYTES
 from tieweave.plans.scratch import materialize
-from tieweave.plans.skew import skew_join
 
 DIMENSIONS = 32
 SMOOTHING_STEPS = 6
 
-# Every task carries the plan of all steps since the last save, and these steps have wide plans.
-_STEPS_PER_SAVE = 2
-
 
 def embed_users(
     weighted_links: DataFrame, dimensions: int = DIMENSIONS, steps: int = SMOOTHING_STEPS, seed: int = 0
@@ -23,25 +20,33 @@ def embed_users(
 
     Power iteration from random vectors: each step replaces a user's vector by the weighted sum over itself and
     its neighbours, which keeps what a circle has in common and averages the rest away (Chen et al., "Fast and
-    accurate network embeddings via very sparse random projection", 2019). A step is one join and one sum, and
-    unlike in Word2Vec on walks no machine ever holds all vectors.
+    accurate network embeddings via very sparse random projection", 2019). A step is one shuffle, and unlike in
+    Word2Vec on walks no machine ever holds all vectors. Sums are taken in double precision, but a network that
+    needs several blocks sends its vectors in single precision.
     """
     axes = [f"axis_{axis}" for axis in range(dimensions)]
-    arcs = with_own_arcs(from_each_end(materialize(weighted_links)))
-    arcs = arcs.withColumn("tie", F.coalesce(F.log1p("weight"), F.lit(1.0)))
-    volumes = arcs.groupBy("user_id").agg(F.sum("tie").alias("volume"))
-    # Without damping by volume a hub would pull everyone towards its own vector.
-    pulls = skew_join(arcs, volumes, "user_id").selectExpr(*ARC_ENDS, "tie / sqrt(volume) AS pull")
-
-    sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
-    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
-    normalised = [f"{axis} / length AS {axis}" for axis in axes]
-    noise = [f"xxhash64({seed}, '{axis}', user_id) / {2.0**63}D AS {axis}" for axis in axes]
-    with Adjacency(pulls, arc_bytes=NARROW_ROW_BYTES + 8 * dimensions) as adjacency:
-
-        def step(vectors: DataFrame) -> DataFrame:
-            summed = adjacency.send(vectors).groupBy("user_id").agg(*sums)
-            return summed.withColumn("length", length).selectExpr("user_id", *normalised)
-
-        smoothed = repeat(adjacency.users().selectExpr("user_id", *noise), step, steps, _STEPS_PER_SAVE)
-    return smoothed.select("user_id", F.array(*axes).alias("embedding"))
+    one_row = weighted_links.sparkSession.range(1, numPartitions=1)
+    axis_seeds = tuple(one_row.selectExpr(*(f"xxhash64({seed}, '{axis}')" for axis in axes)).first())
+
+    def advanced(block: Block, post: Post) -> tuple[np.ndarray, np.ndarray]:
+        """The next vectors and each user's volume. The first post only serves to add up the volumes."""
+        sums = block.sums(post) + block.own(post)
+        if not post.kept.size:
+            return np.column_stack([xxhash64(block.users, axis_seed) / 2.0**63 for axis_seed in axis_seeds]), sums
+        return sums / np.linalg.norm(sums, axis=1, keepdims=True), post.kept
+
+    def step(block: Block, post: Post) -> Post:
+        vectors, volumes = advanced(block, post)
+        # Without damping by volume a hub would pull everyone towards its own vector.
+        return block.for_sums((vectors / np.sqrt(volumes)).astype(precision, order="C"), kept=volumes)
+
+    def last_step(block: Block, post: Post) -> Columns:
+        return block.rows(**dict(zip(axes, advanced(block, post)[0].T)))
+
+    with Blocks(from_each_end(weighted_links).withColumn("weight", F.log1p("weight")), by_circle=True) as blocks:
+        precision = np.float32 if blocks.count > 1 else np.float64
+        post = blocks.start(lambda block: block.for_sums(np.ones((len(block.users), 1))))
+        for _ in range(steps):
+            post = blocks.step(post, step)
+        smoothed = blocks.read(post, last_step, ", ".join([USER_COLUMNS, *(f"{axis} double" for axis in axes)]))
+        return materialize(smoothed.select("user_id", F.array(*axes).alias("embedding")))
