@@ -7,18 +7,20 @@ make plain iteration converge as slowly as it can, so both speed it up, each in
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieweave.graph.adjacency import ARC_ENDS, Adjacency, own
+from tieweave.graph.blocks import USER_COLUMNS, Block, Blocks, Columns, Post
 from tieweave.operators.edges import between_users, from_each_end
 from tieweave.operators.strength import pair_counts
-from tieweave.plans.loops import NARROW_ROW_BYTES
-from tieweave.plans.ordering import Ordering
-from tieweave.plans.scratch import Saved
+from tieweave.plans.literals import literal_rows
+from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join
 
 DAMPING = 0.85
@@ -29,12 +31,12 @@ _LAST = f"x{_BLOCK}"
 
 # The most centres whose scores share a row, and their steps of either kind between two checks of the error.
 _MOST_LANES = 16
-_LANE_BYTES = 16
-_ACCELERATED_STEPS = 10
+_ACCELERATED_STEPS = 11
 _CALMING_STEPS = 2
 
-# Every task carries the plan of all steps since the last save, and these steps have wide plans.
-_LANE_STEPS_PER_SAVE = 3
+# Up to so many checks, scores travel between blocks in single precision, which can hide this much of a residual.
+_COARSE_CHECKS = 2
+_COARSE_ERROR = 1e-6
 
 
 def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
@@ -72,24 +74,10 @@ def personalized_rank(
     _check_walk(damping, tolerance)
     # A centre's errors add up to zero, so none exceeds half of their absolute sum, which the residuals bound.
     allowed = 2 * tolerance * (1 - damping) / damping
-    shares = _with_shares(from_each_end(links).withColumn("weight", F.lit(1)))
-    with Adjacency(shares, keep_own=True, arc_bytes=NARROW_ROW_BYTES + _LANE_BYTES * centres.count()) as arcs:
-        linked = centres.join(arcs.users().toDF("centre_id"), "centre_id", "left_semi")
-        numbered = Ordering([], ["centre_id"]).number(linked, "seat")
-        lanes = range(min(max(numbered.count(), 1), _MOST_LANES))
-        seats = numbered.selectExpr("*", f"(seat - 1) div {len(lanes)} AS team", f"int(seat % {len(lanes)}) AS lane")
-
-        at_home = (f"double(lane = {lane}) AS {value}_{lane}" for value in ("now", "before") for lane in lanes)
-        start = seats.selectExpr("team", "centre_id AS user_id", "lane AS home_lane", *at_home)
-        residual = F.array_max(F.array(*(F.expr(f"sum(abs(now_{lane} - before_{lane}))") for lane in lanes)))
-        state = Saved(_lane_steps(arcs, start, lanes, damping, [1.0]), residual=residual)
-        while (state["residual"] or 0) > allowed:
-            for paces in _chebyshev_paces(damping):
-                state = state.replaced_by(_lane_steps(arcs, state.rows, lanes, damping, paces), residual=residual)
-
-    each_lane = F.posexplode(F.array(*(f"now_{lane}" for lane in lanes))).alias("lane", "score")
-    scores = state.rows.select("team", "user_id", each_lane).where(F.col("score") >= min_score)
-    return skew_join(scores, seats, ["team", "lane"]).select("centre_id", "user_id", "score")
+    nobody = literal_rows(links.sparkSession, [], "centre_id bigint, user_id bigint, score double")
+    with Blocks(from_each_end(links).withColumn("weight", F.lit(1)), by_circle=True) as blocks:
+        walks = (_team_scores(blocks, team, damping, allowed, min_score) for team in _teams(centres))
+        return reduce(DataFrame.unionByName, walks, nobody)
 
 
 def _check_walk(damping: float, tolerance: float) -> None:
@@ -133,35 +121,78 @@ def _best_mix(block: Saved) -> Column:
     return sum(float(weight) * F.col(f"x{step + 1}") for step, weight in enumerate(weights / weights.sum()))
 
 
-def _chebyshev_paces(damping: float) -> list[list[float | None]]:
-    """The paces of the steps between two checks, in one list per save. None continues from the step before.
+def _teams(centres: DataFrame) -> Iterator[list[int]]:
+    ids = waiting = materialize(centres.select("centre_id").dropna().distinct())
+    while team := [row.centre_id for row in waiting.orderBy("centre_id").take(_MOST_LANES)]:
+        yield team
+        waiting = ids.where(F.col("centre_id") > team[-1])
+
+
+def _team_scores(blocks: Blocks, team: list[int], damping: float, allowed: float, min_score: float) -> DataFrame:
+    """The scores of one team, once no lane has a larger residual than is ``allowed``."""
+    lanes, state = range(len(team)), None
+    residual = F.array_max(F.array(*(F.expr(f"sum(abs(now_{lane} - before_{lane}))") for lane in lanes)))
+    for check in count():
+        is_coarse = blocks.count > 1 and check < _COARSE_CHECKS
+        start = state and state.rows.select("block", "user_id", "degree", *(f"before_{lane}" for lane in lanes))
+        save = Saved if state is None else state.replaced_by
+        state = save(_lane_steps(blocks, start, team, damping, is_coarse), residual=residual)
+        if (state["residual"] or 0) + is_coarse * _COARSE_ERROR <= allowed:
+            break
+
+    each_lane = ", ".join(f"{centre}L, double(now_{lane})" for lane, centre in enumerate(team))
+    scores = state.rows.selectExpr("user_id", f"stack({len(team)}, {each_lane}) AS (centre_id, score)")
+    high = scores.where((F.col("score") >= min_score) & (F.col("score") > 0))
+    found = materialize(high.select("centre_id", "user_id", "score"))
+    state.discard()
+    return found
+
+
+def _chebyshev_paces(damping: float) -> list[float]:
+    """The paces of the steps between two checks.
+
+    Links run both ways, which makes the walk's eigenvalues real. Steps may then fall short and overshoot by paces
+    that are known in advance; this more than halves the steps (Young, "On Richardson's method for solving linear
+    systems", 1953). Short and long ones take turns, so that rounding errors stay small. Plain steps, of pace 1,
+    calm the ripples that overshooting leaves, and what the last one changes is the residual.
+    """
+    roots = damping * np.cos((np.arange(_ACCELERATED_STEPS) + 0.5) * np.pi / _ACCELERATED_STEPS)
+    in_turns = sorted(roots.tolist(), key=lambda root: (round(abs(root), 9), root))
+    return [1 / (1 - root) for root in in_turns] + [1.0] * _CALMING_STEPS
+
 
-    Links run both ways, which makes the walk's eigenvalues real. A step may then overshoot, away from the score
-    before last, by a pace that is known in advance; this more than halves the steps (Golub and Varga,
-    "Chebyshev semi-iterative methods", 1961). Plain steps, of pace 1, calm the ripples that overshooting
-    leaves, and what the last one changes is the residual.
+def _lane_steps(blocks: Blocks, start: DataFrame | None, team: list[int], damping: float, is_coarse: bool) -> DataFrame:
+    """Take the steps up to the next check, from the centres or from each user's degree and scores in ``start``.
+
+    ``now_LANE`` is a score after the last step, and ``before_LANE`` the one before it.
     """
-    paces = [1 / (1 - damping**2 / 2)] + [None] * (_ACCELERATED_STEPS - 1) + [1.0] * _CALMING_STEPS
-    return [paces[start : start + _LANE_STEPS_PER_SAVE] for start in range(0, len(paces), _LANE_STEPS_PER_SAVE)]
+    precision, score_type = (np.float32, "float") if is_coarse else (np.float64, "double")
+    names = [f"{value}_{lane}" for value in ("now", "before") for lane in range(len(team))]
 
+    def at_home(block: Block) -> np.ndarray:
+        return block.users[:, np.newaxis] == np.array(team)
 
-def _lane_steps(
-    arcs: Adjacency, state: DataFrame, lanes: range, damping: float, paces: list[float | None]
-) -> DataFrame:
-    """Advance the scores ``now_LANE`` by one step per pace. The pace is a column, so all steps compile alike."""
-    factors = [
-        "double(sender = user_id) AS stays",
-        f"if(sender = user_id, 0D, pace * {damping}D * share) AS of_now",
-        "if(sender = user_id, 1D - pace, 0D) AS of_before",
-        f"if(sender = user_id, pace * {1 - damping}D, 0D) AS restart",
-    ]
-    update = [own("home_lane").alias("home_lane"), F.expr(f"1 / (1 - {damping**2 / 4}D * max(pace)) AS pace")]
-    for lane in lanes:
-        inflow = f"of_now * now_{lane} + of_before * before_{lane} + if(home_lane = {lane}, restart, 0D)"
-        update += [F.expr(f"sum({inflow}) AS now_{lane}"), F.expr(f"sum(stays * now_{lane}) AS before_{lane}")]
+    def shared_out(block: Block, degrees: np.ndarray, scores: np.ndarray) -> Post:
+        return block.for_sums((scores / degrees).astype(precision), kept=degrees.astype(np.int64))
 
+    def advanced(block: Block, post: Post, pace: float) -> tuple[np.ndarray, np.ndarray]:
+        before = block.own(post) * post.kept
+        return pace * ((1 - damping) * at_home(block) + damping * block.sums(post)) + (1 - pace) * before, before
+
+    def step(block: Block, post: Post, pace: float) -> Post:
+        return shared_out(block, post.kept, advanced(block, post, pace)[0])
+
+    def last_step(block: Block, post: Post, pace: float) -> Columns:
+        scores = np.hstack(advanced(block, post, pace)).astype(precision)
+        return block.rows(degree=post.kept[:, 0], **dict(zip(names, scores.T)))
+
+    if start is None:
+        post = blocks.start(lambda block: block.for_sums(np.ones((len(block.users), 1))))
+        post = blocks.step(post, lambda block, ones: shared_out(block, block.sums(ones), at_home(block)))
+    else:
+        post = blocks.resume(start, lambda block, values: shared_out(block, values[:, :1], values[:, 1:]))
+    *paces, last_pace = _chebyshev_paces(damping)
     for pace in paces:
-        if pace is not None:
-            state = state.withColumn("pace", F.lit(pace))
-        state = arcs.send(state).selectExpr("*", *factors).groupBy("team", "user_id").agg(*update)
-    return state
+        post = blocks.step(post, partial(step, pace=pace))
+    schema = ", ".join([USER_COLUMNS, "degree bigint", *(f"{name} {score_type}" for name in names)])
+    return blocks.read(post, partial(last_step, pace=last_pace), schema)
