@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.graph.adjacency import ARC_ENDS, Adjacency, own
+from tieweave.graph.adjacency import ARC_ENDS
 from tieweave.graph.blocks import USER_COLUMNS, Block, Blocks, Columns, Post
 from tieweave.operators.edges import between_users, from_each_end
 from tieweave.operators.strength import pair_counts
@@ -52,14 +52,15 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
     # With a restart of 1, the largest residual bounds every relative error; normalising can double it.
     allowed = tolerance / (2 + tolerance)
     metrics = _block_metrics()
-    with Adjacency(_with_shares(pair_counts(between_users(edges)).toDF(*ARC_ENDS, "weight")), keep_own=True) as arcs:
-        block = Saved(_plain_steps(arcs, arcs.users(), F.lit(1.0), damping), **metrics)
+    with Blocks(_with_shares(pair_counts(between_users(edges)).toDF(*ARC_ENDS, "weight"))) as arcs:
+        block = Saved(_plain_steps(arcs, None, damping), **metrics)
         extrapolate, residual = True, math.inf
         while (block["largest_residual"] or 0) > allowed:
             extrapolate = extrapolate and block["total_residual"] <= residual * damping**_BLOCK
             residual = block["total_residual"]
             guess = _best_mix(block) if extrapolate else F.col(_LAST)
-            block = block.replaced_by(_plain_steps(arcs, block.rows, guess, damping), **metrics)
+            guesses = block.rows.select("user_id", guess.alias("x0"))
+            block = block.replaced_by(_plain_steps(arcs, guesses, damping), **metrics)
     return block.rows.select("user_id", (F.col(_LAST) / F.lit(block["total"])).alias("score"))
 
 
@@ -86,19 +87,29 @@ def _check_walk(damping: float, tolerance: float) -> None:
 
 
 def _with_shares(arcs: DataFrame) -> DataFrame:
-    """Each arc's ``share`` of the weight that leaves its user."""
+    """The arcs, each ``weight`` as a share of all that leaves its user."""
     leaving = arcs.groupBy("user_id").agg(F.sum("weight").alias("leaving"))
-    return skew_join(arcs, leaving, "user_id").selectExpr(*ARC_ENDS, "weight / leaving AS share")
+    return skew_join(arcs, leaving, "user_id").selectExpr(*ARC_ENDS, "weight / leaving AS weight")
 
 
-def _plain_steps(arcs: Adjacency, users: DataFrame, guess: Column, damping: float) -> DataFrame:
-    """A block of PageRank steps from the ``guess``. Each keeps a user's earlier values and adds the next."""
-    state, kept = users.select("user_id", guess.alias("x0")), []
-    for step in range(_BLOCK):
-        kept.append(own(f"x{step}").alias(f"x{step}"))
-        following = F.expr(f"1 + {damping}D * coalesce(sum(share * x{step}), 0) AS x{step + 1}")
-        state = arcs.send(state).groupBy("user_id").agg(*kept, following)
-    return state
+def _plain_steps(arcs: Blocks, guesses: DataFrame | None, damping: float) -> DataFrame:
+    """A series of PageRank steps from ``guesses``, or from 1. Each keeps a user's earlier values and adds the next."""
+    names = [f"x{step}" for step in range(_BLOCK + 1)]
+
+    def newest_shown(part: Block, values: np.ndarray) -> Post:
+        return part.for_sums(values[:, -1:], kept=values[:, :-1])
+
+    def extended(part: Block, post: Post) -> np.ndarray:
+        return np.hstack([post.kept, part.own(post), 1 + damping * part.sums(post)])
+
+    if guesses is None:
+        post = arcs.start(lambda part: newest_shown(part, np.ones((len(part.users), 1))))
+    else:
+        post = arcs.resume(guesses, newest_shown)
+    for _ in range(_BLOCK - 1):
+        post = arcs.step(post, lambda part, arrived: newest_shown(part, extended(part, arrived)))
+    schema = ", ".join([USER_COLUMNS, *(f"{name} double" for name in names)])
+    return arcs.read(post, lambda part, arrived: part.rows(**dict(zip(names, extended(part, arrived).T))), schema)
 
 
 def _block_metrics() -> dict[str, Column]:
