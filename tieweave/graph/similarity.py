@@ -4,17 +4,21 @@ Each user's neighbours are ordered from the least to the most popular. Two sets
 a member near the front of both, so users are only compared when they meet at a rare neighbour; hubs come last
 and bring nobody together. No qualifying pair is missed (Xiao, Wang, Lin and Yu, "Efficient similarity joins
 for near duplicate detection", 2008).
+
+Most users who meet are still far from similar. A *signature* of a few words, in which each neighbour flips one bit,
+shows that on the spot: two signatures differ in no more bits than the users have neighbours that they do not share.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.operators.edges import degrees_of, from_each_end, unordered
+from tieweave.operators.edges import from_each_end, unordered
 from tieweave.plans.ordering import Ordering
 from tieweave.plans.scratch import materialize
 from tieweave.plans.skew import skew_join
 
 _PAIR = ("smaller", "larger")
+_SIGNATURE = ("word_0", "word_1")
 
 
 def similar_users(links: DataFrame, min_jaccard: float = 0.5, min_common: int = 5) -> DataFrame:
@@ -37,12 +41,18 @@ def similar_users(links: DataFrame, min_jaccard: float = 0.5, min_common: int =
 
 
 def _rarest_first(links: DataFrame, min_degree: int) -> DataFrame:
-    """The arcs of users with enough links, with the user's ``degree`` and the neighbours ``left`` after each."""
-    degrees = materialize(degrees_of(links))
-    arcs = skew_join(from_each_end(links), degrees.where(F.col("degree") >= min_degree), "user_id")
-    arcs = skew_join(arcs, degrees.toDF("neighbour", "popularity"), "neighbour")
+    """The arcs of users with enough links, with their ``degree``, signature and the neighbours ``left`` after each."""
+    bit = f"int(pmod(xxhash64(neighbour), {64 * len(_SIGNATURE)}))"
+    words = (
+        F.expr(f"bit_xor(if({bit} div 64 = {place}, shiftleft(1L, {bit} % 64), 0L)) AS {word}")
+        for place, word in enumerate(_SIGNATURE)
+    )
+    users = materialize(from_each_end(links).groupBy("user_id").agg(F.count("*").alias("degree"), *words))
+    popularity = users.selectExpr("user_id AS neighbour", "degree AS popularity")
+    arcs = skew_join(from_each_end(links), popularity, "neighbour")
     placed = Ordering(["user_id"], ["popularity", "neighbour"]).number(arcs, "place")
-    return materialize(placed.selectExpr("user_id", "neighbour", "degree", "degree - place AS left"))
+    placed = skew_join(placed, users.where(F.col("degree") >= min_degree), "user_id")
+    return materialize(placed.selectExpr("user_id", "neighbour", "degree", "degree - place AS left", *_SIGNATURE))
 
 
 def _candidates(arcs: DataFrame, min_jaccard: float, min_common: int) -> DataFrame:
@@ -54,17 +64,19 @@ def _candidates(arcs: DataFrame, min_jaccard: float, min_common: int) -> DataFra
 
     def front(role: str, overlap: Column) -> DataFrame:
         return arcs.where(F.col("left") + 1 >= required(overlap)).selectExpr(
-            "neighbour", f"user_id AS {role}", f"degree AS {role}_degree", f"left AS {role}_left"
+            "neighbour", f"user_id AS {role}", *(f"{name} AS {role}_{name}" for name in ("degree", "left", *_SIGNATURE))
         )
 
     share_of_sum = min_jaccard / (1 + min_jaccard)
     needed = required(share_of_sum * (F.col("smaller_degree") + F.col("larger_degree")))
     still_possible = F.least("smaller_left", "larger_left")
     in_order = F.expr("(smaller_degree, smaller) < (larger_degree, larger)")
+    unshared = sum(F.expr(f"bit_count(smaller_{word} ^ larger_{word})") for word in _SIGNATURE)
+    look_alike = F.col("smaller_degree") + F.col("larger_degree") - unshared >= 2 * needed
     of_larger = front("larger", min_jaccard * F.col("degree"))
     meetings = skew_join(of_larger, front("smaller", 2 * share_of_sum * F.col("degree")), "neighbour")
     return (
-        meetings.where(in_order & (F.col("smaller_degree") >= needed))
+        meetings.where(in_order & (F.col("smaller_degree") >= needed) & look_alike)
         .groupBy(*_PAIR, "smaller_degree", "larger_degree")
         .agg((F.count("*") + F.min(still_possible)).alias("at_most"))
         .where(F.col("at_most") >= needed)
