@@ -22,12 +22,17 @@ class Frontier:
 
     A step writes just its changes. The log's newest parts are folded together now and then, and a large part only
     once about as many rows have come after it.
+
+    With ``keep_earlier`` a changed row also tells what each value has fallen from, as ``earlier_NAME``; null if it is
+    the first of its key.
     """
 
-    def __init__(self, start: DataFrame, values: Sequence[str]) -> None:
+    def __init__(self, start: DataFrame, values: Sequence[str], keep_earlier: bool = False) -> None:
         self.values = list(values)
         self.key = [name for name in start.columns if name not in values]
-        self._log = [_saved(start)]
+        self._remembered = self.values if keep_earlier else []
+        nulls = (F.lit(None).cast(start.schema[name].dataType).alias(f"earlier_{name}") for name in self._remembered)
+        self._log = [_saved(start.select("*", *nulls))]
 
     @property
     def rows(self) -> DataFrame:
@@ -41,7 +46,8 @@ class Frontier:
         """Take a step: the offers that beat what is known of their key become the frontier."""
         known = self._logged(offers).withColumn("is_known", F.lit(True))
         fell = F.expr(" OR ".join(f"NOT min({name}) <=> min(if(is_known, {name}, null))" for name in self.values))
-        merged = self._least(known.unionByName(offers, allowMissingColumns=True), fell.alias("fell"))
+        earlier = (F.expr(f"min(if(is_known, {name}, null)) AS earlier_{name}") for name in self._remembered)
+        merged = self._least(known.unionByName(offers, allowMissingColumns=True), *earlier, fell.alias("fell"))
         self._log.append(_saved(merged.where("fell").drop("fell")))
         if len(self._log) > _MOST_PARTS:
             self._fold()
@@ -69,13 +75,17 @@ class Frontier:
 
 
 def relax(
-    adjacency: Adjacency, start: DataFrame, values: Sequence[str], offer: Callable[[DataFrame], DataFrame]
+    adjacency: Adjacency,
+    start: DataFrame,
+    values: Sequence[str],
+    offer: Callable[[DataFrame], DataFrame],
+    keep_earlier: bool = False,
 ) -> DataFrame:
     """The least ``values`` per key that can be reached from ``start``, however many steps that takes.
 
     ``offer`` turns the changed rows, as the adjacency delivers them, into offers with the columns of ``start``.
     """
-    frontier = Frontier(start, values)
+    frontier = Frontier(start, values, keep_earlier)
     while frontier.count:
         frontier.lower_to(offer(adjacency.send(frontier.rows, frontier.count)).select(*start.columns))
     return frontier.state()

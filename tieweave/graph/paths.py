@@ -8,6 +8,8 @@ from tieweave.graph.frontier import relax
 from tieweave.operators.edges import EDGE_ENDS, LINK_ENDS, between_users, from_each_end
 from tieweave.plans.literals import literal_rows
 from tieweave.plans.loops import NARROW_ROW_BYTES
+from tieweave.plans.scratch import materialize
+from tieweave.plans.skew import skew_join
 
 
 def separation(links: DataFrame, centres: DataFrame) -> DataFrame:
@@ -37,15 +39,31 @@ def strongest_paths(weighted_links: DataFrame, start_user: int) -> DataFrame:
 def earliest_arrivals(edges: DataFrame, centres: DataFrame) -> DataFrame:
     """Per ``centre_id`` and user whom a chain of ever later edges reaches: the first ``reached_ms`` and ``via_user``.
 
-    A centre's own arrival is null, which sorts before every time, so no chain leads back to it.
+    A centre's own arrival is null. A user who is reached sooner than before passes the news on only along the edges
+    in between, so no edge is followed twice for a centre. The loop carries bare times, whose minimum needs no
+    sorting, and the senders are looked up once at the end.
     """
 
     def passed_on(delivered: DataFrame) -> DataFrame:
-        in_time = delivered.where("arrival.reached_ms IS NULL OR event_ms > arrival.reached_ms")
-        return in_time.withColumn("arrival", F.expr("struct(event_ms AS reached_ms, sender AS via_user)"))
+        in_time = delivered.where("user_id != centre_id AND (reached_ms IS NULL OR event_ms > reached_ms)")
+        unused = in_time.where("earlier_reached_ms IS NULL OR event_ms <= earlier_reached_ms")
+        return unused.withColumn("reached_ms", F.col("event_ms"))
 
     arcs = between_users(edges).select(*EDGE_ENDS, "event_ms").dropna().toDF("user_id", "neighbour", "event_ms")
-    from_the_start = "struct(bigint(null) AS reached_ms, bigint(null) AS via_user) AS arrival"
-    start = centres.selectExpr("centre_id", "centre_id AS user_id", from_the_start)
+    start = centres.selectExpr("centre_id", "centre_id AS user_id", "bigint(null) AS reached_ms")
     with Adjacency(arcs, arc_bytes=centres.count() * NARROW_ROW_BYTES) as adjacency:
-        return relax(adjacency, start, ["arrival"], passed_on).select("centre_id", "user_id", "arrival.*")
+        arrivals = materialize(relax(adjacency, start, ["reached_ms"], passed_on, keep_earlier=True))
+        return materialize(_with_senders(arrivals, adjacency.arcs))
+
+
+def _with_senders(arrivals: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Add the smallest ``via_user`` who sent at the time of each arrival and knew the news before."""
+    on_time = skew_join(arcs.toDF("via_user", "user_id", "reached_ms"), arrivals, ["user_id", "reached_ms"])
+    senders = arrivals.selectExpr("centre_id", "user_id AS via_user", "reached_ms AS knew_since")
+    return (
+        skew_join(on_time, senders, ["via_user", "centre_id"])
+        .where("knew_since IS NULL OR knew_since < reached_ms")
+        .groupBy("centre_id", "user_id", "reached_ms")
+        .agg(F.min("via_user").alias("via_user"))
+        .unionByName(arrivals.where("reached_ms IS NULL"), allowMissingColumns=True)
+    )
