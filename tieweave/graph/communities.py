@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import itertools
 import logging
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieweave.graph.adjacency import Adjacency, is_own, repeat, with_own_arcs
+from tieweave.graph.adjacency import Adjacency, repeat
+from tieweave.graph.arrays import tally, winners, xxhash64
+from tieweave.graph.blocks import Block, Blocks, Post
 from tieweave.graph.labels import named_groups, relabel, relabel_ends
 from tieweave.operators.edges import LINK_ENDS, between_users, from_each_end, unordered
 from tieweave.plans.loops import planned_for
@@ -123,14 +126,12 @@ def _move_nodes(graph: DataFrame, nodes: Saved, total_weight: int) -> DataFrame:
     Simultaneous moves can undo each other for ever. Sweeps therefore go on only while two in a row, one of each
     kind, raise the best modularity measured so far, and the best state is the one returned.
     """
-    arcs = with_own_arcs(from_each_end(between_users(graph, LINK_ENDS)))
-    receivers = nodes.rows.selectExpr("user_id AS neighbour", "volume")
     state, best, records = nodes, None, []
-    with Adjacency(skew_join(arcs, receivers, "neighbour")) as adjacency:
+    with Blocks(from_each_end(between_users(graph, LINK_ENDS))) as blocks:
         for sweep in itertools.count():
             spent = {state, best} - {None}
-            moved = _sweep(adjacency, state.rows, total_weight, sweep)
-            state = Saved(moved, held=F.expr("coalesce(sum(held), 0)"), on_offer=F.sum("on_offer"))
+            moved = _sweep(blocks, state.rows, total_weight, sweep)
+            state = Saved(moved, "held", "on_offer", held=F.expr("coalesce(sum(held), 0)"), on_offer=F.sum("on_offer"))
             best = state if best is None or state["held"] > best["held"] else best
             for saved in spent - {best}:
                 saved.discard()
@@ -140,7 +141,7 @@ def _move_nodes(graph: DataFrame, nodes: Saved, total_weight: int) -> DataFrame:
                 return best.rows.selectExpr("user_id", "earlier_label AS label")
 
 
-def _sweep(adjacency: Adjacency, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+def _sweep(blocks: Blocks, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:
     """Let every node pick its best community, and move those whose turn it is.
 
     Two nodes that both moved at once would merely swap places. Even sweeps therefore allow only moves to a
@@ -148,22 +149,22 @@ def _sweep(adjacency: Adjacency, state: DataFrame, total_weight: int, sweep: int
     node's best move would bring on its own, and ``held`` its part in what the ``earlier_label``s had gained.
     """
     totals = state.groupBy("label").agg(F.expr("sum(volume) AS total"))
-    options = (
-        adjacency.send(skew_join(state.select("user_id", "label"), totals, "label"))
-        .groupBy("user_id", "volume", "label", "total")
-        .agg(F.expr("coalesce(sum(weight), 0) AS ties"), F.bool_or(is_own()).alias("is_home"))
-        .selectExpr(
-            "user_id",
-            "volume",
-            "is_home",
-            "struct(total, xxhash64(label) AS lot, label) AS community",
-            f"ties - volume * ((total - if(is_home, volume, 0)) / {2 * total_weight}) AS gain",
-        )
+    members = skew_join(state.select("user_id", "label", "volume"), totals, "label")
+    post = blocks.resume(
+        members.select("user_id", "label", "total", "volume"), lambda _, values: Post(values[:, :2], values[:, 2])
     )
-    choices = options.groupBy("user_id", "volume").agg(
-        F.expr("max(struct(gain, is_home, community)) AS best"),
-        F.expr("max(if(is_home, struct(gain, community), null)) AS home"),
+    weight = state.schema["volume"].dataType.simpleString()
+    option = f"user_id bigint, volume {weight}, label bigint, total {weight}"
+    choice = f"{option}, gain double, home_label bigint, home_total {weight}, home_gain double"
+    choices = blocks.read(post, partial(_choices, total_weight=total_weight), choice).selectExpr(
+        "user_id",
+        "volume",
+        f"struct(gain, label = home_label AS is_home, {_community('total', 'label')}) AS best",
+        f"struct(home_gain AS gain, {_community('home_total', 'home_label')}) AS home",
     )
+    if blocks.hubs:
+        options = blocks.read(post, partial(_options, of_hubs=True), f"{option}, ties {weight}, is_home boolean")
+        choices = choices.unionByName(_choices_of_hubs(options, total_weight))
     pick = "least" if sweep % 2 else "greatest"
     return choices.selectExpr(
         "user_id",
@@ -173,3 +174,60 @@ def _sweep(adjacency: Adjacency, state: DataFrame, total_weight: int, sweep: int
         f"home.gain / {2 * total_weight} AS held",
         f"(best.gain - home.gain) / {total_weight} AS on_offer",
     )
+
+
+def _community(total: str, label: str) -> str:
+    """A community as it is compared: by its volume, and then by lot."""
+    return f"struct({total} AS total, xxhash64({label}) AS lot, {label} AS label) AS community"
+
+
+def _options(block: Block, post: Post, of_hubs: bool) -> dict[str, np.ndarray]:
+    """The ``ties`` in this block of the hubs, or of all other nodes, to their own and each neighbouring community."""
+    senders, receivers, weights = block.arcs(of_hubs)
+    nodes = np.arange(block.hubs) if of_hubs else np.arange(block.hubs, len(block.users))
+    heard = post.shown[np.concatenate([nodes, senders])]
+    labels, communities = np.unique(heard[:, 0], return_inverse=True)
+    totals = np.empty_like(labels)
+    totals[communities] = heard[:, 1]
+    weights = np.concatenate([np.zeros_like(nodes), weights])
+    nodes, communities, ties = tally(np.concatenate([nodes, receivers]), communities, weights)
+    return {
+        "user_id": block.users[nodes],
+        "volume": post.kept[nodes],
+        "label": labels[communities],
+        "total": totals[communities],
+        "ties": ties,
+        "is_home": labels[communities] == post.shown[nodes, 0],
+    }
+
+
+def _choices(block: Block, post: Post, total_weight: int) -> dict[str, np.ndarray]:
+    """The best and the present community of each node whose ties all lie in this block."""
+    users, volumes, labels, totals, ties, is_home = _options(block, post, of_hubs=False).values()
+    gains = ties - volumes * ((totals - is_home * volumes) / (2 * total_weight))
+    best = winners(users, gains, is_home, totals, xxhash64(labels))
+    option = {"label": labels, "total": totals, "gain": gains}
+    return {
+        "user_id": users[best],
+        "volume": volumes[best],
+        **{name: values[best] for name, values in option.items()},
+        **{f"home_{name}": values[is_home] for name, values in option.items()},
+    }
+
+
+def _choices_of_hubs(options: DataFrame, total_weight: int) -> DataFrame:
+    """The ``best`` and the ``home`` community of each hub, from its ties in all blocks."""
+    return (
+        options.groupBy("user_id", "volume", "label", "total", "is_home")
+        .agg(F.sum("ties").alias("ties"))
+        .selectExpr(
+            "*",
+            _community("total", "label"),
+            f"ties - volume * ((total - if(is_home, volume, 0)) / {2 * total_weight}) AS gain",
+        )
+        .groupBy("user_id", "volume")
+        .agg(
+            F.expr("max(struct(gain, is_home, community)) AS best"),
+            F.expr("max(if(is_home, struct(gain, community), null)) AS home"),
+        )
+    )

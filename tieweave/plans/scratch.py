@@ -69,14 +69,19 @@ def scratch_scope() -> Iterator[None]:
 
 
 class Saved:
-    """Rows written to scratch, with aggregates that were computed on the way: ``saved["name"]``."""
+    """Rows written to scratch, with aggregates that were computed on the way: ``saved["name"]``.
 
-    def __init__(self, rows: DataFrame, **metrics: Column) -> None:
+    The columns that are named as ``unsaved`` serve only those aggregates.
+    """
+
+    def __init__(self, rows: DataFrame, *unsaved: str, **metrics: Column) -> None:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "rows")
-        self._readings: Readings = write_rows(rows, self._folder, metrics=metrics)
+        kept = rows.drop(*unsaved) if unsaved else rows
+        columns = kept.columns if unsaved else None
+        self._readings: Readings = write_rows(rows, self._folder, metrics=metrics, columns=columns)
         self.path = self._folder.path
-        self.rows = spark.read.schema(rows.schema).parquet(self.path)
+        self.rows = spark.read.schema(kept.schema).parquet(self.path)
 
     def __getitem__(self, metric: str):
         return self._readings[metric]
