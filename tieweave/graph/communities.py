@@ -85,14 +85,18 @@ def community_map(weighted_links: DataFrame, levels: DataFrame) -> DataFrame:
     parents = levels.selectExpr("level - 1 AS level", "user_id", "community_id AS parent")
     communities = levels.where("user_id = community_id").join(parents, ["level", "user_id"], "left")
 
-    def members(side: str) -> DataFrame:
-        return levels.selectExpr("level", f"user_id AS user_{side}", f"community_id AS {side}")
+    def merged(links: DataFrame, members: DataFrame) -> DataFrame:
+        at_a, at_b = (members.selectExpr("level", f"user_id AS user_{end}", f"community_id AS {end}") for end in "ab")
+        return (
+            skew_join(skew_join(links, at_a, "user_a"), at_b, ["level", "user_b"])
+            .groupBy("level", F.least("a", "b").alias("community_a"), F.greatest("a", "b").alias("community_b"))
+            .agg(F.sum("links").alias("links"), F.sum("weight").alias("connection_strength"))
+        )
 
-    drawn = (
-        skew_join(skew_join(weighted_links, members("a"), "user_a"), members("b"), ["level", "user_b"])
-        .groupBy("level", F.least("a", "b").alias("community_a"), F.greatest("a", "b").alias("community_b"))
-        .agg(F.count("*").alias("links"), F.sum("weight").alias("connection_strength"))
-    )
+    # Communities nest, so the users' links are needed for the finest level only, and its links give all others.
+    finest = levels.where(F.col("level") == F.lit(levels.agg(F.min("level")).first()[0]))
+    bundled = merged(weighted_links.select(*LINK_ENDS, "weight", F.lit(1).alias("links")), finest)
+    drawn = merged(bundled.drop("level").toDF(*LINK_ENDS, "links", "weight"), levels)
     columns = [*drawn.columns, "size_a", "size_b", "parent_a", "parent_b"]
     for side in "ab":
         facts = f"user_id AS community_{side}", f"community_size AS size_{side}", f"parent AS parent_{side}"
