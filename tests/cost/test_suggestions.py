@@ -1,14 +1,16 @@
 """Suggestions in tasks of bounded size."""
 
+import random
 from collections import Counter
 
+from tests import brute_force
 from tests.cost.network import ARCS, GRAPH, saved_links, with_cost
 from tieweave.graph import suggestions
 
 
-def best_ten():
-    for user, own in GRAPH.items():
-        common = Counter(other for via in own for other in GRAPH[via] if other != user and other not in own)
+def best_ten(graph=GRAPH):
+    for user, own in graph.items():
+        common = Counter(other for via in own for other in graph[via] if other != user and other not in own)
         best = sorted(common, key=lambda other: (-common[other], other))[:10]
         yield from ((user, other, common[other], place) for place, other in enumerate(best, 1))
 
@@ -32,3 +34,28 @@ def test_more_pairs_get_more_tasks_and_a_hub_is_spread_over_them(spark, monkeypa
         "part", "user_id", "other AS suggested_user", "walked_routes + shared_hubs AS common"
     )
     assert sorted(suggestions.best_contenders(candidates, ["user_id"], "common", 10).collect()) == sorted(best_ten())
+
+
+def fans_of_many_hubs():
+    """Made up for the tests: each of 600 fans follows seven of fourteen hubs."""
+    dice = random.Random(3)
+    return [(fan, hub) for fan in range(100, 700) for hub in dice.sample(range(14), 7)]
+
+
+def test_the_pairs_of_a_task_stay_bounded_when_users_have_many_hubs(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "_PAIRS_PER_TASK", 40_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    follows = fans_of_many_hubs()
+    pairs = suggestions.contenders(
+        saved_links(spark, follows).drop("weight"),
+        10,
+        circle_cost=1,
+        condense=lambda rows: rows.selectExpr("*", "spark_partition_id() task"),
+    )
+    assert max(dict(pairs.groupBy("task").count().collect()).values()) < 40_000
+
+    candidates = pairs.where("NOT is_linked").selectExpr(
+        "part", "user_id", "other AS suggested_user", "walked_routes + shared_hubs AS common"
+    )
+    found = suggestions.best_contenders(candidates, ["user_id"], "common", 10).collect()
+    assert sorted(found) == sorted(best_ten(brute_force.neighbours_of(follows)))

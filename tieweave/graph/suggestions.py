@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieweave.operators.edges import LINK_ENDS, between_users, degrees_of, from_each_end
+from tieweave.plans.loops import SHUFFLE_PARTITIONS
 from tieweave.plans.ordering import Ordering
 from tieweave.plans.scratch import Saved, materialize
 from tieweave.plans.skew import skew_join, top_k
@@ -44,6 +46,9 @@ _PAIRS_PER_TASK = 1_500_000
 _PAIRS_PER_PART = 20_000
 _LIST_LENGTH = 1_000
 
+# The steps that make the lists get a shuffle partition for so many arcs, however few the session has.
+_ARCS_PER_TASK = 500_000
+
 # Users gather around their most popular neighbour that has no more links than this. They look into many of the same
 # lists, whose copies then lie side by side in the shuffle and compress to little.
 _HOST_DEGREE = 64
@@ -97,38 +102,85 @@ def contenders(
     columns of the links and of ``notes``, a table on any pairs ``user_a < user_b``. Only what ``condense`` makes of
     the pairs is saved; it gets them partitioned by ``part``. The links are read several times and had best be saved.
     """
-    spark, users, names = links.sparkSession, _with_hubs(links, circle_cost), []
-    if traits is not None:
-        users, names = users.join(traits, "user_id"), traits.drop("user_id").columns
-    load = F.expr(f"routes + (degree + {count + 1}) * (1 + size(hubs))")
-    profile = F.struct("host", F.ceil(load / _PAIRS_PER_PART).alias("parts"), "hubs", *names)
-    saved = Saved(users.select("user_id", "degree", profile.alias("profile"), load.alias("load")), load=F.sum("load"))
-    users, total_load, listed = saved.rows.drop("load"), saved["load"] or 1, ["hubs", *names]
+    spark = links.sparkSession
+    names = traits.drop("user_id").columns if traits is not None else []
+    of_pairs = _beside_ends(links) + _beside_ends(notes)
+    partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(2 * links.count() / _ARCS_PER_TASK))
+    with _in_small_tasks(spark, partitions):
+        users = _with_hubs(links, circle_cost)
+        if traits is not None:
+            users = users.join(traits, "user_id")
+        profile = F.struct("host", "hubs", *names).alias("profile")
+        users = materialize(users.select("user_id", "degree", "routes", profile))
+        saved = Saved(_with_load(users, count, notes, by_preference=traits is not None), "load", load=F.sum("load"))
+        evidence = _evidence(links, saved.rows, count, circle_cost, names, notes)
+
+    total_load = saved["load"] or 1
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_load / _PAIRS_PER_PART))
+    tasks = max(busy_cores, math.ceil(total_load / _PAIRS_PER_TASK))
+    pairs = _counted(_in_parts(evidence, names, of_pairs).repartition(tasks, "part"), names, of_pairs)
+    with _in_small_tasks(spark, tasks):
+        return materialize(condense(pairs))
+
+
+def _in_small_tasks(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Shuffle into so many ``partitions``, which Spark may merge only while they stay small."""
+    counts = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return overridden(spark, {**_SMALL_INPUTS, **dict.fromkeys(counts, str(partitions))})
+
+
+def _beside_ends(pairs: DataFrame | None) -> list[str]:
+    return [] if pairs is None else pairs.drop(*LINK_ENDS).columns
+
+
+def _with_load(users: DataFrame, count: int, notes: DataFrame | None, by_preference: bool) -> DataFrame:
+    """Add each user's ``load``, which its pairs cannot exceed, and to its profile the ``parts`` that they need.
+
+    The circles are counted. Degrees do not tell their sizes: ten hubs make a thousand circles, full or nearly empty.
+    """
+    members = _circle_members(users, count, by_preference).select("user_id", "circle", "needed")
+    sizes = members.groupBy("circle").agg(F.count("*").alias("members"))
+
+    # Through a hub, the members of its circle still walk to those of its neighbours who are not in the circle.
+    sizes = sizes.join(users.selectExpr("array(user_id) AS circle", "degree"), "circle", "left")
+    entries = "least(needed, members) + coalesce(degree - members, 0) AS entries"
+    listed = skew_join(members, materialize(sizes), "circle").selectExpr("user_id", entries)
+    if notes is not None:
+        listed = listed.unionByName(degrees_of(notes).withColumnRenamed("degree", "entries"))
+    users = users.join(listed.groupBy("user_id").agg(F.sum("entries").alias("entries")), "user_id", "left")
+    load = F.expr("degree + routes + coalesce(entries, 0)")
+    profile = F.col("profile").withField("parts", F.ceil(load / _PAIRS_PER_PART))
+    return users.select("user_id", "degree", profile.alias("profile"), load.alias("load"))
+
+
+def _evidence(
+    links: DataFrame, users: DataFrame, count: int, circle_cost: int, traits: Sequence[str], notes: DataFrame | None
+) -> DataFrame:
+    """Every list of ``others`` that a user looks into, with the number of ``shared_hubs`` for each of them.
+
+    The hubs themselves would be most of a list, so they are compared here and travel no further.
+    """
     arcs = skew_join(from_each_end(links, other="via"), users.drop("degree"), "user_id")
     popular = users.where(F.col("degree") > min(circle_cost, _LIST_LENGTH)).selectExpr("user_id AS via", "degree")
     arcs = Saved(skew_join(arcs, materialize(popular), "via", "left")).on_all_cores()
 
-    of_links, of_notes = (rows.drop(*LINK_ENDS).columns if rows is not None else [] for rows in (links, notes))
+    listed, of_links = ["hubs", *traits], _beside_ends(links)
     lists = materialize(_neighbour_lists(arcs, listed, of_links))
     own_lists = lists.selectExpr("via AS user_id", "others", *of_links, "true AS is_linked")
     if notes is not None:
-        noted = _noted_lists(notes, lists.schema["others"].dataType, of_notes)
+        noted = _noted_lists(notes, lists.schema["others"].dataType, _beside_ends(notes))
         own_lists = own_lists.unionByName(noted, allowMissingColumns=True)
     evidence = reduce(
         lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
         [
             _walks(arcs, lists),
             skew_join(own_lists, users.drop("degree"), "user_id"),
-            _circle_leaders(users, count, listed, by_preference=traits is not None),
+            _circle_leaders(users, count, listed, by_preference=bool(traits)),
         ],
     )
-
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_load / _PAIRS_PER_PART))
-    tasks = max(busy_cores, math.ceil(total_load / _PAIRS_PER_TASK))
-    pairs = _counted(_in_parts(evidence, of_links + of_notes).repartition(tasks, "part"), names, of_links + of_notes)
-    settings = {**_SMALL_INPUTS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)}
-    with overridden(spark, settings):
-        return materialize(condense(pairs))
+    shared = "tinyint(aggregate(hubs, 0, (found, hub) -> if(array_contains(profile.hubs, hub), found + 1, found)))"
+    shared_hubs = F.expr(f"if(size(profile.hubs) > 0, transform(others.hubs, hubs -> {shared}), null)")
+    return evidence.withColumns({"shared_hubs": shared_hubs, "others": F.col("others").dropFields("hubs")})
 
 
 def _with_hubs(links: DataFrame, circle_cost: int) -> DataFrame:
@@ -201,7 +253,7 @@ def _walks(arcs: DataFrame, lists: DataFrame) -> DataFrame:
     return routes.select("user_id", "profile", "others", "via_degree")
 
 
-def _in_parts(evidence: DataFrame, of_pairs: Sequence[str]) -> DataFrame:
+def _in_parts(evidence: DataFrame, traits: Sequence[str], of_pairs: Sequence[str]) -> DataFrame:
     """Give each list its ``part``. Those of a user with too many pairs are taken apart and dealt by the other user."""
 
     def piece(array: str) -> str:
@@ -209,29 +261,27 @@ def _in_parts(evidence: DataFrame, of_pairs: Sequence[str]) -> DataFrame:
 
     fields = ", ".join(f"{piece(f'others.{name}')} AS {name}" for name in evidence.schema["others"].dataType.names)
     entries = "explode(if(profile.parts > 1, sequence(1, size(others.user_id)), array(0))) AS entry"
-    pieces = {name: F.expr(piece(name)) for name in ("place", "needed", *of_pairs)}
+    pieces = {name: F.expr(piece(name)) for name in ("shared_hubs", "leads_too", *of_pairs)}
     part = "if(entry = 0, profile.host, xxhash64(user_id, pmod(xxhash64(others.user_id[0]), profile.parts)))"
     return (
         evidence.selectExpr("*", entries)
         .withColumns({"others": F.expr(f"struct({fields})"), **pieces})
-        .withColumn("part", F.expr(part))
-        .withColumn("profile", F.col("profile").dropFields("host", "parts"))
-        .drop("entry")
+        .withColumns({"part": F.expr(part), **{name: F.col("profile")[name] for name in traits}})
+        .drop("entry", "profile")
     )
 
 
 def _counted(evidence: DataFrame, traits: Sequence[str], of_pairs: Sequence[str]) -> DataFrame:
     """Unfold the lists, and add up what they say about each pair."""
     entries = evidence.selectExpr("*", "posexplode(others.user_id) AS (entry, other)")
-    entries = between_users(entries, _PAIR).where("place IS NULL OR place[entry] <= own_needed")
-    both_have_hubs = "size(profile.hubs) > 0 AND size(others.hubs[entry]) > 0"
+    entries = between_users(entries, _PAIR).where("leads_too IS NULL OR leads_too[entry] IS NOT NULL")
     pairs = entries.groupBy("part", *_PAIR).agg(
         F.expr("count(via_degree) AS walked_routes"),
         F.expr(f"coalesce(sum({_FIXED_POINT} div via_degree), 0) / {_FIXED_POINT} AS closeness"),
-        F.expr(f"max(if({both_have_hubs}, size(array_intersect(profile.hubs, others.hubs[entry])), 0)) AS shared_hubs"),
+        F.expr("coalesce(max(shared_hubs[entry]), 0) AS shared_hubs"),
         F.expr("count(is_linked) > 0 AS is_linked"),
-        F.expr("max(own_place <= needed[entry]) AS leads_too"),
-        *(F.expr(f"max(profile.{name}) AS {name}") for name in traits),
+        F.expr("max(leads_too[entry]) AS leads_too"),
+        *(F.expr(f"max({name}) AS {name}") for name in traits),
         *(F.expr(f"max(others.{name}[entry]) AS other_{name}") for name in traits),
         *(F.expr(f"max({name}[entry]) AS {name}") for name in of_pairs),
     )
@@ -240,26 +290,34 @@ def _counted(evidence: DataFrame, traits: Sequence[str], of_pairs: Sequence[str]
     return marked.where("is_mutual OR is_leader").drop("leads_too")
 
 
-def _circle_leaders(users: DataFrame, count: int, listed: Sequence[str], by_preference: bool) -> DataFrame:
-    """Give each user lists of enough leading members of each of its circles to leave ``count`` unlinked ones.
+def _circle_members(users: DataFrame, count: int, by_preference: bool) -> DataFrame:
+    """Each user once per ``circle``, with the leading members that are ``needed`` to leave ``count`` unlinked ones.
 
     The bits of a number pick a subset of the user's hubs. Subset 0 is the circle that everyone belongs to.
     """
     members = users.selectExpr("*", "explode(sequence(0, shiftleft(1, size(profile.hubs)) - 1)) AS subset")
-    members = members.selectExpr("*", "filter(profile.hubs, (hub, place) -> getbit(subset, place) = 1) AS circle")
+    circle = "filter(profile.hubs, (hub, place) -> getbit(subset, place) = 1) AS circle"
+    members = members.selectExpr("*", circle, f"degree + {count + 1} AS needed")
+    return (members if by_preference else members.where("subset > 0")).drop("degree", "subset")
+
+
+def _circle_leaders(users: DataFrame, count: int, listed: Sequence[str], by_preference: bool) -> DataFrame:
+    """Give each user lists with the leading members that it needs of each of its circles.
+
+    ``leads_too`` tells for each whether it needs the user in turn, and is null for those who only fill up a list.
+    """
+    members, order = _circle_members(users, count, by_preference), ["user_id"]
     if by_preference:
         members, order = members.selectExpr("*", "profile.preference"), ["preference", "user_id"]
-    else:
-        members, order = members.where("subset > 0"), ["user_id"]
     placed = materialize(Ordering(["circle"], order).number(members, "place"))
 
     # "The first so many" is not an equality. Bands of places that double in length turn it into a few.
-    placed = placed.withColumn("needed", F.col("degree") + count + 1)
     banded = placed.withColumn("band", _band(F.col("place")))
     leaders = _as_lists(banded, ["circle", "band"], listed, ["place", "needed"])
     seekers = placed.selectExpr("circle", "user_id", "profile", "place AS own_place", "needed AS own_needed")
     seekers = seekers.withColumn("band", F.explode(F.sequence(_band(F.lit(1)), _band(F.col("own_needed")))))
-    return skew_join(seekers, leaders, ["circle", "band"]).drop("circle", "band")
+    leads_too = "zip_with(place, needed, (at, needs) -> if(at <= own_needed, own_place <= needs, null)) AS leads_too"
+    return skew_join(seekers, leaders, ["circle", "band"]).selectExpr("user_id", "profile", "others", leads_too)
 
 
 def _band(place: Column) -> Column:
