property_filter_index: build the index in tasks of bounded size

Symptom: Building the index spilled to disk, and a task held more the larger its input split was.
Evidence: On 3.9 million edges, the scan stage turned each row into up to two entries per column and aggregated a whole split's entries at once: 455 MB in one task, 44 MB spilled.
Fix: Deal the rows out before they multiply, with a shuffle partition per million table cells. Edges go by range of sender and receiver, with a row hash to spread a hot pair; features go by user. The index keeps its rows and its order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2162 -> 1612 s, shuffle 5.81 -> 6.51 GB, spill 2.51 -> 0.00 GB, read 1.59 -> 2.01 GB, longest task 88 -> 10 s, peak JVM execution memory of a task 885 -> 772 MB; at 6 GB of input CPU 13069 -> 8643 s, shuffle 35.05 -> 40.35 GB, spill 15.76 -> 0.07 GB, read 9.53 -> 12.01 GB, longest task 154 -> 15 s, peak JVM execution memory of a task 1141 -> 872 MB; with hot keys, at 1 GB of input CPU 2289 -> 1654 s, shuffle 5.52 -> 6.25 GB, spill 2.33 -> 0.00 GB, read 1.52 -> 1.92 GB, longest task 91 -> 12 s, peak JVM execution memory of a task 885 -> 772 MB.

@@ -1,6 +1,8 @@
 """An index from every value of every node and edge property to the nodes that a filter on it selects."""
 
+import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +11,16 @@ from tieweave.folders import Folder
 from tieweave.functions.users import distinct_ends
 from tieweave.operators.edges import EDGE_ENDS
 from tieweave.operators.filters import property_values
+from tieweave.plans.loops import SHUFFLE_PARTITIONS
+from tieweave.session import overridden
 from tieweave.sources.tables import VersionedTable
 
 _VALUE = ("item_type", "property_name", "match_value")
 _SCHEMA = "match_value string, user_id bigint, counted_rows bigint, item_type string, property_name string"
 
+# The cells of the two tables that one task indexes. Each makes two entries at most.
+_CELLS_PER_TASK = 1_000_000
+
 
 class PropertyIndex:
     """One row per value and selected user, in a folder per property and sorted by value, so a filter reads little.
@@ -27,17 +34,9 @@ class PropertyIndex:
 
     def build(self, features: DataFrame, edges: DataFrame) -> None:
         """Publish the index of whichever columns the two tables have."""
-        nodes = property_values(features, features.columns, F.array("user_id").alias("users"))
-        links = property_values(edges, edges.columns, distinct_ends(*EDGE_ENDS).alias("users"))
-        entries = (
-            nodes.withColumn("item_type", F.lit("node"))
-            .unionByName(links.withColumn("item_type", F.lit("edge")))
-            .withColumnRenamed("matched_value", "match_value")
-            .select(*_VALUE, F.posexplode_outer("users").alias("end", "user_id"))
-            .groupBy(*_VALUE, "user_id")
-            .agg(F.expr("count_if(coalesce(end, 0) = 0) AS counted_rows"))
-        )
-        self.table.publish(entries.orderBy(*_VALUE, "user_id"), partition_by=_VALUE[:2])
+        with _in_bounded_tasks(features, edges):
+            entries = _node_entries(features).unionByName(_edge_entries(edges))
+            self.table.publish(entries.orderBy(*_VALUE, "user_id"), partition_by=_VALUE[:2])
 
     def values(self) -> DataFrame:
         """Every value with its number of ``matching_rows`` and of ``selected_nodes``."""
@@ -49,3 +48,39 @@ class PropertyIndex:
         of_property = (F.col("item_type") == item_type) & (F.col("property_name") == property_name)
         entries = self.table.read().where(of_property & F.col("match_value").isin(*match_values))
         return entries.select("user_id").dropna().distinct()
+
+
+def _in_bounded_tasks(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Shuffle into as many partitions as the tables' cells need, which Spark may merge only while they stay small."""
+    spark = tables[0].sparkSession
+    cells = sum(table.count() * len(table.columns) for table in tables)
+    partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(cells / _CELLS_PER_TASK))
+    settings = {
+        SHUFFLE_PARTITIONS: str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    }
+    return overridden(spark, settings)
+
+
+def _node_entries(features: DataFrame) -> DataFrame:
+    """Rows are dealt out by user, so their entries are counted where they are made."""
+    values = property_values(features.repartition("user_id"), features.columns, "user_id")
+    return _counted(values.withColumn("is_counted", F.lit(True)), "node")
+
+
+def _edge_entries(edges: DataFrame) -> DataFrame:
+    """Edges are dealt out before they multiply, since a task that scans a file could not hold all its entries.
+
+    Ranges of senders keep together the edges whose entries merge. A hash of the row spreads a hot pair.
+    """
+    row_hash = F.xxhash64(*(F.col(f"`{name}`").cast("string") for name in edges.columns))
+    dealt = edges.repartitionByRange(*EDGE_ENDS, row_hash)
+    values = property_values(dealt, edges.columns, distinct_ends(*EDGE_ENDS).alias("users"))
+    at_ends = values.select("*", F.posexplode_outer("users").alias("end", "user_id"))
+    return _counted(at_ends.withColumn("is_counted", F.expr("coalesce(end, 0) = 0")), "edge")
+
+
+def _counted(values: DataFrame, item_type: str) -> DataFrame:
+    entries = values.groupBy("property_name", F.col("matched_value").alias("match_value"), "user_id")
+    return entries.agg(F.count_if("is_counted").alias("counted_rows")).select(F.lit(item_type).alias("item_type"), "*")
