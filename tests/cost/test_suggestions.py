@@ -3,9 +3,15 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests import brute_force
-from tests.cost.network import ARCS, GRAPH, saved_links, with_cost
+from tests.cost.network import ARCS, GRAPH, PAIRS, saved_links, with_cost
+from tests.support import assert_rows, write_dataset
 from tieweave.graph import suggestions
+from tieweave.jobs import graph as graph_jobs
+from tieweave.operators.edges import degrees_of
+from tieweave.plans.literals import literal_rows
 
 
 def best_ten(graph=GRAPH):
@@ -59,3 +65,38 @@ def test_the_pairs_of_a_task_stay_bounded_when_users_have_many_hubs(spark, monke
     )
     found = suggestions.best_contenders(candidates, ["user_id"], "common", 10).collect()
     assert sorted(found) == sorted(best_ten(brute_force.neighbours_of(follows)))
+
+
+@pytest.mark.parametrize("circle_cost, bytes_per_arc", [(64, 180), (8, 290)])
+def test_few_bytes_are_shuffled_for_an_arc(spark, monkeypatch, circle_cost, bytes_per_arc):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    links = saved_links(spark).drop("weight")
+    rows, shuffled = with_cost(spark, lambda: suggestions.friend_suggestions(links, circle_cost=circle_cost))
+    assert sorted(rows) == sorted(best_ten())
+    assert shuffled / ARCS < bytes_per_arc
+
+
+def test_every_pair_comes_with_its_common_neighbours_link_note_and_traits(spark, cluster_plans, monkeypatch):
+    monkeypatch.setattr(suggestions, "_LIST_LENGTH", 20)
+    follows = [*PAIRS[:600], *PAIRS[-400:-300]]
+    graph, links = brute_force.neighbours_of(follows), saved_links(spark, follows)
+    weights = Counter(frozenset(pair) for pair in follows)
+    noted = list(zip(sorted(graph), sorted(graph)[1:]))
+    notes = literal_rows(spark, noted, "user_a long, user_b long").selectExpr("*", "true AS is_noted")
+    traits = degrees_of(links).selectExpr("user_id", "-degree AS preference")
+
+    pairs = suggestions.contenders(links, 3, traits, circle_cost=4, notes=notes).collect()
+    assert sum(pair.is_linked for pair in pairs) == 2 * len(weights)
+    assert any(pair.shared_hubs > 1 and not (pair.walked_routes or pair.is_linked) for pair in pairs)
+    for pair in pairs:
+        ends = pair.user_id, pair.other
+        assert pair.walked_routes + pair.shared_hubs == len(graph[pair.user_id] & graph[pair.other])
+        assert (pair.is_linked, pair.weight) == (frozenset(ends) in weights, weights.get(frozenset(ends)))
+        assert bool(pair.is_noted) == (tuple(sorted(ends)) in noted)
+        assert (pair.preference, pair.other_preference) == tuple(-len(graph[end]) for end in ends)
+
+
+def test_null_ends_loops_and_repeated_edges_change_no_suggestion(spark, tmp_path):
+    ends = [(1, 2), (1, 2), (2, 1), (2, -3), (2, 2), (4, 4), (1, None), (None, 5), (None, None), (6, 7)]
+    data_dir = write_dataset(tmp_path, initial_edges=ends)
+    assert_rows(graph_jobs.friend_suggestions(spark, data_dir), [(1, -3, 1, 1), (-3, 1, 1, 1)])

@@ -104,7 +104,7 @@ def contenders(
     """
     spark = links.sparkSession
     names = traits.drop("user_id").columns if traits is not None else []
-    of_pairs = _beside_ends(links) + _beside_ends(notes)
+    of_links, of_notes = _beside_ends(links), _beside_ends(notes)
     partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(2 * links.count() / _ARCS_PER_TASK))
     with _in_small_tasks(spark, partitions):
         users = _with_hubs(links, circle_cost)
@@ -118,7 +118,7 @@ def contenders(
     total_load = saved["load"] or 1
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_load / _PAIRS_PER_PART))
     tasks = max(busy_cores, math.ceil(total_load / _PAIRS_PER_TASK))
-    pairs = _counted(_in_parts(evidence, names, of_pairs).repartition(tasks, "part"), names, of_pairs)
+    pairs = _counted(_in_parts(evidence, names, of_notes).repartition(tasks, "part"), names, of_links, of_notes)
     with _in_small_tasks(spark, tasks):
         return materialize(condense(pairs))
 
@@ -156,31 +156,24 @@ def _with_load(users: DataFrame, count: int, notes: DataFrame | None, by_prefere
 def _evidence(
     links: DataFrame, users: DataFrame, count: int, circle_cost: int, traits: Sequence[str], notes: DataFrame | None
 ) -> DataFrame:
-    """Every list of ``others`` that a user looks into, with the number of ``shared_hubs`` for each of them.
-
-    The hubs themselves would be most of a list, so they are compared here and travel no further.
-    """
-    arcs = skew_join(from_each_end(links, other="via"), users.drop("degree"), "user_id")
+    """Every list of ``others`` that a user looks into: those of its neighbours, of its circles and of its notes."""
+    profiles = users.drop("degree")
+    arcs = skew_join(from_each_end(links, other="via"), profiles, "user_id")
+    arcs = arcs.unionByName(profiles.selectExpr("*", "user_id AS via"), allowMissingColumns=True)
     popular = users.where(F.col("degree") > min(circle_cost, _LIST_LENGTH)).selectExpr("user_id AS via", "degree")
-    arcs = Saved(skew_join(arcs, materialize(popular), "via", "left")).on_all_cores()
+    arcs = skew_join(arcs, materialize(popular), "via", "left")
 
-    listed, of_links = ["hubs", *traits], _beside_ends(links)
-    lists = materialize(_neighbour_lists(arcs, listed, of_links))
-    own_lists = lists.selectExpr("via AS user_id", "others", *of_links, "true AS is_linked")
+    of_links = _beside_ends(links)
+    walks = _walks(Saved(_neighbour_lists(arcs, of_links)).on_all_cores(), traits, of_links)
+    evidence = [walks, _circle_leaders(users, count, traits, by_preference=bool(traits))]
     if notes is not None:
-        noted = _noted_lists(notes, lists.schema["others"].dataType, _beside_ends(notes))
-        own_lists = own_lists.unionByName(noted, allowMissingColumns=True)
-    evidence = reduce(
-        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
-        [
-            _walks(arcs, lists),
-            skew_join(own_lists, users.drop("degree"), "user_id"),
-            _circle_leaders(users, count, listed, by_preference=bool(traits)),
-        ],
-    )
-    shared = "tinyint(aggregate(hubs, 0, (found, hub) -> if(array_contains(profile.hubs, hub), found + 1, found)))"
-    shared_hubs = F.expr(f"if(size(profile.hubs) > 0, transform(others.hubs, hubs -> {shared}), null)")
-    return evidence.withColumns({"shared_hubs": shared_hubs, "others": F.col("others").dropFields("hubs")})
+        noted = _noted_lists(notes, walks.schema["others"].dataType, _beside_ends(notes))
+        evidence.append(skew_join(noted, _without_hubs(profiles), "user_id"))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), evidence)
+
+
+def _without_hubs(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("profile", F.col("profile").dropFields("hubs"))
 
 
 def _with_hubs(links: DataFrame, circle_cost: int) -> DataFrame:
@@ -227,12 +220,16 @@ def _as_lists(members: DataFrame, group: Sequence[str], listed: Sequence[str], b
     return gathered.select(*group, others.alias("others"), *(F.col(f"members.{name}").alias(name) for name in beside))
 
 
-def _neighbour_lists(arcs: DataFrame, listed: Sequence[str], of_links: Sequence[str]) -> DataFrame:
-    """The neighbours of each ``via``, those who have it as a hub apart. Only a popular one has several lists."""
+def _neighbour_lists(arcs: DataFrame, of_links: Sequence[str]) -> DataFrame:
+    """Each ``via`` and its neighbours as ``members``, those who have it as a hub apart.
+
+    Only a popular one has several lists. None is long, so the arcs travel as rows: scraps of lists take more room.
+    """
     piece = f"pmod(xxhash64(user_id), ceil(degree / {_LIST_LENGTH})) AS piece"
-    members = arcs.selectExpr("*", "array_contains(profile.hubs, via) AS stays", piece)
-    lists = _as_lists(members, ["via", "degree", "stays", "piece"], listed, of_links)
-    return lists.withColumn("via_degree", F.coalesce("degree", F.size("others.user_id"))).drop("degree", "piece")
+    key = ["via", "degree", "stays", "piece"]
+    arcs = arcs.selectExpr("*", "array_contains(profile.hubs, via) AS stays", piece).repartition(*key)
+    members = F.collect_list(F.struct("user_id", "profile", *of_links))
+    return arcs.groupBy(*key).agg(members.alias("members")).drop("piece")
 
 
 def _noted_lists(notes: DataFrame, others: StructType, of_notes: Sequence[str]) -> DataFrame:
@@ -245,15 +242,32 @@ def _noted_lists(notes: DataFrame, others: StructType, of_notes: Sequence[str])
     )
 
 
-def _walks(arcs: DataFrame, lists: DataFrame) -> DataFrame:
-    """From either end, the routes of two links whose middle user is not a hub of both ends."""
-    kinds = "if(degree IS NULL OR array_contains(profile.hubs, via), array(false), array(false, true))"
-    walkers = arcs.selectExpr("user_id", "via", "profile", f"explode({kinds}) AS stays")
-    routes = skew_join(walkers, lists.hint("merge"), ["via", "stays"])
-    return routes.select("user_id", "profile", "others", "via_degree")
+def _walks(lists: DataFrame, traits: Sequence[str], of_links: Sequence[str]) -> DataFrame:
+    """From either end, each link to a ``via`` and the routes on from there, unless ``via`` is a hub of both ends.
+
+    Those who walk through a user are the members of its lists, so only a popular one's several lists need a join.
+    Hubs would be most of a list. They are compared here, and only the number of ``shared_hubs`` travels on.
+    """
+    listed = (F.col(f"members.profile.{name}").alias(name) for name in ("hubs", *traits))
+    lists = lists.select(
+        "*",
+        F.struct(F.col("members.user_id").alias("user_id"), *listed).alias("others"),
+        F.expr("coalesce(degree, size(array_remove(members.user_id, via))) AS via_degree"),
+    )
+    walkers = lists.selectExpr("*", "inline(members)").where("user_id <> via")
+
+    kinds = F.expr("explode(if(stays, array(false), array(false, true)))")
+    at_popular = walkers.where("degree IS NOT NULL").drop("others").withColumn("stays", kinds)
+    pieces = lists.where("degree IS NOT NULL").select("via", "stays", "others")
+    routes = walkers.where("degree IS NULL").unionByName(skew_join(at_popular, pieces.hint("merge"), ["via", "stays"]))
+
+    shared = "tinyint(aggregate(hubs, 0, (found, hub) -> if(array_contains(profile.hubs, hub), found + 1, found)))"
+    shared_hubs = F.expr(f"if(size(profile.hubs) > 0, transform(others.hubs, hubs -> {shared}), null)")
+    routes = routes.withColumns({"shared_hubs": shared_hubs, "others": F.col("others").dropFields("hubs")})
+    return _without_hubs(routes.select("user_id", "profile", "others", "shared_hubs", "via", "via_degree", *of_links))
 
 
-def _in_parts(evidence: DataFrame, traits: Sequence[str], of_pairs: Sequence[str]) -> DataFrame:
+def _in_parts(evidence: DataFrame, traits: Sequence[str], of_notes: Sequence[str]) -> DataFrame:
     """Give each list its ``part``. Those of a user with too many pairs are taken apart and dealt by the other user."""
 
     def piece(array: str) -> str:
@@ -261,7 +275,7 @@ def _in_parts(evidence: DataFrame, traits: Sequence[str], of_pairs: Sequence[str
 
     fields = ", ".join(f"{piece(f'others.{name}')} AS {name}" for name in evidence.schema["others"].dataType.names)
     entries = "explode(if(profile.parts > 1, sequence(1, size(others.user_id)), array(0))) AS entry"
-    pieces = {name: F.expr(piece(name)) for name in ("shared_hubs", "leads_too", *of_pairs)}
+    pieces = {name: F.expr(piece(name)) for name in ("shared_hubs", "leads_too", *of_notes)}
     part = "if(entry = 0, profile.host, xxhash64(user_id, pmod(xxhash64(others.user_id[0]), profile.parts)))"
     return (
         evidence.selectExpr("*", entries)
@@ -271,19 +285,20 @@ def _in_parts(evidence: DataFrame, traits: Sequence[str], of_pairs: Sequence[str
     )
 
 
-def _counted(evidence: DataFrame, traits: Sequence[str], of_pairs: Sequence[str]) -> DataFrame:
-    """Unfold the lists, and add up what they say about each pair."""
+def _counted(evidence: DataFrame, traits: Sequence[str], of_links: Sequence[str], of_notes: Sequence[str]) -> DataFrame:
+    """Unfold the lists, and add up what they say about each pair. In its own list, ``via`` stands for the link."""
     entries = evidence.selectExpr("*", "posexplode(others.user_id) AS (entry, other)")
     entries = between_users(entries, _PAIR).where("leads_too IS NULL OR leads_too[entry] IS NOT NULL")
     pairs = entries.groupBy("part", *_PAIR).agg(
-        F.expr("count(via_degree) AS walked_routes"),
-        F.expr(f"coalesce(sum({_FIXED_POINT} div via_degree), 0) / {_FIXED_POINT} AS closeness"),
-        F.expr("coalesce(max(shared_hubs[entry]), 0) AS shared_hubs"),
-        F.expr("count(is_linked) > 0 AS is_linked"),
+        F.expr("count_if(other <> via) AS walked_routes"),
+        F.expr(f"sum(if(other <> via, {_FIXED_POINT} div via_degree, 0)) / {_FIXED_POINT} AS closeness"),
+        F.expr("max(coalesce(shared_hubs[entry], circle_hubs, 0)) AS shared_hubs"),
+        F.expr("bool_or(other <=> via) AS is_linked"),
         F.expr("max(leads_too[entry]) AS leads_too"),
         *(F.expr(f"max({name}) AS {name}") for name in traits),
         *(F.expr(f"max(others.{name}[entry]) AS other_{name}") for name in traits),
-        *(F.expr(f"max({name}[entry]) AS {name}") for name in of_pairs),
+        *(F.expr(f"max(if(other = via, {name}, null)) AS {name}") for name in of_links),
+        *(F.expr(f"max({name}[entry]) AS {name}") for name in of_notes),
     )
     is_mutual = "walked_routes > 0 OR is_linked OR leads_too <=> true AS is_mutual"
     marked = pairs.selectExpr("*", is_mutual, "leads_too IS NOT NULL AS is_leader")
@@ -305,8 +320,10 @@ def _circle_leaders(users: DataFrame, count: int, listed: Sequence[str], by_pref
     """Give each user lists with the leading members that it needs of each of its circles.
 
     ``leads_too`` tells for each whether it needs the user in turn, and is null for those who only fill up a list.
+    A leader also leads the circle of all hubs that it shares with the user. The largest ``circle_hubs`` of a pair is
+    therefore their number, and nobody's own hubs need to travel.
     """
-    members, order = _circle_members(users, count, by_preference), ["user_id"]
+    members, order = _without_hubs(_circle_members(users, count, by_preference)), ["user_id"]
     if by_preference:
         members, order = members.selectExpr("*", "profile.preference"), ["preference", "user_id"]
     placed = materialize(Ordering(["circle"], order).number(members, "place"))
@@ -317,7 +334,8 @@ def _circle_leaders(users: DataFrame, count: int, listed: Sequence[str], by_pref
     seekers = placed.selectExpr("circle", "user_id", "profile", "place AS own_place", "needed AS own_needed")
     seekers = seekers.withColumn("band", F.explode(F.sequence(_band(F.lit(1)), _band(F.col("own_needed")))))
     leads_too = "zip_with(place, needed, (at, needs) -> if(at <= own_needed, own_place <= needs, null)) AS leads_too"
-    return skew_join(seekers, leaders, ["circle", "band"]).selectExpr("user_id", "profile", "others", leads_too)
+    found = skew_join(seekers, leaders, ["circle", "band"])
+    return found.selectExpr("user_id", "profile", "others", leads_too, "size(circle) AS circle_hubs")
 
 
 def _band(place: Column) -> Column:

@@ -87,9 +87,11 @@ class Saved:
         return self._readings[metric]
 
     def on_all_cores(self) -> DataFrame:
-        """The rows for a step that multiplies them. Spark would give a small table to a few tasks only."""
+        """The rows for a step that multiplies them. Spark would give a few small files to a few tasks only."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return self.rows.repartition(cores) if self._folder.size() < cores * _SMALLEST_SPLIT_BYTES else self.rows
+        is_small = self._folder.size() < cores * _SMALLEST_SPLIT_BYTES
+        leaves_most_idle = is_small and 2 * len(self._folder.names()) < cores
+        return self.rows.repartition(cores) if leaves_most_idle else self.rows
 
     def discard(self) -> None:
         """Free the space. Frames that were built on these rows can no longer be computed."""
