@@ -132,3 +132,20 @@ def test_a_listing_copes_with_commas_and_hides_what_spark_hides(tmp_path, folder
         (tmp_path / "x,y" / name).mkdir(parents=True)
     assert (folder / "x,y").names() == ["a", "b,c"]
     assert (folder / "x,y" / "a").names() == (folder / "absent").names() == []
+
+
+def test_pending_rows_read_as_if_they_had_been_upserted(folder, pairs):
+    table, among = KeyedTable(folder, PAIRS, ["key"]), pairs((1, 0), (2, 0), (3, 0), (4, 0), (None, 0)).select("key")
+    pending = pairs((1, 5), (3, None), (9, 9))
+    assert_rows(table.read(among, pending), [(1, 5), (3, None)])
+
+    table.upsert(pairs((1, 10), (1, 11), (2, 20), (2, 21), (3, 30), (4, 40)), "first")
+    table.upsert(pairs((3, 0), (4, 0)), "second", remove=F.lit(True))
+    expected = [(1, 5), (2, 20), (2, 21), (3, None)]
+    assert_rows(table.read(among, pending), expected)
+    assert_rows(table.read(pending=pending), [*expected, (9, 9)])
+    assert plan_of(table.read(among, pending)).count("FileScan") == 1
+
+    table.upsert(pending, "third")
+    assert_rows(table.read(among), expected)
+    assert_rows(table.read(among, pending), expected)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -212,26 +212,40 @@ class KeyedTable:
             self._written.remove(folder.path)
         self._expiring = [folder for folder in self.superseded() if folder.path in self._written]
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
         """The current rows; none before the first upsert.
 
         ``among`` holds values of some key columns and restricts the rows to these before anything is merged.
         If the first key column is one of them, the scan skips the row groups that hold none of its values.
+
+        ``pending`` rows count as if they had been upserted. Every commit is then scanned only once, but all versions
+        of a key meet in one task, so this is for tables with few rows per key.
         """
         live = _live(self._commits())
-        if not live:
+        if live:
+            return self._newest_rows(live, among, pending).where("NOT _removed").select(*self.schema.names)
+        if pending is None:
             return literal_rows(self.folder.spark, [], self.schema)
-        return self._newest_rows(live, among).where("NOT _removed").select(*self.schema.names)
+        rows = pending if among is None else skew_join(pending, among, among.columns, "left_semi")
+        return rows.select(*self.schema.names)
 
-    def _newest_rows(self, commits: Sequence[_Commit], among: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(
+        self, commits: Sequence[_Commit], among: DataFrame | None = None, pending: DataFrame | None = None
+    ) -> DataFrame:
         """Each key's rows from the last of the commits that has any, removals included."""
         nearby = None if among is None else self._near(among, commits[0])
 
         def load(chosen: Sequence[_Commit]) -> DataFrame:
             paths = ((self.folder / commit.name).path for commit in chosen)
             rows = self.folder.spark.read.schema(self._stored_schema).parquet(*paths)
+            if pending is not None:
+                as_next_commit = {"_commit": F.lit(commits[-1].number + 1), "_removed": F.lit(False)}
+                rows = rows.unionByName(pending.select(*self.schema.names).withColumns(as_next_commit))
             return rows if among is None else skew_join(rows.where(nearby), among, among.columns, "left_semi")
 
+        if pending is not None:
+            last = F.max("_commit").over(Window.partitionBy(*self.key))
+            return load(commits).withColumn("_newest", last).where("_commit = _newest")
         if len(commits) == 1:
             return load(commits)
         # The oldest commit holds most rows and overrides none, so it stays out of the aggregation.

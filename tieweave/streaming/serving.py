@@ -1,5 +1,6 @@
 """Answering lookup requests as they are logged."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -14,12 +15,15 @@ from tieweave.operators.messages import valid_edges
 from tieweave.plans.ordering import descending
 from tieweave.plans.scratch import materialize, scratch_scope
 from tieweave.plans.skew import skew_join
+from tieweave.session import bytes_setting, overridden
 from tieweave.sources.tables import AppendTable, KeyedTable
 from tieweave.streaming.job import Batch, StreamJob
 from tieweave.streaming.state import first_sightings
 
 _ANSWER = "request_id bigint, status string, user_id bigint, total_connections bigint, top_connection bigint"
 
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 class RequestServing(StreamJob):
     """Appends one answer per request, however often it is logged.
@@ -84,27 +88,35 @@ class LiveLookups(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         counts = rows.selectExpr("batch_id", *EDGE_ENDS, "user_id_1 AS sender", "connection_strength")
         changed = from_each_end(counts, EDGE_ENDS, "connected_to").withColumn("is_sender", F.expr("user_id = sender"))
-        self.connections.upsert(changed, batch.label)
         asked = rows.where("user_id_1 IS NULL").select("batch_id", "request_id", "user_id", "message")
         with scratch_scope():
             requests = materialize(asked.union(self._outdated_by(changed).select(*asked.columns)).distinct())
-            self.responses.upsert(_with_status(self._as_of(requests)), batch.label)
+            # Planned before the upsert, the answers take the changed rows from the batch instead of reading them back.
+            answers = self._as_of(requests, changed)
+            self.connections.upsert(changed, batch.label)
+            # One task both sorts and aggregates the connections that it reads, so it gets half as much to read.
+            spark = rows.sparkSession
+            with overridden(spark, {_PARTITION_BYTES: str(math.ceil(bytes_setting(spark, _PARTITION_BYTES) / 2))}):
+                self.responses.upsert(_with_status(answers), batch.label)
 
     def result(self) -> DataFrame:
         return self.responses.read().drop("batch_id")
 
     def _outdated_by(self, changed: DataFrame) -> DataFrame:
         """The answered requests that should have seen a changed row. If all is on time, the scan skips every page."""
+        answered = self.responses.read()
+        if not self.responses.exists():
+            return answered
         since = changed.groupBy("user_id").agg(F.min("batch_id").alias("changed_in"))
-        later = self.responses.read().where(F.col("batch_id") > changed.agg(F.min("batch_id")).first()[0])
+        later = answered.where(F.col("batch_id") > changed.agg(F.min("batch_id")).first()[0])
         return skew_join(later, since, "user_id").where(F.col("batch_id") > F.col("changed_in"))
 
-    def _as_of(self, requests: DataFrame) -> DataFrame:
+    def _as_of(self, requests: DataFrame, changed: DataFrame) -> DataFrame:
         """Add the totals of the intervals before each request's. The window holds two rows per interval at most."""
         moments = requests.select("user_id", "batch_id").dropna().distinct()
         list_order = F.struct(descending(F.col("connection_strength")), "connected_to")
         gains = (
-            self.connections.read(among=moments.select("user_id").distinct())
+            self.connections.read(among=moments.select("user_id").distinct(), pending=changed)
             .groupBy("user_id", "connected_to", "connection_strength")
             .agg(F.min("batch_id").alias("batch_id"))
             .groupBy("user_id", "batch_id")
